@@ -1,0 +1,33 @@
+"""The matrix job: one item's sales as a CSV table of days by prices."""
+
+from __future__ import annotations
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pricetrail.functions.sales import HOUSE_AND_CREDIT, Exclusions
+from pricetrail.operators.matrix import matrix_cells, matrix_columns, pivot_by_price
+from pricetrail.sinks.csv_reports import write_csv
+
+
+def publish_price_matrix(
+    lines: DataFrame, item: str, out_dir: str, sheet_width: int = 1_000, exclusions: Exclusions = HOUSE_AND_CREDIT
+) -> DataFrame:
+    """Write the wide matrix as `Price_Matrix_1` and return its cells.
+
+    The prices become column names, so they are fetched a sheet at a time: an item with more than `sheet_width` of them
+    continues in `Price_Matrix_2` and so on, each with the same dates.
+    """
+    columns = matrix_columns(lines, item, exclusions)
+    cells = matrix_cells(columns)
+    for sheet_no in count(1):
+        on_sheet = F.ceil(F.col("column_no") / sheet_width) == sheet_no
+        prices = sorted(row.price for row in columns.where(on_sheet).select("price").collect())
+        if prices:
+            wide = pivot_by_price(cells.where(on_sheet), prices).orderBy("sale_date")
+            write_csv(wide.withColumnRenamed("sale_date", "Sale_Date"), f"{out_dir}/Price_Matrix_{sheet_no}")
+        if len(prices) < sheet_width:
+            break
+    return cells
