@@ -45,7 +45,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
 def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread each hot key over one task per block of its facts, copying only that key's table rows."""
     key_hash = F.xxhash64(*keys)
-    sampled = block_sample(facts.select(key_hash.alias("_hot_key")))
+    sampled = block_sample(facts.select(key_hash.alias("_hot_key")), F.col("_hot_key"))
     if sampled is None:
         return facts.join(table, keys, how)
     sample, per_block = sampled

@@ -1,25 +1,19 @@
 """Window calculations over ordered groups of any size.
 
-A Spark window sends each group to one task, which fails when a best seller holds a third of all lines. Here a sample
-finds the oversized groups and picks cut points along their order. The window then runs per block, and each block is
-told what it needs to know about the others (a row count, a neighbouring value, a running total) by a summary with one
-row per block. Cut points cover the whole sort key, so even a flood of lines with one timestamp is spread out.
-
-When no group is oversized, the plan is a plain window with a single shuffle.
+The window runs per block. What a block needs to know about the others (a row count, a neighbouring value, a running
+maximum) comes from a partial aggregate with one row per block, so the rows themselves are shuffled and sorted once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
-
-from pricetrail.distributed.sizing import block_sample
 
-_BLOCK = "_block"
+from pricetrail.distributed.blocks import BLOCK, Blocks
+from pricetrail.functions.windows import earlier, is_first_row, is_last_row, so_far
 
 
 @dataclass(frozen=True)
@@ -39,18 +33,31 @@ class Measure:
     resume: Callable[[Column, Column, WindowSpec], Column]
 
 
-def position() -> Measure:
-    """The row's place in its group, from 1, as a bigint."""
-    return replace(running_sum(F.lit(1)), local=lambda window: F.row_number().over(window).cast("long"))
+def annotate(blocks: Blocks, **measures: Measure) -> DataFrame:
+    """The rows with one more column per measure.
+
+    Example:
+        annotate(Blocks.plan(lines, ["item"], ["sold_at", "line_id"]), sale_no=position(), before=previous("price"))
+    """
+    window = blocks.window
+    if blocks.is_cut is None:
+        rows, columns = blocks.rows, {name: measure.local(window) for name, measure in measures.items()}
+    else:
+        rows = blocks.inform(blocks.rows, _carried(blocks, measures))
+        columns = {
+            name: measure.resume(measure.local(window), F.col(f"_carried_{name}"), window)
+            for name, measure in measures.items()
+        }
+    return rows.withColumns(columns).select(*blocks.columns, *measures)
 
 
-def running_sum(value: Column | str) -> Measure:
-    """The sum of a non-null value up to and including the row."""
+def position() -> Measure:
+    """The row's place in its group, from 1, as a bigint."""
     return Measure(
-        local=lambda window: F.sum(value).over(so_far(window)),
-        summary=lambda _: F.sum(value),
-        carry=lambda totals, blocks: F.sum(totals).over(earlier(blocks)),
-        resume=lambda local, carried, _: local + F.coalesce(carried, F.lit(0)),
+        local=lambda window: F.row_number().over(window).cast("long"),
+        summary=lambda _: F.count("*"),
+        carry=lambda counts, blocks: F.sum(counts).over(earlier(blocks)),
+        resume=lambda local, carried, _: local + F.zeroifnull(carried),
     )
 
 
@@ -60,7 +67,7 @@ def previous(value: Column | str) -> Measure:
         local=lambda window: F.lag(value).over(window),
         summary=lambda sort_key: F.max_by(value, sort_key),
         carry=lambda lasts, blocks: F.lag(lasts).over(blocks),
-        resume=lambda local, carried, window: F.when(F.lag(F.lit(True)).over(window), local).otherwise(carried),
+        resume=lambda local, carried, window: F.when(is_first_row(window), carried).otherwise(local),
     )
 
 
@@ -70,17 +77,7 @@ def following(value: Column | str) -> Measure:
         local=lambda window: F.lead(value).over(window),
         summary=lambda sort_key: F.min_by(value, sort_key),
         carry=lambda firsts, blocks: F.lead(firsts).over(blocks),
-        resume=lambda local, carried, window: F.when(F.lead(F.lit(True)).over(window), local).otherwise(carried),
-    )
-
-
-def opening(value: Column | str) -> Measure:
-    """A non-null value as it stands on the group's first row."""
-    return Measure(
-        local=lambda window: F.first(value).over(so_far(window)),
-        summary=lambda sort_key: F.min_by(value, sort_key),
-        carry=lambda firsts, blocks: F.first(firsts).over(so_far(blocks)),
-        resume=lambda local, carried, _: F.coalesce(carried, local),
+        resume=lambda local, carried, window: F.when(is_last_row(window), carried).otherwise(local),
     )
 
 
@@ -104,109 +101,13 @@ def greatest_before(value: Column | str) -> Measure:
     )
 
 
-def so_far(window: WindowSpec) -> WindowSpec:
-    """The frame from the first row to the current one."""
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def earlier(window: WindowSpec) -> WindowSpec:
-    """The frame of all rows before the current one."""
-    return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-@dataclass(frozen=True)
-class OrderedGroups:
-    """Rows grouped by keys and ordered within each group. Chained steps share one shuffle and one sort.
-
-    Example:
-        OrderedGroups.of(lines, ["item"], ["sold_at", "line_id"]).annotate(before=previous("price")).rows
-    """
-
-    _frame: DataFrame
-    _keys: tuple[str, ...]
-    _order: tuple[Column, ...]
-    _is_cut: Column | None = None
-
-    @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], sampled_from: DataFrame | None = None
-    ) -> OrderedGroups:
-        """Plan the blocks. This counts and samples the rows, so materialize them first if they are costly to compute.
-
-        Args:
-            rows: The rows to group.
-            keys: The grouping columns. Without any, all rows form one group.
-            order: Ascending, with nulls first. It must tell all rows of a group apart.
-            sampled_from: A cheaper table with the same keys and order values, to plan from instead.
-        """
-        sort_key = tuple(F.col(part) if isinstance(part, str) else part for part in order)
-        group = F.xxhash64(*keys) if keys else F.lit(0)
-        place = F.struct(group.alias("group"), *(part.alias(f"by_{n}") for n, part in enumerate(sort_key)))
-        places = (rows if sampled_from is None else sampled_from).select(place.alias("place"))
-        cuts = _cut_points(places)
-        if not cuts:
-            return cls(rows, tuple(keys), sort_key)
-        texts = ",".join(text for _, text in cuts)
-        bounds = F.sort_array(F.from_json(F.lit(f"[{texts}]"), ArrayType(places.schema["place"].dataType)))
-        is_cut = group.isin(sorted({cut_group for cut_group, _ in cuts}))
-        block = F.when(is_cut, _count_up_to(place, bounds, len(cuts))).otherwise(0)
-        return cls(rows.withColumn(_BLOCK, block), tuple(keys), sort_key, is_cut)
-
-    @property
-    def rows(self) -> DataFrame:
-        """The rows, with the columns added so far."""
-        return self._frame.drop(_BLOCK)
-
-    def where(self, condition: Column) -> OrderedGroups:
-        """Keep some rows. Later measures see only these."""
-        return replace(self, _frame=self._frame.where(condition))
-
-    def annotate(self, **measures: Measure) -> OrderedGroups:
-        """Add one column per measure."""
-        if self._is_cut is None:
-            window = Window.partitionBy(*self._keys).orderBy(*self._order)
-            columns = {name: measure.local(window) for name, measure in measures.items()}
-            return replace(self, _frame=self._frame.withColumns(columns))
-
-        block_keys = [*self._keys, _BLOCK]
-        window = Window.partitionBy(*block_keys).orderBy(*self._order)
-        columns = {
-            name: measure.resume(measure.local(window), F.col("_carried")[name], window)
-            for name, measure in measures.items()
-        }
-        same_block = [F.col(key).eqNullSafe(F.col("_receiver")[key]) for key in block_keys]
-        # At most two rows per cut point are broadcast, and `block_sample` limits the cut points.
-        informed = self._frame.join(F.broadcast(self._carried(measures)), same_block, "left")
-        return replace(self, _frame=informed.withColumns(columns).drop("_receiver", "_carried"))
-
-    def _carried(self, measures: dict[str, Measure]) -> DataFrame:
-        sort_key = F.struct(*self._order)
-        summaries = (
-            self._frame.where(self._is_cut)
-            .groupBy(*self._keys, _BLOCK)
-            .agg(*(measure.summary(sort_key).alias(name) for name, measure in measures.items()))
-        )
-        blocks = Window.partitionBy(*self._keys).orderBy(_BLOCK)
-        carried = (measure.carry(F.col(name), blocks).alias(name) for name, measure in measures.items())
-        return summaries.select(F.struct(*self._keys, _BLOCK).alias("_receiver"), F.struct(*carried).alias("_carried"))
-
-
-def _cut_points(places: DataFrame) -> list[tuple[int, str]]:
-    """The group and the sort key, as JSON, at the end of each full block."""
-    sampled = block_sample(places)
-    if sampled is None:
-        return []
-    sample, per_block = sampled
-    numbered = sample.withColumn("nth", F.row_number().over(Window.partitionBy("place.group").orderBy("place")))
-    cuts = numbered.where(F.col("nth") % per_block == 0).select("place.group", F.to_json("place"))
-    return [tuple(cut) for cut in cuts.collect()]
-
-
-def _count_up_to(value: Column, ascending: Column, size: int) -> Column:
-    """How many of the `size` sorted elements are at most `value`, by binary search."""
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(size.bit_length()))))
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found),
+def _carried(blocks: Blocks, measures: dict[str, Measure]) -> DataFrame:
+    sort_key = F.struct(*blocks.order)
+    summaries = (
+        blocks.rows.where(blocks.is_cut)
+        .groupBy(*blocks.block_keys)
+        .agg(*(measure.summary(sort_key).alias(name) for name, measure in measures.items()))
     )
+    in_order = Window.partitionBy(*blocks.keys).orderBy(BLOCK)
+    carried = (measure.carry(F.col(name), in_order).alias(f"_carried_{name}") for name, measure in measures.items())
+    return summaries.select(*blocks.block_keys, *carried)

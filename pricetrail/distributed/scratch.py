@@ -5,28 +5,39 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetrail.distributed.files import hadoop_path, literal_glob
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_RUN_FOLDER = f"pricetrail-{uuid.uuid4().hex}"
+_own_folder = ContextVar("scratch_folder", default=f"pricetrail-{uuid.uuid4().hex}")
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder the cluster names for checkpoints. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
+    if configured:
+        file_system, path = hadoop_path(spark, configured)
+        folder = file_system.makeQualified(path).toString()
+        if not (context.getCheckpointDir() or "").startswith(folder):
+            context.setCheckpointDir(folder)
+        return folder
     if context.getCheckpointDir() is None:
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="pricetrail-"))
-    return (configured or context.getCheckpointDir()).rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="pricetrail-"))
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, inside this process's own part of the shared folder."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/{_own_folder.get()}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -39,26 +50,21 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into Parquet, for large results whose readers each need only some columns."""
     path = scratch_path(rows.sparkSession, label)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(path))
 
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this process made. DataFrames that read from it become unusable."""
-    file_system, path = _hadoop_path(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
+    file_system, path = hadoop_path(spark, f"{shared_folder(spark)}/{_own_folder.get()}")
     file_system.delete(path, True)
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the folders directly under `parent` that a Spark write has completed."""
-    file_system, pattern = _hadoop_path(spark, f"{literal_glob(parent)}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
-
-
-def literal_glob(path: str) -> str:
-    """`path` escaped so that a reader takes it as one name, as the writer did, and not as a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
-def _hadoop_path(spark: SparkSession, text: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(text)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the enclosed work a scratch folder of its own and release it afterwards, as a long-running stream must."""
+    outer = _own_folder.set(f"{_own_folder.get()}/{uuid.uuid4().hex}")
+    try:
+        yield
+    finally:
+        release_scratch(spark)
+        _own_folder.reset(outer)

@@ -6,38 +6,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-BLOCK_ROWS_SETTING = "spark.pricetrail.blockRows"
+TASK_ROWS_SETTING = "spark.pricetrail.taskRows"
 BROADCAST_BYTES_SETTING = "spark.pricetrail.broadcastBytes"
 
-_MIN_BLOCK_ROWS = 100_000
-_TARGET_BLOCK_ROWS = 2_000_000
+_MIN_TASK_ROWS = 100_000
+_MAX_TASK_ROWS = 2_000_000
+# Blocks go to tasks by hash, so it takes several per task to even the load.
+_BLOCKS_PER_TASK = 4
 _MAX_BLOCKS = 65_536
-_SAMPLES_PER_BLOCK = 64
+_SAMPLES_PER_BLOCK = 32
+
 _BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
 
-def block_rows(spark: SparkSession, total_rows: int) -> int:
-    """Rows of one group that a task should take: half a core's share, kept within a range that suits a task."""
-    configured = spark.conf.get(BLOCK_ROWS_SETTING, None)
+def task_rows(spark: SparkSession, total_rows: int) -> int:
+    """How many rows of one group a task may take: half a core's share, kept within a range that suits a task."""
+    configured = spark.conf.get(TASK_ROWS_SETTING, None)
     if configured:
         return int(configured)
     share = total_rows // (2 * spark.sparkContext.defaultParallelism)
-    return min(max(share, _MIN_BLOCK_ROWS), _TARGET_BLOCK_ROWS)
+    return min(max(share, _MIN_TASK_ROWS), _MAX_TASK_ROWS)
 
 
-def block_sample(rows: DataFrame) -> tuple[DataFrame, int] | None:
-    """A sample for finding oversized groups, and how many sampled rows stand for one block.
+def block_sample(rows: DataFrame, group: Column) -> tuple[DataFrame, int] | None:
+    """A sample for cutting oversized groups into blocks, and how many sampled rows stand for one block.
 
-    Returns None if all rows fit in one block. Blocks grow when there would be more than `_MAX_BLOCKS`, so anything
-    that keeps one value per block has a fixed size limit, whatever the input.
+    Returns None if every group fits in a task. Blocks grow when there would be more than `_MAX_BLOCKS`, so the sample,
+    and anything that keeps one value per block, has a fixed size limit whatever the input.
     """
-    total = rows.count()
-    size = max(block_rows(rows.sparkSession, total), total // _MAX_BLOCKS)
-    if total <= size:
+    spark = rows.sparkSession
+    fraction = min(_SAMPLES_PER_BLOCK * _BLOCKS_PER_TASK / task_rows(spark, 0), 1.0)
+    sizes = rows.sample(fraction, seed=0).groupBy(group).count().agg(F.sum("count"), F.max("count")).first()
+    total, largest = (int((size or 0) / fraction) for size in sizes)
+    limit = task_rows(spark, total)
+    if largest <= limit:
         return None
-    per_block = min(_SAMPLES_PER_BLOCK, size)
-    return rows.sample(per_block / size, seed=0), per_block
+    block_rows = max(limit // _BLOCKS_PER_TASK, total // _MAX_BLOCKS, 1)
+    per_block = min(_SAMPLES_PER_BLOCK, block_rows)
+    return rows.sample(per_block / block_rows, seed=0), per_block
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

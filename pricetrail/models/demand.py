@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.distributed.joins import lookup_join
-from pricetrail.distributed.ordered import so_far
 from pricetrail.distributed.scratch import materialize
 from pricetrail.functions.dates import each_day
 from pricetrail.functions.literals import constant
+from pricetrail.functions.windows import across_periods, so_far
 from pricetrail.models.evaluation import Evaluated
-from pricetrail.operators.period import Calendar, across_periods
+from pricetrail.operators.period import Calendar
 from pricetrail.operators.ranking import item_counts
 
 _HALF_LIFE_DAYS = 28

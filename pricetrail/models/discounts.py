@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -10,10 +12,14 @@ from pricetrail.distributed.scratch import materialize
 from pricetrail.functions.dates import hours, sale_date, week_start
 from pricetrail.functions.sales import HOUSE_AND_CREDIT, Exclusions
 from pricetrail.models.list_prices import step_curves
-from pricetrail.models.rule_search import RULE_SCHEMA, item_rules
+from pricetrail.models.rule_search import RULE_SCHEMA, Schedule, item_rules
 from pricetrail.operators.price_levels import price_counts, usual_prices
 from pricetrail.operators.selection import menu_sales
 
+# A schedule is common if it has this share of all rules found, which allows at most 50, and at least this many.
+_COMMON_SHARE = 0.02
+_COMMON_RULES = 3
+
 
 def discount_rules(
     lines: DataFrame, day_starts_at: int = 6, min_percent: int = 3, exclusions: Exclusions = HOUSE_AND_CREDIT
@@ -42,13 +48,9 @@ def discount_rules(
     menu = step_curves(price_counts(slots, "item", "week"), "week")
 
     percent = F.round(100 * (1 - F.col("price") / F.col("list_price")))
-    percent_off = F.when(percent >= min_percent, percent).otherwise(0.0)
-    rules = (
-        slots.join(menu, ["item", "week"])
-        .select("item", F.unix_date("day").alias("day_no"), "slot", percent_off.alias("percent_off"))
-        .groupBy("item")
-        .applyInArrow(item_rules, from_arrow_schema(RULE_SCHEMA))
-    )
+    percent_off = F.when(percent >= min_percent, percent).otherwise(0.0).alias("percent_off")
+    compared = slots.join(menu, ["item", "week"])
+    rules = _search(compared.select("item", F.unix_date("day").alias("day_no"), "slot", percent_off))
     in_order = Window.partitionBy("item").orderBy("first_day", "first_slot", "percent_off", "weekdays")
     return rules.select(
         "item",
@@ -63,3 +65,18 @@ def discount_rules(
         "discount_hours",
         "hit_share",
     )
+
+
+def _search(slots: DataFrame) -> DataFrame:
+    """Search every item on its own, then try the house's common schedules on items that sold too little for that."""
+
+    def rules_in(rows: DataFrame, known: Sequence[Schedule] = ()) -> DataFrame:
+        return rows.groupBy("item").applyInArrow(lambda item: item_rules(item, known), from_arrow_schema(RULE_SCHEMA))
+
+    discounted = F.count_if(F.col("percent_off") > 0).over(Window.partitionBy("item"))
+    slots = materialize(slots.withColumn("discounted", discounted).where(F.col("discounted") > 1).drop("discounted"))
+    found = materialize(rules_in(slots))
+    is_common = F.col("count") >= max(_COMMON_SHARE * found.count(), _COMMON_RULES)
+    schedules = found.groupBy(*Schedule._fields).count().where(is_common).collect()
+    common = [Schedule(*row[:-1]) for row in sorted(schedules, key=lambda row: (-row["count"], row))]
+    return found.unionByName(rules_in(slots.join(found, "item", "left_anti"), common)) if common else found

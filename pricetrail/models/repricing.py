@@ -9,66 +9,52 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.distributed.scratch import materialize
-from pricetrail.functions.dates import sale_date, week_start
 from pricetrail.functions.literals import constant
-from pricetrail.functions.sales import price_differs
-from pricetrail.models.list_prices import step_curves
-from pricetrail.operators.price_levels import price_counts
-from pricetrail.operators.selection import menu_sales
-from pricetrail.operators.stored_reports import reported_daily_prices
+from pricetrail.models.evaluation import Evaluated
+from pricetrail.operators.period import Calendar
 
 # The life table has one rate per band of weeks; the last band is open-ended.
 _BAND_WEEKS = 8
 _BANDS = 14
 # How many changes of an item's own, or of a band's, weigh as much as the pooled estimate.
 _PRIOR_CHANGES = 4
-# A price that is off both its neighbours by these factors is a discount or a typing error left standing.
-_DIP = 0.88
-_SPIKE = 2.0
 # Log steps are clipped to this, so that one rebasing, such as a new bottle size, is not expected to repeat.
 _MAX_STEP = 0.25
 _DORMANT_DAYS = 90
 
 
-def price_spells(reports: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each item's lasting menu prices over both periods, to the week.
+def backtested_forecast(spells: DataFrame, within_weeks: int = 26) -> Evaluated:
+    """`forecast_repricings` from the last week of `price_spells`, and how the same method did `within_weeks` earlier.
 
-    Returns `item`, `price`, `since`, `until` (the week of the next change or, failing that, the last week seen) and
-    `log_step`, the log ratio of the next price to this one, which is null if there is none yet.
+    The quality compares the predicted and the real share of items that changed, gives the Brier score of the chances,
+    and sets the mean error of the predicted size against that of predicting no change.
     """
-    reported = reported_daily_prices(reports.where(F.col("price") > 0)).select("item", "day", "price")
-    sold = menu_sales(lines).select("item", sale_date().alias("day"), "price")
-    curves = step_curves(price_counts(reported.unionByName(sold), "item", week_start("day").alias("since")), "since")
-
-    weeks = Window.partitionBy("item").orderBy("since")
-    price, before, after = F.col("price"), F.lag("price").over(weeks), F.lead("price").over(weeks)
-    strays = (price < _DIP * F.least(before, after)) | (price > _SPIKE * F.greatest(before, after))
-    return (
-        curves.select("item", "since", F.col("list_price").alias("price"))
-        .withColumns({"last_seen": F.max("since").over(Window.partitionBy("item")), "is_step": price_differs(before)})
-        .where("is_step")
-        .withColumn("is_stray", before.isNotNull() & after.isNotNull() & strays)
-        .where(~F.col("is_stray"))
-        .withColumn("is_step", price_differs(before))
-        .where("is_step")
-        .select(
-            "item",
-            "price",
-            "since",
-            F.coalesce(F.lead("since").over(weeks), "last_seen").alias("until"),
-            (F.log(after) - F.log(price)).alias("log_step"),
-        )
+    spells = materialize(spells)
+    today = Calendar.of(spells, "until").last_day or date.max
+    then = today - timedelta(weeks=within_weeks)
+    in_force = spells.where((F.col("since") <= then) & (F.col("until") > then))
+    changed, change = F.col("log_step").isNotNull().cast("int"), F.expm1("log_step")
+    outcomes = forecast_repricings(spells, then, within_weeks).join(in_force, "item")
+    quality = outcomes.agg(
+        F.count("*").alias("tested_items"),
+        F.avg("change_chance").alias("predicted_share"),
+        F.avg(changed).alias("changed_share"),
+        F.avg(F.pow(F.col("change_chance") - changed, 2)).alias("brier_score"),
+        F.avg(F.abs(F.col("expected_change") - change)).alias("size_error"),
+        F.avg(F.abs(change)).alias("no_change_size_error"),
     )
+    return Evaluated(forecast_repricings(spells, today, within_weeks), quality.first().asDict())
 
 
-def forecast_repricings(spells: DataFrame, within_weeks: int = 13) -> DataFrame:
-    """One row per item of `price_spells`, looking ahead from the last week in them.
+def forecast_repricings(spells: DataFrame, as_of: date, within_weeks: int = 26) -> DataFrame:
+    """One row per item of `price_spells`, looking ahead from the Monday `as_of`. Later changes are not looked at.
 
     Returns:
         `item`; `current_price` and `price_since`; `on_sale`, false if it has been dormant; `past_changes`;
@@ -76,9 +62,11 @@ def forecast_repricings(spells: DataFrame, within_weeks: int = 13) -> DataFrame:
         quarter and three quarters; `change_chance`, of a change `within_weeks`; `expected_change`, as a share of the
         current price; and `expected_price`.
     """
-    spells = materialize(spells.withColumn("weeks", _weeks_between("since", "until")))
-    today, usual_step = spells.agg(F.max("until"), F.percentile_approx("log_step", 0.5)).first()
-    today, usual_step = F.lit(today).cast("date"), usual_step or 0.0
+    today = F.lit(as_of)
+    known = {"until": F.least("until", today), "log_step": F.when(F.col("until") <= today, F.col("log_step"))}
+    spells = spells.where(F.col("since") <= today).withColumns(known)
+    spells = spells.withColumn("weeks", _weeks_between("since", "until"))
+    usual_step = spells.agg(F.percentile_approx("log_step", 0.5)).first()[0] or 0.0
     life = _LifeTable.of(spells)
 
     changes = F.count("log_step")

@@ -7,7 +7,7 @@ box with most evidence, removes it, and looks for the next.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -37,12 +37,24 @@ _EVERY_DAY = np.ones(7, dtype=bool)
 _HIT = np.log(0.85 / 0.02)
 _MISS = np.log(0.15 / 0.98)
 
-_MIN_HITS = 5
-_MIN_WEEKS = 3
+# A search of all boxes needs strong evidence. A schedule that is known from other items needs only to recur.
+_MIN_HITS, _MIN_WEEKS = 5, 3
+_MIN_KNOWN_HITS, _MIN_KNOWN_WEEKS = 2, 2
 # Evidence that leaving out weekdays must add; a few stray sales should not carve up a daily rule.
 _WEEKDAY_COST = 5.0
 # Rounding prices to the coin moves a discount by up to this many percentage points.
 _PERCENT_SLACK = 1
+# Replaces the hours that a rule has explained. They stay evidence against other rules for the same hours.
+_EXPLAINED = -100.0
+
+
+class Schedule(NamedTuple):
+    """A rule without its item and its days."""
+
+    percent_off: int
+    first_slot: int
+    last_slot: int
+    weekdays: str
 
 
 class _Box(NamedTuple):
@@ -53,33 +65,38 @@ class _Box(NamedTuple):
 
 
 @runs_on_executors
-def item_rules(hours: pa.Table) -> pa.Table:
-    """The rules of an item, given the `percent_off` it usually sold at in each `day_no` and hour `slot`."""
+def item_rules(hours: pa.Table, known: Sequence[Schedule] = ()) -> pa.Table:
+    """The rules of an item, given the `percent_off` it usually sold at in each `day_no` and hour `slot`.
+
+    With `known` schedules, only those are tried.
+    """
     days, row = np.unique(hours["day_no"].to_numpy(), return_inverse=True)
     grid = np.full((len(days), 24), np.nan)
     grid[row, hours["slot"].to_numpy()] = hours["percent_off"].to_numpy()
     percents, counts = np.unique(grid[grid > 0], return_counts=True)
-    commonest_first = percents[np.argsort(-counts, kind="stable")]
-    rules = [rule for percent in commonest_first for rule in _take_rules(grid, days, percent)]
+    commonest_first = [(percent, None) for percent in percents[np.argsort(-counts, kind="stable")]]
+    searches = [(schedule.percent_off, schedule) for schedule in known] or commonest_first
+    rules = [rule for search in searches for rule in _take_rules(grid, days, *search)]
     return pa.Table.from_pylist([{"item": hours["item"][0].as_py(), **rule} for rule in rules], RULE_SCHEMA)
 
 
-def _take_rules(grid: np.ndarray, days: np.ndarray, percent: float) -> Iterator[dict]:
-    """Yield the rules for one discount, blanking the hours of each in `grid`."""
+def _take_rules(grid: np.ndarray, days: np.ndarray, percent: float, known: Schedule | None) -> Iterator[dict]:
+    """Yield the rules for one discount, marking the hours of each in `grid`."""
     week, weekday = np.divmod(days + 3, 7)
-    while (hits := np.abs(grid - percent) <= _PERCENT_SLACK).sum() >= _MIN_HITS:
+    min_hits, min_weeks = (_MIN_KNOWN_HITS, _MIN_KNOWN_WEEKS) if known else (_MIN_HITS, _MIN_WEEKS)
+    while (hits := np.abs(grid - percent) <= _PERCENT_SLACK).sum() >= min_hits:
         evidence = np.where(hits, _HIT, np.where(np.isnan(grid), 0.0, _MISS))
-        box = _best_box(evidence, weekday)
-        if box.evidence < _MIN_HITS * _HIT - 1e-9:
+        box = _known_box(evidence, weekday, known) if known else _best_box(evidence, weekday)
+        if box.evidence < min_hits * _HIT - 1e-9:
             return
         on_schedule = np.zeros(grid.shape, dtype=bool)
         on_schedule[box.weekdays[weekday], box.slots] = True
         inside = np.zeros(grid.shape, dtype=bool)
         inside[box.days] = on_schedule[box.days] & ~np.isnan(grid[box.days])
         hit_days = np.flatnonzero((inside & hits).any(axis=1))
-        # Without sales at the menu price in between, it is a spell at a lower price and no recurring discount.
-        recurs = len(set(week[hit_days])) >= _MIN_WEEKS and ((grid == 0) & ~on_schedule)[box.days].any()
-        if recurs:
+        # If the other hours are just as cheap, this is a spell at a lower price and no recurring discount.
+        other_hours = evidence[box.days][~on_schedule[box.days]].sum()
+        if len(set(week[hit_days])) >= min_weeks and (other_hours <= 0 if known else other_hours < 0):
             yield {
                 "percent_off": int(np.median(grid[inside & hits])),
                 "first_slot": box.slots.start,
@@ -91,30 +108,37 @@ def _take_rules(grid: np.ndarray, days: np.ndarray, percent: float) -> Iterator[
                 "discount_hours": int((inside & hits).sum()),
                 "hit_share": float((inside & hits).sum() / inside.sum()),
             }
-        grid[inside & hits] = np.nan
+        grid[inside & hits] = _EXPLAINED
+
+
+def _known_box(evidence: np.ndarray, weekday: np.ndarray, known: Schedule) -> _Box:
+    weekdays = np.isin(_WEEKDAYS, known.weekdays.split(","))
+    return _best_spans(evidence, weekday, weekdays, np.array([known.first_slot]), np.array([known.last_slot]))
 
 
 def _best_box(evidence: np.ndarray, weekday: np.ndarray) -> _Box:
     """Alternate between the best spans for some weekdays and the best weekdays for those spans, from two starts."""
     hits, seen = (np.bincount(weekday, hours.sum(axis=1), 7) for hours in (evidence > 0, evidence != 0))
     hit_rate = hits / seen.clip(1)
+    edges = np.flatnonzero((evidence > 0).any(axis=0))
+    first_slots, last_slots = (edges[ends] for ends in np.triu_indices(len(edges)))
     boxes = []
     for weekdays in (_EVERY_DAY, hit_rate >= hit_rate.max() / 2):
         while not any(np.array_equal(weekdays, tried.weekdays) for tried in boxes):
-            box = _best_spans(evidence, weekday, weekdays)
-            boxes.append(box)
+            box = _best_spans(evidence, weekday, weekdays, first_slots, last_slots)
+            boxes.append(box._replace(evidence=box.evidence - (0.0 if weekdays.all() else _WEEKDAY_COST)))
             weekdays = np.bincount(weekday[box.days], evidence[box.days, box.slots].sum(axis=1), 7) > 0
     return max(boxes, key=lambda box: box.evidence)
 
 
-def _best_spans(evidence: np.ndarray, weekday: np.ndarray, weekdays: np.ndarray) -> _Box:
-    """The best span of days for every span of hours at once, from running sums in both directions."""
-    edges = np.flatnonzero((evidence > 0).any(axis=0))
-    first, last = (edges[ends] for ends in np.triu_indices(len(edges)))
+def _best_spans(
+    evidence: np.ndarray, weekday: np.ndarray, weekdays: np.ndarray, first_slots: np.ndarray, last_slots: np.ndarray
+) -> _Box:
+    """The best span of days for all given spans of hours at once, from running sums in both directions."""
     running = np.pad((evidence * weekdays[weekday, None]).cumsum(axis=0).cumsum(axis=1), ((1, 0), (1, 0)))
-    by_span = running[:, last + 1] - running[:, first]
+    by_span = running[:, last_slots + 1] - running[:, first_slots]
     gains = by_span - np.minimum.accumulate(by_span)
     stop, span = np.unravel_index(gains.argmax(), gains.shape)
     start = by_span[: stop + 1, span].argmin()
-    cost = 0.0 if weekdays.all() else _WEEKDAY_COST
-    return _Box(gains[stop, span] - cost, slice(start, stop), slice(int(first[span]), int(last[span]) + 1), weekdays)
+    slots = slice(int(first_slots[span]), int(last_slots[span]) + 1)
+    return _Box(gains[stop, span], slice(start, stop), slots, weekdays)

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetrail.distributed.blocks import Blocks
 from pricetrail.distributed.joins import with_group_totals
-from pricetrail.distributed.ordered import OrderedGroups, position
+from pricetrail.distributed.ordered import annotate, position
 from pricetrail.functions.names import slug
 from pricetrail.operators.period import Calendar
 from pricetrail.operators.selection import named
@@ -19,7 +20,7 @@ def distinct_items(lines: DataFrame) -> DataFrame:
 
 def numbered_items(items: DataFrame) -> DataFrame:
     """Number the rows of `distinct_items` by first appearance and give each the size of the list."""
-    numbered = OrderedGroups.of(items, [], ["first_line_id"]).annotate(list_no=position()).rows
+    numbered = annotate(Blocks.plan(items, [], ["first_line_id"]), list_no=position())
     return numbered.select("item", "list_no", "first_line_id", F.lit(items.count()).cast("long").alias("catalog_size"))
 
 

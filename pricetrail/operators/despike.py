@@ -13,11 +13,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.distributed.blocks import Blocks
 from pricetrail.distributed.joins import Lookup
-from pricetrail.distributed.ordered import OrderedGroups, previous, running_sum
+from pricetrail.distributed.runs import collapse_runs
 from pricetrail.distributed.scratch import materialize
-from pricetrail.distributed.sizing import block_rows
-from pricetrail.functions.sales import price_differs
+from pricetrail.distributed.sizing import task_rows
 from pricetrail.operators.peeling import NEVER, lasting_runs, peel_block
 from pricetrail.operators.runs import price_runs
 
@@ -35,8 +35,8 @@ def despiked_runs(lines: DataFrame, brief_hours: int = 24) -> DataFrame:
     A run is weak if it is neither first nor last, spans less than `brief_hours`, and has fewer lines than the run
     before it and no more than the run after it.
     """
-    runs = materialize(price_runs(lines).select(*_COLUMNS, F.col("next_price").isNull().alias("is_last")))
-    block_size = max(block_rows(runs.sparkSession, runs.count()), 2)
+    runs = materialize(price_runs(lines).select(*_COLUMNS, "is_last"))
+    block_size = max(task_rows(runs.sparkSession, runs.count()), 2)
     finished = []
     while not (overflow := runs.where(F.col("run_no") == block_size + 1)).isEmpty():
         long_items = Lookup(overflow.select("item"), ["item"])
@@ -69,15 +69,6 @@ def _peel_in_blocks(runs: DataFrame, block_size: int, brief_hours: int) -> tuple
 
 def _rejoined(runs: DataFrame) -> DataFrame:
     """Join successive runs of equal price and number the runs anew."""
-    return (
-        OrderedGroups.of(runs.select(*_COLUMNS, "is_last"), ["item"], ["run_no"])
-        .annotate(previous_price=previous("price"))
-        .annotate(joined_no=running_sum(price_differs("previous_price").cast("int")))
-        .rows.groupBy("item", F.col("joined_no").alias("run_no"), "price")
-        .agg(
-            F.min("first_sold_at").alias("first_sold_at"),
-            F.max("last_sold_at").alias("last_sold_at"),
-            F.sum("line_count").alias("line_count"),
-            F.bool_or("is_last").alias("is_last"),
-        )
-    )
+    pieces = Blocks.plan(runs.select(*_COLUMNS).withColumnRenamed("run_no", "place"), ["item"], ["place"])
+    joined = collapse_runs(pieces, "price", totals={"line_count": F.sum, "last_sold_at": F.max})
+    return joined.select(*_COLUMNS, "is_last")

@@ -12,7 +12,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetrail.distributed.ordered import OrderedGroups, following, position, previous, running_sum
+from pricetrail.distributed.blocks import Blocks
+from pricetrail.distributed.ordered import annotate, position, previous
+from pricetrail.distributed.runs import collapse_runs
 from pricetrail.functions.dates import day_before, sale_date
 from pricetrail.functions.sales import BOTTLE, OPEN_END, known_price, price_differs, sale_order
 from pricetrail.operators.period import origin_date
@@ -21,6 +23,7 @@ from pricetrail.operators.selection import complete_sales, named, tagged
 
 INTERVAL_COLUMNS = ("item", "version_no", "price", "valid_from", "valid_to")
 HISTORY_COLUMNS = ("item", "version_no", "price", "unit_cost", "valid_from", "valid_to", "item_type")
+_STORED_COLUMNS = (*INTERVAL_COLUMNS, "line_id", "sold_at")
 
 
 def price_history(lines: DataFrame, tag: str = BOTTLE, unit_cost: int = 0, open_end: date = OPEN_END) -> DataFrame:
@@ -34,8 +37,7 @@ def price_intervals(lines: DataFrame, origin: date | None, open_end: date = OPEN
 
     Each item's first version is valid from `origin` and its last until `open_end`.
     """
-    versions = _changes(_in_sale_order(lines)).annotate(version_no=position(), replaced_at=following("sold_at"))
-    return _with_validity(versions.rows, origin, open_end).select(*INTERVAL_COLUMNS, "line_id", "sold_at")
+    return _with_validity(_versions(_in_sale_order(lines)), origin, open_end).select(*_STORED_COLUMNS)
 
 
 def continued_intervals(anchors: DataFrame, lines: DataFrame, origin: date | None) -> DataFrame:
@@ -47,21 +49,15 @@ def continued_intervals(anchors: DataFrame, lines: DataFrame, origin: date | Non
         origin: The start of a new item's first version.
     """
     columns = ["line_id", "item", "sold_at", known_price().alias("price")]
-    stored = anchors.select(*columns, F.lit(False).alias("is_new"), "version_no", F.col("valid_from").alias("kept"))
-    fresh = named(lines).select(*columns, F.lit(True).alias("is_new"))
-    steps = stored.unionByName(fresh, allowMissingColumns=True)
-    versions = (
-        _changes(OrderedGroups.of(steps, ["item"], ["is_new", *sale_order()], sampled_from=fresh))
-        .annotate(
-            version_no=running_sum(F.coalesce("version_no", F.lit(1))),
-            replaced_at=following("sold_at"),
-            is_replaced=following("is_new"),
-        )
-        .where(F.col("is_new") | F.col("is_replaced"))
+    stored = anchors.select(*columns, F.lit(False).alias("is_new"), F.col("version_no").alias("advance"), "valid_from")
+    fresh = named(lines).select(*columns, F.lit(True).alias("is_new"), F.lit(1).alias("advance"))
+    steps = stored.withColumnRenamed("valid_from", "stored_from").unionByName(fresh, allowMissingColumns=True)
+    versions = _versions(Blocks.plan(steps, ["item"], ["is_new", *sale_order()], sampled_from=fresh), "advance")
+    return (
+        _with_validity(versions.where(F.col("is_new") | ~F.col("is_last")), origin, OPEN_END)
+        .withColumn("valid_from", F.when(F.col("is_new"), F.col("valid_from")).otherwise(F.col("stored_from")))
+        .select(*_STORED_COLUMNS)
     )
-    valid_from = F.when(F.col("is_new"), F.col("valid_from")).otherwise(F.col("kept"))
-    intervals = _with_validity(versions.rows, origin, OPEN_END).withColumn("valid_from", valid_from)
-    return intervals.select(*INTERVAL_COLUMNS, "line_id", "sold_at")
 
 
 def with_report_columns(intervals: DataFrame, tag: Column | str, unit_cost: int = 0) -> DataFrame:
@@ -71,7 +67,7 @@ def with_report_columns(intervals: DataFrame, tag: Column | str, unit_cost: int
 
 def change_flags(lines: DataFrame) -> DataFrame:
     """Every line of every item, numbered in sale order, with the previous price and whether it changed."""
-    flagged = _in_sale_order(lines).annotate(sale_no=position(), previous_price=previous("price")).rows
+    flagged = annotate(_in_sale_order(lines), sale_no=position(), previous_price=previous("price"))
     return flagged.select(
         "line_id",
         "item",
@@ -85,12 +81,12 @@ def change_flags(lines: DataFrame) -> DataFrame:
 
 def price_changes(lines: DataFrame) -> DataFrame:
     """The first line of each run of equal prices: `line_id`, `item`, `sold_at`, `price` and `previous_price`."""
-    return _changes(_in_sale_order(lines)).rows
+    return annotate(_in_sale_order(lines), previous_price=previous("price")).where(price_differs("previous_price"))
 
 
 def change_log(lines: DataFrame) -> DataFrame:
     """Price changes as they are logged, with `version_no` ordering those of each item."""
-    changes = _changes(_in_sale_order(lines)).annotate(version_no=position()).rows.drop("previous_price")
+    changes = _versions(_in_sale_order(lines)).select("line_id", "item", "sold_at", "price", "version_no")
     return changes.withColumns({"sale_date": sale_date(), "change_in_price": F.lit(True)})
 
 
@@ -102,18 +98,19 @@ def day_grain_intervals(lines: DataFrame, origin: date | None, open_end: date =
         .withColumn("previous_price", F.lag("price").over(days))
         .where(price_differs("previous_price"))
         .withColumn("version_no", F.row_number().over(days).cast("long"))
-        .withColumn("replaced_at", F.lead("sold_at").over(days))
+        .withColumn("next_sold_at", F.lead("sold_at").over(days))
     )
     return _with_validity(versions, origin, open_end).select(*INTERVAL_COLUMNS)
 
 
-def _in_sale_order(lines: DataFrame) -> OrderedGroups:
+def _in_sale_order(lines: DataFrame) -> Blocks:
     sales = named(lines).select("line_id", "item", "sold_at", known_price().alias("price"))
-    return OrderedGroups.of(sales, ["item"], sale_order())
+    return Blocks.plan(sales, ["item"], sale_order())
 
 
-def _changes(sales: OrderedGroups) -> OrderedGroups:
-    return sales.annotate(previous_price=previous("price")).where(price_differs("previous_price"))
+def _versions(sales: Blocks, counts_as: str | None = None) -> DataFrame:
+    runs = collapse_runs(sales, "price", ahead=["sold_at"], counts_as=counts_as)
+    return runs.withColumnRenamed("run_no", "version_no")
 
 
 def _with_validity(versions: DataFrame, origin: date | None, open_end: date) -> DataFrame:
@@ -121,6 +118,6 @@ def _with_validity(versions: DataFrame, origin: date | None, open_end: date) ->
     return versions.withColumns(
         {
             "valid_from": F.coalesce(backdated, sale_date()),
-            "valid_to": day_before(sale_date("replaced_at"), otherwise=open_end),
+            "valid_to": day_before(sale_date("next_sold_at"), otherwise=open_end),
         }
     )

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetrail.distributed.blocks import Blocks
 from pricetrail.distributed.intervals import BLOCK_KEYS, day_blocks, interval_blocks, top_level
 from pricetrail.distributed.joins import lookup_join
-from pricetrail.distributed.ordered import OrderedGroups, last_known, so_far
+from pricetrail.distributed.ordered import annotate, last_known
 from pricetrail.functions.sales import HOUSE_AND_CREDIT, Exclusions
+from pricetrail.functions.windows import so_far
 from pricetrail.operators.price_levels import closing_prices
 from pricetrail.operators.selection import complete_sales, named, nan_as_null, regular
 
@@ -52,7 +54,7 @@ def excluded_line_markdowns(lines: DataFrame, exclusions: Exclusions = HOUSE_AND
     """Each excluded sale against the item's nearest earlier regular sale: what the house or credit price gave away."""
     sales = complete_sales(lines).select("line_id", "item", "sold_at", "price", exclusions.apply().alias("excluded"))
     regular_sale = F.when(~F.col("excluded"), F.struct("line_id", "price"))
-    valued = OrderedGroups.of(sales, ["item"], ["sold_at", "line_id"]).annotate(regular=last_known(regular_sale)).rows
+    valued = annotate(Blocks.plan(sales, ["item"], ["sold_at", "line_id"]), regular=last_known(regular_sale))
     return valued.where("excluded").select(
         "line_id",
         "item",

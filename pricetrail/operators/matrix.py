@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetrail.distributed.ordered import OrderedGroups, position
+from pricetrail.distributed.blocks import Blocks
+from pricetrail.distributed.ordered import annotate, position
 from pricetrail.distributed.scratch import materialize
 from pricetrail.functions.dates import sale_date
 from pricetrail.functions.sales import HOUSE_AND_CREDIT, Exclusions
+from pricetrail.functions.windows import whole
 from pricetrail.operators.price_levels import price_counts
 from pricetrail.operators.selection import complete_sales, nan_as_null, of_items, regular
 
@@ -19,14 +21,13 @@ def day_price_counts(lines: DataFrame, exclusions: Exclusions = HOUSE_AND_CREDIT
     """Lines per item, date and price. Rank 1 is the day's most frequent price, the lowest on a tie."""
     counts = price_counts(regular(complete_sales(lines), exclusions), "item", sale_date().alias("sale_date"))
     commonest_first = Window.partitionBy("item", "sale_date").orderBy(F.desc("line_count"), "price")
-    whole_day = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return counts.select(
         "item",
         "sale_date",
         F.row_number().over(commonest_first).alias("price_rank"),
         "price",
         "line_count",
-        F.sum("line_count").over(whole_day).alias("day_lines"),
+        F.sum("line_count").over(whole(commonest_first)).alias("day_lines"),
     )
 
 
@@ -35,7 +36,7 @@ def matrix_columns(lines: DataFrame, item: str, exclusions: Exclusions = HOUSE_A
     sales = nan_as_null(regular(of_items(lines, item), exclusions)).dropna(subset=["sold_at", "price"])
     by_date = F.map_from_entries(F.collect_list(F.struct("sale_date", "line_count")))
     columns = price_counts(sales, sale_date().alias("sale_date")).groupBy("price").agg(by_date.alias("counts"))
-    return OrderedGroups.of(materialize(columns), [], ["price"]).annotate(column_no=position()).rows
+    return annotate(Blocks.plan(materialize(columns), [], ["price"]), column_no=position())
 
 
 def matrix_cells(columns: DataFrame) -> DataFrame:
@@ -46,7 +47,26 @@ def matrix_cells(columns: DataFrame) -> DataFrame:
     return cells.select("sale_date", F.col("column_no").cast("int"), "price", line_count.alias("line_count"))
 
 
-def pivot_by_price(cells: DataFrame, prices: Sequence[float]) -> DataFrame:
-    """The wide form of `matrix_cells`: `sale_date`, then a column for each of `prices`, named after it."""
-    wide = cells.groupBy("sale_date").pivot("price", list(prices)).sum("line_count")
-    return wide.toDF("sale_date", *map(repr, prices))
+def matrix_sheets(columns: DataFrame, width: int) -> DataFrame:
+    """`matrix_columns` as CSV text: one `line` per `sheet` and `sale_date`, which is null for a sheet's header.
+
+    A sheet has up to `width` prices. Unlike a pivot, this needs no list of them, so there may be any number.
+    """
+    headers = columns.select("column_no", F.col("price").cast("string").alias("text"))
+    cells = matrix_cells(columns).select("sale_date", "column_no", F.col("line_count").cast("string").alias("text"))
+    fields = F.sort_array(F.collect_list(F.struct("column_no", "text")))["text"]
+    return (
+        headers.unionByName(cells, allowMissingColumns=True)
+        .groupBy(F.ceil(F.col("column_no") / width).alias("sheet"), "sale_date")
+        .agg(F.concat_ws(",", F.coalesce(F.col("sale_date").cast("string"), F.lit("Sale_Date")), fields).alias("line"))
+    )
+
+
+def pivot_by_price(counts: DataFrame, prices: Sequence[float] | None = None) -> DataFrame:
+    """`day_price_counts` as a wide, zero-filled table for a few items. The column for price 3.6 is `p_3_6`.
+
+    Without `prices`, Spark finds them, in ascending order, and fails beyond `spark.sql.pivotMaxValues`.
+    """
+    keys = ["item", "sale_date"]
+    wide = counts.groupBy(*keys).pivot("price", prices and list(prices)).sum("line_count")
+    return wide.toDF(*keys, *(f"p_{price.replace('.', '_')}" for price in wide.columns[len(keys) :])).fillna(0)

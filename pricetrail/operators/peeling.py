@@ -63,7 +63,7 @@ def _removal_passes(runs: pa.Table, brief_hours: int) -> list[int]:
     removed_in, joined_to = [NEVER] * size, {}
 
     def is_weak(run: int) -> bool:
-        inside = 0 < run < size and after[run] < size and run not in joined_to
+        inside = 0 < run < size and after[run] < size and removed_in[run] == NEVER and run not in joined_to
         return inside and end[run] - start[run] < brief and lines[before[run]] > lines[run] <= lines[after[run]]
 
     pass_no, weak = 1, [run for run in range(size) if is_weak(run)]

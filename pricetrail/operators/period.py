@@ -8,10 +8,11 @@ from __future__ import annotations
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import day_before, each_day, sale_date
+from pricetrail.functions.windows import across_periods
 
 
 class Calendar(NamedTuple):
@@ -45,11 +46,6 @@ def origin_date(lines: DataFrame) -> date | None:
     return lines.agg(sale_date(F.min("sold_at"))).first()[0]
 
 
-def across_periods(*order: Column | str) -> WindowSpec:
-    """A window over a table with one row per day or month, which is small however many lines it sums up."""
-    return Window.orderBy(*order)
-
-
 def trading_calendar(lines: DataFrame) -> DataFrame:
     """Every day from the first trading day to the last, with its lines, its items and the latest day that had any."""
     open_days = (

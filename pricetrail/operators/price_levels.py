@@ -26,9 +26,9 @@ def monthly_prices(sales: DataFrame) -> DataFrame:
     return usual_prices(sales, "item", sale_month().alias("month_start"))
 
 
-def counts_with_usual_price(sales: DataFrame, detail: Column | str) -> DataFrame:
+def counts_with_usual_price(sales: DataFrame, *detail: Column | str) -> DataFrame:
     """`price_counts` per item, month and `detail`, each with the `usual_price` of its item in that month."""
-    counts = price_counts(sales, "item", sale_month().alias("month_start"), detail).repartition("item", "month_start")
+    counts = price_counts(sales, "item", sale_month().alias("month_start"), *detail).repartition("item", "month_start")
     at_price = F.sum("line_count").over(Window.partitionBy("item", "month_start", "price"))
     commonest_first = Window.partitionBy("item", "month_start").orderBy(F.desc("at_price"), "price")
     usual = F.first("price").over(commonest_first)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.distributed.ordered import OrderedGroups, greatest_before, position
+from pricetrail.distributed.blocks import Blocks
+from pricetrail.distributed.ordered import annotate, greatest_before, position
 from pricetrail.functions.dates import hours, sale_date
 from pricetrail.functions.parsing import HEADERS
 from pricetrail.functions.sales import sale_order
@@ -31,15 +32,15 @@ def repeated_lines(lines: DataFrame) -> DataFrame:
 def late_lines(lines: DataFrame, grace_hours: int = 48) -> DataFrame:
     """Lines that arrived after a sale made more than `grace_hours` later than their own."""
     dated = lines.where(F.col("sold_at").isNotNull()).select("line_id", "sold_at")
-    arrivals = OrderedGroups.of(dated, [], ["line_id"]).annotate(seen_until=greatest_before("sold_at")).rows
+    arrivals = annotate(Blocks.plan(dated, [], ["line_id"]), seen_until=greatest_before("sold_at"))
     late = arrivals.where(F.col("seen_until") - F.col("sold_at") > hours(grace_hours))
     return late.withColumn("late_hours", (F.col("seen_until") - F.col("sold_at")).cast("interval hour").cast("long"))
 
 
 def line_positions(lines: DataFrame) -> DataFrame:
     """Add each line's place in the whole table, from 1: `time_no` in sale order and `file_no` in order of arrival."""
-    by_time = OrderedGroups.of(lines, [], sale_order()).annotate(time_no=position()).rows
-    return OrderedGroups.of(by_time, [], ["line_id"], sampled_from=lines).annotate(file_no=position()).rows
+    by_time = annotate(Blocks.plan(lines, [], sale_order()), time_no=position())
+    return annotate(Blocks.plan(by_time, [], ["line_id"], sampled_from=lines), file_no=position())
 
 
 def trading_day_offsets(lines: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetrail.distributed.ordered import OrderedGroups, position
+from pricetrail.distributed.blocks import Blocks
+from pricetrail.distributed.ordered import annotate, position
 from pricetrail.distributed.scratch import materialize
 from pricetrail.functions.dates import month_start
 from pricetrail.operators.selection import named
@@ -32,7 +33,7 @@ def monthly_best_sellers(lines: DataFrame, size: int = 20) -> DataFrame:
     """Each trading month's leaders, with their rank, however low, in the calendar month before."""
     dated = lines.where(F.col("day_date").isNotNull())
     counts = materialize(item_counts(dated, month_start("day_date").alias("month_start")))
-    ranked = OrderedGroups.of(counts, ["month_start"], _best_first()).annotate(rank_no=position()).rows
+    ranked = annotate(Blocks.plan(counts, ["month_start"], _best_first()), rank_no=position())
     months = Window.partitionBy("item").orderBy("month_start")
     sold_month_before = F.lag("month_start").over(months) == F.add_months("month_start", -1)
     previous_rank = F.when(sold_month_before, F.lag("rank_no").over(months)).alias("previous_rank")

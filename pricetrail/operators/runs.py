@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetrail.distributed.blocks import Blocks
 from pricetrail.distributed.joins import lookup_join
-from pricetrail.distributed.ordered import OrderedGroups, following, opening, position, previous, running_sum
+from pricetrail.distributed.runs import collapse_runs
 from pricetrail.functions.dates import hours, sale_date
-from pricetrail.functions.sales import HOUSE_AND_CREDIT, Exclusions, most_frequent, price_differs, sale_moment
+from pricetrail.functions.sales import HOUSE_AND_CREDIT, Exclusions, most_frequent, sale_moment
 from pricetrail.operators.history import price_changes
 from pricetrail.operators.selection import complete_sales
 
@@ -16,44 +17,25 @@ RUN_COLUMNS = ("item", "run_no", "price", "line_count", "first_sold_at", "last_s
 
 
 def price_runs(lines: DataFrame, exclusions: Exclusions = HOUSE_AND_CREDIT) -> DataFrame:
-    """One row per run: `RUN_COLUMNS`, `first_line_id`, `previous_price`, `next_price` and `excluded_lines`.
+    """One row per run: `RUN_COLUMNS`, `first_line_id`, `previous_price`, `next_price`, `is_last` and `explained`.
 
-    Only the last line of each run is kept. Its totals are differences of running totals, so there is no regrouping.
+    A run is explained if all of its lines are excluded ones.
     """
-    excluded = exclusions.apply().cast("int").alias("excluded")
-    sales = complete_sales(lines).select("item", "sold_at", "line_id", "price", excluded)
-    run_ends = (
-        OrderedGroups.of(sales, ["item"], ["sold_at", "line_id"])
-        .annotate(
-            lines_so_far=position(),
-            excluded_so_far=running_sum("excluded"),
-            first_sale=opening(sale_moment()),
-            next_sale=following(sale_moment()),
-            next_price=following("price"),
-        )
-        .where(price_differs("next_price"))
-        .annotate(run_no=position(), before=previous(F.struct("price", "lines_so_far", "excluded_so_far", "next_sale")))
+    sales = complete_sales(lines).select("item", "sold_at", "line_id", "price", exclusions.apply().alias("explained"))
+    blocks = Blocks.plan(
+        sales.withColumns({"last_sold_at": F.col("sold_at"), "line_count": F.lit(1)}), ["item"], ["sold_at", "line_id"]
     )
-    start = F.coalesce("before.next_sale", "first_sale")
-    return run_ends.rows.select(
-        "item",
-        "run_no",
-        "price",
-        (F.col("lines_so_far") - F.zeroifnull("before.lines_so_far")).alias("line_count"),
-        start["sold_at"].alias("first_sold_at"),
-        F.col("sold_at").alias("last_sold_at"),
-        F.col("next_sale.sold_at").alias("replaced_at"),
-        start["line_id"].alias("first_line_id"),
-        F.col("before.price").alias("previous_price"),
-        "next_price",
-        (F.col("excluded_so_far") - F.zeroifnull("before.excluded_so_far")).alias("excluded_lines"),
+    totals = {"line_count": F.sum, "last_sold_at": F.max, "explained": F.min}
+    runs = collapse_runs(blocks, "price", ahead=["sold_at", "price"], totals=totals)
+    return runs.withColumnsRenamed(
+        {"sold_at": "first_sold_at", "line_id": "first_line_id", "next_sold_at": "replaced_at"}
     )
 
 
 def short_lived_prices(
     lines: DataFrame, within_hours: int = 24, exclusions: Exclusions = HOUSE_AND_CREDIT
 ) -> DataFrame:
-    """Runs after which the earlier price was back in under `within_hours`; explained if all lines are excluded."""
+    """The rows of `price_runs` after which the earlier price was back in under `within_hours`."""
     undone = F.col("previous_price") == F.col("next_price")
     brief = F.col("replaced_at") - F.col("first_sold_at") < hours(within_hours)
     return (
@@ -66,7 +48,7 @@ def short_lived_prices(
             "price",
             F.col("previous_price").alias("surrounding_price"),
             "line_count",
-            (F.col("excluded_lines") == F.col("line_count")).alias("explained"),
+            "explained",
         )
     )
 

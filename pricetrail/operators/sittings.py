@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetrail.distributed.ordered import earlier
 from pricetrail.functions.dates import sale_date
 from pricetrail.functions.sales import HOUSE_AND_CREDIT, finite_price
+from pricetrail.functions.windows import earlier
 
 PAUSE_MINUTES = 60
 

@@ -42,8 +42,8 @@ def active_menu_sizes(lines: DataFrame, window_days: int = 28, precision_bits: i
         .groupBy(F.date_add("day_date", "age").alias("day_date"))
         .agg(
             F.sum("line_count").alias("line_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("items")).alias("item_estimate"),
-            F.hll_sketch_estimate(F.hll_union_agg("item_prices")).alias("item_price_estimate"),
+            _distinct_count("items").alias("item_estimate"),
+            _distinct_count("item_prices").alias("item_price_estimate"),
             (F.min("age") == 0).alias("traded"),
         )
         .where("traded")
@@ -82,5 +82,11 @@ def frequent_item_prices(lines: DataFrame, share: float = 0.002) -> DataFrame:
     )
 
 
+def _distinct_count(sketches: str) -> Column:
+    # A sketch's first estimator depends on the order of its input. After a union with itself only its registers count.
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))
+
+
 def _priced(lines: DataFrame) -> DataFrame:
     return named(lines).where(is_finite())

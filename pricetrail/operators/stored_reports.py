@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetrail.distributed.ordered import OrderedGroups, earlier, following, position, previous, so_far
+from pricetrail.distributed.blocks import Blocks
+from pricetrail.distributed.ordered import annotate, following, position, previous
 from pricetrail.functions.dates import each_day, each_month
 from pricetrail.functions.sales import BOTTLE, HOUSE_AND_CREDIT, OPEN_END, Exclusions, is_finite
+from pricetrail.functions.windows import earlier, so_far
 from pricetrail.operators.period import Calendar
 from pricetrail.operators.price_levels import last_sales
 from pricetrail.operators.selection import complete_sales, named, nan_as_null, regular, tagged
@@ -20,14 +22,14 @@ def reports_of_type(reports: DataFrame, tag: str = BOTTLE) -> DataFrame:
 
 def as_versions(reports: DataFrame) -> DataFrame:
     """Report rows of one type with the `version_no` that their order within each item implies."""
-    return OrderedGroups.of(nan_as_null(reports), ["item"], ["row_id"]).annotate(version_no=position()).rows
+    return annotate(Blocks.plan(nan_as_null(reports), ["item"], ["row_id"]), version_no=position())
 
 
 def audit_reports(reports: DataFrame) -> DataFrame:
     """One row per `row_id` and `problem`. A report is the rows of one item and type, in `row_id` order."""
     rows = nan_as_null(reports).select("row_id", "item", "item_type", "price", "valid_from", "valid_to")
-    in_reports = OrderedGroups.of(rows.dropna(subset=["item", "item_type"]), ["item", "item_type"], ["row_id"])
-    neighbours = in_reports.annotate(before=previous(F.struct("price", "valid_to")), next_row=following("row_id")).rows
+    in_reports = Blocks.plan(rows.dropna(subset=["item", "item_type"]), ["item", "item_type"], ["row_id"])
+    neighbours = annotate(in_reports, before=previous(F.struct("price", "valid_to")), next_row=following("row_id"))
 
     step = F.datediff("valid_from", "before.valid_to")
     is_last = F.col("next_row").isNull()

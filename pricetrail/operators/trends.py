@@ -1,17 +1,16 @@
-"""How menu prices move over months and years, and how demand answers. All of it rests on paid regular sales."""
+"""How menu prices move over months and years, and how demand and margins answer."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricetrail.distributed.ordered import so_far
 from pricetrail.functions.dates import day_before, each_month, sale_date, sale_month, week_start
 from pricetrail.functions.names import drink
 from pricetrail.functions.sales import BOTTLE, GLASS, HOUSE_AND_CREDIT, Exclusions
-from pricetrail.operators.period import across_periods
+from pricetrail.functions.windows import across_periods, so_far
 from pricetrail.operators.price_levels import monthly_prices, usual_prices
-from pricetrail.operators.selection import menu_sales
+from pricetrail.operators.selection import menu_sales, paid_sales
 
 
 def repricings(
@@ -86,6 +85,37 @@ def bottle_glass_ratios(lines: DataFrame, exclusions: Exclusions = HOUSE_AND_CRE
     )
 
 
+def item_margins(lines: DataFrame, exclusions: Exclusions = HOUSE_AND_CREDIT) -> DataFrame:
+    """Each item's menu price, unit cost and margin per month. Reports only have a placeholder for the cost.
+
+    House tables mostly pay cost prices, so the cost is the price they paid most often among those below the month's
+    menu price. It is carried into later months, with the `cost_month` it dates from, until they buy the item again.
+    """
+    at_house = Exclusions(tables=exclusions.tables).apply()
+    commonest_first = Window.partitionBy("item", "month_start").orderBy(F.desc("regular_lines"), "price")
+    is_cost = (F.col("house_lines") > 0) & (F.col("price") < F.col("menu_price"))
+    cost = F.when(is_cost, F.struct(-F.col("house_lines"), "price", "month_start"))
+    months = so_far(Window.partitionBy("item").orderBy("month_start"))
+    return (
+        paid_sales(lines)
+        .groupBy("item", sale_month().alias("month_start"), "price")
+        .agg(F.count_if(~exclusions.apply()).alias("regular_lines"), F.count_if(at_house).alias("house_lines"))
+        .withColumn("menu_price", F.first(F.when(F.col("regular_lines") > 0, F.col("price"))).over(commonest_first))
+        .where(F.col("menu_price").isNotNull())
+        .groupBy("item", "month_start", "menu_price")
+        .agg(F.min(cost).alias("cost"))
+        .withColumn("cost", F.last("cost", ignorenulls=True).over(months))
+        .select(
+            "item",
+            "month_start",
+            "menu_price",
+            F.col("cost.price").alias("unit_cost"),
+            F.col("cost.month_start").alias("cost_month"),
+            (1 - F.col("cost.price") / F.col("menu_price")).alias("margin"),
+        )
+    )
+
+
 def price_elasticities(
     lines: DataFrame,
     min_lines: int = 10,

@@ -54,9 +54,10 @@ def publish_change_logs(
     changes = materialize(change_log(sales))
     name = unique_report_name("item")
     index = changes.where(F.col("version_no") == 1).withColumn("report", name)
+    logs = changes.withColumns({"sold_at": F.col("sold_at").cast("string"), "change_in_price": F.lit("True")})
     run_together(
         spark,
-        lambda: write_item_reports(changes, f"{out_dir}/{LOGS}", name, CHANGE_LOG_HEADERS, keep_others=False),
+        lambda: write_item_reports(logs, f"{out_dir}/{LOGS}", name, CHANGE_LOG_HEADERS, keep_others=False),
         lambda: write_ordered_csv(index, f"{out_dir}/{INDEX}", ["item"], {"item": "Item", "report": "Report"}),
     )
     return changes.drop("version_no")

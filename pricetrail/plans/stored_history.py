@@ -57,7 +57,7 @@ class StoredHistory:
         current = updated_lines(lines, decided)
         origin = origin_date(current)
         touched = Lookup(tagged(touched_items(lines, decided), self._tag), ["item"])
-        rebuilt = materialize(price_intervals(touched.join(tagged(current, self._tag), "left_semi"), origin))
+        rebuilt = price_intervals(touched.join(tagged(current, self._tag), "left_semi"), origin)
         stored = self._table.read()
         moved = touched.join(_misdated_firsts(stored, origin), "left_anti")
         rows = with_report_columns(rebuilt, self._tag).unionByName(moved)

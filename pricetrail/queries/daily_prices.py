@@ -16,6 +16,12 @@ def daily_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.daily_price_series(tagged(lines), Calendar.of(lines))
 
 
+def usual_daily_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily series from all regular sales instead of only the changes, so that a brief dip is not carried on."""
+    lines = read_lines(spark, data_dir)
+    return series.daily_price_series(tagged(lines), Calendar.of(lines), changes_only=False)
+
+
 def daily_mode_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price each bottle changed to most often on each day it changed: the daily series before it is filled."""
     return series.daily_mode_prices(regular(tagged(read_lines(spark, data_dir))))

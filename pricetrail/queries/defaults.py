@@ -16,9 +16,9 @@ CHECKED_FLOOR = 80.0
 CHECKED_DAY = date(2025, 5, 8)
 
 
-def output_folder(spark: SparkSession, out_dir: str | None) -> str:
-    """The folder given, or a fresh one on shared scratch storage."""
-    return out_dir or scratch_path(spark, "output")
+def output_folder(spark: SparkSession, out_dir: str | None, *subfolders: str) -> str:
+    """The folder given, or a fresh one on shared scratch storage, or a subfolder of either."""
+    return "/".join([out_dir or scratch_path(spark, "output"), *subfolders])
 
 
 def export_as_csv(spark: SparkSession, data_dir: str) -> str:

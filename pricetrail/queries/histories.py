@@ -67,7 +67,7 @@ def current_price_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the bottle history, then redo only the items that late lines, corrections and voids touch."""
     lines = read_lines(spark, data_dir)
-    stored = StoredHistory(spark, f"{output_folder(spark, out_dir)}/history")
+    stored = StoredHistory(spark, output_folder(spark, out_dir, "history"))
     stored.create_from_lines(lines)
     stored.refresh(lines, materialize(updates.deciding_updates(read_table(spark, data_dir, "till_updates"))))
     return stored.read()
@@ -76,7 +76,7 @@ def refresh_price_history(spark: SparkSession, data_dir: str, out_dir: str | Non
 def extend_past_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the earlier period's bottle reports, then continue them with the current period's sales."""
     reports = read_table(spark, data_dir, "past_reports")
-    stored = StoredHistory(spark, f"{output_folder(spark, out_dir)}/extended_history")
+    stored = StoredHistory(spark, output_folder(spark, out_dir, "extended_history"))
     stored.create_from_reports(reports)
     stored.extend(read_lines(spark, data_dir), Calendar.of(reports, "valid_from").first_day)
     return stored.read().select(*history.INTERVAL_COLUMNS)

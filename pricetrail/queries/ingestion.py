@@ -39,7 +39,7 @@ def infer_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_till_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the master table and merge new lines, corrections and voids into it."""
-    table = master.MasterTable(spark, f"{output_folder(spark, out_dir)}/master")
+    table = master.MasterTable(spark, output_folder(spark, out_dir, "master"))
     table.create(read_lines(spark, data_dir))
     table.merge(read_table(spark, data_dir, "till_updates"))
     return table.lines()

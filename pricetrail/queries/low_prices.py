@@ -25,6 +25,11 @@ def price_dips(spark: SparkSession, data_dir: str) -> DataFrame:
     return dips.price_dips(read_lines(spark, data_dir))
 
 
+def mistyped_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales whose price is the usual one with a slipped decimal point, as a list of corrections to make."""
+    return dips.mistyped_prices(read_lines(spark, data_dir))
+
+
 def dip_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trading days on which many items sold far below their usual price."""
     return dips.dip_days(read_lines(spark, data_dir))

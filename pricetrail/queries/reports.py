@@ -9,7 +9,7 @@ from pricetrail.operators.selection import tagged
 from pricetrail.operators.stored_reports import as_versions, reports_of_type
 from pricetrail.plans import change_logs, price_reports
 from pricetrail.plans.exploration import explore
-from pricetrail.plans.matrix_report import publish_price_matrix
+from pricetrail.plans.item_report import publish_price_matrix
 from pricetrail.queries.defaults import CHECKED_DAY, CHECKED_FLOOR, CHECKED_ITEM, export_as_csv, output_folder
 from pricetrail.sources.tables import read_lines, read_table
 

@@ -11,48 +11,49 @@ from pricetrail.streaming import activity, feeds, prices
 
 def stream_price_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the bottle price history current as sales stream in, letting late lines split earlier runs."""
-    job = prices.PriceHistoryStream(spark, output_folder(spark, out_dir))
+    job = prices.PriceHistoryStream(spark, output_folder(spark, out_dir, "price_history"))
     return job.catch_up(stream_table(spark, data_dir, "till_lines"))
 
 
 def stream_current_prices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Maintain a live price list that late, house-table and credit lines do not disturb."""
-    job = prices.CurrentPriceStream(spark, output_folder(spark, out_dir))
+    job = prices.CurrentPriceStream(spark, output_folder(spark, out_dir, "current_prices"))
     return job.catch_up(stream_table(spark, data_dir, "till_lines"))
 
 
 def stream_daily_price_range(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Maintain each bottle's opening, closing, lowest and highest price per day."""
-    job = prices.DailyPriceRangeStream(spark, output_folder(spark, out_dir))
+    job = prices.DailyPriceRangeStream(spark, output_folder(spark, out_dir, "daily_price_range"))
     return job.catch_up(stream_table(spark, data_dir, "till_lines"))
 
 
 def stream_floor_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raise an alert for each sale below its item's floor on the watchlist."""
-    job = prices.FloorAlertStream(spark, output_folder(spark, out_dir), read_table(spark, data_dir, "item_watchlist"))
+    watchlist = read_table(spark, data_dir, "item_watchlist")
+    job = prices.FloorAlertStream(spark, output_folder(spark, out_dir, "floor_alerts"), watchlist)
     return job.catch_up(stream_table(spark, data_dir, "till_lines"))
 
 
 def stream_daily_top_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep every trading day's 50 best sellers current."""
-    job = activity.DailyTopItemsStream(spark, output_folder(spark, out_dir))
+    job = activity.DailyTopItemsStream(spark, output_folder(spark, out_dir, "daily_top_items"))
     return job.catch_up(stream_table(spark, data_dir, "till_lines"))
 
 
 def stream_table_sittings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group sales into sittings per table, so that house and credit sittings can be reviewed whole."""
-    job = activity.SittingStream(spark, output_folder(spark, out_dir))
+    job = activity.SittingStream(spark, output_folder(spark, out_dir, "table_sittings"))
     return job.catch_up(stream_table(spark, data_dir, "till_lines"))
 
 
 def stream_line_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reduce the feed of corrections, with its redeliveries and disorder, to the latest state of each line."""
-    job = feeds.LineUpdateStream(spark, output_folder(spark, out_dir))
+    job = feeds.LineUpdateStream(spark, output_folder(spark, out_dir, "line_updates"))
     return job.catch_up(stream_table(spark, data_dir, "till_updates")).drop("day_date", "table_no", "payment")
 
 
 def stream_export_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Combine arriving till files into one master table, a resent file replacing its earlier delivery."""
-    job = feeds.DeliveryStream(spark, output_folder(spark, out_dir))
+    job = feeds.DeliveryStream(spark, output_folder(spark, out_dir, "export_ingest"))
     records = job.catch_up(stream_table(spark, data_dir, "export_files")).drop("day_date", "table_no", "payment")
     return records.withColumnsRenamed({"sold_at": "date_text", "price": "price_text"})

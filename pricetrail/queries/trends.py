@@ -1,4 +1,4 @@
-"""Queries on repricing, inflation and demand."""
+"""Queries on repricing, inflation, demand and margins."""
 
 from __future__ import annotations
 
@@ -31,3 +31,8 @@ def bottle_glass_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each item's monthly sales respond to its price."""
     return trends.price_elasticities(read_lines(spark, data_dir))
+
+
+def item_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's monthly margin, with its cost taken from what the house tables paid."""
+    return trends.item_margins(read_lines(spark, data_dir))

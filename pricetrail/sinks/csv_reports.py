@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.distributed.scratch import literal_glob
+from pricetrail.distributed.files import has_match, literal_glob
 from pricetrail.functions.parsing import HEADERS
 from pricetrail.sources.master_csv import CSV_DIALECT
 
@@ -28,7 +28,6 @@ CHANGE_LOG_HEADERS = {
 }
 
 _HISTORY_FILE_SCHEMA = "Item string, Price double, cost int, ValidFrom date, ValidTo date, Type string"
-_ROWS_PER_PART = 250_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -51,28 +50,38 @@ def write_item_list(catalog: DataFrame, path: str) -> None:
     write_ordered_csv(catalog, path, ["first_line_id"], {"item": "Item"})
 
 
-def write_item_reports(rows: DataFrame, path: str, name: Column, headers: Mapping[str, str], keep_others: bool) -> None:
+def write_item_reports(
+    rows: DataFrame, path: str, name: Column, headers: Mapping[str, str], keep_others: bool, file_rows: int = 250_000
+) -> None:
     """Write one report per value of `name`, as `report=<name>`, with its rows in `version_no` order.
 
-    A report is a single file unless it is very long; then several tasks write successive parts of it. Reports already
-    at `path` that get no new rows stay if `keep_others` is set.
+    Opening a file costs far more than writing a row, so reports are dealt out evenly by name. A report of more than
+    `file_rows` rows continues in further parts, which other tasks write. Reports already at `path` that get no new rows
+    stay if `keep_others` is set.
     """
-    part = F.floor((F.col("version_no") - 1) / _ROWS_PER_PART)
-    arranged = (
-        rows.withColumn("report", name)
-        .repartitionByRange("report", part)
-        .sortWithinPartitions("report", "version_no")
-        .select("report", *_under_headers(headers))
-    )
-    scope = "dynamic" if keep_others else "static"
-    _writer(arranged).option("partitionOverwriteMode", scope).partitionBy("report").csv(path)
+    named, in_first_part = rows.withColumn("report", name), F.col("version_no") <= file_rows
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    first_parts = named.where(in_first_part).repartition(tasks, "report")
+    # Tasks are numbered through the union, and part files after their tasks, so later parts sort after the first.
+    later_parts = named.where(~in_first_part).repartitionByRange("report", "version_no")
+    arranged = first_parts.unionByName(later_parts).sortWithinPartitions("report", "version_no")
+    writer = _writer(arranged.select("report", *_under_headers(headers))).partitionBy("report")
+    writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").csv(path)
+
+
+def write_sheets(lines: DataFrame, path: str, order: str) -> None:
+    """Write each finished CSV `line` to the file of its `sheet`. Every sheet brings its own header, ordered first."""
+    arranged = lines.repartition("sheet").sortWithinPartitions("sheet", order).select("sheet", "line")
+    # With another separator, the commas in a line are not quoted.
+    _writer(arranged).options(header=False, sep="\t", partitionOverwriteMode="static").partitionBy("sheet").csv(path)
 
 
 def read_price_reports(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of per-item price reports back as history rows, with the name of each row's `report`."""
     reader = spark.read.schema(f"{_HISTORY_FILE_SCHEMA}, report string").options(**CSV_DIALECT, multiLine=True)
+    folder = literal_glob(path)
     # Every report has an item, so an empty field there is an empty name.
-    files = reader.csv(literal_glob(path)).fillna({"Item": ""})
+    files = reader.csv([folder] if has_match(spark, folder) else []).fillna({"Item": ""})
     return files.select("report", *(F.col(header).alias(name) for name, header in HISTORY_HEADERS.items()))
 
 

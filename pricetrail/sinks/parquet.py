@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from pricetrail.distributed.scratch import literal_glob
+from pricetrail.distributed.files import literal_glob
 
 
 def write_table(rows: DataFrame, out_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricetrail.distributed.scratch import finished_folders, literal_glob
+from pricetrail.distributed.files import finished_folders, literal_glob
+from pricetrail.distributed.scratch import materialize
 
 _FULL = "full"
 _CHANGES = "changes"
@@ -74,7 +75,8 @@ class AppendTable(_StoredTable):
 class KeyedTable(_StoredTable):
     """A table with unique, non-null keys. An upsert writes only the changed rows.
 
-    After `compact_after` upserts the next one writes the whole table, which limits what a reader has to combine.
+    After `compact_after` upserts the next one writes the whole table, in key order, which limits what a reader has to
+    combine and lets a filter on the first key skip most of the data.
     """
 
     def __init__(
@@ -105,7 +107,7 @@ class KeyedTable(_StoredTable):
 
         Args:
             rows: The new rows.
-            instead_of: Stored rows, or just their keys, that go unless `rows` has the same key.
+            instead_of: Stored rows that `rows` supersede as a whole. Only the differences are written, if any.
             number: The update's number, such as a stream's batch id. If it is already there, nothing happens.
         """
         live = self._live_updates()
@@ -118,10 +120,11 @@ class KeyedTable(_StoredTable):
             return
         changes = rows.select(*self.columns, F.lit(False).alias("_deleted"))
         if instead_of is not None:
-            gone = instead_of.select(*self._keys).join(rows.select(*self._keys), self._keys, "left_anti")
-            changes = changes.unionByName(gone.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
+            changes = materialize(self._differences(instead_of, changes))
+            if changes.isEmpty():
+                return
         if len(live) > self._compact_after:
-            self._write(self._overlay(self.read(), changes), number, _FULL)
+            self._write(self._overlay(self.read(), changes).sortWithinPartitions(*self._keys), number, _FULL)
         else:
             self._write(changes.withColumn("_update", F.lit(number).cast("long")), number, _CHANGES)
 
@@ -135,6 +138,13 @@ class KeyedTable(_StoredTable):
         updates = self._updates(before)
         return updates[max((at for at, update in enumerate(updates) if update.kind == _FULL), default=0) :]
 
+    def _differences(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        content = F.struct(*(name for name in self.columns if name not in self._keys))
+        paired = new.join(old.select(*self._keys, content.alias("_old")), self._keys, "full")
+        is_gone = F.col("_deleted").isNull()
+        differing = paired.where(is_gone | ~content.eqNullSafe(F.col("_old")))
+        return differing.select(*self.columns, is_gone.alias("_deleted"))
+
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = base.join(changes.select(*self._keys), self._keys, "left_anti")
         return untouched.select(*self.columns).unionByName(changes.where(~F.col("_deleted")).select(*self.columns))

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pricetrail.distributed.files import has_match
 from pricetrail.distributed.joins import lookup_join
-from pricetrail.distributed.ordered import so_far
 from pricetrail.distributed.scratch import stage
 from pricetrail.functions.parsing import HEADERS, is_malformed, typed_fields
+from pricetrail.functions.windows import so_far
 
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -36,6 +37,8 @@ def read_master_text(
     Returns:
         `line_no`, the record's number in file order from 1, then the six sale columns, then any others.
     """
+    if not has_match(spark, path):
+        raise SourceError(f"{path} does not exist")
     if multiline is None:
         multiline = _has_open_quotes(spark, path)
     records = spark.read.options(**CSV_DIALECT, enforceSchema=False, multiLine=multiline).csv(path)

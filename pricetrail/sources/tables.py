@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrail.distributed.scratch import literal_glob
+from pricetrail.distributed.files import literal_glob
 
 SALE_FIELDS = "sold_at timestamp_ntz, day_date date, item string, price double, table_no int, payment string"
 TEXT_FIELDS = "sold_at string, day_date string, item string, price string, table_no string, payment string"

@@ -7,11 +7,11 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pricetrail.distributed.scratch import materialize
+from pricetrail.distributed.scratch import materialize, temporary_scratch
 
 
 class StreamJob(ABC):
-    """A stream that keeps tables in `folder` current. Start it again on the same folder to resume.
+    """A stream that keeps tables in `folder` current. Each job needs its own folder, and resumes from it.
 
     After a stop, Spark repeats the last batch under the same number. Jobs read their tables as they stood before that
     number and write them under it, so input is neither lost nor doubled. There are no watermarks: bills arrive months
@@ -37,13 +37,13 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at each interval, such as '1 minute'; without one, stop when the present input is used up."""
         aggregated = self.aggregate(stream)
-        if aggregated is None:
-            writer = stream.writeStream.foreachBatch(self.store)
-        else:
-            # Spark saves the state as a batch is computed. That must happen once, even if `store` has nothing to do.
-            writer = aggregated.writeStream.outputMode("update").foreachBatch(
-                lambda batch, number: self.store(materialize(batch), number)
-            )
+
+        def run_batch(batch: DataFrame, number: int) -> None:
+            with temporary_scratch(self.spark):
+                # Spark saves its state as a batch is computed. That must happen once, even with nothing to store.
+                self.store(batch if aggregated is None else materialize(batch), number)
+
+        writer = (stream if aggregated is None else aggregated).writeStream.outputMode("update").foreachBatch(run_batch)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
 
