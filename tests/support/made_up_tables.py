@@ -11,6 +11,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.sources.tables import SCHEMAS
 
@@ -33,6 +34,7 @@ _ITEMS = (
     *('Pie 12"', '"Old", Dry Btl', "Two\nLines Btl", "Back\\slash Btl", "#1 Btl", "a|b=c%20 Btl", "../Btl"),
     *("Rosé ½-Btl", "Rose\N{COMBINING ACUTE ACCENT} ½-Btl", "Punch \N{TROPICAL DRINK} Btl"),
     *("\N{CJK UNIFIED IDEOGRAPH-20000} Btl", "\N{FULLWIDTH TILDE} Btl"),
+    *("Two\r\nLines Btl", "Two\rLines Btl", "Tab\tBtl", '"Btl"', '""'),
     *("abcd", "abce", "abfe", "agfe", "x", "yz", "?!", "--", "", "NA", None),
     *(_LONG_NAME, _LONG_NAME + "s", _LONG_NAME.replace("Open", "Opne")),
 )
@@ -62,6 +64,17 @@ def arrow_table(schema: str, rows: Sequence[tuple]) -> pa.Table:
     return pa.table(columns)
 
 
+def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    """Rows as a DataFrame. `schema` is a flat schema or the name of a table."""
+    return spark.createDataFrame(arrow_table(SCHEMAS.get(schema, schema), rows), SCHEMAS.get(schema, schema))
+
+
+def sale(line_id: int, sold_at: str | datetime | None, item: str, price: float | None, table_no: int = 1) -> tuple:
+    """A cash sale, booked on its own date."""
+    time = datetime.fromisoformat(sold_at) if isinstance(sold_at, str) else sold_at
+    return line_id, time, time and time.date(), item, price, table_no, "Cash"
+
+
 def awkward_tables(seed: int = 0, size: int = 1_500) -> dict[str, list[tuple]]:
     """All tables, with a third of the rows on one item, a flood of copies, tied times and every kind of gap."""
     rng = random.Random(seed)
