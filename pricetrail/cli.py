@@ -71,7 +71,7 @@ def _import(spark: SparkSession, options: Namespace) -> None:
 
 
 def _screen(spark: SparkSession, options: Namespace) -> None:
-    """Judge a folder of delivered till files, load the sound ones and set the others aside."""
+    """Check a folder of delivered till files, load the sound ones and set the others aside."""
     screen_deliveries(read_delivery_folder(spark, options.source), options.out_dir).groupBy("verdict").count().show()
 
 

@@ -13,88 +13,88 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import combinations, product
+from itertools import combinations, pairwise, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.distributed.joins import Lookup
+from pricetrail.distributed.joins import Lookup, lookup_join
 from pricetrail.distributed.scratch import materialize
+from pricetrail.distributed.sizing import task_count
 from pricetrail.functions.literals import constant
 
 _SEGMENTS_PER_EDIT = 3
+_BUCKET = ["bucket", "family"]
 
+_Layout = tuple[tuple[int, ...], tuple[int, ...]]
 
-def close_pairs(texts: DataFrame, max_edits: int, crowd: int = 64) -> DataFrame:
+
+def close_pairs(texts: DataFrame, max_edits: int, crowd: int = 128) -> DataFrame:
     """Every pair of different texts in one family that are at most `max_edits` code point edits apart.
 
     Args:
         texts: Distinct rows of `family` and `text`. They are read several times.
         max_edits: The greatest Levenshtein distance, at least 1.
-        crowd: A bucket with more texts than this on both sides is split further. It does not affect the result.
+        crowd: A bucket with more texts than this is split further. It does not affect the result.
 
     Returns:
         `text_a` before `text_b` in code point order, and `edits`.
     """
     if max_edits < 1:
         raise ValueError("max_edits must be at least 1")
-    spans = range(-max_edits, max_edits + 1)
-    growths = [g for g in product(spans, repeat=max_edits) if sum(g) >= 0 and sum(map(abs, g)) <= max_edits]
-
-    shorter = longer = texts.select(F.xxhash64("family").alias("bucket"), "family", "text", F.col("text").alias("rest"))
-    candidates = []
+    shorter = longer = texts.select(F.lit(0).alias("bucket"), "family", "text", F.col("text").alias("rest"))
+    is_undecided = F.col("other").isNull()
+    is_close = (F.col("text") != F.col("other.text")) & (F.levenshtein("rest", "other.rest", max_edits) >= 0)
+    found = []
     while True:
-        shorter = _signatures(shorter, [(0,) * max_edits])
-        longer = _signatures(longer, growths)
-        crowded = Lookup(_crowded_buckets(shorter, longer, max_edits, crowd), ["bucket"])
-        candidates.append(
-            crowded.join(shorter, "left_anti")
-            .select("bucket", "family", F.col("text").alias("other"))
-            .join(longer, ["bucket", "family"])
-            .where(F.col("text") != F.col("other"))
-            .select(F.least("text", "other").alias("text_a"), F.greatest("text", "other").alias("text_b"))
-        )
+        shorter = _signatures(shorter, _layouts(max_edits, slack=0))
+        sizes = shorter.where(F.length("rest") > max_edits).groupBy(*_BUCKET).count()
+        crowded = Lookup(sizes.where(F.col("count") > crowd).select(*_BUCKET), _BUCKET)
+        # A crowded bucket offers one row without a text, which sends whatever meets it on to the next level.
+        offered = crowded.join(shorter, "left_anti").select(*_BUCKET, F.struct("text", "rest").alias("other"))
+        offered = offered.unionByName(crowded.table, allowMissingColumns=True)
+        met = lookup_join(_signatures(longer, _layouts(max_edits, slack=max_edits)), offered, _BUCKET)
+        met = materialize(met.where(is_undecided | is_close))
+        found.append(met.where(~is_undecided))
         if crowded.table.isEmpty():
             break
         shorter = materialize(crowded.join(shorter, "left_semi"))
-        longer = materialize(crowded.join(longer, "left_semi").distinct())
+        longer = met.where(is_undecided).drop("other").distinct()
 
-    pairs = reduce(DataFrame.unionByName, candidates).distinct()
+    ends = [F.least("text", "other.text").alias("text_a"), F.greatest("text", "other.text").alias("text_b")]
+    pairs = reduce(DataFrame.unionByName, found).select(*ends).distinct()
     return pairs.withColumn("edits", F.levenshtein("text_a", "text_b", max_edits)).where(F.col("edits") > 0)
 
 
-def _signatures(rows: DataFrame, growths: Sequence[tuple[int, ...]]) -> DataFrame:
-    """Leave out each choice of segments from `rest`: what is kept refines `bucket`, what is left out is the new `rest`.
+def _layouts(holes: int, slack: int) -> list[_Layout]:
+    """Each choice of segments to leave out, with each way in which `slack` edits can lengthen them without net loss."""
+    growths = product(range(-slack, slack + 1), repeat=holes)
+    possible = [growth for growth in growths if sum(growth) >= 0 and sum(map(abs, growth)) <= slack]
+    return list(product(combinations(range(_SEGMENTS_PER_EDIT * holes), holes), possible))
+
+
+def _signatures(rows: DataFrame, layouts: Sequence[_Layout]) -> DataFrame:
+    """Apply each layout to `rest`: what is kept refines `bucket`, and what is left out is the new `rest`.
 
-    Segments are those of the shorter text of a pair. A growth says how much longer each left-out segment is here.
+    Segments are those of the shorter text of a pair, whose length follows from the layout's growth.
     """
-    holes = len(growths[0])
-    segments = _SEGMENTS_PER_EDIT * holes
-    layouts = [(chosen, growth) for chosen in combinations(range(segments), holes) for growth in growths]
-    rows = rows.withColumn("layout", F.explode(constant(layouts, "array<array<array<int>>>")))
-    rest, chosen, growth = F.col("rest"), F.col("layout")[0], F.col("layout")[1]
-
-    base_length = F.length(rest) - sum(growth[hole] for hole in range(holes))
-    fits = base_length >= 0
-    kept, left_out = [], []
-    cursor = shift = F.lit(0)
-    for hole in range(holes):
-        start = F.floor(chosen[hole] * base_length / segments).cast("int") + shift
-        shift += growth[hole]
-        stop = F.floor((chosen[hole] + 1) * base_length / segments).cast("int") + shift
-        kept.append(rest.substr(cursor + 1, start - cursor))
-        left_out.append(rest.substr(start + 1, stop - start))
-        fits &= start <= stop
-        cursor = stop
-    kept.append(rest.substr(cursor + 1, F.length(rest)))
-
-    bucket = F.xxhash64("bucket", base_length, chosen, *kept)
-    return rows.where(fits).select(bucket.alias("bucket"), "family", "text", F.concat(*left_out).alias("rest"))
-
-
-def _crowded_buckets(shorter: DataFrame, longer: DataFrame, max_edits: int, crowd: int) -> DataFrame:
-    def crowded(side: DataFrame) -> DataFrame:
-        return side.groupBy("bucket").count().where(F.col("count") > crowd).select("bucket")
-
-    divisible = shorter.where(F.length("rest") > max_edits)
-    return crowded(divisible).join(crowded(longer), "bucket")
+    holes = len(layouts[0][0])
+    rest, chosen, growth, size = F.col("rest"), F.col("layout")[0], F.col("layout")[1], F.col("size")
+
+    def boundary(segment: Column, grown_holes: int) -> Column:
+        unchanged = F.call_function("div", segment * size, F.lit(_SEGMENTS_PER_EDIT * holes)).cast("int")
+        return sum((growth[hole] for hole in range(grown_holes)), unchanged)
+
+    cuts = {f"cut_{hole}_{end}": boundary(chosen[hole] + end, hole + end) for hole in range(holes) for end in (0, 1)}
+    spans = list(pairwise([F.lit(0), *map(F.col, cuts), F.col("length")]))
+    pieces = [rest.substr(start + 1, stop - start) for start, stop in spans]
+    bucket = F.xxhash64("bucket", size, chosen, *pieces[::2])
+    return (
+        rows.repartition(task_count(rows.sparkSession), "text")
+        .withColumn("length", F.length(rest))
+        .withColumn("layout", F.explode(constant(layouts, "array<array<array<int>>>")))
+        .withColumn("size", F.col("length") - sum(growth[hole] for hole in range(holes)))
+        .withColumns(cuts)
+        .where(F.least(size, *(stop - start for start, stop in spans[1::2])) >= 0)
+        .select(bucket.alias("bucket"), "family", "text", F.concat(*pieces[1::2]).alias("rest"))
+    )

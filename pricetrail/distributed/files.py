@@ -20,6 +20,12 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def takes_unicode_names(spark: SparkSession, folder: str) -> bool:
+    """Whether files in a folder can have any name. On a mounted disk, the JVM needs a UTF-8 locale for that."""
+    file_system, _ = hadoop_path(spark, folder)
+    return file_system.getUri().getScheme() != "file" or spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Names of the folders directly under `parent` that a Spark write has completed."""
     file_system, pattern = hadoop_path(spark, f"{literal_glob(parent)}/*/_SUCCESS")

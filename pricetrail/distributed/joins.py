@@ -43,11 +43,14 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
 
 
 def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Spread each hot key over one task per block of its facts, copying only that key's table rows."""
+    """Spread each hot key over one task per block of its facts, copying only that key's table rows.
+
+    The table is known to be large, so a hint keeps Spark from broadcasting it on the strength of an estimate.
+    """
     key_hash = F.xxhash64(*keys)
     sampled = block_sample(facts.select(key_hash.alias("_hot_key")), F.col("_hot_key"))
     if sampled is None:
-        return facts.join(table, keys, how)
+        return facts.join(table.hint("merge"), keys, how)
     sample, per_block = sampled
     blocks = sample.groupBy("_hot_key").agg(F.ceil(F.count("*") / per_block).alias("_salts"))
     # Two numbers for each key that overflows a block; `block_sample` limits the number of blocks.
@@ -59,4 +62,4 @@ def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str)
     salts = F.coalesce("_salts", F.lit(1))
     spread = salted(facts, F.pmod(F.xxhash64(facts["*"]), salts))
     copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return spread.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -9,8 +9,8 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 TASK_ROWS_SETTING = "spark.pricetrail.taskRows"
 BROADCAST_BYTES_SETTING = "spark.pricetrail.broadcastBytes"
 
-_MIN_TASK_ROWS = 100_000
-_MAX_TASK_ROWS = 2_000_000
+MIN_TASK_ROWS = 100_000
+MAX_TASK_ROWS = 2_000_000
 # Blocks go to tasks by hash, so it takes several per task to even the load.
 _BLOCKS_PER_TASK = 4
 _MAX_BLOCKS = 65_536
@@ -20,13 +20,18 @@ _BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 
 
+def task_count(spark: SparkSession) -> int:
+    """Tasks for a step whose work is far greater than its input, which adaptive execution would otherwise coalesce."""
+    return 2 * spark.sparkContext.defaultParallelism
+
+
 def task_rows(spark: SparkSession, total_rows: int) -> int:
     """How many rows of one group a task may take: half a core's share, kept within a range that suits a task."""
     configured = spark.conf.get(TASK_ROWS_SETTING, None)
     if configured:
         return int(configured)
-    share = total_rows // (2 * spark.sparkContext.defaultParallelism)
-    return min(max(share, _MIN_TASK_ROWS), _MAX_TASK_ROWS)
+    share = total_rows // task_count(spark)
+    return min(max(share, MIN_TASK_ROWS), MAX_TASK_ROWS)
 
 
 def block_sample(rows: DataFrame, group: Column) -> tuple[DataFrame, int] | None:

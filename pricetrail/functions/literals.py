@@ -1,14 +1,19 @@
-"""Small nested constants, such as fitted parameters, as columns."""
+"""Constants for use in plans."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def constant(values: Sequence[object], data_type: str) -> Column:
     """An array literal of the given type. Unlike `F.lit`, it takes structs and is one expression whatever its size."""
     return F.from_json(F.lit(json.dumps(values, default=str)), data_type, {"mode": "FAILFAST"})
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows. The limit tells the optimizer so, which then drops joins and unions with it."""
+    return spark.createDataFrame([], schema).limit(0)

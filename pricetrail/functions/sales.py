@@ -25,7 +25,7 @@ class Exclusions:
     tables: tuple[int, ...] = ()
     payments: tuple[str, ...] = ()
 
-    def apply(self) -> Column:
+    def matches(self) -> Column:
         """True for an excluded line and false, never null, for any other."""
         listed = F.col("table_no").isin(*self.tables) | F.col("payment").isin(*self.payments)
         return F.coalesce(listed, F.lit(False))

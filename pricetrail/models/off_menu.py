@@ -26,8 +26,8 @@ def off_menu_scores(lines: DataFrame, reviews: DataFrame, exclusions: Exclusions
         "item",
         F.unix_date(F.coalesce(sale_date(), "day_date")).alias("day_no"),
         finite_price().alias("price"),
-        Exclusions(tables=exclusions.tables).apply().alias("house_table"),
-        Exclusions(payments=exclusions.payments).apply().alias("on_credit"),
+        Exclusions(tables=exclusions.tables).matches().alias("house_table"),
+        Exclusions(payments=exclusions.payments).matches().alias("on_credit"),
     )
     support = Lookup(_price_support(sales), ["item", "day_no", "price"])
     features = {

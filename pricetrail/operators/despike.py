@@ -3,7 +3,7 @@
 All weak runs go at once, their neighbours join if their prices are equal, and this repeats. An item can need thousands
 of such passes, so they run inside tasks, on runs that Spark has already formed from the lines. An item with more runs
 than a task should hold is cut into blocks that overlap. Every block is peeled on its own, the passes that all blocks
-can vouch for are kept, and the much shorter remainder goes round again.
+can vouch for are kept, and the much shorter remainder is peeled again.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pricetrail.distributed.blocks import Blocks
 from pricetrail.distributed.joins import Lookup
 from pricetrail.distributed.runs import collapse_runs
 from pricetrail.distributed.scratch import materialize
-from pricetrail.distributed.sizing import task_rows
+from pricetrail.distributed.sizing import MAX_TASK_ROWS, task_rows
 from pricetrail.operators.peeling import NEVER, lasting_runs, peel_block
 from pricetrail.operators.runs import price_runs
 
@@ -43,6 +43,8 @@ def despiked_runs(lines: DataFrame, brief_hours: int = 24) -> DataFrame:
         finished.append(_peel_whole(long_items.join(runs, "left_anti"), brief_hours))
         settled, runs = _peel_in_blocks(long_items.join(runs, "left_semi"), block_size, brief_hours)
         finished.append(settled)
+        # An item that is still long shrinks slowly, and wider margins let each cycle cover more passes.
+        block_size = min(2 * block_size, MAX_TASK_ROWS)
     return reduce(DataFrame.unionByName, finished, _peel_whole(runs, brief_hours))
 
 

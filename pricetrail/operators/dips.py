@@ -19,7 +19,7 @@ def price_dips(lines: DataFrame, share: float = DIP_SHARE, exclusions: Exclusion
     """Lines priced below `share` of a positive usual price. A house-table or credit sale explains a dip."""
     month = ["item", "month_start"]
     sales = complete_sales(lines).select(
-        "line_id", "item", "sold_at", "price", sale_month().alias("month_start"), exclusions.apply().alias("explained")
+        "line_id", "item", "sold_at", "price", sale_month().alias("month_start"), exclusions.matches().alias("explained")
     )
     months_with_dips = (
         price_counts(sales, *month)
@@ -104,7 +104,7 @@ def floor_prices(watchlist: DataFrame) -> Lookup:
 
 def floor_alerts(lines: DataFrame, floors: Lookup, exclusions: Exclusions = HOUSE_AND_CREDIT) -> DataFrame:
     """Lines priced strictly below their item's entry in `floor_prices`."""
-    sales = lines.select("line_id", "item", "sold_at", "price", exclusions.apply().alias("explained"))
+    sales = lines.select("line_id", "item", "sold_at", "price", exclusions.matches().alias("explained"))
     alerts = floors.join(sales.where(is_finite())).where(F.col("price") < F.col("floor_price"))
     return alerts.select("line_id", "item", "sold_at", "price", "floor_price", "explained")
 

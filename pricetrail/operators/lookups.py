@@ -52,7 +52,7 @@ def prices_from_sales(requests: DataFrame, lines: DataFrame, exclusions: Exclusi
 
 def excluded_line_markdowns(lines: DataFrame, exclusions: Exclusions = HOUSE_AND_CREDIT) -> DataFrame:
     """Each excluded sale against the item's nearest earlier regular sale: what the house or credit price gave away."""
-    sales = complete_sales(lines).select("line_id", "item", "sold_at", "price", exclusions.apply().alias("excluded"))
+    sales = complete_sales(lines).select("line_id", "item", "sold_at", "price", exclusions.matches().alias("excluded"))
     regular_sale = F.when(~F.col("excluded"), F.struct("line_id", "price"))
     valued = annotate(Blocks.plan(sales, ["item"], ["sold_at", "line_id"]), regular=last_known(regular_sale))
     return valued.where("excluded").select(

@@ -21,7 +21,7 @@ def price_runs(lines: DataFrame, exclusions: Exclusions = HOUSE_AND_CREDIT) -> D
 
     A run is explained if all of its lines are excluded ones.
     """
-    sales = complete_sales(lines).select("item", "sold_at", "line_id", "price", exclusions.apply().alias("explained"))
+    sales = complete_sales(lines).select("item", "sold_at", "line_id", "price", exclusions.matches().alias("explained"))
     blocks = Blocks.plan(
         sales.withColumns({"last_sold_at": F.col("sold_at"), "line_count": F.lit(1)}), ["item"], ["sold_at", "line_id"]
     )

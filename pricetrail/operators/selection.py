@@ -41,7 +41,7 @@ def priced_below(lines: DataFrame, item: str, limit: float) -> DataFrame:
 
 def regular(lines: DataFrame, exclusions: Exclusions = HOUSE_AND_CREDIT) -> DataFrame:
     """Lines other than house-table and credit sales. A line with no table or payment is regular."""
-    return lines.where(~exclusions.apply())
+    return lines.where(~exclusions.matches())
 
 
 def complete_sales(lines: DataFrame) -> DataFrame:

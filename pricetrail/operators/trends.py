@@ -91,7 +91,7 @@ def item_margins(lines: DataFrame, exclusions: Exclusions = HOUSE_AND_CREDIT) ->
     House tables mostly pay cost prices, so the cost is the price they paid most often among those below the month's
     menu price. It is carried into later months, with the `cost_month` it dates from, until they buy the item again.
     """
-    at_house = Exclusions(tables=exclusions.tables).apply()
+    at_house = Exclusions(tables=exclusions.tables).matches()
     commonest_first = Window.partitionBy("item", "month_start").orderBy(F.desc("regular_lines"), "price")
     is_cost = (F.col("house_lines") > 0) & (F.col("price") < F.col("menu_price"))
     cost = F.when(is_cost, F.struct(-F.col("house_lines"), "price", "month_start"))
@@ -99,7 +99,7 @@ def item_margins(lines: DataFrame, exclusions: Exclusions = HOUSE_AND_CREDIT) ->
     return (
         paid_sales(lines)
         .groupBy("item", sale_month().alias("month_start"), "price")
-        .agg(F.count_if(~exclusions.apply()).alias("regular_lines"), F.count_if(at_house).alias("house_lines"))
+        .agg(F.count_if(~exclusions.matches()).alias("regular_lines"), F.count_if(at_house).alias("house_lines"))
         .withColumn("menu_price", F.first(F.when(F.col("regular_lines") > 0, F.col("price"))).over(commonest_first))
         .where(F.col("menu_price").isNotNull())
         .groupBy("item", "month_start", "menu_price")

@@ -63,7 +63,7 @@ def rewrite_in_time_order(lines: DataFrame, out_dir: str) -> DataFrame:
 
 def split_excluded_lines(lines: DataFrame, out_dir: str, exclusions: Exclusions = HOUSE_AND_CREDIT) -> DataFrame:
     """Write `kept_lines` and `excluded_lines`, and return the monthly totals of what was written, per reason."""
-    set_apart = lines.where(exclusions.apply()).withColumn("reason", exclusions.reason())
+    set_apart = lines.where(exclusions.matches()).withColumn("reason", exclusions.reason())
     kept, excluded = run_together(
         lines.sparkSession,
         lambda: write_table(regular(lines, exclusions), out_dir, "kept_lines"),

@@ -37,7 +37,7 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def reference_sql(name: str) -> str | None:
+def result_sql(name: str) -> str | None:
     """DuckDB SQL for a query's result, over views named like the tables; None where SQL cannot state it."""
     file = resources.files(__package__) / "sql" / f"{_SAME_RESULT.get(name, name)}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.distributed.files import has_match, literal_glob
+from pricetrail.distributed.files import has_match, literal_glob, takes_unicode_names
+from pricetrail.distributed.sizing import task_count
+from pricetrail.functions.literals import empty_table
+from pricetrail.functions.names import ascii_name
 from pricetrail.functions.parsing import HEADERS
 from pricetrail.sources.master_csv import CSV_DIALECT
 
+_log = logging.getLogger(__name__)
+
 # Output columns and their CSV headers, in file order.
 HISTORY_HEADERS = {
     "item": "Item",
@@ -27,7 +33,7 @@ CHANGE_LOG_HEADERS = {
     "change_in_price": "Change_in_Price",
 }
 
-_HISTORY_FILE_SCHEMA = "Item string, Price double, cost int, ValidFrom date, ValidTo date, Type string"
+_REPORT_SCHEMA = "Item string, Price double, cost int, ValidFrom date, ValidTo date, Type string, report string"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -59,9 +65,11 @@ def write_item_reports(
     `file_rows` rows continues in further parts, which other tasks write. Reports already at `path` that get no new rows
     stay if `keep_others` is set.
     """
+    if not takes_unicode_names(rows.sparkSession, path):
+        _log.warning("Spark runs without a UTF-8 locale, so the reports in %s get ASCII names", path)
+        name = ascii_name(name)
     named, in_first_part = rows.withColumn("report", name), F.col("version_no") <= file_rows
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    first_parts = named.where(in_first_part).repartition(tasks, "report")
+    first_parts = named.where(in_first_part).repartition(task_count(rows.sparkSession), "report")
     # Tasks are numbered through the union, and part files after their tasks, so later parts sort after the first.
     later_parts = named.where(~in_first_part).repartitionByRange("report", "version_no")
     arranged = first_parts.unionByName(later_parts).sortWithinPartitions("report", "version_no")
@@ -78,11 +86,13 @@ def write_sheets(lines: DataFrame, path: str, order: str) -> None:
 
 def read_price_reports(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of per-item price reports back as history rows, with the name of each row's `report`."""
-    reader = spark.read.schema(f"{_HISTORY_FILE_SCHEMA}, report string").options(**CSV_DIALECT, multiLine=True)
     folder = literal_glob(path)
+    if has_match(spark, folder):
+        files = spark.read.schema(_REPORT_SCHEMA).options(**CSV_DIALECT, multiLine=True).csv(folder)
+    else:
+        files = empty_table(spark, _REPORT_SCHEMA)
     # Every report has an item, so an empty field there is an empty name.
-    files = reader.csv([folder] if has_match(spark, folder) else []).fillna({"Item": ""})
-    return files.select("report", *(F.col(header).alias(name) for name, header in HISTORY_HEADERS.items()))
+    return files.toDF(*HISTORY_HEADERS, "report").fillna({"item": ""})
 
 
 def _under_headers(headers: Mapping[str, str]) -> list[Column]:

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from pricetrail.distributed.files import finished_folders, literal_glob
 from pricetrail.distributed.scratch import materialize
+from pricetrail.functions.literals import empty_table
 
 _FULL = "full"
 _CHANGES = "changes"
@@ -55,8 +56,9 @@ class _StoredTable:
         writer.parquet(f"{self._path}/{number:012d}-{kind}-{uuid.uuid4().hex[:12]}")
 
     def _scan(self, updates: Sequence[_Update], schema: str) -> DataFrame:
-        rows = self._spark.read.schema(schema).parquet(*(literal_glob(update.path) for update in updates))
-        return rows if updates else rows.limit(0)
+        if not updates:
+            return empty_table(self._spark, schema)
+        return self._spark.read.schema(schema).parquet(*(literal_glob(update.path) for update in updates))
 
 
 class AppendTable(_StoredTable):

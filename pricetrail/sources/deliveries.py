@@ -16,7 +16,10 @@ _CHUNK_RECORDS = 2_000
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the CSV files under a folder as deliveries. The id is a hash of the path; the time is the file's own."""
+    """Read the CSV files under a folder as deliveries. The id is a hash of the path; the time is the file's own.
+
+    Spark does not read files of zero bytes, so those give no delivery.
+    """
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(folder)
     return files.select(
         F.xxhash64("path").alias("file_id"),
@@ -41,7 +44,7 @@ def delivery_lines(deliveries: DataFrame) -> DataFrame:
 
 
 def delivery_verdicts(deliveries: DataFrame) -> DataFrame:
-    """Judge each delivery as 'ok' or by its first fault: 'empty', 'missing_column', 'surplus_fields' or 'bad_day'.
+    """Mark each delivery 'ok' or with its first fault: 'empty', 'missing_column', 'surplus_fields' or 'bad_day'.
 
     A malformed trading day rejects the file. A malformed sale time is only counted, as its line can stay undated.
     """

@@ -6,10 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pricetrail.distributed.files import has_match
 from pricetrail.distributed.joins import lookup_join
 from pricetrail.distributed.scratch import stage
+from pricetrail.functions.csv_text import csv_fields
 from pricetrail.functions.parsing import HEADERS, is_malformed, typed_fields
 from pricetrail.functions.windows import so_far
 
@@ -41,22 +43,22 @@ def read_master_text(
         raise SourceError(f"{path} does not exist")
     if multiline is None:
         multiline = _has_open_quotes(spark, path)
-    records = spark.read.options(**CSV_DIALECT, enforceSchema=False, multiLine=multiline).csv(path)
-    by_header = {name.removeprefix("\ufeff"): _column(name) for name in records.columns}
-    absent = [header for header in required if header not in by_header]
-    if absent:
-        raise SourceError(f"{path} lacks the column(s) {', '.join(absent)}")
-
-    columns = {name: by_header.pop(header, F.lit(None).cast("string")) for name, header in HEADERS.items()}
-    for header, column in by_header.items():
-        columns[f"extra_{header}" if header.lower() in ("line_no", *HEADERS) else header] = column
+    reader = spark.read.options(**CSV_DIALECT, enforceSchema=False, multiLine=multiline)
+    found = reader.csv(path).schema
+    columns = _bound_columns(found.names, required)
+    records = reader.csv(path, StructType(list(found)).add("_ragged", "string"), columnNameOfCorruptRecord="_ragged")
     placed = records.select(
         *(column.alias(name) for name, column in columns.items()),
+        (F.size(csv_fields(F.col("_ragged"))) > len(found)).alias("_surplus"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_row"),
     )
-    return _with_line_numbers(stage(placed, "master-text")).select("line_no", *map(_column, columns))
+    lines = _with_line_numbers(stage(placed, "master-text"))
+    # A stray comma shifts the fields after it, so such a record cannot be trusted. A short one just lacks values.
+    if overlong := lines.where("_surplus").agg(F.min("line_no")).first()[0]:
+        raise SourceError(f"record {overlong} has more fields than the header")
+    return lines.select("line_no", *map(_column, columns))
 
 
 def typed_lines(text_lines: DataFrame) -> DataFrame:
@@ -81,6 +83,16 @@ def read_master_lines(spark: SparkSession, path: str) -> DataFrame:
     return typed_lines(text_lines)
 
 
+def _bound_columns(headers: Sequence[str], required: Sequence[str]) -> dict[str, Column]:
+    by_header = {header.removeprefix("\N{BOM}"): _column(header) for header in headers}
+    if absent := [header for header in required if header not in by_header]:
+        raise SourceError(f"the header lacks the column(s) {', '.join(absent)}")
+    columns = {name: by_header.pop(header, F.lit(None).cast("string")) for name, header in HEADERS.items()}
+    for header, column in by_header.items():
+        columns[f"extra_{header}" if header.lower() in ("line_no", *HEADERS) else header] = column
+    return columns
+
+
 def _has_open_quotes(spark: SparkSession, path: str) -> bool:
     quoted = spark.read.text(path).where(F.col("value").contains('"'))
     return not quoted.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()

@@ -57,7 +57,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert [(field.name, field.type) for field in actual.schema] == [
         (field.name, field.type) for field in expected.schema
     ]
-    assert_rows(actual, rows_of(expected))
+    order = [(name, "ascending") for name in actual.column_names]
+    if actual.sort_by(order).columns != expected.sort_by(order).columns:
+        assert_rows(actual, rows_of(expected))
 
 
 def _sort_key(row: tuple) -> list[tuple]:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from duckdb import DuckDBPyConnection
 
-from pricetrail.queries.index import reference_sql
+from pricetrail.queries.index import result_sql
 from tests.support import brute_force
 from tests.support.brute_force import COMPLETE
 from tests.support.compare import assert_rows, assert_same_table, rows_of
@@ -17,7 +17,7 @@ from tests.support.compare import assert_rows, assert_same_table, rows_of
 
 def check_query(name: str, result: pa.Table, db: DuckDBPyConnection) -> None:
     """Fail unless `result` is right for the query `name` on the tables of `db`."""
-    if sql := reference_sql(name):
+    if sql := result_sql(name):
         assert_same_table(result, db.sql(sql).to_arrow_table())
     elif name in _GUARANTEES:
         _GUARANTEES[name](result, db)

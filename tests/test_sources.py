@@ -40,6 +40,8 @@ def test_missing_tokens_and_bad_times_become_null(spark, tmp_path):
     ("text", "message"),
     [
         (HEADER + ",2024-01-01,Tea,2\n,2024-13-01,Tea,2\n", "1 malformed Day_Date .* '2024-13-01' in record 2"),
+        (HEADER + ',,"Pie, short"\n,,Pie, large,2\n', "record 2 has more fields"),
+        (HEADER + ',,"Pie,\nshort"\n,,Pie, large,2\n', "record 2 has more fields"),
         ("Date,Item\n", "lacks the column.* Day_Date, Price"),
         ("", "lacks the column"),
     ],
