@@ -20,6 +20,19 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(path))
 
 
+def claim_output(spark: SparkSession, text: str) -> None:
+    """Mark a path as an output that reruns may overwrite, and refuse it if something else is already there.
+
+    The mark is a hidden file next to the output, so it survives a write that stops halfway.
+    """
+    file_system, path = hadoop_path(spark, text)
+    _, mark = hadoop_path(spark, f"{file_system.makeQualified(path).getParent().toString()}/.{path.getName()}.output")
+    if not file_system.exists(mark):
+        if file_system.exists(path):
+            raise FileExistsError(f"{text} exists and is not an earlier output of pricetrail")
+        file_system.createNewFile(mark)
+
+
 def takes_unicode_names(spark: SparkSession, folder: str) -> bool:
     """Whether files in a folder can have any name. On a mounted disk, the JVM needs a UTF-8 locale for that."""
     file_system, _ = hadoop_path(spark, folder)

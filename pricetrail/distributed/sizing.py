@@ -11,6 +11,7 @@ BROADCAST_BYTES_SETTING = "spark.pricetrail.broadcastBytes"
 
 MIN_TASK_ROWS = 100_000
 MAX_TASK_ROWS = 2_000_000
+_MIN_SHARES = 8
 # Blocks go to tasks by hash, so it takes several per task to even the load.
 _BLOCKS_PER_TASK = 4
 _MAX_BLOCKS = 65_536
@@ -26,11 +27,11 @@ def task_count(spark: SparkSession) -> int:
 
 
 def task_rows(spark: SparkSession, total_rows: int) -> int:
-    """How many rows of one group a task may take: half a core's share, kept within a range that suits a task."""
+    """How many rows of one group a task may take: a core's share of all rows, kept within a sensible range."""
     configured = spark.conf.get(TASK_ROWS_SETTING, None)
     if configured:
         return int(configured)
-    share = total_rows // task_count(spark)
+    share = total_rows // max(spark.sparkContext.defaultParallelism, _MIN_SHARES)
     return min(max(share, MIN_TASK_ROWS), MAX_TASK_ROWS)
 
 

@@ -4,20 +4,23 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.distributed.joins import lookup_join
 from pricetrail.distributed.scratch import materialize
 from pricetrail.functions.dates import each_day
 from pricetrail.functions.literals import constant
-from pricetrail.functions.windows import across_periods, so_far
 from pricetrail.models.evaluation import Evaluated
 from pricetrail.operators.period import Calendar
 from pricetrail.operators.ranking import item_counts
 
 _HALF_LIFE_DAYS = 28
+# By this age, in weeks, a day's weight has fallen below a millionth.
+_MEMORY_WEEKS = 80
 _TRAFFIC_WEEKS = 6
+# A day with this many times its weekday's usual lines is an event or a faulty export, and no guide to other days.
+_EXCEPTIONAL = 3
 
 
 def backtest_demand(lines: DataFrame, horizon_days: int = 28) -> Evaluated:
@@ -42,37 +45,43 @@ def forecast_demand(counts: DataFrame, horizon: Calendar) -> DataFrame:
     """`forecast_lines` and `last_week_lines` for each day of `horizon` and each item that sold before it.
 
     `counts` has `line_count` per `item` and `day_date`; days from the start of the horizon on are not looked at.
-    Shares are measured against the whole business's lines since the item first sold, so a closed or crowded day
-    distorts nothing and a new item is not marked down for its absence.
+    Shares are measured against the whole business's lines since the item first sold, so a closed day distorts nothing
+    and a new item is not marked down for its absence.
     """
-    age, count, weekday = F.datediff(horizon.first, "day_date"), F.col("line_count"), F.weekday("day_date")
-    past = counts.where(age > 0)
-    weighted = count * F.pow(0.5, age / _HALF_LIFE_DAYS)
-    traffic = materialize(past.groupBy("day_date").agg(F.sum(count).alias("line_count")))
-    traffic_since = traffic.select("day_date", F.sum(weighted).over(so_far(across_periods(age))).alias("all_lines"))
-
-    last_week = F.array(*(F.sum(F.when((age <= 7) & (weekday == day), count).otherwise(0)) for day in range(7)))
-    items = past.groupBy("item").agg(
-        F.min("day_date").alias("day_date"), F.sum(weighted).alias("own_lines"), last_week.alias("last_week")
-    )
-    share = F.zeroifnull(F.try_divide("own_lines", "all_lines"))
+    age, count = F.datediff(horizon.first, "day_date") - 1, F.col("line_count")
+    past = counts.where(age >= 0)
+    traffic = np.zeros(7 * _MEMORY_WEEKS)
+    for days_back, lines in past.where(age < len(traffic)).groupBy(age).agg(F.sum(count)).collect():
+        traffic[days_back] = lines
+    usual = _usual_week(traffic)
+    is_ordinary = traffic <= _EXCEPTIONAL * np.tile(usual, _MEMORY_WEEKS)
+    weights = is_ordinary * 0.5 ** (np.arange(len(traffic)) / _HALF_LIFE_DAYS)
+
+    all_lines = _at((weights * traffic).cumsum(), F.least(F.max(age), F.lit(len(traffic) - 1)))
+    share = F.zeroifnull(F.try_divide(F.sum(count * _at(weights, age)), all_lines))
+    last_week = F.array(*(F.sum(F.when(age == days_back, count).otherwise(0)) for days_back in range(7)))
+    same_weekday = F.pmod(age, F.lit(7))
     return (
-        lookup_join(items, traffic_since, ["day_date"])
+        past.groupBy("item")
+        .agg(share.alias("share"), last_week.alias("last_week"))
         .withColumn("day_date", each_day(horizon.first, horizon.last))
         .select(
             "item",
             "day_date",
-            (share * _weekday_traffic(traffic)[weekday]).alias("forecast_lines"),
-            F.col("last_week")[weekday].alias("last_week_lines"),
+            (F.col("share") * _at(usual, same_weekday)).alias("forecast_lines"),
+            F.col("last_week")[same_weekday].alias("last_week_lines"),
         )
     )
 
 
-def _weekday_traffic(traffic: DataFrame) -> Column:
-    """The median number of lines on each weekday, from Monday, over the latest trading days."""
-    latest = traffic.orderBy(F.desc("day_date")).limit(7 * _TRAFFIC_WEEKS)
-    medians = dict(latest.groupBy(F.weekday("day_date")).agg(F.median("line_count")).collect())
-    return constant([medians.get(weekday, 0.0) for weekday in range(7)], "array<double>")
+def _usual_week(traffic: np.ndarray) -> np.ndarray:
+    """For each of the last seven days, latest first, the median lines of the latest open days on its weekday."""
+    open_days = (days[days > 0][:_TRAFFIC_WEEKS] for days in traffic.reshape(-1, 7).T)
+    return np.array([np.median(days) if len(days) else 0.0 for days in open_days])
+
+
+def _at(values: np.ndarray, index: Column) -> Column:
+    return F.get(constant(values.tolist(), "array<double>"), index)
 
 
 def _error(forecast: str) -> Column:

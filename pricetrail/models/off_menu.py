@@ -12,6 +12,7 @@ from pricetrail.models.classifier import is_held_out, train
 from pricetrail.models.evaluation import Evaluated
 
 _REACH_DAYS = 28
+_COINS = (1, 5, 25)
 
 
 def off_menu_scores(lines: DataFrame, reviews: DataFrame, exclusions: Exclusions = HOUSE_AND_CREDIT) -> Evaluated:
@@ -19,6 +20,7 @@ def off_menu_scores(lines: DataFrame, reviews: DataFrame, exclusions: Exclusions
 
     The main evidence is how much of the item's regular trade went at the line's price on its day, in the weeks up to
     it and in the weeks from it on. Looking each way separately keeps a fresh repricing from passing for an outlier.
+    An uneven amount, as percentages and cost prices leave, also tells where an item has few sales to compare with.
     """
     sales = lines.select(
         "line_id",
@@ -31,12 +33,14 @@ def off_menu_scores(lines: DataFrame, reviews: DataFrame, exclusions: Exclusions
     )
     support = Lookup(_price_support(sales), ["item", "day_no", "price"])
     features = {
+        "day_lines": F.zeroifnull("day_lines"),
         "day_share": F.zeroifnull("day_share"),
         "best_share": F.zeroifnull("best_share"),
         "in_majority": F.zeroifnull("best_share") >= 0.5,
         "unplaced": F.col("item").isNull() | F.col("day_no").isNull(),
         "unpriced": F.col("price").isNull(),
         "unpaid": F.coalesce(F.col("price") <= 0, F.lit(False)),
+        **{f"not_in_{cents}_cents": ~_is_multiple_of(cents) for cents in _COINS},
     }
     reviewed = sales.join(reviews.select("line_id").distinct(), "line_id", "left_semi")
     examples = lookup_join(reviews, support.join(reviewed, "left").withColumns(features), ["line_id"])
@@ -45,8 +49,13 @@ def off_menu_scores(lines: DataFrame, reviews: DataFrame, exclusions: Exclusions
     return Evaluated(scored.select("line_id", "held_out", score.alias("score")), quality)
 
 
+def _is_multiple_of(cents: int) -> Column:
+    coins = F.zeroifnull("price") * 100 / cents
+    return F.abs(coins - F.rint(coins)) < 1e-6
+
+
 def _price_support(sales: DataFrame) -> DataFrame:
-    """Per item, day and price: its share of that day's regular lines, and the better of its shares before and after."""
+    """Per item, day and price: its regular lines, their share of the day's, and its better share before or after."""
     is_regular = ~F.col("house_table") & ~F.col("on_credit")
     counts = (
         sales.dropna(subset=["item", "day_no", "price"])
@@ -58,7 +67,12 @@ def _price_support(sales: DataFrame) -> DataFrame:
     at_any_price = days.select("item", "day_no", _lines_around("item").alias("whole"))
     day, before, after = (F.try_divide(f"part.{span}", f"whole.{span}") for span in ("day", "before", "after"))
     return at_price.join(at_any_price, ["item", "day_no"]).select(
-        "item", "day_no", "price", day.alias("day_share"), F.greatest(before, after).alias("best_share")
+        "item",
+        "day_no",
+        "price",
+        F.col("part.day").alias("day_lines"),
+        day.alias("day_share"),
+        F.greatest(before, after).alias("best_share"),
     )
 
 

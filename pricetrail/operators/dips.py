@@ -18,9 +18,8 @@ DIP_SHARE = 0.5
 def price_dips(lines: DataFrame, share: float = DIP_SHARE, exclusions: Exclusions = HOUSE_AND_CREDIT) -> DataFrame:
     """Lines priced below `share` of a positive usual price. A house-table or credit sale explains a dip."""
     month = ["item", "month_start"]
-    sales = complete_sales(lines).select(
-        "line_id", "item", "sold_at", "price", sale_month().alias("month_start"), exclusions.matches().alias("explained")
-    )
+    derived = [sale_month().alias("month_start"), exclusions.matches().alias("explained")]
+    sales = complete_sales(lines).select("line_id", "item", "sold_at", "price", *derived)
     months_with_dips = (
         price_counts(sales, *month)
         .groupBy(*month)

@@ -5,10 +5,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.distributed.files import has_match, literal_glob, takes_unicode_names
+from pricetrail.distributed.files import claim_output, has_match, literal_glob, takes_unicode_names
 from pricetrail.distributed.sizing import task_count
 from pricetrail.functions.literals import empty_table
 from pricetrail.functions.names import ascii_name
@@ -36,9 +36,11 @@ CHANGE_LOG_HEADERS = {
 _REPORT_SCHEMA = "Item string, Price double, cost int, ValidFrom date, ValidTo date, Type string, report string"
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write one table as it is, in place of an earlier output at `path`."""
-    _writer(rows).csv(path)
+def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: object) -> None:
+    """Write one table as it is, in place of an earlier output at `path`. `options` are those of Spark's writer."""
+    claim_output(rows.sparkSession, path)
+    writer = rows.write.options(**CSV_DIALECT, partitionOverwriteMode="static").options(**options)
+    writer.mode("overwrite").partitionBy(*partition_by).csv(path)
 
 
 def write_ordered_csv(rows: DataFrame, path: str, order: Sequence[Column | str], headers: Mapping[str, str]) -> None:
@@ -73,15 +75,15 @@ def write_item_reports(
     # Tasks are numbered through the union, and part files after their tasks, so later parts sort after the first.
     later_parts = named.where(~in_first_part).repartitionByRange("report", "version_no")
     arranged = first_parts.unionByName(later_parts).sortWithinPartitions("report", "version_no")
-    writer = _writer(arranged.select("report", *_under_headers(headers))).partitionBy("report")
-    writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").csv(path)
+    scope = "dynamic" if keep_others else "static"
+    write_csv(arranged.select("report", *_under_headers(headers)), path, ["report"], partitionOverwriteMode=scope)
 
 
 def write_sheets(lines: DataFrame, path: str, order: str) -> None:
     """Write each finished CSV `line` to the file of its `sheet`. Every sheet brings its own header, ordered first."""
     arranged = lines.repartition("sheet").sortWithinPartitions("sheet", order).select("sheet", "line")
     # With another separator, the commas in a line are not quoted.
-    _writer(arranged).options(header=False, sep="\t", partitionOverwriteMode="static").partitionBy("sheet").csv(path)
+    write_csv(arranged, path, ["sheet"], header=False, sep="\t")
 
 
 def read_price_reports(spark: SparkSession, path: str) -> DataFrame:
@@ -97,7 +99,3 @@ def read_price_reports(spark: SparkSession, path: str) -> DataFrame:
 
 def _under_headers(headers: Mapping[str, str]) -> list[Column]:
     return [F.col(name).alias(header) for name, header in headers.items()]
-
-
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.mode("overwrite").options(**CSV_DIALECT)

@@ -6,11 +6,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from pricetrail.distributed.files import literal_glob
+from pricetrail.distributed.files import claim_output, literal_glob
 
 
 def write_table(rows: DataFrame, out_dir: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as the output `name` of a job, in place of that of an earlier run, and return them as stored."""
     path = f"{out_dir}/{name}"
+    claim_output(rows.sparkSession, path)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(path))

@@ -1,7 +1,7 @@
 """Parquet tables that jobs and streams update safely.
 
 Each update is one Spark write into a new, numbered subfolder, and it counts once that write has left its success
-marker. A stop halfway therefore leaves the table as it was, and repeating a numbered update does nothing. No file is
+marker. A stop halfway therefore leaves the table as it was, and repeating the last update does nothing. No file is
 ever changed or removed, so readers are never disturbed. A table must have one writer at a time.
 """
 
@@ -51,6 +51,12 @@ class _StoredTable:
     def _next_number(self) -> int:
         return max((update.number for update in self._updates()), default=-1) + 1
 
+    def _is_repeat(self, number: int) -> bool:
+        latest = self._next_number() - 1
+        if number < latest:
+            raise ValueError(f"{self._path} is at update {latest}, past {number}; was a stream's checkpoint lost?")
+        return number == latest
+
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self._path}/{number:012d}-{kind}-{uuid.uuid4().hex[:12]}")
@@ -66,7 +72,7 @@ class AppendTable(_StoredTable):
 
     def append(self, rows: DataFrame, number: int) -> None:
         """Add `rows` as update `number`, unless that update is already there. Numbers must rise."""
-        if number >= self._next_number():
+        if not self._is_repeat(number):
             self._write(rows.select(*self.columns), number, _CHANGES)
 
     def read(self, since: int = 0, before: int | None = None) -> DataFrame:
@@ -110,13 +116,13 @@ class KeyedTable(_StoredTable):
         Args:
             rows: The new rows.
             instead_of: Stored rows that `rows` supersede as a whole. Only the differences are written, if any.
-            number: The update's number, such as a stream's batch id. If it is already there, nothing happens.
+            number: The update's number, such as a stream's batch id. Repeating the last one does nothing.
         """
-        live = self._live_updates()
-        next_number = live[-1].number + 1 if live else 0
-        number = next_number if number is None else number
-        if number < next_number:
+        if number is None:
+            number = self._next_number()
+        elif self._is_repeat(number):
             return
+        live = self._live_updates()
         if not live:
             self._write(rows.select(*self.columns), number, _FULL)
             return

@@ -140,19 +140,22 @@ def _pricing_clusters(result: pa.Table, db: DuckDBPyConnection) -> None:
 
 
 def _discount_rules(result: pa.Table, db: DuckDBPyConnection) -> None:
-    """Each rule is borne out by the lines it covers: their median is well below that of the item's other lines."""
+    """Each rule's rate shows in its median price against that of the item's other hours, in its period if any sold."""
     assert len({(rule["item"], rule["rule_no"]) for rule in result.to_pylist()}) == len(result)
     db.register("rules", result)
     medians = db.sql(
         f"""
         WITH covered AS (
             SELECT item, rule_no, discount_rate, price, sold_at - INTERVAL 6 HOURS AS clock,
+                   clock::DATE BETWEEN valid_from AND valid_to AS in_period,
                    hour(clock) BETWEEN (from_hour + 18) % 24 AND (until_hour + 17) % 24
                        AND contains(weekdays, strftime(clock, '%a')) AS on_schedule
             FROM rules JOIN till_lines USING (item)
-            WHERE {brute_force.MENU} AND clock::DATE BETWEEN valid_from AND valid_to
+            WHERE {brute_force.MENU}
         )
-        SELECT discount_rate, median(price) FILTER (on_schedule) / median(price) FILTER (NOT on_schedule)
+        SELECT discount_rate,
+               median(price) FILTER (in_period AND on_schedule)
+               / coalesce(median(price) FILTER (in_period AND NOT on_schedule), median(price) FILTER (NOT on_schedule))
         FROM covered GROUP BY item, rule_no, discount_rate
         """
     ).fetchall()

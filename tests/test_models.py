@@ -65,6 +65,17 @@ def test_the_demand_forecast_ignores_the_days_it_is_tested_on(spark, sample_dir)
     assert usual.quality["forecast_error"] <= 0.8 * usual.quality["last_week_error"]
 
 
+def test_the_demand_forecast_withstands_a_flood_of_copies(spark, sample_dir):
+    lines = read_lines(spark, sample_dir)
+    last_trained_day = lines.where(F.datediff(lines.agg(F.max("day_date")).scalar(), "day_date") == 28).dropna()
+    copies = F.explode(F.sequence(F.lit(1), F.lit(30_000)))
+    flood = last_trained_day.orderBy("line_id").limit(1).withColumn("line_id", copies)
+
+    quality = backtest_demand(lines.unionByName(flood)).quality
+
+    assert quality["forecast_error"] == pytest.approx(backtest_demand(lines).quality["forecast_error"], rel=0.05)
+
+
 def test_monthly_prices_are_filled_in_only_within_linked_months(spark):
     seen = [("A", 1, 10.0), ("A", 2, 12.0), ("B", 2, 6.0), ("B", 3, 9.0), ("Apart", 7, 4.0)]
     lines = [sale(key, datetime(2024, month, 9), item, price) for key, (item, month, price) in enumerate(seen)]

@@ -74,6 +74,15 @@ def test_a_malformed_trading_day_stops_the_job_before_it_writes(spark, tmp_path,
     assert not out.exists()
 
 
+def test_a_folder_that_is_no_earlier_output_is_never_overwritten(spark, out):
+    own_file = write_master(out / "Btl_Items")
+
+    with pytest.raises(FileExistsError):
+        price_reports.publish_item_list(read_master_lines(spark, own_file), str(out))
+
+    assert csv_lines(out / "Btl_Items") == MASTER_CSV.splitlines()
+
+
 def test_the_last_namesake_keeps_the_report_and_any_name_gets_one(spark, tmp_path, out):
     long_name = "Gls " + "é" * 400
     names = ["A&B Gls", "AB Gls", "A&B Gls", "../Rosé ½  Gls.", long_name, long_name + "!s"]

@@ -51,11 +51,13 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert_rows(table.read(), [(1, "kept"), (2, "retried")])
 
 
-def test_a_repeated_append_adds_nothing(spark, tmp_path):
+def test_a_repeated_append_adds_nothing_and_an_older_one_is_refused(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCHEMA)
     for number in (0, 1, 1):
         table.append(frame(spark, SCHEMA, [(number, "row")]), number)
 
+    with pytest.raises(ValueError, match="checkpoint lost"):
+        table.append(frame(spark, SCHEMA, [(2, "row")]), 0)
     assert_rows(table.read(), [(0, "row"), (1, "row")])
 
 
