@@ -67,7 +67,8 @@ def _explore(spark: SparkSession, options: Namespace) -> None:
 
 def _import(spark: SparkSession, options: Namespace) -> None:
     """Turn a master CSV into the till_lines table of a new data folder, for use with `query`."""
-    read_master_lines(spark, options.source).write.parquet(f"{options.out_dir}/till_lines.parquet")
+    lines = read_master_lines(spark, options.source, options.time_format, options.day_format)
+    lines.write.parquet(f"{options.out_dir}/till_lines.parquet")
 
 
 def _screen(spark: SparkSession, options: Namespace) -> None:
@@ -104,7 +105,9 @@ def _parser() -> ArgumentParser:
     exploring.add_argument("--below", required=True, type=float, help="the price under which a sale is low")
     exploring.add_argument("--day", required=True, type=date.fromisoformat, help="the trading day, as yyyy-MM-dd")
     exploring.add_argument("--watch", nargs="+", help="the items whose lines of that day to write; default: --item")
-    command("import", _import, master_csv)
+    importing = command("import", _import, master_csv)
+    importing.add_argument("--time-format", help="the pattern of Date, if it is not yyyy-MM-dd HH:mm:ss")
+    importing.add_argument("--day-format", help="the pattern of Day_Date, if it is not yyyy-MM-dd")
     command("screen", _screen, "the folder of CSV files")
     querying = command("query", _query, "the data folder")
     querying.add_argument("--name", required=True, choices=all_queries(), metavar="NAME", help="see `list`")

@@ -19,9 +19,9 @@ from pricetrail.operators.selection import complete_sales
 
 _AXES = ("change_share", "top_share")
 
-# Cells per axis, finest first. The coarsest grid always stays within the limit.
-_GRIDS = (2**40, 2**16, 2**12, 2**9, 2**7)
-_MAX_CELLS = 20_000
+# Cells per axis. The coarsest grid always stays within the limit, and the finest keeps different points apart.
+_GRIDS = [2**power for power in (*range(5, 13), 14, 16, 20, 40)]
+_MAX_CELLS = 2_000
 _RESTARTS = 40
 _MAX_STEPS = 100
 
@@ -53,14 +53,15 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
 
 def _grid_summary(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The mean point and the number of items of each occupied cell, in the finest grid that has few enough of them."""
-    occupied = profiles.agg(*(F.approx_count_distinct(_cell(grid)) for grid in _GRIDS)).first()
-    grid = next((grid for grid, cells in zip(_GRIDS, occupied) if cells <= _MAX_CELLS), _GRIDS[-1])
+    in_grids = profiles.withColumn("grid", F.explode(constant(_GRIDS, "array<bigint>")))
+    occupied = in_grids.groupBy("grid").agg(F.approx_count_distinct(_cell(F.col("grid")))).collect()
+    grid = max((grid for grid, cells in occupied if cells <= _MAX_CELLS), default=_GRIDS[0])
     cells = profiles.groupBy(_cell(grid).alias("cell")).agg(*map(F.avg, _AXES), F.count("*")).drop("cell").collect()
     summary = np.array(sorted(cells), dtype=float).reshape(-1, 3)
     return summary[:, :2], summary[:, 2]
 
 
-def _cell(grid: int) -> Column:
+def _cell(grid: Column | int) -> Column:
     return F.xxhash64(*(F.floor(F.col(axis) * grid) for axis in _AXES))
 
 

@@ -12,7 +12,7 @@ from pricetrail.distributed.files import has_match
 from pricetrail.distributed.joins import lookup_join
 from pricetrail.distributed.scratch import stage
 from pricetrail.functions.csv_text import csv_fields
-from pricetrail.functions.parsing import HEADERS, is_malformed, typed_fields
+from pricetrail.functions.parsing import HEADERS, in_standard_form, is_malformed, typed_fields
 from pricetrail.functions.windows import so_far
 
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -76,9 +76,17 @@ def require_readable(text_lines: DataFrame, column: str) -> None:
         )
 
 
-def read_master_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read typed sale lines. A malformed trading day stops the job; a malformed time leaves its line undated."""
+def read_master_lines(
+    spark: SparkSession, path: str, time_format: str | None = None, day_format: str | None = None
+) -> DataFrame:
+    """Read typed sale lines. A malformed trading day stops the job; a malformed time leaves its line undated.
+
+    The formats are Spark datetime patterns down to the second, such as 'dd/MM/yyyy HH:mm', for a file that needs them.
+    """
     text_lines = read_master_text(spark, path)
+    for name, pattern, data_type in (("sold_at", time_format, "timestamp_ntz"), ("day_date", day_format, "date")):
+        if pattern:
+            text_lines = text_lines.withColumn(name, in_standard_form(F.col(name), pattern, data_type))
     require_readable(text_lines, "day_date")
     return typed_lines(text_lines)
 

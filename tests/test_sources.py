@@ -36,6 +36,14 @@ def test_missing_tokens_and_bad_times_become_null(spark, tmp_path):
     )
 
 
+def test_other_formats_are_read_as_written_even_where_clocks_skip_the_hour(cramped, tmp_path):
+    source = write_master(tmp_path, HEADER + "09/03/2025 02:30,8.3.2025,Tea,2\n09/03/2025 02:30 sharp,NA,Tea,2\n")
+
+    lines = read_master_lines(cramped, source, time_format="dd/MM/yyyy HH:mm", day_format="d.M.yyyy")
+
+    assert_rows(lines.select("sold_at", "day_date"), [(datetime(2025, 3, 9, 2, 30), date(2025, 3, 8)), (None, None)])
+
+
 @pytest.mark.parametrize(
     ("text", "message"),
     [
