@@ -11,19 +11,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
 
 from pricetrail.distributed.sizing import block_sample
 
 BLOCK = "_block"
 
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
-
 
 @dataclass(frozen=True)
 class Blocks:
@@ -62,9 +57,9 @@ class Blocks:
         sampled = rows if sampled_from is None else sampled_from
         cuts = _cut_points(sampled.withColumns(derived).select(place.alias("place")))
         sortable, is_cut = rows.withColumns(derived), None
-        if cuts:
-            groups, points = zip(*cuts)
-            sortable, is_cut = _with_block(sortable, place, points), group.isin(sorted(set(groups)))
+        if len(cuts):
+            sortable = _with_block(sortable, place, cuts)
+            is_cut = group.isin(cuts.field("_group").unique().to_pylist())
         return cls(sortable, rows.columns, list(keys), names, is_cut)
 
     @property
@@ -85,26 +80,28 @@ class Blocks:
         return rows.join(F.broadcast(addressed), same_block, "left").drop("_receiver")
 
 
-def _cut_points(places: DataFrame) -> list[tuple[int, str]]:
-    """The group and the place, as JSON, at the end of each full block, in ascending order."""
+def _cut_points(places: DataFrame) -> pa.Array:
+    """The place at the end of each full block, in ascending order."""
     sampled = block_sample(places, F.col("place._group"))
     if sampled is None:
-        return []
+        return pa.array([])
     sample, per_block = sampled
     numbered = sample.withColumn("nth", F.row_number().over(Window.partitionBy("place._group").orderBy("place")))
-    ascending = F.sort_array(F.collect_list("place"))
-    cuts = F.transform(ascending, lambda place: F.struct(place["_group"], F.to_json(place, _EXACT_TIMES)))
-    return numbered.where(F.col("nth") % per_block == 0).agg(cuts).first()[0]
-
-
-def _with_block(rows: DataFrame, place: Column, points: Sequence[str]) -> DataFrame:
-    """Count the cut points up to each row's place: a binary search with one compiled step per level of the tree."""
-    # Parsed structs have nullable fields. Giving the place the same type here spares a conversion at every step.
-    fields = rows.select(place).schema[0].dataType
-    point_type = StructType([StructField(field.name, field.dataType) for field in fields])
-    rows = rows.withColumns({"_place": place.cast(point_type), BLOCK: F.lit(0)})
-    for level in reversed(range(len(points).bit_length())):
-        middles = ",".join(points[2**level - 1 :: 2 ** (level + 1)])
-        middle = F.get(F.from_json(F.lit(f"[{middles}]"), ArrayType(point_type), _EXACT_TIMES), F.col(BLOCK))
-        rows = rows.withColumn(BLOCK, 2 * F.col(BLOCK) + F.when(middle <= F.col("_place"), 1).otherwise(0))
-    return rows.drop("_place")
+    ascending = numbered.where(F.col("nth") % per_block == 0).agg(F.sort_array(F.collect_list("place")))
+    return ascending.toArrow()[0][0].values
+
+
+def _with_block(rows: DataFrame, place: Column, cuts: pa.Array) -> DataFrame:
+    """Count the cut points up to each row's place: a binary search with one compiled step per level of the tree.
+
+    Each level is a scalar subquery. As literals, many cut points would bloat the plan and every task.
+    """
+    strides = [2**level for level in reversed(range(len(cuts).bit_length()))]
+    levels = {f"every_{stride}": pa.array([cuts[stride - 1 :: 2 * stride]], pa.list_(cuts.type)) for stride in strides}
+    tree = rows.sparkSession.createDataFrame(pa.table(levels))
+    rows = rows.withColumns({"_place": place, BLOCK: F.lit(0)})
+    for level in levels:
+        is_past = F.get(tree.select(level).scalar(), F.col(BLOCK)) <= F.col("_place")
+        rows = rows.withColumn(BLOCK, 2 * F.col(BLOCK) + F.when(is_past, 1).otherwise(0))
+    # The optimizer traces a join key back through every step, doubling its work each time. A generator ends the trail.
+    return rows.drop("_place").withColumn(BLOCK, F.explode(F.array(BLOCK)))

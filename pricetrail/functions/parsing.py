@@ -77,6 +77,7 @@ def is_malformed(name: str) -> Column:
     return present(F.col(name)).isNotNull() & _PARSERS[name](F.col(name)).isNull()
 
 
-def malformed_fields() -> Column:
-    """The names of a line's malformed columns, joined by commas; empty text if there are none."""
-    return F.concat_ws(",", *(F.when(is_malformed(name), name) for name in _PARSERS))
+def malformed_fields(text: Column) -> Column:
+    """The typed columns that are null although the struct `text` has their field, by name and joined by commas."""
+    failures = (F.when(F.isnull(name) & present(text[name]).isNotNull(), name) for name in _PARSERS)
+    return F.concat_ws(",", *failures)

@@ -9,7 +9,6 @@ from pricetrail.distributed.blocks import Blocks
 from pricetrail.distributed.ordered import annotate, greatest_before, position
 from pricetrail.functions.dates import hours, sale_date
 from pricetrail.functions.parsing import HEADERS
-from pricetrail.functions.sales import sale_order
 from pricetrail.operators.period import Calendar
 from pricetrail.operators.selection import nan_as_null
 
@@ -37,10 +36,9 @@ def late_lines(lines: DataFrame, grace_hours: int = 48) -> DataFrame:
     return late.withColumn("late_hours", (F.col("seen_until") - F.col("sold_at")).cast("interval hour").cast("long"))
 
 
-def line_positions(lines: DataFrame) -> DataFrame:
-    """Add each line's place in the whole table, from 1: `time_no` in sale order and `file_no` in order of arrival."""
-    by_time = annotate(Blocks.plan(lines, [], sale_order()), time_no=position())
-    return annotate(Blocks.plan(by_time, [], ["line_id"], sampled_from=lines), file_no=position())
+def with_arrival_numbers(lines: DataFrame) -> DataFrame:
+    """Add `file_no`, each line's place in the whole table in order of arrival, from 1."""
+    return annotate(Blocks.plan(lines, [], ["line_id"]), file_no=position())
 
 
 def trading_day_offsets(lines: DataFrame) -> DataFrame:

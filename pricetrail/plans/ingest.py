@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.distributed.concurrency import run_together
-from pricetrail.functions.parsing import malformed_fields, typed_fields
+from pricetrail.functions.parsing import HEADERS, malformed_fields, typed_fields
 from pricetrail.sinks.parquet import write_table
 from pricetrail.sources.deliveries import delivery_lines, delivery_verdicts
 
@@ -14,15 +14,18 @@ from pricetrail.sources.deliveries import delivery_lines, delivery_verdicts
 def load_export(text_lines: DataFrame, out_dir: str) -> DataFrame:
     """Write every line typed to `typed_lines`, and the text of those with unreadable fields to `quarantine`.
 
-    Returns the typed table. Its `bad_fields` column names the fields that became null because they were unreadable.
+    Returns the typed table. Its `bad_fields` column names the fields that became null because they were unreadable. As
+    stored, such a line also keeps its `original` text, so the quarantine is filled without parsing anything again.
     """
-    checked = text_lines.withColumn("bad_fields", malformed_fields())
-    typed, _ = run_together(
-        text_lines.sparkSession,
-        lambda: write_table(checked.select("line_no", *typed_fields(), "bad_fields"), out_dir, "typed_lines"),
-        lambda: write_table(checked.where(F.col("bad_fields") != ""), out_dir, "quarantine"),
+    is_faulty = F.col("bad_fields") != ""
+    checked = (
+        text_lines.select("line_no", *typed_fields(), F.struct(*HEADERS).alias("original"))
+        .withColumn("bad_fields", malformed_fields(F.col("original")))
+        .withColumn("original", F.when(is_faulty, F.col("original")))
     )
-    return typed
+    stored = write_table(checked, out_dir, "typed_lines")
+    write_table(stored.where(is_faulty).select("line_no", "original.*", "bad_fields"), out_dir, "quarantine")
+    return stored.drop("original")
 
 
 def screen_deliveries(deliveries: DataFrame, out_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.distributed.concurrency import run_together
+from pricetrail.distributed.file_order import numbered_in_file_order, parquet_places
 from pricetrail.distributed.scratch import materialize
 from pricetrail.functions.dates import month_label, sale_date
 from pricetrail.functions.sales import HOUSE_AND_CREDIT, Exclusions
@@ -56,9 +57,13 @@ class MasterTable:
 
 
 def rewrite_in_time_order(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Write all lines in sale order to `lines_by_time`, one folder per `sale_month` and one for undated lines."""
+    """Write all lines in sale order to `lines_by_time`, one folder per `sale_month` and one for undated lines.
+
+    Returns the stored lines with `time_no`, the place that each has in the files, from 1.
+    """
     months = lines.withColumn("sale_month", month_label(sale_date(), missing="undated"))
-    return write_table(months.orderBy("sale_month", "sold_at", "line_id"), out_dir, "lines_by_time", ["sale_month"])
+    stored = write_table(months.orderBy("sale_month", "sold_at", "line_id"), out_dir, "lines_by_time", ["sale_month"])
+    return numbered_in_file_order(stored.select(*lines.columns, *parquet_places()), "time_no")
 
 
 def split_excluded_lines(lines: DataFrame, out_dir: str, exclusions: Exclusions = HOUSE_AND_CREDIT) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrail.operators.quality import line_positions
+from pricetrail.operators.quality import with_arrival_numbers
 from pricetrail.plans import ingest, master
 from pricetrail.queries.defaults import export_as_csv, output_folder
 from pricetrail.sources import deliveries
@@ -48,7 +48,7 @@ def merge_till_updates(spark: SparkSession, data_dir: str, out_dir: str | None =
 def time_ordered_master(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rewrite the master table in order of sale, and give each line its place by time and by arrival."""
     stored = master.rewrite_in_time_order(read_lines(spark, data_dir), output_folder(spark, out_dir))
-    return line_positions(stored.select("line_id", "sold_at", "item"))
+    return with_arrival_numbers(stored.select("line_id", "sold_at", "item", "time_no"))
 
 
 def split_excluded_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricetrail.distributed.files import has_match
-from pricetrail.distributed.joins import lookup_join
+from pricetrail.distributed.file_order import numbered_in_file_order, text_places
+from pricetrail.distributed.files import has_match, literal_glob
 from pricetrail.distributed.scratch import stage
 from pricetrail.functions.csv_text import csv_fields
 from pricetrail.functions.parsing import HEADERS, in_standard_form, is_malformed, typed_fields
-from pricetrail.functions.windows import so_far
 
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -31,7 +30,7 @@ def read_master_text(
 
     Args:
         spark: The session.
-        path: A file, a folder or a pattern.
+        path: A file or a folder or, if there is none by that name, a pattern.
         required: Headers that must be there. Other sale columns are null when absent.
         multiline: Whether quoted fields can hold line breaks. A file that has them cannot be split between tasks, so
             by default a quick scan finds out.
@@ -39,7 +38,9 @@ def read_master_text(
     Returns:
         `line_no`, the record's number in file order from 1, then the six sale columns, then any others.
     """
-    if not has_match(spark, path):
+    if has_match(spark, literal_glob(path)):
+        path = literal_glob(path)
+    elif not has_match(spark, path):
         raise SourceError(f"{path} does not exist")
     if multiline is None:
         multiline = _has_open_quotes(spark, path)
@@ -50,11 +51,9 @@ def read_master_text(
     placed = records.select(
         *(column.alias(name) for name, column in columns.items()),
         (F.size(csv_fields(F.col("_ragged"))) > len(found)).alias("_surplus"),
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_row"),
+        *text_places(),
     )
-    lines = _with_line_numbers(stage(placed, "master-text"))
+    lines = numbered_in_file_order(stage(placed, "master-text"), "line_no")
     # A stray comma shifts the fields after it, so such a record cannot be trusted. A short one just lacks values.
     if overlong := lines.where("_surplus").agg(F.min("line_no")).first()[0]:
         raise SourceError(f"record {overlong} has more fields than the header")
@@ -106,18 +105,5 @@ def _has_open_quotes(spark: SparkSession, path: str) -> bool:
     return not quoted.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
 
 
-def _with_line_numbers(placed: DataFrame) -> DataFrame:
-    """Rows of one file split have consecutive `_row` values, so one offset per split numbers them without a sort."""
-    splits = placed.groupBy("_file", "_split").agg(F.count("*").alias("size"), F.max("_row").alias("last_row"))
-    last_line = F.sum("size").over(so_far(Window.orderBy(_natural_order("_file"), "_file", "_split")))
-    offsets = splits.select("_file", "_split", (last_line - F.col("last_row")).alias("_offset"))
-    return lookup_join(placed, offsets, ["_file", "_split"]).withColumn("line_no", F.col("_row") + F.col("_offset"))
-
-
-def _natural_order(name: str) -> Column:
-    """A sort key that pads numbers, so that part 9 comes before part 10."""
-    return F.regexp_replace(F.regexp_replace(name, "([0-9]+)", "0" * 12 + "$1"), "0*([0-9]{12,})", "$1")
-
-
 def _column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")

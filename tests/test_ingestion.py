@@ -51,7 +51,7 @@ def test_the_rewritten_master_is_in_time_order_by_month(spark, awkward_dir, tmp_
             assert file.parent.name == f"sale_month={month}"
             places.append((line["sold_at"] or datetime.max, line["line_id"]))
     assert places == sorted(places)
-    assert_rows(stored.drop("sale_month"), rows_of(lines))
+    assert_rows(stored.drop("time_no"), rows_of(lines))
 
 
 def test_kept_and_excluded_lines_make_up_the_table(spark, awkward_dir, tmp_path):
