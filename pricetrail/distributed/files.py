@@ -47,4 +47,4 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
 
 def literal_glob(path: str) -> str:
     """`path` escaped so that a reader takes it as one name, as the writer did, and not as a pattern."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))

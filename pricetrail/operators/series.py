@@ -10,10 +10,8 @@ from pricetrail.functions.sales import HOUSE_AND_CREDIT, Exclusions, sale_moment
 from pricetrail.functions.windows import so_far
 from pricetrail.operators.history import price_changes
 from pricetrail.operators.period import Calendar
-from pricetrail.operators.price_levels import closing_prices, price_counts, usual_prices
-from pricetrail.operators.selection import complete_sales, named, nan_as_null, paid_sales, regular
-
-_STRETCH_WINDOWS = 3
+from pricetrail.operators.price_levels import closing_prices, usual_prices
+from pricetrail.operators.selection import complete_sales, named, nan_as_null, regular
 
 
 def daily_mode_prices(lines: DataFrame, changes_only: bool = True) -> DataFrame:
@@ -69,51 +67,6 @@ def lines_against_history(lines: DataFrame) -> DataFrame:
     )
 
 
-def rolling_median_prices(lines: DataFrame, window_days: int = 28) -> DataFrame:
-    """Each item's lower median price over the days up to each selling date, and that date's lines far off it.
-
-    Lines shrink to one histogram per item and day. The calendar is cut into stretches that each also get the days
-    leading up to them, so even one item's medians are shared between tasks.
-    """
-    stretch_days = _STRETCH_WINDOWS * window_days
-    own, reached = (F.floor((F.col("day_no") + ahead) / stretch_days) for ahead in (0, window_days - 1))
-    trailing = Window.partitionBy("item", "stretch").orderBy("day_no").rangeBetween(1 - window_days, 0)
-    days = (
-        price_counts(paid_sales(lines), "item", F.unix_date(sale_date()).alias("day_no"))
-        .withColumn("stretch", F.explode(F.sequence(own, reached)))
-        .repartition("item", "stretch")
-        .groupBy("item", "stretch", "day_no")
-        .agg(F.collect_list(F.struct("price", "line_count")).alias("bins"), F.sum("line_count").alias("lines"))
-        .withColumns({"window_lines": F.sum("lines").over(trailing), "window": F.collect_list("bins").over(trailing)})
-        .where(F.col("stretch") == own)
-        .withColumn("median_price", _lower_median(F.flatten("window"), F.col("window_lines")))
-    )
-    median = F.col("median_price")
-    return days.select(
-        "item",
-        F.date_from_unix_date("day_no").alias("sale_date"),
-        "window_lines",
-        "median_price",
-        _lines_in(F.filter("bins", lambda counted: counted["price"] < median / 2)).alias("low_lines"),
-        _lines_in(F.filter("bins", lambda counted: counted["price"] > median * 2)).alias("high_lines"),
-    )
-
-
-def _lower_median(bins: Column, lines: Column) -> Column:
-    """Walk up a histogram's prices for as long as fewer than half of its lines have been passed."""
-
-    def step(passed: Column, counted: Column) -> Column:
-        onward = F.struct(counted["price"].alias("price"), (passed["lines"] + counted["line_count"]).alias("lines"))
-        return F.when(2 * passed["lines"] < lines, onward).otherwise(passed)
-
-    start = F.struct(F.lit(0.0).alias("price"), F.lit(0).cast("long").alias("lines"))
-    return F.aggregate(F.sort_array(bins), start, step)["price"]
-
-
-def _lines_in(bins: Column) -> Column:
-    return F.aggregate(bins["line_count"], F.lit(0).cast("long"), lambda total, count: total + count)
-
-
 def _filled_spans(points: DataFrame, calendar: Calendar) -> DataFrame:
     """Forward-fill every value column of sparse (`item`, `sale_date`) rows; each row then holds through `until`.
 

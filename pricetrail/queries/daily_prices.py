@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrail.operators import matrix, series
+from pricetrail.operators import matrix, rolling, series
 from pricetrail.operators.period import Calendar
 from pricetrail.operators.selection import regular, tagged
 from pricetrail.sources.tables import read_lines
@@ -34,7 +34,7 @@ def day_price_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's trailing four-week median price, and each day's sales far below or above it."""
-    return series.rolling_median_prices(read_lines(spark, data_dir))
+    return rolling.rolling_median_prices(read_lines(spark, data_dir))
 
 
 def lines_against_history(spark: SparkSession, data_dir: str) -> DataFrame:

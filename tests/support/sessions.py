@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -25,7 +26,8 @@ _SETTINGS = {
 
 
 def start_session() -> SparkSession:
-    """The local session that all tests share."""
+    """The local session that all tests share, with a locale in which reports can have any name."""
+    os.environ["LC_ALL"] = "C.UTF-8"
     return build_session("local[*]", _SETTINGS)
 
 

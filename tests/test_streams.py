@@ -13,7 +13,7 @@ from pricetrail.queries import streams
 from pricetrail.sinks import stored_tables
 from pricetrail.sources.tables import stream_table
 from pricetrail.streaming.activity import DailyTopItemsStream, SittingStream
-from pricetrail.streaming.prices import PriceHistoryStream
+from pricetrail.streaming.prices import CurrentPriceStream, PriceHistoryStream
 from tests.support.compare import assert_rows, open_tables
 from tests.support.expectations import check_query
 from tests.support.made_up_tables import awkward_tables, sale, write_rows
@@ -124,3 +124,18 @@ def test_an_item_returns_to_the_list_with_its_full_count(spark, tmp_path):
 
     assert_rows(feed(job, tmp_path, lines[:3]).select("item", "line_count"), [("Cake", 2)])
     assert_rows(feed(job, tmp_path, lines[3:]).select("item", "line_count"), [("Tea", 3)])
+
+
+def test_a_running_stream_keeps_a_newer_price_against_a_late_line(spark, tmp_path):
+    job, inbox = CurrentPriceStream(spark, str(tmp_path / "out")), tmp_path / "till_lines.parquet"
+    write_rows(inbox / "1.parquet", "till_lines", [sale(1, "2024-01-05", "Tea", 3.0)])
+    running = job.start(stream_table(spark, str(tmp_path), "till_lines"), every="100 milliseconds")
+    try:
+        running.processAllAvailable()
+        write_rows(tmp_path / "2.parquet", "till_lines", [sale(2, "2024-01-04", "Tea", 2.0)])
+        (tmp_path / "2.parquet").rename(inbox / "2.parquet")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+
+    assert_rows(job.result().select("price", "line_count"), [(3.0, 2)])
