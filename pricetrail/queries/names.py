@@ -20,6 +20,11 @@ def name_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return name_variants.variant_clusters(read_lines(spark, data_dir))
 
 
+def item_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that took over from a close spelling, and so continue another item's price history."""
+    return name_variants.renames(read_lines(spark, data_dir))
+
+
 def same_product_matcher(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Learn from reviewed name pairs which names spell the same product, and score every pair."""
     scores = same_product_scores(read_table(spark, data_dir, "name_reviews"), read_lines(spark, data_dir))

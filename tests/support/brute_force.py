@@ -126,6 +126,20 @@ def name_variant_clusters(db: DuckDBPyConnection) -> Iterator[tuple]:
         yield item, min(group, key=lambda name: (-counts[name], name)), len(group), sum(map(counts.get, group))
 
 
+def item_renames(db: DuckDBPyConnection) -> Iterator[tuple]:
+    spans = db.sql(f"SELECT item, min(sold_at), max(sold_at) FROM till_lines WHERE {COMPLETE} GROUP BY item").fetchall()
+    edits = {frozenset(pair[:2]): pair[2] for pair in name_variant_pairs(db)}
+    for item, first, _ in spans:
+        predecessors = [
+            (first - last, edits[frozenset((item, old_item))], old_item, (first.date() - last.date()).days)
+            for old_item, _, last in spans
+            if frozenset((item, old_item)) in edits and last < first and (first.date() - last.date()).days <= 30
+        ]
+        if predecessors:
+            _, distance, old_item, gap = min(predecessors)
+            yield item, old_item, distance, first.date(), gap
+
+
 def _bottle_sales(db: DuckDBPyConnection) -> Iterator[tuple[str, list[tuple[datetime, float]]]]:
     sales = db.sql(
         f"SELECT item, sold_at, price FROM till_lines WHERE {COMPLETE} AND contains(item, 'Btl') ORDER BY 1, 2, line_id"

@@ -80,6 +80,8 @@ def awkward_tables(seed: int = 0, size: int = 1_500) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
     sales = [_sale(rng) for _ in range(size)]
     sales += [(datetime(2025, 5, 8, 20), date(2025, 5, 8), _HOT_ITEM, 90.0, 7, "Cash")] * (size // 5)
+    renamed = [(1, "Cider Btl"), (2, "Cidre Btl"), (2, "Cider Btl."), (20, "Ciderr Btl")]
+    sales += [(datetime(2025, 4, day), date(2025, 4, day), item, 6.0, 1, "Cash") for day, item in renamed]
     rng.shuffle(sales)
     lines = [(line_id, *sale) for line_id, sale in zip(rng.sample(range(-50, 10 * size), len(sales)), sales)]
     known_ids = [line[0] for line in lines[:60]] + [10 * size + extra for extra in range(20)]
