@@ -4,7 +4,7 @@ WITH steps AS (
     FROM till_lines
     WHERE item IS NOT NULL AND sold_at IS NOT NULL AND isfinite(price)
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY item ORDER BY sold_at, line_id) AS run_no FROM steps
+    SELECT *, (sum(opens::INT) OVER (PARTITION BY item ORDER BY sold_at, line_id))::BIGINT AS run_no FROM steps
 ), closing AS (
     SELECT item, min(price) AS price, min(sold_at) AS price_since, max(sold_at) AS last_sold_at
     FROM numbered
