@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetrail.distributed.files import hadoop_path, literal_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _own_folder = ContextVar("scratch_folder", default=f"pricetrail-{uuid.uuid4().hex}")
 
@@ -49,10 +50,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into Parquet, for large results whose readers each need only some columns."""
     path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
+    with short_lived_shuffles(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_glob(path))
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of the enclosed writes as each ends, not at some later garbage collection."""
+    already_on = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true"
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if not already_on:
+            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove the scratch folder that this process made. DataFrames that read from it become unusable."""
     file_system, path = hadoop_path(spark, f"{shared_folder(spark)}/{_own_folder.get()}")
