@@ -15,7 +15,7 @@ from pricetrail.llm.quality import train_quality_classifier
 from pricetrail.llm.simhash import near_duplicate_groups
 from pricetrail.llm.substrings import remove_repeated_spans
 from pricetrail.llm.tables import default_tokenizer, read_documents, read_labels, read_test_items
-from pricetrail.llm.token_store import write_token_store
+from pricetrail.llm.token_store import read_token_store, write_token_store
 
 SOURCE_WEIGHTS = (5, 2, 1)
 QUALITY_CUTOFF = 0.3
@@ -100,7 +100,7 @@ def store_tokens(docs: DataFrame, out_dir: str | None = None, tokenizer_file: st
     """Write a token store, in scratch storage by default, and read back each document's place, length and checksum."""
     spark = docs.sparkSession
     store = write_token_store(docs, out_dir or scratch_path(spark, "tokens"), tokenizer_file or default_tokenizer())
-    return store.read(spark).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return read_token_store(spark, store).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def _held_out(one_in: int) -> Column:

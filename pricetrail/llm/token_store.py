@@ -74,10 +74,6 @@ class TokenStore:
         [loaded] = self._load([found])
         return np.frombuffer(loaded["ids"][0].as_py(), "<u4")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Every stored document, as `fetch` returns them."""
-        return self.fetch(spark.read.schema("doc_id long, copy long").parquet(f"{literal_glob(self.path)}/keys"))
-
     def fetch(self, keys: DataFrame) -> DataFrame:
         """Look up rows of `doc_id` and `copy`. Unknown keys get no row.
 
@@ -160,6 +156,11 @@ def write_token_store(
     return TokenStore(path, **manifest)
 
 
+def read_token_store(spark: SparkSession, store: TokenStore) -> DataFrame:
+    """Every stored document, as `TokenStore.fetch` returns them."""
+    return store.fetch(spark.read.schema("doc_id long, copy long").parquet(f"{literal_glob(store.path)}/keys"))
+
+
 def _write_shards(docs: DataFrame, path: str, definition: str, end_id: int, dtype: str) -> DataFrame:
     """Write a shard per partition, and return where each document went."""
 
