@@ -14,6 +14,7 @@ each key, by which it refuses unknown ones. A lookup reads one hash function of
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -167,15 +168,17 @@ def _write_shards(docs: DataFrame, path: str, definition: str, end_id: int, dtyp
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
+        # A task has one core. More threads would only add their own caches to its memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder, shard, written = BatchEncoder(definition), TaskContext.get().partitionId(), 0
         with publishing(_shard_file(path, shard)) as file:
             for piece in pieces(chain([first], batches), _PIECE_BYTES):
-                ids, bounds = encoder.encode(piece["text"])
-                file.write(np.insert(ids.astype(dtype), bounds[1:], end_id))
-                ends = written + bounds + np.arange(len(bounds))
-                places = {"shard": np.full(len(piece), shard), "offset": ends[:-1], "n_tokens": np.diff(ends)}
-                yield pa.record_batch({"doc_id": piece["doc_id"], **places})
-                written = ends[-1]
+                for rows, ids, bounds in encoder.encode(piece["text"]):
+                    file.write(np.insert(ids.astype(dtype), bounds[1:], end_id))
+                    ends = written + bounds + np.arange(len(bounds))
+                    places = {"shard": np.full(len(ends) - 1, shard), "offset": ends[:-1], "n_tokens": np.diff(ends)}
+                    yield pa.record_batch({"doc_id": piece["doc_id"][rows], **places})
+                    written = ends[-1]
 
     # The input partition comes last in the range key, so that a flood of identical rows is spread over shards.
     order = (F.col("doc_id").cast("long"), F.xxhash64("text").alias("tie"), F.spark_partition_id().alias("origin"))

@@ -8,6 +8,7 @@ Any other kind of tokenizer is given whole texts.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -17,6 +18,7 @@ from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
 from pricetrail.llm.arrays import bounds_of
+from pricetrail.llm.batches import piece_slices
 from pricetrail.llm.words import SPACE, strings_at, text_bytes
 
 _WORDS_PER_CALL = 2_000
@@ -40,15 +42,28 @@ class BatchEncoder:
         """The largest id in the vocabulary."""
         return max(self._tokenizer.get_vocab().values())
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts laid end to end, and the bounds of each text. A null text is empty."""
+    def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+        """Piece by piece: which texts, their ids laid end to end, and the bounds of each text. A null text is empty.
+
+        All pieces share one dictionary of words, while the large temporary arrays are made for one piece at a time.
+        """
+        slices = list(piece_slices(texts))
+        cut = [self._cut(texts[rows]) for rows in slices]
+        parts = pa.chunked_array([strings for strings, _ in cut], pa.large_string())
+        words = parts.dictionary_encode().combine_chunks()
+        known, done = self._encode_each(words.dictionary), 0
+        for rows, (strings, first_words) in zip(slices, cut):
+            ids = known.take(words.indices[done : done + len(strings)])
+            yield rows, ids.values.to_numpy(), ids.offsets.to_numpy()[first_words]
+            done += len(strings)
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The parts that can be encoded on their own, and the bounds of each text among them."""
         data, text_bounds = text_bytes(texts)
         is_cut = _word_ends(data) if self._by_words else np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = strings_at(data, cuts).dictionary_encode()
-        ids = self._encode_each(words.dictionary).take(words.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
+        return strings_at(data, cuts), np.searchsorted(cuts, text_bounds)
 
     def _encode_each(self, texts: pa.Array) -> pa.LargeListArray:
         ids, lengths = [np.zeros(0, np.uint32)], []
