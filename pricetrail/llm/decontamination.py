@@ -36,7 +36,7 @@ class LeakRule:
 
     Attributes:
         run_words: It has this many consecutive words of the item, or all words of a shorter item.
-        min_overlap: Or it is retrieved for the item, and has this share of the question and of the answer.
+        min_overlap: Or a passage retrieves the item, and the text around it has this share of both its parts.
         gram_words: A word of an item counts as present if it is part of a shared sequence of this length.
         min_item_words: Shorter items are ignored, since they occur in clean text by chance.
     """
@@ -60,7 +60,7 @@ def as_prompt_and_continuation(items: DataFrame) -> DataFrame:
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_bytes: int = 4 << 20) -> DataFrame:
-    """Add `leaks`: per item found, its id, best BM25 score, question and answer overlap and longest shared run.
+    """Add `leaks`: per item found, its id and its best BM25 score, question and answer overlap and shared run.
 
     `items` has an integer `item_id`, a `question` and an `answer`. A null or empty part counts as fully present, and
     repeated items count once. A null or empty text has no leaks. A benchmark of more than `index_bytes` of text is
@@ -144,26 +144,19 @@ class _Benchmark:
         passage, item, score = self._index.search(asked >> 32, asked & 0xFFFFFFFF)
 
         text, reach = text_of[passage], self._lengths[item]
-        pairs, pair = np.unique(text * len(self._ids) + item, return_inverse=True)
-        best_score = np.zeros(len(pairs))
-        np.maximum.at(best_score, pair, score)
         first = np.maximum(starts[passage] - reach, words.bounds[text])
         stop = np.minimum(stops[passage] + reach, words.bounds[text + 1])
         hit, in_text, in_item = self._shared_grams(terms, known, item, first, stop)
+        question, answer = self._overlaps(hit, in_item, item)
+        longest = _longest_runs(hit, in_text, in_item, len(item), rule.gram_words)
+        is_leak = (longest >= np.minimum(reach, rule.run_words)) | (np.minimum(question, answer) >= rule.min_overlap)
 
-        text, item = np.divmod(pairs, len(self._ids))
-        question, answer = self._overlaps(pair[hit], in_item, item)
-        longest = _longest_runs(pair[hit], in_text, in_item, len(pairs), rule.gram_words)
-        is_copied = longest >= np.minimum(self._lengths[item], rule.run_words)
-        is_leak = is_copied | (np.minimum(question, answer) >= rule.min_overlap)
-        leaks = records(
-            item_id=self._ids.take(item),
-            bm25=best_score,
-            question_overlap=question,
-            answer_overlap=answer,
-            longest_run=longest,
-        )
-        return lists(leaks.filter(is_leak), text[is_leak], len(texts))
+        leaks = np.flatnonzero(is_leak)[np.lexsort((item[is_leak], text[is_leak]))]
+        firsts = run_starts(text[leaks], item[leaks])
+        evidence = {"bm25": score, "question_overlap": question, "answer_overlap": answer, "longest_run": longest}
+        strongest = {name: np.maximum.reduceat(values[leaks], firsts) for name, values in evidence.items()}
+        found = records(item_id=self._ids.take(item[leaks[firsts]]), **strongest)
+        return lists(found, text[leaks[firsts]], len(texts))
 
     def _shared_grams(
         self, terms: np.ndarray, known: np.ndarray, item: np.ndarray, first: np.ndarray, stop: np.ndarray
@@ -176,13 +169,13 @@ class _Benchmark:
         found, entry = between(self._grams, keys, keys + 1)
         return hit[found], starts[gram[found]], self._gram_places[entry]
 
-    def _overlaps(self, pair: np.ndarray, in_item: np.ndarray, item: np.ndarray) -> np.ndarray:
-        """For each pair of a text and an item, the covered shares of the question and of the answer."""
+    def _overlaps(self, hit: np.ndarray, in_item: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """For each hit, the covered shares of the question and of the answer."""
         width = self._lengths.max()
-        cells = distinct(pair * width + in_item)[:, None] + np.arange(self._rule.gram_words)
-        pair, place = np.divmod(distinct(cells.ravel()), width)
+        cells = distinct(hit * width + in_item)[:, None] + np.arange(self._rule.gram_words)
+        hit, place = np.divmod(distinct(cells.ravel()), width)
         question_lengths = self._question_lengths[item]
-        covered = np.bincount(2 * pair + (place >= question_lengths[pair]), minlength=2 * len(item)).reshape(-1, 2).T
+        covered = np.bincount(2 * hit + (place >= question_lengths[hit]), minlength=2 * len(item)).reshape(-1, 2).T
         lengths = np.stack([question_lengths, self._lengths[item] - question_lengths])
         return np.divide(covered, lengths, out=np.ones(lengths.shape), where=lengths > 0)
 
@@ -204,12 +197,12 @@ def _weakest_runs(items: Words, posting_of: np.ndarray, scores: np.ndarray, run_
     return np.minimum.reduceat(np.where(is_whole, totals, np.inf), items.bounds[:-1])
 
 
-def _longest_runs(pair: np.ndarray, in_text: np.ndarray, in_item: np.ndarray, n_pairs: int, length: int) -> np.ndarray:
-    """The most consecutive words that each pair shares, from the starts of its shared sequences, which may repeat."""
-    order = np.lexsort((in_item, in_text - in_item, pair))
-    order = order[run_starts(pair[order], in_text[order], in_item[order])]
+def _longest_runs(hit: np.ndarray, in_text: np.ndarray, in_item: np.ndarray, n_hits: int, length: int) -> np.ndarray:
+    """The most consecutive words that each hit shares, from the starts of its shared sequences, which may repeat."""
+    order = np.lexsort((in_item, in_text - in_item, hit))
+    order = order[run_starts(hit[order], in_text[order], in_item[order])]
     steps = np.arange(len(order))
-    firsts = run_starts(pair[order], in_text[order] - steps, in_item[order] - steps)
-    longest = np.zeros(n_pairs, np.int64)
-    np.maximum.at(longest, pair[order[firsts]], np.diff(firsts, append=len(order)) + length - 1)
+    firsts = run_starts(hit[order], in_text[order] - steps, in_item[order] - steps)
+    longest = np.zeros(n_hits, np.int64)
+    np.maximum.at(longest, hit[order[firsts]], np.diff(firsts, append=len(order)) + length - 1)
     return longest
