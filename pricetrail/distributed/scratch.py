@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,15 @@ from pricetrail.distributed.files import hadoop_path, literal_glob
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-_own_folder = ContextVar("scratch_folder", default=f"pricetrail-{uuid.uuid4().hex}")
+
+class _Scope(NamedTuple):
+    """What some work has made in the shared folder: a subfolder, and the checkpoints, which Spark places itself."""
+
+    folder: str
+    checkpoints: list[str]
+
+
+_scope = ContextVar("scratch_scope", default=_Scope(f"pricetrail-{uuid.uuid4().hex}", []))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,13 +47,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, inside this process's own part of the shared folder."""
-    return f"{shared_folder(spark)}/{_own_folder.get()}/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/{_scope.get().folder}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    _scope.get().checkpoints.append(kept._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
+    return kept
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
@@ -68,17 +79,20 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folder that this process made. DataFrames that read from it become unusable."""
-    file_system, path = hadoop_path(spark, f"{shared_folder(spark)}/{_own_folder.get()}")
-    file_system.delete(path, True)
+    """Remove the scratch folder and the checkpoints that this process made. DataFrames that read them go with them."""
+    folder, checkpoints = _scope.get()
+    for made in (f"{shared_folder(spark)}/{folder}", *checkpoints):
+        file_system, path = hadoop_path(spark, made)
+        file_system.delete(path, True)
+    checkpoints.clear()
 
 
 @contextmanager
 def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     """Give the enclosed work a scratch folder of its own and release it afterwards, as a long-running stream must."""
-    outer = _own_folder.set(f"{_own_folder.get()}/{uuid.uuid4().hex}")
+    outer = _scope.set(_Scope(f"pricetrail-{uuid.uuid4().hex}", []))
     try:
         yield
     finally:
         release_scratch(spark)
-        _own_folder.reset(outer)
+        _scope.reset(outer)

@@ -34,13 +34,15 @@ def test_checkpoints_and_staged_tables_lie_in_the_shared_folder(spark):
 
 
 def test_temporary_scratch_removes_only_what_was_made_inside_it(spark):
-    outside = scratch.stage(spark.range(3), "outside")
+    outside = scratch.stage(spark.range(3), "outside").union(scratch.materialize(spark.range(2)))
+    checkpoints = local_path(spark.sparkContext.getCheckpointDir())
+    earlier = set(checkpoints.glob("rdd-*"))
 
     with scratch.temporary_scratch(spark):
-        inside = scratch.stage(spark.range(3), "inside").inputFiles()
+        inside = scratch.stage(scratch.materialize(spark.range(3)), "inside").inputFiles()
 
     assert inside and not any(local_path(file).exists() for file in inside)
-    assert outside.count() == 3
+    assert outside.count() == 5 and set(checkpoints.glob("rdd-*")) <= earlier
 
 
 def test_a_cluster_must_name_a_shared_folder():
