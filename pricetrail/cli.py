@@ -12,17 +12,19 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from pricetrail.distributed.scratch import temporary_scratch
+from pricetrail.functions.notation import COMMON_NOTATION, Notation
 from pricetrail.functions.sales import BOTTLE
 from pricetrail.plans.change_logs import publish_change_logs
 from pricetrail.plans.exploration import explore
-from pricetrail.plans.ingest import screen_deliveries
+from pricetrail.plans.ingest import screen_deliveries, standardise_master
 from pricetrail.plans.item_report import publish_item_report
 from pricetrail.plans.price_reports import publish_price_reports
+from pricetrail.plans.report_archive import load_report_archive
 from pricetrail.queries.index import all_queries
 from pricetrail.session import build_session
 from pricetrail.sinks.parquet import write_table
 from pricetrail.sources.deliveries import read_delivery_folder
-from pricetrail.sources.master_csv import SourceError, read_master_lines
+from pricetrail.sources.master_csv import MasterFile, SourceError, read_master_lines
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -46,29 +48,38 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _publish(spark: SparkSession, options: Namespace) -> None:
     """Write a price report per tagged item, an item list and a combined history."""
-    publish_price_reports(spark, options.source, options.out_dir, options.tag)
+    publish_price_reports(spark, _master_file(options), options.out_dir, options.tag)
 
 
 def _change_logs(spark: SparkSession, options: Namespace) -> None:
     """Write each item's timestamped price changes, ignoring house tables and credit."""
-    publish_change_logs(spark, options.source, options.item, options.out_dir)
+    publish_change_logs(spark, _master_file(options), options.item, options.out_dir)
 
 
 def _item(spark: SparkSession, options: Namespace) -> None:
     """Write one item's daily price series and its matrix of days by prices."""
-    publish_item_report(read_master_lines(spark, options.source), options.item, options.out_dir)
+    publish_item_report(read_master_lines(spark, _master_file(options)), options.item, options.out_dir)
 
 
 def _explore(spark: SparkSession, options: Namespace) -> None:
     """Write an item's low-price lines, one day's lines, the best sellers and some items' lines of that day."""
     chosen = {"item": options.item, "limit": options.below, "day": options.day}
-    explore(spark, options.source, options.out_dir, watchlist=options.watch or [options.item], **chosen)
+    explore(spark, _master_file(options), options.out_dir, watchlist=options.watch or [options.item], **chosen)
 
 
 def _import(spark: SparkSession, options: Namespace) -> None:
     """Turn a master CSV into the till_lines table of a new data folder, for use with `query`."""
-    lines = read_master_lines(spark, options.source, options.time_format, options.day_format)
-    lines.write.parquet(f"{options.out_dir}/till_lines.parquet")
+    read_master_lines(spark, _master_file(options)).write.parquet(f"{options.out_dir}/till_lines.parquet")
+
+
+def _standardise(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite a master CSV in the standard notation, with a log of every repair and unreadable value."""
+    standardise_master(spark, options.source, options.out_dir, _master_file(options).notation, options.multiline)
+
+
+def _load_archive(spark: SparkSession, options: Namespace) -> None:
+    """Load a folder of earlier CSV reports into one history table."""
+    load_report_archive(spark, [options.source], options.out_dir)
 
 
 def _screen(spark: SparkSession, options: Namespace) -> None:
@@ -83,6 +94,17 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     write_table(query(spark, options.source, **outputs), options.out_dir, f"{options.name}.parquet").show(truncate=40)
 
 
+def _master_file(options: Namespace) -> MasterFile:
+    base = COMMON_NOTATION if options.lenient else Notation()
+    notation = Notation(
+        time_formats=(*options.time_format, *base.time_formats),
+        day_formats=(*options.day_format, *base.day_formats),
+        missing_marks=(*options.missing, *base.missing_marks),
+        any_number=options.any_number or base.any_number,
+    )
+    return MasterFile(options.source, notation, options.multiline)
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="pricetrail", description="Price histories and reports from point-of-sale lines.")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not give one")
@@ -96,18 +118,28 @@ def _parser() -> ArgumentParser:
         options.set_defaults(run=run)
         return options
 
-    master_csv = "the master CSV: a file, a folder of parts or a pattern"
-    command("publish", _publish, master_csv).add_argument("--tag", default=BOTTLE, help="text that item names contain")
-    command("change-logs", _change_logs, master_csv).add_argument("--item", nargs="+", help="default: all bottles")
-    command("item", _item, master_csv).add_argument("--item", required=True, help="the exact name")
-    exploring = command("explore", _explore, master_csv)
+    def csv_command(name: str, run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
+        options = command(name, run, "the master CSV: a file, a folder of parts or a pattern")
+        written = options.add_argument_group("how the source is written")
+        written.add_argument("--time-format", nargs="+", default=(), help="other patterns of Date")
+        written.add_argument("--day-format", nargs="+", default=(), help="other patterns of Day_Date")
+        written.add_argument("--missing", nargs="+", default=(), help="other texts that stand for a missing value")
+        written.add_argument("--any-number", action="store_true", help="accept prices such as .5, +5. and 1e3")
+        written.add_argument("--lenient", action="store_true", help="accept all common formats, marks and numbers")
+        written.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
+        return options
+
+    csv_command("publish", _publish).add_argument("--tag", default=BOTTLE, help="text that item names contain")
+    csv_command("change-logs", _change_logs).add_argument("--item", nargs="+", help="default: all bottles")
+    csv_command("item", _item).add_argument("--item", required=True, help="the exact name")
+    exploring = csv_command("explore", _explore)
     exploring.add_argument("--item", required=True, help="the item whose low prices to find")
     exploring.add_argument("--below", required=True, type=float, help="the price under which a sale is low")
     exploring.add_argument("--day", required=True, type=date.fromisoformat, help="the trading day, as yyyy-MM-dd")
     exploring.add_argument("--watch", nargs="+", help="the items whose lines of that day to write; default: --item")
-    importing = command("import", _import, master_csv)
-    importing.add_argument("--time-format", help="the pattern of Date, if it is not yyyy-MM-dd HH:mm:ss")
-    importing.add_argument("--day-format", help="the pattern of Day_Date, if it is not yyyy-MM-dd")
+    csv_command("import", _import)
+    csv_command("standardise", _standardise)
+    command("load-archive", _load_archive, "the folder of reports")
     command("screen", _screen, "the folder of CSV files")
     querying = command("query", _query, "the data folder")
     querying.add_argument("--name", required=True, choices=all_queries(), metavar="NAME", help="see `list`")

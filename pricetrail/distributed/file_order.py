@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetrail.distributed.joins import lookup_join
 from pricetrail.functions.windows import so_far
 
 
@@ -22,21 +21,23 @@ def parquet_places() -> list[Column]:
 def numbered_in_file_order(placed: DataFrame, name: str) -> DataFrame:
     """Replace the place columns by `name`, the row's number from 1 through all files in order of their paths.
 
-    Rows of one file split are counted consecutively already, so each split just needs an offset. The window has one
-    row per split, a list that Spark itself keeps in one place to plan the scan.
+    Rows of one file split are counted consecutively already, so each split just needs an offset. The window and the
+    broadcast have one row per split, a list that Spark itself keeps in one place to plan the scan. If rows were
+    filtered out after they got their places, the numbers have gaps but keep their order.
     """
     split = ["_file", "_split"]
-    splits = placed.groupBy(*split).agg(F.count("*").alias("size"), F.max("_row").alias("last_row"))
-    last_number = F.sum("size").over(so_far(Window.orderBy(_natural_order("_file"), *split)))
+    size = F.max("_row") - F.min("_row") + 1
+    splits = placed.groupBy(*split).agg(size.alias("size"), F.max("_row").alias("last_row"))
+    last_number = F.sum("size").over(so_far(Window.orderBy(natural_order("_file"), *split)))
     offsets = splits.select(*split, (last_number - F.col("last_row")).alias("_offset"))
-    numbered = lookup_join(placed, offsets, split).withColumn(name, F.col("_row") + F.col("_offset"))
+    numbered = placed.join(F.broadcast(offsets), split).withColumn(name, F.col("_row") + F.col("_offset"))
     return numbered.drop(*split, "_row", "_offset")
 
 
-def _places(split: Column, row: Column) -> list[Column]:
-    return [F.col("_metadata.file_path").alias("_file"), split.alias("_split"), row.alias("_row")]
-
-
-def _natural_order(name: str) -> Column:
+def natural_order(name: str) -> Column:
     """A sort key that pads numbers, so that part 9 comes before part 10."""
     return F.regexp_replace(F.regexp_replace(name, "([0-9]+)", "0" * 12 + "$1"), "0*([0-9]{12,})", "$1")
+
+
+def _places(split: Column, row: Column) -> list[Column]:
+    return [F.col("_metadata.file_path").alias("_file"), split.alias("_split"), row.alias("_row")]

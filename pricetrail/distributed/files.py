@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -39,12 +41,36 @@ def takes_unicode_names(spark: SparkSession, folder: str) -> bool:
     return file_system.getUri().getScheme() != "file" or spark._jvm.System.getProperty("sun.jnu.encoding") == "UTF-8"
 
 
+def hidden_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The files under a folder that Spark's readers pass over, as a part of their path starts with '_' or '.'."""
+    file_system, _ = hadoop_path(spark, folder)
+    level = literal_glob(folder)
+    while has_match(spark, f"{level}/*"):
+        for hidden in file_system.globStatus(hadoop_path(spark, f"{level}/[._]*")[1]):
+            files = file_system.listFiles(hidden.getPath(), True)
+            while files.hasNext():
+                yield files.next().getPath().toString()
+        level += "/*"
+
+
+def modified_millis(spark: SparkSession, uri: str) -> int:
+    """When a file, named as in `DataFrame.inputFiles`, was last changed."""
+    file_system, path = hadoop_path(spark, unquote(uri))
+    return file_system.getFileStatus(path).getModificationTime()
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Names of the folders directly under `parent` that a Spark write has completed."""
     file_system, pattern = hadoop_path(spark, f"{literal_glob(parent)}/*/_SUCCESS")
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
 
 
+def partition_values(spark: SparkSession, folder: str) -> list[str]:
+    """The values by which a write with one partition column has named the subfolders of `folder`."""
+    file_system, pattern = hadoop_path(spark, f"{literal_glob(folder)}/*=*")
+    return [part.getPath().getName().partition("=")[2] for part in file_system.globStatus(pattern) or []]
+
+
 def literal_glob(path: str) -> str:
     """`path` escaped so that a reader takes it as one name, as the writer did, and not as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", str(path))

@@ -1,4 +1,8 @@
-"""Splitting CSV held in a text column. `from_csv` needs one schema for all rows, but each delivery has its own."""
+"""Splitting CSV held in a text column.
+
+`from_csv` needs one schema for all rows, but each delivery has its own, and Spark's CSV parser passes over a quote that
+never closes.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +12,8 @@ from pyspark.sql import functions as F
 from pricetrail.functions.parsing import matches
 
 # Possessive, so that a very long field cannot exhaust the stack of the regex engine.
-_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_OPENED = r'"[^"]*+(?:""[^"]*+)*+'
+_QUOTED = f'{_OPENED}"'
 
 
 def csv_lines(text: Column | str) -> Column:
@@ -16,6 +21,23 @@ def csv_lines(text: Column | str) -> Column:
     return F.array_remove(F.split(F.regexp_replace(text, r"\A\ufeff", ""), r"\r?\n"), "")
 
 
+def csv_records(text: Column | str) -> Column:
+    """Like `csv_lines`, for a file whose quoted fields may hold line breaks."""
+    field = rf"(?:{_QUOTED})?+[^,\r\n]*+"
+    records = F.regexp_extract_all(F.regexp_replace(text, r"\A\ufeff", ""), F.lit(f"{field}(?:,{field})*+"), 0)
+    return F.array_remove(records, "")
+
+
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the last field of a line opens a quote and does not close it. A quote in mid-field is plain text."""
+    return line.contains('"') & matches(line, rf'(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+{_OPENED}')
+
+
+def has_text_after_quotes(record: Column) -> Column:
+    """Whether a quoted field goes on after its closing quote, as happens when two stray quotes pair up."""
+    return ~matches(F.concat(record, F.lit(",")), rf'(?:(?:{_QUOTED}|(?!")[^,]*+),)*+')
+
+
 def csv_fields(line: Column) -> Column:
     """The fields of one line. A field may be in double quotes, with its own quotes doubled."""
     tokens = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"({_QUOTED}|[^,]*+),"))

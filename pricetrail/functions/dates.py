@@ -7,6 +7,8 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_PERIOD_DAYS = 28
+
 
 def sale_date(time: Column | str = "sold_at") -> Column:
     """The calendar date of a sale time. After midnight it differs from the trading day."""
@@ -23,6 +25,13 @@ def week_start(day: Column | str) -> Column:
     return F.trunc(day, "week")
 
 
+def period_number(day: Column | str | date) -> Column | int:
+    """The number of the four-week period that a date lies in, by which streams partition their tables."""
+    if isinstance(day, date):
+        return (day - date(1970, 1, 1)).days // _PERIOD_DAYS
+    return F.floor(F.unix_date(day) / _PERIOD_DAYS)
+
+
 def sale_month() -> Column:
     """The first day of the month in which a line was sold."""
     return month_start(sale_date())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions.sales import SERVINGS
 
 # File systems allow 255 bytes per name. 50 characters take at most 200, which leaves room for a digest.
-_MAX_NAME_BYTES = 240
+_MAX_NAME_BYTES = 255 - len("report=")
 _READABLE_CHARACTERS = 50
 _DIGEST_CHARACTERS = 32
 
@@ -36,12 +36,6 @@ def unique_report_name(name: Column | str) -> Column:
     return _with_digest(slug(name), name)
 
 
-def ascii_name(name: Column) -> Column:
-    """A report name as it is if it is plain ASCII, and otherwise its ASCII characters with a digest of the whole."""
-    plain = F.regexp_replace(name, r"\P{ASCII}", "")
-    return F.when(plain == name, name).otherwise(_with_digest(plain, name))
-
-
 def name_core(name: Column | str) -> Column:
     """The name without case, spacing or punctuation: its letters and numbers, in lower case."""
     return F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]", "")

@@ -55,15 +55,6 @@ def parse_table(text: Column) -> Column:
     return F.when(matches(text, _TABLE), F.substring_index(text, ".", 1).try_cast("int"))
 
 
-def in_standard_form(text: Column, pattern: str, data_type: str) -> Column:
-    """A 'date' or 'timestamp_ntz' written in a Spark datetime pattern, rewritten as the parsers expect it.
-
-    Text that does not fit the pattern stays as it is.
-    """
-    fits = F.try_to_timestamp(text, F.lit(pattern)).isNotNull()
-    return F.when(fits, F.to_timestamp_ntz(text, F.lit(pattern)).cast(data_type).cast("string")).otherwise(text)
-
-
 _PARSERS = {"sold_at": parse_time, "day_date": parse_day, "price": parse_price, "table_no": parse_table}
 
 

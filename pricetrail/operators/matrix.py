@@ -11,6 +11,7 @@ from pricetrail.distributed.blocks import Blocks
 from pricetrail.distributed.ordered import annotate, position
 from pricetrail.distributed.scratch import materialize
 from pricetrail.functions.dates import sale_date
+from pricetrail.functions.notation import plain_decimal
 from pricetrail.functions.sales import HOUSE_AND_CREDIT, Exclusions
 from pricetrail.functions.windows import whole
 from pricetrail.operators.price_levels import price_counts
@@ -52,7 +53,7 @@ def matrix_sheets(columns: DataFrame, width: int) -> DataFrame:
 
     A sheet has up to `width` prices. Unlike a pivot, this needs no list of them, so there may be any number.
     """
-    headers = columns.select("column_no", F.col("price").cast("string").alias("text"))
+    headers = columns.select("column_no", plain_decimal(F.col("price")).alias("text"))
     cells = matrix_cells(columns).select("sale_date", "column_no", F.col("line_count").cast("string").alias("text"))
     fields = F.sort_array(F.collect_list(F.struct("column_no", "text")))["text"]
     return (

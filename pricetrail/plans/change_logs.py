@@ -14,8 +14,8 @@ from pricetrail.functions.parsing import HEADERS, typed_fields
 from pricetrail.functions.sales import HOUSE_AND_CREDIT, Exclusions
 from pricetrail.operators.history import change_log
 from pricetrail.operators.selection import of_items, regular, tagged
-from pricetrail.sinks.csv_reports import CHANGE_LOG_HEADERS, write_item_reports, write_ordered_csv
-from pricetrail.sources.master_csv import read_master_text, require_readable
+from pricetrail.sinks.csv_reports import CHANGE_LOG_HEADERS, require_nameable, write_item_reports, write_ordered_csv
+from pricetrail.sources.master_csv import MasterFile, read_master_text, require_readable
 
 LOGS = "Change_Logs"
 INDEX = "Change_Log_Index"
@@ -23,7 +23,7 @@ INDEX = "Change_Log_Index"
 
 def publish_change_logs(
     spark: SparkSession,
-    source: str | DataFrame,
+    source: str | MasterFile | DataFrame,
     items: str | Sequence[str] | DataFrame | None,
     out_dir: str,
     exclusions: Exclusions = HOUSE_AND_CREDIT,
@@ -32,7 +32,7 @@ def publish_change_logs(
 
     Args:
         spark: The session.
-        source: Typed sale lines, or the path of a master CSV. A CSV stops the job if any trading day is malformed, or
+        source: Typed sale lines, or a master CSV. A CSV stops the job if any trading day is malformed, or
             the time of any line that would be used.
         items: The items to log; None for all bottles.
         out_dir: The output folder. It may be that of the price reports, whose outputs have other names.
@@ -45,8 +45,7 @@ def publish_change_logs(
     if isinstance(source, DataFrame):
         sales = chosen(source)
     else:
-        text = read_master_text(spark, source, required=tuple(HEADERS.values()))
-        require_readable(text, "day_date")
+        text = read_master_text(spark, source, required=tuple(HEADERS.values()), check_days=True)
         sales = chosen(text.select("line_no", *typed_fields(), F.col("sold_at").alias("time_text")))
         require_readable(sales.withColumn("sold_at", F.col("time_text")), "sold_at")
         sales = sales.withColumnRenamed("line_no", "line_id")
@@ -54,6 +53,7 @@ def publish_change_logs(
     changes = materialize(change_log(sales))
     name = unique_report_name("item")
     index = changes.where(F.col("version_no") == 1).withColumn("report", name)
+    require_nameable(index, name, out_dir)
     logs = changes.withColumns({"sold_at": F.col("sold_at").cast("string"), "change_in_price": F.lit("True")})
     run_together(
         spark,

@@ -15,14 +15,14 @@ from pricetrail.functions.parsing import parse_price, present
 from pricetrail.operators.ranking import best_sellers, item_counts
 from pricetrail.operators.selection import of_items, on_trading_day
 from pricetrail.sinks.csv_reports import write_master_csv, write_ordered_csv
-from pricetrail.sources.master_csv import read_master_text
+from pricetrail.sources.master_csv import MasterFile, read_master_text
 
 _SUMMARY_HEADERS = {"section": "Section", "item": "Item", "line_count": "Lines"}
 
 
 def explore(
     spark: SparkSession,
-    source: str,
+    source: str | MasterFile,
     out_dir: str,
     *,
     item: str,

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.distributed.concurrency import run_together
+from pricetrail.functions.notation import Notation
 from pricetrail.functions.parsing import HEADERS, malformed_fields, typed_fields
+from pricetrail.operators.delivery_gaps import missing_deliveries, with_till_and_day
+from pricetrail.sinks.csv_reports import write_master_csv, write_ordered_csv
 from pricetrail.sinks.parquet import write_table
 from pricetrail.sources.deliveries import delivery_lines, delivery_verdicts
+from pricetrail.sources.master_csv import MasterFile, read_master_text
+
+_log = logging.getLogger(__name__)
 
 
 def load_export(text_lines: DataFrame, out_dir: str) -> DataFrame:
@@ -38,3 +46,57 @@ def screen_deliveries(deliveries: DataFrame, out_dir: str) -> DataFrame:
         lambda: write_table(delivery_lines(deliveries.join(faults, "file_id", "left_anti")), out_dir, "accepted_lines"),
     )
     return verdicts
+
+
+def report_missing_deliveries(deliveries: DataFrame, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Return `missing_deliveries`, and list the files whose name gives no till and day in `Unrecognised_Files`."""
+    strays = with_till_and_day(deliveries).where(F.col("day_date").isNull())
+    write_ordered_csv(strays, f"{out_dir}/Unrecognised_Files", ["file_id"], {"file_id": "Id", "file_name": "File"})
+    return missing_deliveries(deliveries, lines)
+
+
+def standardise_master(
+    spark: SparkSession, source: str | DataFrame, out_dir: str, notation: Notation, multiline: bool = False
+) -> DataFrame:
+    """Rewrite a master file in the standard notation, as `Standard_Master`, and return the log of `repairs`.
+
+    The log has a row per field that was a 'missing' mark, was 'converted', or is 'unreadable' and stays as it is.
+    `Repair_Counts` sums it up. Standardising the result again changes nothing.
+
+    Args:
+        spark: The session.
+        source: The path of a master CSV, or its text lines.
+        out_dir: The output folder.
+        notation: The formats, marks and number spellings that the source uses.
+        multiline: Whether quoted fields of the CSV may hold line breaks.
+    """
+    as_written = Notation(missing_marks=())
+    is_path = not isinstance(source, DataFrame)
+    lines = read_master_text(spark, MasterFile(source, as_written, multiline)) if is_path else source
+    repairs, _ = run_together(
+        spark,
+        lambda: write_table(_repairs(lines, notation), out_dir, "repairs"),
+        lambda: write_master_csv(lines.withColumns(notation.standard_fields()), f"{out_dir}/Standard_Master"),
+    )
+    counts = repairs.groupBy("column_name", "outcome").count()
+    headers = {"column_name": "Column", "outcome": "Outcome", "count": "Fields"}
+    write_ordered_csv(counts, f"{out_dir}/Repair_Counts", ["column_name", "outcome"], headers)
+    for name, _, count in counts.where(F.col("outcome") == "unreadable").collect():
+        _log.warning("%d values of %s are unreadable", count, HEADERS[name])
+    return repairs
+
+
+def _repairs(text_lines: DataFrame, notation: Notation) -> DataFrame:
+    fields = (
+        F.struct(F.lit(name).alias("column_name"), F.col(name).alias("old_text"), notation.reading(name).alias("read"))
+        for name in HEADERS
+    )
+    old, read = F.col("old_text"), F.col("read")
+    is_mark = old.isin(*notation.missing_marks)
+    outcome = F.when(is_mark, "missing").when(read.isNull(), "unreadable").when(read != old, "converted")
+    return (
+        text_lines.select("line_no", F.inline(F.array(*fields)))
+        .withColumns({"new_text": F.when(~is_mark, F.coalesce(read, old)), "outcome": outcome})
+        .where((old != "") & F.col("outcome").isNotNull())
+        .drop("read")
+    )

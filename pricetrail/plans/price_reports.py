@@ -7,35 +7,40 @@ from __future__ import annotations
 
 import logging
 import operator
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.distributed.concurrency import run_together
-from pricetrail.distributed.joins import Lookup
+from pricetrail.distributed.files import has_match, literal_glob
+from pricetrail.distributed.joins import Lookup, lookup_join, with_group_totals
 from pricetrail.distributed.scratch import materialize
-from pricetrail.functions.names import report_name, unique_report_name
+from pricetrail.functions.names import report_name, slug
 from pricetrail.functions.sales import BOTTLE, SERVINGS
-from pricetrail.operators.catalog import distinct_items, numbered_items, report_files
+from pricetrail.operators.catalog import distinct_items, numbered_items
 from pricetrail.operators.history import HISTORY_COLUMNS, price_history, price_intervals, with_report_columns
 from pricetrail.operators.period import origin_date
 from pricetrail.operators.selection import tagged
+from pricetrail.operators.stored_reports import as_versions, reports_of_type
 from pricetrail.sinks.csv_reports import (
+    CSV_DIALECT,
     HISTORY_HEADERS,
     read_price_reports,
+    require_nameable,
     write_item_list,
     write_item_reports,
     write_ordered_csv,
 )
-from pricetrail.sources.master_csv import read_master_lines
+from pricetrail.sources.master_csv import MasterFile, read_tagged_sales
 
 _log = logging.getLogger(__name__)
 
-_CLASH_HEADERS = {"slug": "Report", "item": "Item", "owns_file": "KeepsReport"}
+_INDEX_HEADERS = {"report": "Report", "item": "Item", "owns_file": "KeepsReport"}
 
 
 @dataclass(frozen=True)
@@ -60,42 +65,103 @@ class ReportFolder:
         """All histories as one table."""
         return self._output("Combined_Price_History")
 
+    @property
+    def index(self) -> str:
+        """Every item ever published here, the name of its report, and whether that report is still its own."""
+        return self._output("Report_Index")
+
     @property
     def name_clashes(self) -> str:
-        """The items whose names lead to the same report."""
+        """The rows of the index whose report several items share."""
         return self._output("Name_Clashes")
 
     def _output(self, name: str) -> str:
-        return f"{self.out_dir}/{quote(self.tag, safe='')}_{name}"
+        # Spark does not read a folder whose name starts with a dot or an underscore.
+        visible = re.sub(r"^[._]", lambda hiding: f"%{ord(hiding[0]):X}", f"{quote(self.tag, safe='')}_{name}")
+        return f"{self.out_dir}/{visible}"
 
 
-def publish_price_reports(spark: SparkSession, source: str, out_dir: str, tag: str = BOTTLE) -> DataFrame:
-    """Run the whole job on the master CSV at `source` and return the published history.
+def publish_price_reports(spark: SparkSession, source: str | MasterFile, out_dir: str, tag: str = BOTTLE) -> DataFrame:
+    """Run the whole job on a master CSV and return the published history.
 
-    The source is checked before anything is written. Reports are named by slug. If several items share one, the last
-    to appear keeps the report and all are listed as name clashes; the combined history always has every item.
+    The source is checked before anything is written. Reports are named as in `publish_reports`; the combined history
+    always has every item.
     """
-    lines = read_master_lines(spark, source)
+    sales, origin = read_tagged_sales(spark, source, tag)
     folder = ReportFolder(out_dir, tag)
-    files, versions = run_together(
+    items, history = run_together(
         spark,
-        lambda: Lookup(report_files(distinct_items(tagged(lines, tag))), ["item"]),
-        lambda: materialize(price_history(lines, tag)),
+        lambda: Lookup(distinct_items(sales), ["item"]),
+        lambda: materialize(with_report_columns(price_intervals(sales, origin), tag).select(*HISTORY_COLUMNS)),
     )
-    history, catalog = files.join(versions), files.table
-    clashes = catalog.where(F.col("sharing_items") > 1)
+    require_nameable(items.table, report_name("item"), out_dir)
     run_together(
         spark,
-        lambda: write_reports(history.where("owns_file"), folder, report_name("item")),
-        lambda: _write_combined(history, folder),
-        lambda: write_item_list(catalog, folder.item_list),
-        lambda: write_ordered_csv(clashes, folder.name_clashes, ["slug", "first_line_id"], _CLASH_HEADERS),
+        lambda: publish_reports(history, items.table, folder),
+        lambda: _write_combined(items.join(history), folder),
+        lambda: write_item_list(items.table, folder.item_list),
+    )
+    return history
+
+
+def publish_reports(history: DataFrame, items: DataFrame, folder: ReportFolder) -> DataFrame:
+    """Put a report per item into a folder that may hold older ones, and bring its index and name clashes up to date.
+
+    Reports are named by slug. Of the items that share one, a new item beats an old one, and the last to appear beats
+    other new ones. Only the reports that this changes are written.
+
+    Args:
+        history: The versions of the new items.
+        items: Their `distinct_items`.
+        folder: Where the reports go.
+
+    Returns:
+        Per new or earlier `item`: its `report`, whether that `existed`, whether the item `is_new` and `owns_file`, and
+        the `old_rows` that it had there.
+    """
+    spark = history.sparkSession
+    require_nameable(items, report_name("item"), folder.out_dir)
+    known, unchanged = items.withColumn("old_rows", F.lit(None).cast("long")), None
+    if has_match(spark, literal_glob(folder.reports)):
+        present = materialize(_contents(read_price_reports(spark, folder.reports)))
+        known = items.join(present.select("item", F.col("rows").alias("old_rows")), "item", "full")
+        unchanged = present.join(_contents(history), present.columns, "left_semi")
+    if has_match(spark, literal_glob(folder.index)):
+        known = known.join(_indexed_items(spark, folder), "item", "full")
+
+    is_new, is_present = F.col("first_line_id").isNotNull(), F.col("old_rows").isNotNull()
+    claims = known.withColumns({"report": report_name("item"), "claim": F.struct("first_line_id", is_present, "item")})
+    rivalry = {"best": F.max("claim"), "existed": F.bool_or(is_present), "sharing_items": F.count("*")}
+    owns_file = (is_new | is_present) & (F.col("item") == F.col("best.item"))
+    index = with_group_totals(claims, ["report"], **rivalry).withColumns({"is_new": is_new, "owns_file": owns_file})
+    due = index.where("is_new AND owns_file").select("item")
+    due = due if unchanged is None else due.join(unchanged, "item", "left_anti")
+
+    def write_due() -> None:
+        rows = lookup_join(history, due, ["item"], "left_semi")
+        write_item_reports(rows, folder.reports, report_name("item"), HISTORY_HEADERS, keep_others=True)
+
+    def log_outcome() -> None:
+        published, displaced = index.where("is_new").agg(F.count("*"), F.count_if(~F.col("owns_file"))).first()
+        _log.info("Publishing the reports of %d items to %s", published, folder.reports)
+        if displaced:
+            _log.warning("%d items lose their report to a namesake; see %s", displaced, folder.name_clashes)
+
+    listing = partial(write_ordered_csv, order=["report", "claim"], headers=_INDEX_HEADERS)
+    clashes = partial(listing, index.where(F.col("sharing_items") > 1), folder.name_clashes)
+    run_together(spark, write_due, partial(listing, index, folder.index), clashes, log_outcome)
+    return index.select("item", "report", "existed", "is_new", "owns_file", F.zeroifnull("old_rows").alias("old_rows"))
+
+
+def publish_stored_reports(reports: DataFrame, folder: ReportFolder) -> None:
+    """Write the reports and the item list of the folder's tag from a table like `past_reports`."""
+    own = reports_of_type(reports, folder.tag)
+    items = distinct_items(own.withColumnRenamed("row_id", "line_id"))
+    run_together(
+        reports.sparkSession,
+        lambda: publish_reports(as_versions(own), items, folder),
+        lambda: write_item_list(items, folder.item_list),
     )
-    items, displaced = catalog.agg(F.count("*"), F.count_if(~F.col("owns_file"))).first()
-    _log.info("Published the price history of %d items to %s", items, out_dir)
-    if displaced:
-        _log.warning("%d items lost their report to a namesake; see %s", displaced, folder.name_clashes)
-    return versions
 
 
 def publish_item_list(lines: DataFrame, out_dir: str, tag: str = BOTTLE) -> DataFrame:
@@ -128,36 +194,45 @@ def publish_tag_histories(lines: DataFrame, out_dir: str, tags: Sequence[str] =
 
 
 def republish_reports(lines: DataFrame, folder: ReportFolder) -> DataFrame:
-    """Publish fresh reports into a folder of older ones, and tell what became of every report in it.
+    """Publish fresh reports into a folder of older ones, and tell what became of every new or earlier item.
 
-    Reports are those of `write_reports`, one per exact item name. Those of items that have no lines stay as they are.
+    Its `outcome` is 'overwritten' if a namesake has its report, 'kept' if it has no lines any more, and else 'replaced'
+    or 'added'. `old_rows` and `report_rows` are its own rows in the folder before and after.
     """
     spark = lines.sparkSession
-    before, history = run_together(
+    history, items = run_together(
         spark,
-        lambda: materialize(_rows_per_report(spark, folder, "old_rows")),
         lambda: materialize(price_history(lines, folder.tag)),
+        lambda: materialize(distinct_items(tagged(lines, folder.tag))),
     )
-    write_reports(history, folder)
-    fresh = history.where(F.col("version_no") == 1).select("item", F.lit(True).alias("is_fresh"))
-    outcome = F.when(F.isnull("is_fresh"), "kept").when(F.isnull("old_rows"), "added").otherwise("replaced")
-    return (
-        _rows_per_report(spark, folder, "report_rows")
-        .join(before, "item", "left")
-        .join(fresh, "item", "left")
-        .select("item", outcome.alias("outcome"), F.zeroifnull("old_rows").alias("old_rows"), "report_rows")
+    index = publish_reports(history, items, folder)
+    counted = read_price_reports(spark, folder.reports).groupBy("item").agg(F.count("*").alias("report_rows"))
+    outcome = (
+        F.when(F.isnull("report_rows"), "overwritten")
+        .when(~F.col("is_new"), "kept")
+        .when(F.col("existed"), "replaced")
+        .otherwise("added")
+    )
+    return index.join(counted, "item", "left").select(
+        "item",
+        F.concat(slug("item"), F.lit(".csv")).alias("file_name"),
+        outcome.alias("outcome"),
+        "old_rows",
+        F.zeroifnull("report_rows").alias("report_rows"),
     )
-
-
-def write_reports(history: DataFrame, folder: ReportFolder, name: Column | None = None) -> None:
-    """Replace the reports of the items in `history`. By default each exact item name has a report of its own."""
-    name = unique_report_name("item") if name is None else name
-    write_item_reports(history, folder.reports, name, HISTORY_HEADERS, keep_others=True)
 
 
 def _write_combined(history: DataFrame, folder: ReportFolder) -> None:
     write_ordered_csv(history, folder.combined_history, ["first_line_id", "version_no"], HISTORY_HEADERS)
 
 
-def _rows_per_report(spark: SparkSession, folder: ReportFolder, name: str) -> DataFrame:
-    return read_price_reports(spark, folder.reports).groupBy("item").agg(F.count("*").alias(name))
+def _contents(history: DataFrame) -> DataFrame:
+    """Each item's number of `rows` and a `digest` of them."""
+    digest = F.bit_xor(F.xxhash64(F.to_json(F.struct("version_no", *HISTORY_HEADERS))))
+    return history.groupBy("item").agg(F.count("*").alias("rows"), digest.alias("digest"))
+
+
+def _indexed_items(spark: SparkSession, folder: ReportFolder) -> DataFrame:
+    schema = ", ".join(f"{header} string" for header in _INDEX_HEADERS.values())
+    index = spark.read.options(**CSV_DIALECT, multiLine=True).csv(literal_glob(folder.index), schema)
+    return index.select(F.coalesce("Item", F.lit("")).alias("item"))

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from pricetrail.distributed.scratch import scratch_path
 from pricetrail.sinks.csv_reports import write_master_csv
+from pricetrail.sources.master_csv import MasterFile
 from pricetrail.sources.tables import read_table
 
 # The item that managers check most, the price it should never go below, and the trading day under review.
@@ -21,8 +22,8 @@ def output_folder(spark: SparkSession, out_dir: str | None, *subfolders: str) ->
     return "/".join([out_dir or scratch_path(spark, "output"), *subfolders])
 
 
-def export_as_csv(spark: SparkSession, data_dir: str) -> str:
-    """Turn `till_export` back into the master CSV whose fields it holds, and return its path."""
+def export_as_csv(spark: SparkSession, data_dir: str) -> MasterFile:
+    """Turn `till_export` back into the master CSV whose fields it holds. Those may have line breaks."""
     path = scratch_path(spark, "master-csv")
     write_master_csv(read_table(spark, data_dir, "till_export"), path)
-    return path
+    return MasterFile(path, multiline=True)

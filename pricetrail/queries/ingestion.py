@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricetrail.functions.notation import COMMON_NOTATION
 from pricetrail.operators.quality import with_arrival_numbers
 from pricetrail.plans import ingest, master
 from pricetrail.queries.defaults import export_as_csv, output_folder
@@ -22,6 +23,12 @@ def load_export_lines(spark: SparkSession, data_dir: str, out_dir: str | None =
     return ingest.load_export(read_table(spark, data_dir, "till_export"), output_folder(spark, out_dir))
 
 
+def standardise_master_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite the raw export's dates, prices and missing values in one form, and log every repair and failure."""
+    export = read_table(spark, data_dir, "till_export")
+    return ingest.standardise_master(spark, export, output_folder(spark, out_dir), COMMON_NOTATION)
+
+
 def read_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all delivered files as typed sale lines, whatever the order of their columns."""
     return deliveries.delivery_lines(read_table(spark, data_dir, "export_files"))
@@ -32,6 +39,12 @@ def validate_export_files(spark: SparkSession, data_dir: str, out_dir: str | Non
     return ingest.screen_deliveries(read_table(spark, data_dir, "export_files"), output_folder(spark, out_dir))
 
 
+def missing_deliveries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The tills and trading days for which no acceptable file has arrived."""
+    files = read_table(spark, data_dir, "export_files")
+    return ingest.report_missing_deliveries(files, read_lines(spark, data_dir), output_folder(spark, out_dir))
+
+
 def infer_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types found in the delivered files, and when each was seen."""
     return deliveries.column_types(read_table(spark, data_dir, "export_files"))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.operators import catalog
 from pricetrail.operators.selection import tagged
-from pricetrail.operators.stored_reports import as_versions, reports_of_type
 from pricetrail.plans import change_logs, price_reports
 from pricetrail.plans.exploration import explore
 from pricetrail.plans.item_report import publish_price_matrix
@@ -20,9 +19,9 @@ def publish_price_reports(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def republish_over_old_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish current bottle reports over those of the earlier period, and list which were replaced, added or kept."""
+    """Publish current bottle reports over those of the earlier period, and list what became of each item."""
     folder = price_reports.ReportFolder(output_folder(spark, out_dir))
-    price_reports.write_reports(as_versions(reports_of_type(read_table(spark, data_dir, "past_reports"))), folder)
+    price_reports.publish_stored_reports(read_table(spark, data_dir, "past_reports"), folder)
     return price_reports.republish_reports(read_lines(spark, data_dir), folder)
 
 

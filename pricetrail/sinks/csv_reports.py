@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.distributed.blocks import Blocks
+from pricetrail.distributed.file_order import text_places
 from pricetrail.distributed.files import claim_output, has_match, literal_glob, takes_unicode_names
+from pricetrail.distributed.ordered import annotate, position
+from pricetrail.distributed.scratch import stage
 from pricetrail.distributed.sizing import task_count
-from pricetrail.functions.literals import empty_table
-from pricetrail.functions.names import ascii_name
+from pricetrail.functions.notation import plain_decimal
 from pricetrail.functions.parsing import HEADERS
-from pricetrail.sources.master_csv import CSV_DIALECT
+from pricetrail.sources.master_csv import SourceError
 
-_log = logging.getLogger(__name__)
+CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Each task then moves its own files into place. By default one process does that for all of them, folder by folder.
+_COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": 2}
 
 # Output columns and their CSV headers, in file order.
 HISTORY_HEADERS = {
@@ -58,6 +62,13 @@ def write_item_list(catalog: DataFrame, path: str) -> None:
     write_ordered_csv(catalog, path, ["first_line_id"], {"item": "Item"})
 
 
+def require_nameable(rows: DataFrame, name: Column, path: str) -> None:
+    """Stop if the file system at `path` would garble the name of a report, as it does without a UTF-8 locale."""
+    if not takes_unicode_names(rows.sparkSession, path):
+        if garbled := rows.where(name.rlike(r"\P{ASCII}")).select(name).first():
+            raise SourceError(f"the report name {garbled[0]!a} needs a UTF-8 locale; start Spark with LC_ALL=C.UTF-8")
+
+
 def write_item_reports(
     rows: DataFrame, path: str, name: Column, headers: Mapping[str, str], keep_others: bool, file_rows: int = 250_000
 ) -> None:
@@ -67,16 +78,14 @@ def write_item_reports(
     `file_rows` rows continues in further parts, which other tasks write. Reports already at `path` that get no new rows
     stay if `keep_others` is set.
     """
-    if not takes_unicode_names(rows.sparkSession, path):
-        _log.warning("Spark runs without a UTF-8 locale, so the reports in %s get ASCII names", path)
-        name = ascii_name(name)
     named, in_first_part = rows.withColumn("report", name), F.col("version_no") <= file_rows
     first_parts = named.where(in_first_part).repartition(task_count(rows.sparkSession), "report")
     # Tasks are numbered through the union, and part files after their tasks, so later parts sort after the first.
     later_parts = named.where(~in_first_part).repartitionByRange("report", "version_no")
     arranged = first_parts.unionByName(later_parts).sortWithinPartitions("report", "version_no")
-    scope = "dynamic" if keep_others else "static"
-    write_csv(arranged.select("report", *_under_headers(headers)), path, ["report"], partitionOverwriteMode=scope)
+    has_others = keep_others and has_match(rows.sparkSession, literal_glob(path))
+    options = {"partitionOverwriteMode": "dynamic"} if has_others else _COMMIT_IN_TASKS
+    write_csv(arranged.select("report", *_under_headers(headers)), path, ["report"], **options)
 
 
 def write_sheets(lines: DataFrame, path: str, order: str) -> None:
@@ -88,14 +97,15 @@ def write_sheets(lines: DataFrame, path: str, order: str) -> None:
 
 def read_price_reports(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of per-item price reports back as history rows, with the name of each row's `report`."""
-    folder = literal_glob(path)
-    if has_match(spark, folder):
-        files = spark.read.schema(_REPORT_SCHEMA).options(**CSV_DIALECT, multiLine=True).csv(folder)
-    else:
-        files = empty_table(spark, _REPORT_SCHEMA)
+    files = spark.read.schema(_REPORT_SCHEMA).options(**CSV_DIALECT, multiLine=True).csv(literal_glob(path))
+    columns = (F.col(header).alias(name) for name, header in HISTORY_HEADERS.items())
     # Every report has an item, so an empty field there is an empty name.
-    return files.toDF(*HISTORY_HEADERS, "report").fillna({"item": ""})
+    rows = stage(files.select(*columns, "report", *text_places()).fillna({"item": ""}), "reports")
+    numbered = annotate(Blocks.plan(rows, ["report"], ["_file", "_row"]), version_no=position())
+    return numbered.select("report", "version_no", *HISTORY_HEADERS)
 
 
 def _under_headers(headers: Mapping[str, str]) -> list[Column]:
-    return [F.col(name).alias(header) for name, header in headers.items()]
+    """Spark would write a very large or small price with an exponent, which a till's reader may not accept."""
+    written = {name: plain_decimal(F.col(name)) if name == "price" else F.col(name) for name in headers}
+    return [written[name].alias(header) for name, header in headers.items()]

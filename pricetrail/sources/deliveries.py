@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.csv_text import csv_fields, csv_lines
 from pricetrail.functions.parsing import DECIMAL, HEADERS, INTEGER, is_malformed, matches, present, typed_fields
+from pricetrail.sources.csv_folder import read_csv_files
 from pricetrail.sources.master_csv import REQUIRED_HEADERS
 
 # Column types from narrowest to widest; each one also fits the values of those before it.
@@ -16,16 +17,12 @@ _CHUNK_RECORDS = 2_000
 
 
 def read_delivery_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the CSV files under a folder as deliveries. The id is a hash of the path; the time is the file's own.
-
-    Spark does not read files of zero bytes, so those give no delivery.
-    """
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(folder)
-    return files.select(
+    """Read the CSV files under a folder as deliveries. The id is a hash of the path; the time is the file's own."""
+    return read_csv_files(spark, folder).select(
         F.xxhash64("path").alias("file_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
-        F.col("content").cast("string").alias("csv_text"),
+        F.col("modified_at").cast("timestamp_ntz").alias("received_at"),
+        "csv_text",
     )
 
 

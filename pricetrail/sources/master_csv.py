@@ -1,68 +1,85 @@
-"""The master sales file: a headered CSV file, or a folder of parts that share one header."""
+"""The master sales file: a headered CSV file, or a folder of parts that share one header.
+
+The source is split between tasks like any text, and parsed once. That pass also counts its faults, and stores only the
+rows and columns that the job needs. A faulty source is read again, to name the first bad record.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pricetrail.distributed.file_order import numbered_in_file_order, text_places
 from pricetrail.distributed.files import has_match, literal_glob
 from pricetrail.distributed.scratch import stage
-from pricetrail.functions.csv_text import csv_fields
-from pricetrail.functions.parsing import HEADERS, in_standard_form, is_malformed, typed_fields
-
-CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+from pricetrail.functions.csv_text import csv_fields, ends_inside_quotes, has_text_after_quotes
+from pricetrail.functions.dates import sale_date
+from pricetrail.functions.notation import Notation
+from pricetrail.functions.parsing import HEADERS, is_malformed, parse_time, typed_fields
+from pricetrail.functions.windows import so_far
 
 REQUIRED_HEADERS = ("Date", "Day_Date", "Item", "Price")
 
+_log = logging.getLogger(__name__)
+
+_PLACE = ("_file", "_split", "_row")
+
 
 class SourceError(ValueError):
     """The input is unfit for the job, which has written nothing."""
 
 
+@dataclass(frozen=True)
+class MasterFile:
+    """Where a master CSV is and how it is written. A plain path stands for one with the defaults.
+
+    Attributes:
+        path: A file or a folder or, if there is none by that name, a pattern.
+        notation: The other formats, missing-value marks and number spellings that it uses.
+        multiline: Whether quoted fields may hold line breaks. If any does, one task puts the records of each file
+            together, so deliver a large source of this kind in parts.
+    """
+
+    path: str
+    notation: Notation = Notation()
+    multiline: bool = False
+
+
 def read_master_text(
-    spark: SparkSession, path: str, required: Sequence[str] = REQUIRED_HEADERS, multiline: bool | None = None
+    spark: SparkSession, source: str | MasterFile, required: Sequence[str] = REQUIRED_HEADERS, check_days: bool = False
 ) -> DataFrame:
-    """Read the master file as text, binding columns by header name. The file is parsed once, into scratch storage.
+    """Read the master file as text, binding columns by header name.
 
-    Args:
-        spark: The session.
-        path: A file or a folder or, if there is none by that name, a pattern.
-        required: Headers that must be there. Other sale columns are null when absent.
-        multiline: Whether quoted fields can hold line breaks. A file that has them cannot be split between tasks, so
-            by default a quick scan finds out.
+    A quote that never closes, or a record with more fields than the header, stops the job. A short record just lacks
+    values. Sale columns that are not `required` are null when absent. With `check_days`, a malformed trading day stops
+    the job too.
 
     Returns:
         `line_no`, the record's number in file order from 1, then the six sale columns, then any others.
     """
-    if has_match(spark, literal_glob(path)):
-        path = literal_glob(path)
-    elif not has_match(spark, path):
-        raise SourceError(f"{path} does not exist")
-    if multiline is None:
-        multiline = _has_open_quotes(spark, path)
-    reader = spark.read.options(**CSV_DIALECT, enforceSchema=False, multiLine=multiline)
-    found = reader.csv(path).schema
-    columns = _bound_columns(found.names, required)
-    records = reader.csv(path, StructType(list(found)).add("_ragged", "string"), columnNameOfCorruptRecord="_ragged")
-    placed = records.select(
-        *(column.alias(name) for name, column in columns.items()),
-        (F.size(csv_fields(F.col("_ragged"))) > len(found)).alias("_surplus"),
-        *text_places(),
-    )
-    lines = numbered_in_file_order(stage(placed, "master-text"), "line_no")
-    # A stray comma shifts the fields after it, so such a record cannot be trusted. A short one just lacks values.
-    if overlong := lines.where("_surplus").agg(F.min("line_no")).first()[0]:
-        raise SourceError(f"record {overlong} has more fields than the header")
-    return lines.select("line_no", *map(_column, columns))
-
-
-def typed_lines(text_lines: DataFrame) -> DataFrame:
-    """Parse text lines into sale lines. Unreadable values become null; `require_readable` is the strict policy."""
-    return text_lines.select(F.col("line_no").alias("line_id"), *typed_fields())
+    return _Source(spark, source, required).scan(lambda records: records, check_days)[0]
+
+
+def read_master_lines(spark: SparkSession, source: str | MasterFile) -> DataFrame:
+    """Read typed sale lines. A malformed trading day stops the job; a malformed time leaves its line undated."""
+    lines, _ = _Source(spark, source).scan(_typed, check_days=True)
+    return lines.withColumnRenamed("line_no", "line_id")
+
+
+def read_tagged_sales(spark: SparkSession, source: str | MasterFile, tag: str) -> tuple[DataFrame, date | None]:
+    """Like `read_master_lines`, with only what a history needs: one tag's sales, and the file's earliest sale date."""
+
+    def narrow(records: DataFrame) -> DataFrame:
+        return _typed(records).where(F.col("item").contains(tag)).drop("day_date", "table_no", "payment")
+
+    sales, origin = _Source(spark, source).scan(narrow, check_days=True)
+    return sales.withColumnRenamed("line_no", "line_id"), origin
 
 
 def require_readable(text_lines: DataFrame, column: str) -> None:
@@ -75,34 +92,123 @@ def require_readable(text_lines: DataFrame, column: str) -> None:
         )
 
 
-def read_master_lines(
-    spark: SparkSession, path: str, time_format: str | None = None, day_format: str | None = None
-) -> DataFrame:
-    """Read typed sale lines. A malformed trading day stops the job; a malformed time leaves its line undated.
+class _Source:
+    """A master file whose header has been read and found complete."""
+
+    def __init__(self, spark: SparkSession, source: str | MasterFile, required: Sequence[str] = REQUIRED_HEADERS):
+        self._file = source if isinstance(source, MasterFile) else MasterFile(source)
+        path = self._file.path
+        if has_match(spark, literal_glob(path)):
+            path = literal_glob(path)
+        elif not has_match(spark, path):
+            raise SourceError(f"{path} does not exist")
+        # Inside quotes a carriage return is data, so then only a line feed may end a line.
+        self._text = spark.read.text(path, lineSep="\n" if self._file.multiline else None)
+        first = self._text.where(~_reads("")).first()
+        self._header = first.value.removeprefix("\N{BOM}").removesuffix("\r") if first else ""
+        if "\r" in self._header:
+            raise SourceError("the lines of a multiline file must end with LF or CRLF")
+        self._headers = next(csv.reader([self._header]))
+        if absent := [header for header in required if header not in self._headers]:
+            raise SourceError(f"the header lacks the column(s) {', '.join(absent)}")
+
+    def scan(self, narrow: Callable[[DataFrame], DataFrame], check_days: bool) -> tuple[DataFrame, date | None]:
+        """Check all records, and store and number what `narrow` leaves of them.
+
+        With `check_days`, unreadable times and prices are reported, and the date of the earliest sale is returned too.
+        """
+        measures = {"faults": F.count("_fault")}
+        if check_days:
+            measures |= {name: F.count_if(is_malformed(name)) for name in ("day_date", "sold_at", "price")}
+            measures["origin"] = sale_date(F.min(parse_time(F.col("sold_at"))))
+        of_files, of_records = Observation(), Observation()
+        headed = F.collect_set(F.when(_reads(self._header), F.col("_file")))
+        raw = self._raw_records()
+        records = self._parsed(raw.observe(of_files, F.size(headed).alias("headed")))
+        watched = records.observe(of_records, *(measure.alias(name) for name, measure in measures.items()))
+        stored = stage(narrow(watched.drop("_fault")), "master")
+
+        found = of_records.get
+        if of_files.get["headed"] < len(self._text.inputFiles()):
+            self._require_one_header()
+        if found["faults"] or found.get("day_date"):
+            _raise_first_fault(numbered_in_file_order(stage(self._parsed(raw), "faulty-master"), "line_no"))
+        for name in ("sold_at", "price"):
+            if found.get(name):
+                _log.warning("%d values of %s are unreadable and count as missing", found[name], HEADERS[name])
+        columns = (_column(name) for name in stored.columns if name not in _PLACE)
+        return numbered_in_file_order(stored, "line_no").select("line_no", *columns), found.get("origin")
+
+    def _raw_records(self) -> DataFrame:
+        """The `value` of every record, header or blank line, in file order within each partition."""
+        lines = self._text.select("value", *text_places())
+        if self._file.multiline and self._text.where(ends_inside_quotes(F.col("value"))).count():
+            return _joined_across_breaks(lines)
+        return lines
+
+    def _parsed(self, raw: DataFrame) -> DataFrame:
+        """The text columns of each record, its place, and its `_fault` if it has one."""
+        value, record, fields = F.col("value"), F.col("_record"), F.col("_fields")
+        by_header = {header: F.nullif(F.get(fields, at), F.lit("")) for at, header in enumerate(self._headers)}
+        columns = {name: by_header.pop(header, F.lit(None).cast("string")) for name, header in HEADERS.items()}
+        for header, column in by_header.items():
+            is_taken = header.lower() in ("", "line_no", "_fault", *_PLACE, *map(str.lower, columns))
+            columns[f"extra_{header}" if is_taken else header] = column
+        fault = (
+            F.when(ends_inside_quotes(record), "has a quote that does not close on its line; is the file multiline?")
+            .when(record.contains("\n") & has_text_after_quotes(record), "has a quote that closes in mid-field")
+            # A stray comma shifts the fields after it, so such a record cannot be trusted.
+            .when(F.size(fields) > len(self._headers), "has more fields than the header")
+        )
+        without_return = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+        return (
+            raw.where(~_reads("") & ~_reads(self._header))
+            .withColumns({"_row": F.monotonically_increasing_id(), "_record": without_return})
+            .withColumn("_fields", csv_fields(record))
+            .select(*(column.alias(name) for name, column in columns.items()), fault.alias("_fault"), *_PLACE)
+            .withColumns(self._file.notation.standard_fields())
+        )
+
+    def _require_one_header(self) -> None:
+        files = self._text.where(~_reads("")).groupBy(F.col("_metadata.file_path").alias("path"))
+        if other := files.agg(F.bool_or(_reads(self._header)).alias("headed")).where("NOT headed").first():
+            raise SourceError(f"{other.path} does not have the header {self._header}")
+
+
+def _joined_across_breaks(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record, after making sure that no file ends inside quotes.
 
-    The formats are Spark datetime patterns down to the second, such as 'dd/MM/yyyy HH:mm', for a file that needs them.
+    Whether a line ends inside quotes can depend on whether it starts inside. Either it settles the matter, or it hands
+    on the state before it, possibly flipped.
     """
-    text_lines = read_master_text(spark, path)
-    for name, pattern, data_type in (("sold_at", time_format, "timestamp_ntz"), ("day_date", day_format, "date")):
-        if pattern:
-            text_lines = text_lines.withColumn(name, in_standard_form(F.col(name), pattern, data_type))
-    require_readable(text_lines, "day_date")
-    return typed_lines(text_lines)
-
-
-def _bound_columns(headers: Sequence[str], required: Sequence[str]) -> dict[str, Column]:
-    by_header = {header.removeprefix("\N{BOM}"): _column(header) for header in headers}
-    if absent := [header for header in required if header not in by_header]:
-        raise SourceError(f"the header lacks the column(s) {', '.join(absent)}")
-    columns = {name: by_header.pop(header, F.lit(None).cast("string")) for name, header in HEADERS.items()}
-    for header, column in by_header.items():
-        columns[f"extra_{header}" if header.lower() in ("line_no", *HEADERS) else header] = column
-    return columns
-
-
-def _has_open_quotes(spark: SparkSession, path: str) -> bool:
-    quoted = spark.read.text(path).where(F.col("value").contains('"'))
-    return not quoted.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()
+    value, in_file = F.col("value"), Window.partitionBy("_file").orderBy("_split", "_row")
+    from_outside, from_inside = ends_inside_quotes(value), ends_inside_quotes(F.concat(F.lit('"'), value))
+    flips = F.count_if(from_outside & ~from_inside).over(so_far(in_file))
+    settled = F.when(from_outside == from_inside, from_outside.cast("int") + F.col("flips"))
+    is_open = (F.zeroifnull(F.last(settled, ignorenulls=True).over(so_far(in_file))) + F.col("flips")) % 2 == 1
+    marked = lines.withColumn("flips", flips).withColumn("is_open", is_open)
+    record = F.count_if(~F.col("is_open")).over(so_far(in_file)) + F.col("is_open").cast("int")
+    numbered = stage(marked.withColumn("record", record), "master-lines").groupBy("_file", "record")
+    if unclosed := numbered.agg(F.bool_and("is_open").alias("is_open")).where("is_open").first():
+        raise SourceError(f"record {unclosed.record - 1} of {unclosed['_file']} has a quote that does not close")
+    parts = F.sort_array(F.collect_list(F.struct("_split", "_row", "value")))["value"]
+    joined = numbered.agg(F.array_join(parts, "\n").alias("value")).repartition("_file")
+    return joined.sortWithinPartitions("_file", "record").withColumn("_split", F.lit(0))
+
+
+def _raise_first_fault(records: DataFrame) -> None:
+    if first := records.where(F.col("_fault").isNotNull()).agg(F.min(F.struct("line_no", "_fault"))).first()[0]:
+        raise SourceError(f"record {first.line_no} {first['_fault']}")
+    require_readable(records, "day_date")
+
+
+def _typed(records: DataFrame) -> DataFrame:
+    return records.select(*typed_fields(), *_PLACE)
+
+
+def _reads(text: str) -> Column:
+    """Whether a line is `text`, apart from a byte order mark and a carriage return."""
+    return F.col("value").isin([mark + text + end for mark in ("", "\N{BOM}") for end in ("", "\r")])
 
 
 def _column(name: str) -> Column:

@@ -11,17 +11,23 @@ from pyspark.sql import SparkSession
 
 from pricetrail.distributed.scratch import release_scratch
 from pricetrail.distributed.sizing import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
+from tests.support.event_log import EventLog
 from tests.support.made_up_tables import awkward_tables, write_tables
 from tests.support.sessions import session_with, start_session
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    session = start_session()
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    session = start_session(str(tmp_path_factory.mktemp("events")))
     yield session
     release_scratch(session)
 
 
+@pytest.fixture(scope="session")
+def events(spark: SparkSession) -> EventLog:
+    return EventLog(spark)
+
+
 @pytest.fixture(scope="session")
 def cramped(spark: SparkSession) -> SparkSession:
     """A session in which small tables get the plans meant for huge ones, in a time zone with summer time."""

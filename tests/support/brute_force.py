@@ -7,8 +7,9 @@ import re
 import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
-from datetime import datetime, timedelta
-from itertools import combinations, groupby
+from datetime import date, datetime, timedelta
+from decimal import Decimal
+from itertools import combinations, groupby, product
 
 import numpy as np
 from duckdb import DuckDBPyConnection
@@ -16,6 +17,7 @@ from duckdb import DuckDBPyConnection
 COMPLETE = "item IS NOT NULL AND sold_at IS NOT NULL AND isfinite(price)"
 MENU = f"{COMPLETE} AND price > 0 AND (table_no IN (100, 200) OR payment = 'Credit') IS NOT TRUE"
 
+_PRICE = "if(isnan(price), NULL, price)"
 _MISSING = {None, "", "NA", "N/A", "NaN", "null"}
 _TIME, _DAY = "%Y-%m-%d %H:%M:%S", "%Y-%m-%d"
 
@@ -127,17 +129,107 @@ def name_variant_clusters(db: DuckDBPyConnection) -> Iterator[tuple]:
 
 
 def item_renames(db: DuckDBPyConnection) -> Iterator[tuple]:
-    spans = db.sql(f"SELECT item, min(sold_at), max(sold_at) FROM till_lines WHERE {COMPLETE} GROUP BY item").fetchall()
-    edits = {frozenset(pair[:2]): pair[2] for pair in name_variant_pairs(db)}
-    for item, first, _ in spans:
-        predecessors = [
-            (first - last, edits[frozenset((item, old_item))], old_item, (first.date() - last.date()).days)
-            for old_item, _, last in spans
-            if frozenset((item, old_item)) in edits and last < first and (first.date() - last.date()).days <= 30
-        ]
-        if predecessors:
-            _, distance, old_item, gap = min(predecessors)
-            yield item, old_item, distance, first.date(), gap
+    dated = db.sql("SELECT item, min(sold_at), max(sold_at) FROM till_lines WHERE sold_at IS NOT NULL GROUP BY item")
+    spans = {item: (first, last) for item, first, last in dated.fetchall()}
+    candidates = sorted(
+        (spans[new][0] - spans[old][1], old, new, edits)
+        for one, other, edits, *_ in name_variant_pairs(db)
+        for old, new in ((one, other), (other, one))
+        if {old, new} <= spans.keys() and timedelta() < spans[new][0] - spans[old][1] <= timedelta(hours=720)
+    )
+    for link in candidates:
+        _, old, new, edits = link
+        if all(link == next(rival for rival in candidates if rival[end] == link[end]) for end in (1, 2)):
+            yield new, old, edits, spans[new][0].date(), (spans[new][0].date() - spans[old][1].date()).days
+
+
+def renamed_item_history(db: DuckDBPyConnection) -> Iterator[tuple]:
+    successors, chains = {old: new for new, old, *_ in item_renames(db)}, defaultdict(list)
+    [(origin,)] = db.sql("SELECT min(sold_at)::DATE FROM till_lines").fetchall()
+    sales = f"SELECT item, {_PRICE}, sold_at::DATE FROM till_lines WHERE item IS NOT NULL"
+    for item, price, day in db.sql(f"{sales} ORDER BY sold_at NULLS LAST, line_id").fetchall():
+        last_name = item
+        while last_name in successors:
+            last_name = successors[last_name]
+        if not chains[last_name] or price is None or price != chains[last_name][-1][1]:
+            chains[last_name].append((item, price, day))
+    for last_name, versions in chains.items():
+        for number, ((item, price, day), (*_, next_day)) in enumerate(zip(versions, [*versions[1:], [None]]), 1):
+            valid_to = next_day - timedelta(1) if next_day else date(2099, 12, 31)
+            yield last_name, number, item, price, origin if number == 1 else day, valid_to
+
+
+def double_exported_bills(db: DuckDBPyConnection) -> Iterator[tuple]:
+    columns = f"line_id, table_no, sold_at, payment, item, day_date, {_PRICE}"
+    lines = db.sql(f"SELECT {columns} FROM till_lines WHERE sold_at NOTNULL ORDER BY table_no, line_id").fetchall()
+    earliest = {}
+    for stretch in (list(run) for _, run in groupby(lines, lambda line: line[1:4])):
+        contents, size = tuple(line[1:] for line in stretch), len(stretch)
+        period = next(n for n in range(1, size + 1) if contents[:n] * (size // n) == contents)
+        period = size if period == 1 else period
+        for start in range(0, size, period):
+            own = stretch[start : start + period]
+            for line, kept in zip(own, earliest.setdefault(contents[:period], own)):
+                if line is not kept:
+                    yield *line[:3], line[4], kept[0]
+
+
+def items_ordered_together(db: DuckDBPyConnection) -> Iterator[tuple]:
+    sold = db.sql("SELECT item, table_no, sold_at FROM till_lines WHERE item NOTNULL AND table_no NOTNULL").fetchall()
+    orders_with = defaultdict(set)
+    for item, *order in sold:
+        if order[1]:
+            orders_with[item].add(tuple(order))
+    n_orders, counts = len(set().union(*orders_with.values())), {}
+    waiting = [((item,), orders) for item, orders in orders_with.items()]
+    while waiting:
+        items, orders = waiting.pop()
+        if len(orders) >= 5:
+            counts[items] = len(orders)
+            waiting += [((*items, item), orders & more) for item, more in orders_with.items() if item > items[-1]]
+    for items, count in counts.items():
+        for item in items if len(items) > 1 else ():
+            others = [other for other in items if other != item]
+            confidence = count / counts[tuple(others)]
+            yield item, others, count, confidence, confidence / (len(orders_with[item]) / n_orders)
+
+
+def missing_deliveries(db: DuckDBPyConnection) -> Iterator[tuple]:
+    verdicts, arrived = {file_id: verdict for file_id, verdict, *_ in validate_export_files(db)}, defaultdict(list)
+    for file_id, name in db.sql("SELECT file_id, file_name FROM export_files").fetchall():
+        if (parts := re.fullmatch(r"till([0-9]+)_(.*)\.csv", name)) and (day := _moment(parts[2], _DAY)):
+            arrived[parts[1], day.date()].append(verdicts[file_id])
+    days = {day for (day,) in db.sql("SELECT DISTINCT day_date FROM till_lines WHERE day_date NOTNULL").fetchall()}
+    for till, day in product({till for till, _ in arrived}, days | {day for _, day in arrived}):
+        own = arrived.get((till, day), [])
+        if "ok" not in own and any(other == till and since <= day for other, since in arrived):
+            yield till, day, len(own)
+
+
+def standard_price(text: str) -> str | None:
+    """The shortest plain decimal of a number in any accepted spelling."""
+    if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d\d?)?", text, re.ASCII):
+        return None
+    whole, _, fraction = f"{Decimal(text) or Decimal():f}".partition(".")
+    return f"{whole}.{fraction.rstrip('0') or 0}"
+
+
+def standardise_master_export(db: DuckDBPyConnection) -> Iterator[tuple]:
+    def in_first_layout(*layouts: str):
+        return lambda text: next((f"{at:{layouts[0]}}" for layout in layouts if (at := _moment(text, layout))), None)
+
+    readers = {
+        "sold_at": in_first_layout(_TIME, "%Y-%m-%dT%H:%M:%S", "%d/%m/%Y %H:%M", "%H:%M:%S %Y-%m-%d"),
+        "day_date": in_first_layout(_DAY, "%d/%m/%Y"),
+        "price": standard_price,
+    }
+    marks = r"NA|N/A|n/a|#N/A|#N/A N/A|#NA|<NA>|NULL|null|None|-?(NaN|nan|1\.#IND|1\.#QNAN)"
+    for line_no, name, text in db.sql("UNPIVOT till_export ON COLUMNS(* EXCLUDE line_no)").fetchall():
+        read = readers.get(name, str)(text)
+        if re.fullmatch(marks, text):
+            yield line_no, name, text, None, "missing"
+        elif text and read != text:
+            yield line_no, name, text, read or text, "converted" if read else "unreadable"
 
 
 def _bottle_sales(db: DuckDBPyConnection) -> Iterator[tuple[str, list[tuple[datetime, float]]]]:

@@ -21,8 +21,13 @@ _COMPUTED = {
     "link_ratio",
     "mean_price",
     "mean_ratio",
+    "off_menu_effect",
+    "price_effect",
     "price_index",
     "price_sum",
+    "range_effect",
+    "takings_change",
+    "volume_effect",
 }
 
 

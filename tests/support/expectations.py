@@ -168,8 +168,11 @@ def _repricing_forecast(result: pa.Table, db: DuckDBPyConnection) -> None:
     items = result["item"].to_pylist()
     assert sold <= set(items) and len(set(items)) == len(items)
     for row in result.to_pylist():
-        assert row["price_since"] < row["early_date"] <= row["next_change_date"] <= row["late_date"]
-        assert 0 < row["change_chance"] <= 1 and row["expected_price"] > 0
+        if row["on_sale"]:
+            assert row["price_since"] < row["early_date"] <= row["next_change_date"] <= row["late_date"]
+            assert 0 < row["change_chance"] <= 1 and row["expected_price"] > 0
+        else:
+            assert row["next_change_date"] is None and row["change_chance"] is None
 
 
 _GUARANTEES = {

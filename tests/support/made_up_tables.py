@@ -150,7 +150,9 @@ def _delivery(rng: random.Random, file_id: int) -> tuple:
         writer.writerow(_sometimes(rng, record, record[:3], record[:3], [*record, ""], [" "]))
     whole = rng.choice(("", "\N{BOM}", "\n")) + text.getvalue()
     content = whole if file_id == 7 else _sometimes(rng, whole, None, "", "\N{BOM}\r\n")
-    return file_id, f"till_{file_id % 25}.csv", datetime(2025, 5, 9, rng.randrange(3)), content
+    till = ("1", "01", "7")[file_id % 3]
+    name = f"till{till}_2025-04-{24 + file_id // 8}.csv" if file_id % 5 else f"till_{till}.csv"
+    return file_id, name, datetime(2025, 5, 9, rng.randrange(3)), content
 
 
 def _updates(rng: random.Random, line_ids: Sequence[int]) -> list[tuple]:

@@ -15,6 +15,10 @@ _SETTINGS = {
     "spark.driver.memory": "6g",
     # Tests run thousands of tiny jobs once each, so the optimising compiler would only cost time.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.eventLog.compress": "false",
+    "spark.eventLog.enabled": "true",
+    "spark.eventLog.excludedPatterns": "SparkListenerTaskStart,SparkListenerTaskEnd,SparkListenerStageSubmitted",
+    "spark.eventLog.rolling.enabled": "false",
     "spark.log.level": "ERROR",
     # Sibling sessions then share their generated classes.
     "spark.sql.artifact.isolation.enabled": "false",
@@ -25,10 +29,10 @@ _SETTINGS = {
 }
 
 
-def start_session() -> SparkSession:
+def start_session(event_dir: str) -> SparkSession:
     """The local session that all tests share, with a locale in which reports can have any name."""
     os.environ["LC_ALL"] = "C.UTF-8"
-    return build_session("local[*]", _SETTINGS)
+    return build_session("local[*]", {**_SETTINGS, "spark.eventLog.dir": event_dir})
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:

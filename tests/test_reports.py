@@ -42,6 +42,12 @@ PUBLISHED = {
     "Btl_Combined_Price_History": [HEADER, *ALPHA, *DELTA, *B_AND_B],
     "Btl_Items": ["Item", "Alpha Btl", "Delta Btl", "B&B / Btl70"],
     "Btl_Name_Clashes": ["Report,Item,KeepsReport"],
+    "Btl_Report_Index": [
+        "Report,Item,KeepsReport",
+        "Alpha_Btl,Alpha Btl,true",
+        "BB__Btl70,B&B / Btl70,true",
+        "Delta_Btl,Delta Btl,true",
+    ],
 }
 
 
@@ -94,9 +100,20 @@ def test_the_last_namesake_keeps_the_report_and_any_name_gets_one(spark, tmp_pat
     assert owners["report=AB_Gls"] == "AB Gls" and owners["report=..Rosé_½__Gls."] == names[3]
     assert sorted(owners.values()) == sorted(set(names) - {"A&B Gls"})
     assert csv_lines(out / "Gls_Name_Clashes")[1:] == ["AB_Gls,A&B Gls,false", "AB_Gls,AB Gls,true"]
+    index = csv_rows(out / "Gls_Report_Index")
+    assert {f"report={report}": item for report, item, keeps in index if keeps == "true"} == owners
     assert len(csv_lines(out / "Gls_Combined_Price_History")) == 1 + 5
 
 
+def test_names_that_the_locale_would_garble_stop_the_job_before_it_writes(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr("pricetrail.sinks.csv_reports.takes_unicode_names", lambda *_: False)
+
+    with pytest.raises(SourceError, match="UTF-8 locale"):
+        publish_price_reports(spark, write_master(tmp_path, MASTER_CSV + ",,Rosé Btl,9\n"), str(out))
+
+    assert not out.exists()
+
+
 def test_a_long_report_is_written_in_order_by_several_tasks(spark, out):
     session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})
     rows = session.range(900, 0, -1).select(F.col("id").alias("version_no"), F.explode(F.lit(["a", "b"])).alias("item"))
@@ -108,18 +125,27 @@ def test_a_long_report_is_written_in_order_by_several_tasks(spark, out):
     assert len(list(out.glob("report=a/*.csv"))) > 4 and len(list(out.glob("report=b/*.csv"))) == 1
 
 
-def test_republishing_replaces_only_the_reports_of_items_that_sold(spark, out):
-    old = [sale(1, "2023-01-01", "A Btl", 1.0), sale(2, "2023-01-02", "A Btl", 2.0), sale(3, None, "A& Btl", 3.0)]
-    new = frame(spark, "till_lines", [sale(1, "2024-01-01", "A Btl", 5.0), sale(2, "2024-01-01", "C Btl", 6.0)])
-    folder = ReportFolder(str(out))
-    republish_reports(frame(spark, "till_lines", old), folder)
-
-    outcomes = republish_reports(new, folder)
-
-    assert_rows(outcomes, [("A Btl", "replaced", 2, 1), ("A& Btl", "kept", 1, 1), ("C Btl", "added", 0, 1)])
-    published = all_outputs(out)
-    republish_reports(new, folder)
-    assert all_outputs(out) == published
+def test_republishing_into_the_main_jobs_folder_leaves_one_report_per_name(spark, tmp_path, out):
+    publish_price_reports(spark, write_master(tmp_path), str(out))
+    sold = enumerate(["Alpha Btl", "BB  Btl70", "C Btl"])
+    new = frame(spark, "till_lines", [sale(key, "2024-02-01", item, 5.0) for key, item in sold])
+
+    outcomes = republish_reports(new, ReportFolder(str(out)))
+
+    assert_rows(
+        outcomes,
+        [
+            ("Alpha Btl", "Alpha_Btl.csv", "replaced", 4, 1),
+            ("B&B / Btl70", "BB__Btl70.csv", "overwritten", 4, 0),
+            ("BB  Btl70", "BB__Btl70.csv", "replaced", 0, 1),
+            ("C Btl", "C_Btl.csv", "added", 0, 1),
+            ("Delta Btl", "Delta_Btl.csv", "kept", 1, 1),
+        ],
+    )
+    published, files = all_outputs(out), set(out.glob("Btl_Reports/*/*.csv"))
+    assert published["Btl_Reports/report=Alpha_Btl"] == [HEADER, "Alpha Btl,5.0,0,2024-02-01,2099-12-31,Btl"]
+    republish_reports(new, ReportFolder(str(out)))
+    assert all_outputs(out) == published and set(out.glob("Btl_Reports/*/*.csv")) == files and len(files) == 4
 
 
 def test_rerunning_one_tag_leaves_the_others_untouched(spark, out):

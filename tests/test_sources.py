@@ -6,9 +6,16 @@ from datetime import date, datetime
 
 import pytest
 
+from pricetrail.functions.notation import Notation
 from pricetrail.sinks.csv_reports import write_master_csv
-from pricetrail.sources.deliveries import delivery_lines, read_delivery_folder
-from pricetrail.sources.master_csv import SourceError, read_master_lines, read_master_text
+from pricetrail.sources.deliveries import delivery_lines, delivery_verdicts, read_delivery_folder
+from pricetrail.sources.master_csv import (
+    MasterFile,
+    SourceError,
+    read_master_lines,
+    read_master_text,
+    read_tagged_sales,
+)
 from tests.support.compare import assert_rows
 from tests.support.files import write_master
 from tests.support.made_up_tables import frame
@@ -21,7 +28,7 @@ HEADER = "Date,Day_Date,Item,Price\n"
 def test_columns_are_bound_by_name_and_others_kept(spark, tmp_path, multiline):
     text = '\N{BOM}Price,Till No.,Item,Day_Date,Date\r\n4.5,3," Pie, 12"" ",2024-01-02,#####\r\n'
 
-    lines = read_master_text(spark, write_master(tmp_path, text), multiline=multiline)
+    lines = read_master_text(spark, MasterFile(write_master(tmp_path, text), multiline=multiline))
 
     assert lines.columns == ["line_no", "sold_at", "day_date", "item", "price", "table_no", "payment", "Till No."]
     assert_rows(lines, [(1, "#####", "2024-01-02", ' Pie, 12" ', "4.5", None, None, "3")])
@@ -39,7 +46,7 @@ def test_missing_tokens_and_bad_times_become_null(spark, tmp_path):
 def test_other_formats_are_read_as_written_even_where_clocks_skip_the_hour(cramped, tmp_path):
     source = write_master(tmp_path, HEADER + "09/03/2025 02:30,8.3.2025,Tea,2\n09/03/2025 02:30 sharp,NA,Tea,2\n")
 
-    lines = read_master_lines(cramped, source, time_format="dd/MM/yyyy HH:mm", day_format="d.M.yyyy")
+    lines = read_master_lines(cramped, MasterFile(source, Notation(("dd/MM/yyyy HH:mm",), ("d.M.yyyy",))))
 
     assert_rows(lines.select("sold_at", "day_date"), [(datetime(2025, 3, 9, 2, 30), date(2025, 3, 8)), (None, None)])
 
@@ -49,14 +56,50 @@ def test_other_formats_are_read_as_written_even_where_clocks_skip_the_hour(cramp
     [
         (HEADER + ",2024-01-01,Tea,2\n,2024-13-01,Tea,2\n", "1 malformed Day_Date .* '2024-13-01' in record 2"),
         (HEADER + ',,"Pie, short"\n,,Pie, large,2\n', "record 2 has more fields"),
-        (HEADER + ',,"Pie,\nshort"\n,,Pie, large,2\n', "record 2 has more fields"),
+        (HEADER + ',,Tea,2\n,,Tea,"2\n' + ",,Tea,2\n" * 3, "record 2 .*has a quote that does not close"),
         ("Date,Item\n", "lacks the column.* Day_Date, Price"),
         ("", "lacks the column"),
     ],
 )
-def test_an_unfit_file_is_refused(spark, tmp_path, text, message):
+@pytest.mark.parametrize("multiline", [False, True])
+def test_an_unfit_file_is_refused(spark, tmp_path, text, message, multiline):
     with pytest.raises(SourceError, match=message):
-        read_master_lines(spark, write_master(tmp_path, text))
+        read_master_lines(spark, MasterFile(write_master(tmp_path, text), multiline=multiline))
+
+
+@pytest.mark.parametrize(
+    ("records", "multiline", "message"),
+    [
+        (',,"Pie,\nshort"\n', False, "record 1 has a quote that does not close"),
+        (',,"Pie,\nshort"\n,,Pie, large,2\n', True, "record 2 has more fields"),
+        (',,"Tea,2\n,,Cake,3\n,,"Pie",4\n', True, "record 1 has a quote that closes in mid-field"),
+    ],
+)
+def test_a_quote_never_swallows_records_unnoticed(spark, tmp_path, records, multiline, message):
+    with pytest.raises(SourceError, match=message):
+        read_master_lines(spark, MasterFile(write_master(tmp_path, HEADER + records), multiline=multiline))
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_inch_marks_and_mixed_line_ends_are_read_whole_by_many_tasks(spark, tmp_path, multiline):
+    records = (f',,Pizza 12",{at}' + ("\r\n", "\n", "\n\n")[at % 3] for at in range(1, 501))
+    source = MasterFile(write_master(tmp_path, HEADER + "".join(records)), multiline=multiline)
+
+    lines = read_master_lines(session_with(spark, {"spark.sql.files.maxPartitionBytes": 700}), source)
+
+    assert len(lines.inputFiles()) > 10
+    assert_rows(lines.select("line_id", "item", "price"), [(at, 'Pizza 12"', float(at)) for at in range(1, 501)])
+
+
+def test_a_history_reads_its_source_once_and_stores_only_its_own_sales(spark, events, tmp_path):
+    source = write_master(tmp_path, HEADER + ",,A Btl,2\n" + "2024-01-02 10:00:00,,Tea,1\n" * 999 + ",,A Btl,3\n")
+
+    with events.labelled("tagged-sales"):
+        sales, origin = read_tagged_sales(spark, source, "Btl")
+
+    assert origin == date(2024, 1, 2) and 1_000 < events.rows_read("tagged-sales") < 1_010
+    assert spark.read.parquet(*sales.inputFiles()).count() == 2
+    assert [row.price for row in sales.orderBy("line_id").collect()] == [2.0, 3.0]
 
 
 def test_lines_are_numbered_in_order_across_splits_and_parts(spark, tmp_path):
@@ -72,7 +115,7 @@ def test_parts_with_different_headers_are_not_mixed_up(spark, tmp_path):
     write_master(tmp_path, HEADER + ",,Tea,2\n", "1.csv")
     write_master(tmp_path, "Date,Day_Date,Price,Item\n,,2,Tea\n", "2.csv")
 
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(SourceError, match="does not have the header"):
         read_master_lines(spark, str(tmp_path))
 
 
@@ -82,7 +125,7 @@ def test_any_name_survives_a_round_trip(spark, tmp_path):
 
     write_master_csv(frame(spark, "till_export", rows[::-1]), str(tmp_path / "master"))
 
-    assert_rows(read_master_text(spark, str(tmp_path / "master")), rows)
+    assert_rows(read_master_text(spark, MasterFile(str(tmp_path / "master"), multiline=True)), rows)
 
 
 def test_deliveries_can_come_from_a_folder(spark, tmp_path):
@@ -97,3 +140,17 @@ def test_deliveries_can_come_from_a_folder(spark, tmp_path):
         lines.select("record_no", "item", "price", "table_no"),
         [(1, "Crêpe", 4.0, None), (2, "Tea", None, None), (1, 'A "B", C', None, 7)],
     )
+
+
+def test_every_delivered_file_gets_a_verdict_or_stops_the_job(spark, tmp_path):
+    inbox = tmp_path / "in box [1]"
+    for name, text in {"a.csv": HEADER, "B 100%.CSV": HEADER, "zero é.csv": ""}.items():
+        write_master(inbox, text, name)
+
+    deliveries = read_delivery_folder(spark, str(inbox))
+
+    verdicts = deliveries.join(delivery_verdicts(deliveries), "file_id").select("file_name", "verdict")
+    assert_rows(verdicts, [("a.csv", "ok"), ("B 100%.CSV", "ok"), ("zero é.csv", "empty")])
+    write_master(inbox / "bar", HEADER, "_x.csv")
+    with pytest.raises(SourceError, match="_x.csv cannot be read"):
+        read_delivery_folder(spark, str(inbox))
