@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.distributed.joins import Lookup, lookup_join
 from pricetrail.distributed.scratch import materialize
-from pricetrail.functions.sales import BOTTLE, sale_order
+from pricetrail.functions.dates import period_number, sale_date
+from pricetrail.functions.sales import BOTTLE, OPEN_END, sale_order
 from pricetrail.operators.history import HISTORY_COLUMNS, continued_intervals, price_intervals, with_report_columns
 from pricetrail.operators.period import origin_date
 from pricetrail.operators.selection import complete_sales, tagged
 from pricetrail.operators.stored_reports import as_versions, reports_of_type
 from pricetrail.operators.updates import touched_items, updated_lines
-from pricetrail.sinks.stored_tables import KeyedTable
+from pricetrail.sinks.stored_tables import KeyedTable, PartitionedTable
 
 _KEYS = ["item", "version_no"]
+_SALE = "line_id bigint, item string, sold_at timestamp_ntz, price double"
 _SCHEMA = (
     "item string, version_no bigint, price double, unit_cost int, valid_from date, valid_to date, item_type string, "
     "line_id bigint, sold_at timestamp_ntz"
@@ -74,30 +76,56 @@ class StoredHistory:
         later = sales.where(F.coalesce(_place() > F.col("reached"), F.lit(True)))
         self._table.upsert(with_report_columns(continued_intervals(anchors, later, origin), self._tag))
 
-    def absorb(self, fresh: DataFrame, retained: DataFrame, origin: date | None, number: int) -> None:
-        """Take in lines of any age as update `number`, redoing each item only from its earliest fresh line on.
+
+class RunningHistory:
+    """The history of one tag's items, kept current from lines of any age.
+
+    Versions are stored by the period in which they end. A line can only change versions that end at its time or later,
+    so an update reads nothing from the periods before its earliest line.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, tag: str = BOTTLE) -> None:
+        self._tag = tag
+        by_time = period_number(F.coalesce(sale_date(), F.lit(date.max)))
+        self._lines = PartitionedTable(spark, f"{folder}/lines", _SALE, ["sold_at", "line_id"], by_time)
+        by_end = period_number("valid_to")
+        self._table = PartitionedTable(spark, f"{folder}/history", _SCHEMA, [*_KEYS, "valid_to"], by_end)
+
+    def read(self) -> DataFrame:
+        """The current history."""
+        return self._table.read().select(*HISTORY_COLUMNS)
+
+    def absorb(self, lines: DataFrame, origin: date | None, origin_moved: bool, number: int) -> None:
+        """Take in new lines as update `number`, redoing each item only from its earliest new line on.
 
         Adding lines never lowers an item's number of versions, so the new rows replace all that they outdate.
 
         Args:
-            fresh: The new lines of tagged items.
-            retained: All lines of tagged items so far, the fresh ones included.
+            lines: The new lines.
             origin: The date of the earliest line so far, tagged or not.
+            origin_moved: Whether the new lines changed that date, which every item's first version starts on.
             number: A number that rises with each call; repeating a call changes nothing.
         """
+        fresh = tagged(lines, self._tag)
+        self._lines.upsert(fresh, number)
         if not self._table.exists(before=number):
-            self._table.upsert(with_report_columns(price_intervals(retained, origin), self._tag), number=number)
+            self._table.upsert(with_report_columns(price_intervals(fresh, origin), self._tag), number)
             return
-        stored = self._table.read(before=number)
         starts = Lookup(fresh.groupBy("item").agg(F.min(_place()).alias("since")), ["item"])
-        # A literal bound lets the scan skip the files that hold only older lines.
-        earliest = F.lit(origin_date(fresh)).cast("date").cast("timestamp_ntz")
-        recent = starts.join(retained.where(F.col("sold_at").isNull() | (F.col("sold_at") >= earliest)))
+        earliest = min(origin_date(fresh) or OPEN_END, OPEN_END) - timedelta(days=1)
+        retained = self._lines.read(lambda period: period >= period_number(earliest))
+        # Undated lines have a partition of their own, so this bound skips the older files of the first period.
+        recent = retained.where(F.isnull("sold_at") | (F.col("sold_at") >= F.lit(earliest).cast("timestamp_ntz")))
+        stored = self._table.read(lambda period: origin_moved or period >= period_number(earliest), before=number)
+        stored = materialize(stored if origin_moved else stored.where(F.col("valid_to") >= earliest))
+
         anchors = _last_versions(starts.join(stored).where(_place() < F.col("since")))
-        redone = materialize(continued_intervals(anchors, recent.where(_place() >= F.col("since")), origin))
-        moved = _misdated_firsts(stored, origin).join(redone.select(*_KEYS), _KEYS, "left_anti")
-        rows = with_report_columns(redone, self._tag).unionByName(moved)
-        self._table.upsert(_starting_at(rows, origin), number=number)
+        later = starts.join(recent).where(_place() >= F.col("since"))
+        rows = materialize(with_report_columns(continued_intervals(anchors, later, origin), self._tag))
+        if origin_moved:
+            rows = rows.unionByName(_misdated_firsts(stored, origin).join(rows, _KEYS, "left_anti"))
+        outdated = stored.join(rows.select(*_KEYS), _KEYS, "left_semi")
+        self._table.upsert(_starting_at(rows, origin), number, instead_of=outdated)
 
 
 def _place() -> Column:

@@ -8,19 +8,20 @@ ever changed or removed, so readers are never disturbed. A table must have one w
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricetrail.distributed.files import finished_folders, literal_glob
+from pricetrail.distributed.files import finished_folders, literal_glob, partition_values
 from pricetrail.distributed.scratch import materialize
 from pricetrail.functions.literals import empty_table
 
 _FULL = "full"
 _CHANGES = "changes"
+_PIECE = "piece"
 
 
 class _Update(NamedTuple):
@@ -35,6 +36,7 @@ class _StoredTable:
         self._path = path
         self._schema = schema
         self.columns = StructType.fromDDL(schema).fieldNames()
+        self._finished: list[str] | None = None
 
     def exists(self, before: int | None = None) -> bool:
         """Whether any update, or any numbered below `before`, has been completed."""
@@ -42,7 +44,7 @@ class _StoredTable:
 
     def _updates(self, before: int | None = None) -> list[_Update]:
         updates = []
-        for name in finished_folders(self._spark, self._path):
+        for name in self._finished or finished_folders(self._spark, self._path):
             number, kind, _ = name.split("-")
             if before is None or int(number) < before:
                 updates.append(_Update(int(number), kind, f"{self._path}/{name}"))
@@ -58,13 +60,18 @@ class _StoredTable:
         return number == latest
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
+        """Add an update. From then on this is the one writer, so it knows all updates without listing them again."""
+        name = f"{number:012d}-{kind}-{uuid.uuid4().hex[:12]}"
+        earlier, self._finished = self._finished or finished_folders(self._spark, self._path), None
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self._path}/{number:012d}-{kind}-{uuid.uuid4().hex[:12]}")
+        writer.partitionBy(*{_PIECE} & {*rows.columns}).parquet(f"{self._path}/{name}")
+        self._finished = [*earlier, name]
 
     def _scan(self, updates: Sequence[_Update], schema: str) -> DataFrame:
         if not updates:
             return empty_table(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(*(literal_glob(update.path) for update in updates))
+        reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(literal_glob(update.path) for update in updates))
 
 
 class AppendTable(_StoredTable):
@@ -156,3 +163,68 @@ class KeyedTable(_StoredTable):
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = base.join(changes.select(*self._keys), self._keys, "left_anti")
         return untouched.select(*self.columns).unionByName(changes.where(~F.col("_deleted")).select(*self.columns))
+
+
+class PartitionedTable(_StoredTable):
+    """A keyed table in numbered partitions, for streams: a batch reads and writes only the partitions it touches.
+
+    An upsert adds a piece to each of those. One that has `compact_after` pieces already is written whole instead.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], by: Column, compact_after: int = 8
+    ) -> None:
+        """`by` gives a row's partition, a non-null integer that depends on its `keys` alone."""
+        super().__init__(spark, path, schema)
+        self._keys = list(keys)
+        self._by = by
+        self._compact_after = compact_after
+        self._piece_names: dict[str, list[str]] = {}
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that some rows belong to."""
+        return {partition for (partition,) in rows.select(self._by).distinct().collect()}
+
+    def read(self, wanted: Callable[[int], bool] = lambda _: True, before: int | None = None) -> DataFrame:
+        """The rows of the `wanted` partitions, now or as they stood before update `before`."""
+        chosen = [pieces for partition, pieces in self._live_pieces(before).items() if wanted(partition)]
+        every_piece = [piece for pieces in chosen for piece in pieces]
+        rows = self._scan(every_piece, f"{self._schema}, _deleted boolean, _update bigint")
+        if len(every_piece) > len(chosen):
+            age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_update")))
+            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+        return rows.where(~F.col("_deleted")).select(*self.columns)
+
+    def upsert(self, rows: DataFrame, number: int, instead_of: DataFrame | None = None) -> None:
+        """Insert or replace `rows` by key and remove the rows `instead_of`, unless update `number` is already there."""
+        if self._is_repeat(number):
+            return
+        changes = rows.select(*self.columns, F.lit(False).alias("_deleted"))
+        if instead_of is not None:
+            changes = self._added_to(materialize(changes), instead_of, deleted=True)
+        crowded = {part for part, pieces in self._live_pieces().items() if len(pieces) >= self._compact_after}
+        if crowded:
+            changes = materialize(changes)
+            crowded &= self.partitions_of(changes)
+            changes = self._added_to(changes, self.read(crowded.__contains__), deleted=False)
+        piece = F.concat_ws("_", self._by, F.when(self._by.isin(*crowded), _FULL).otherwise(_CHANGES))
+        stamped = changes.withColumns({"_update": F.lit(number).cast("long"), _PIECE: piece})
+        self._write(stamped.hint("rebalance", _PIECE), number, _CHANGES)
+
+    def _added_to(self, changes: DataFrame, others: DataFrame, deleted: bool) -> DataFrame:
+        """The changes, and those of the `others` whose key is not among them."""
+        key = F.struct(*self._keys)
+        rest = others.join(changes.select(key.alias("_changed")), key == F.col("_changed"), "left_anti")
+        return changes.unionByName(rest.select(*self.columns, F.lit(deleted).alias("_deleted")))
+
+    def _live_pieces(self, before: int | None = None) -> dict[int, list[_Update]]:
+        """Per partition, its last whole copy and the pieces after it."""
+        live: dict[int, list[_Update]] = {}
+        for update in self._updates(before):
+            if update.path not in self._piece_names:
+                self._piece_names[update.path] = partition_values(self._spark, update.path)
+            for name in self._piece_names[update.path]:
+                partition, kind = name.split("_")
+                earlier = [] if kind == _FULL else live.get(int(partition), [])
+                live[int(partition)] = [*earlier, _Update(update.number, kind, f"{update.path}/{_PIECE}={name}")]
+        return live

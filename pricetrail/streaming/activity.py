@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.distributed.scratch import materialize
+from pricetrail.functions.dates import period_number, sale_date
+from pricetrail.operators.period import Calendar
 from pricetrail.operators.ranking import item_counts, leaders_per_group
 from pricetrail.operators.sittings import PAUSE_MINUTES, joined_sittings, longest_pause, sitting_fragments
-from pricetrail.sinks.stored_tables import KeyedTable
+from pricetrail.sinks.stored_tables import KeyedTable, PartitionedTable
 from pricetrail.streaming.job import StreamJob
 
 
@@ -39,7 +41,10 @@ class DailyTopItemsStream(StreamJob):
 
 
 class SittingStream(StreamJob):
-    """The sittings of each table. A late line may extend a stored sitting or join two of them."""
+    """The sittings of each table. A late line may extend a stored sitting or join two of them.
+
+    Sittings are stored by the period in which they end, so a batch reads only as far back as its own earliest line.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, pause_minutes: int = PAUSE_MINUTES) -> None:
         super().__init__(spark, folder)
@@ -48,26 +53,31 @@ class SittingStream(StreamJob):
             "table_no int, started_at timestamp_ntz, ended_at timestamp_ntz, line_count bigint, credit_lines bigint, "
             "top_price double"
         )
-        self._sittings = KeyedTable(spark, f"{folder}/sittings", schema, ["table_no", "started_at"])
+        keys, by_end = ["table_no", "started_at", "ended_at"], period_number(sale_date("ended_at"))
+        self._sittings = PartitionedTable(spark, f"{folder}/sittings", schema, keys, by_end)
 
     def store(self, batch: DataFrame, number: int) -> None:
         fragments = sitting_fragments(batch, self._pause_minutes)
         if not self._sittings.exists(before=number):
-            self._sittings.upsert(joined_sittings(fragments, self._pause_minutes), number=number)
+            self._sittings.upsert(joined_sittings(fragments, self._pause_minutes), number)
             return
         fragments = materialize(fragments)
         pause = longest_pause(self._pause_minutes)
         reach = fragments.groupBy("table_no").agg(
             (F.min("started_at") - pause).alias("since"), (F.max("ended_at") + pause).alias("until")
         )
+        earliest = Calendar.of(reach, sale_date("since")).first_day
+        if earliest is None:
+            return
         in_reach = materialize(
-            self._sittings.read(before=number)
+            self._sittings.read(lambda period: period >= period_number(earliest), before=number)
+            .where(F.col("ended_at") >= F.lit(earliest).cast("timestamp_ntz"))
             .join(reach, "table_no")
             .where((F.col("ended_at") >= F.col("since")) & (F.col("started_at") <= F.col("until")))
             .drop("since", "until")
         )
         rejoined = joined_sittings(in_reach.unionByName(fragments), self._pause_minutes)
-        self._sittings.upsert(rejoined, instead_of=in_reach, number=number)
+        self._sittings.upsert(rejoined, number, instead_of=in_reach)
 
     def result(self) -> DataFrame:
         return self._sittings.read()

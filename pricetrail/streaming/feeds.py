@@ -5,32 +5,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.distributed.joins import Lookup
-from pricetrail.functions.parsing import HEADERS
+from pricetrail.distributed.joins import lookup_join
+from pricetrail.distributed.scratch import materialize
+from pricetrail.functions.dates import period_number
+from pricetrail.functions.parsing import HEADERS, parse_day
 from pricetrail.operators.updates import deciding_updates
-from pricetrail.sinks.stored_tables import AppendTable, KeyedTable
+from pricetrail.sinks.stored_tables import PartitionedTable
 from pricetrail.sources.deliveries import delivery_text
-from pricetrail.sources.tables import SALE_FIELDS, SCHEMAS, TEXT_FIELDS
+from pricetrail.sources.tables import SALE_FIELDS, TEXT_FIELDS
 from pricetrail.streaming.job import StreamJob
 
+_UNDATED_PARTITIONS = 16
+
 
 class LineUpdateStream(StreamJob):
     """The latest state of each line in the update feed, with its number of distinct updates.
 
     Redeliveries are dropped against a log of the updates seen. Streaming `dropDuplicates` would do the same, but it
-    sends every copy of an update to one task.
+    sends every copy of an update to one task. Both tables are stored in ranges of `range_lines` ids, which rise with
+    arrival, and a batch reads only the ranges that it has updates for.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, range_lines: int = 10_000_000) -> None:
         super().__init__(spark, folder)
-        self._seen = AppendTable(spark, f"{folder}/updates", SCHEMAS["till_updates"])
-        schema = f"line_id bigint, update_id bigint, update_count bigint, voided boolean, {SALE_FIELDS}"
-        self._states = KeyedTable(spark, f"{folder}/line_states", schema, ["line_id"])
+        by_range, update = F.floor(F.col("line_id") / range_lines), "line_id bigint, update_id bigint"
+        self._seen = PartitionedTable(spark, f"{folder}/updates", update, ["line_id", "update_id"], by_range)
+        state = f"{update}, update_count bigint, voided boolean, {SALE_FIELDS}"
+        self._states = PartitionedTable(spark, f"{folder}/line_states", state, ["line_id"], by_range)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self._seen.append(batch.distinct().join(self._seen.read(before=number), "update_id", "left_anti"), number)
-        fresh = self._seen.read(since=number)
-        stored = self._states.read(before=number).join(fresh.select("line_id").distinct(), "line_id", "left_semi")
+        is_touched = self._states.partitions_of(batch).__contains__
+        seen = self._seen.read(is_touched, before=number)
+        fresh = materialize(batch.distinct().join(seen, "update_id", "left_anti"))
+        lines = fresh.select("line_id").distinct()
+        stored = self._states.read(is_touched, before=number).join(lines, "line_id", "left_semi")
         latest = F.max(F.struct("update_id", "voided", *HEADERS))
         states = (
             deciding_updates(fresh)
@@ -38,33 +46,44 @@ class LineUpdateStream(StreamJob):
             .groupBy("line_id")
             .agg(F.sum("update_count").alias("update_count"), latest.alias("latest"))
         )
-        self._states.upsert(states.select("line_id", "update_count", "latest.*"), number=number)
+        self._seen.upsert(fresh, number)
+        self._states.upsert(states.select("line_id", "update_count", "latest.*"), number)
 
     def result(self) -> DataFrame:
         return self._states.read()
 
 
 class DeliveryStream(StreamJob):
-    """One master table of text records from arriving till files. Per file name, the last delivery received counts."""
+    """One master table of text records from arriving till files. Per file name, the last delivery received counts.
+
+    Files are stored by the period of the date in their name, or by a hash of a name without one. A batch reads the
+    deliveries of its own periods, and records only where it replaces a file.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
+        named_day = parse_day(F.regexp_substr("file_name", F.lit("[0-9]{4}-[0-9]{2}-[0-9]{2}")))
+        by_name = F.coalesce(period_number(named_day), F.pmod(F.hash("file_name"), F.lit(_UNDATED_PARTITIONS)))
         delivery = "file_name string, received_at timestamp_ntz, file_id bigint"
         record = f"file_name string, record_no bigint, file_id bigint, {TEXT_FIELDS}"
-        self._deliveries = KeyedTable(spark, f"{folder}/deliveries", delivery, ["file_name"])
-        self._records = KeyedTable(spark, f"{folder}/records", record, ["file_name", "record_no"])
+        self._deliveries = PartitionedTable(spark, f"{folder}/deliveries", delivery, ["file_name"], by_name)
+        self._records = PartitionedTable(spark, f"{folder}/records", record, ["file_name", "record_no"], by_name)
 
     def store(self, batch: DataFrame, number: int) -> None:
         arrived = batch.select(*self._deliveries.columns, F.lit(True).alias("is_new"))
-        known = self._deliveries.read(before=number).withColumn("is_new", F.lit(False))
+        known = self._deliveries.read(self._deliveries.partitions_of(arrived).__contains__, before=number)
+        names = arrived.unionByName(known.withColumn("is_new", F.lit(False))).groupBy("file_name")
         latest = F.max(F.struct("received_at", "file_id", "is_new")).alias("latest")
-        newest = arrived.unionByName(known).groupBy("file_name").agg(latest).select("file_name", "latest.*")
-        winners = Lookup(newest.where("is_new"), ["file_name"])
+        newest = names.agg(latest, F.bool_or(~F.col("is_new")).alias("replaces"))
+        winners = materialize(newest.select("file_name", "replaces", "latest.*").where("is_new"))
 
-        records = delivery_text(batch.join(winners.table.select("file_id"), "file_id", "left_semi"))
-        outdated = winners.join(self._records.read(before=number), "left_semi")
-        self._records.upsert(records, instead_of=outdated, number=number)
-        self._deliveries.upsert(winners.table, number=number)
+        records = delivery_text(batch.join(winners.select("file_id"), "file_id", "left_semi"))
+        resent, outdated = winners.where("replaces").select("file_name"), None
+        if partitions := self._records.partitions_of(resent):
+            stored = self._records.read(partitions.__contains__, before=number)
+            outdated = lookup_join(stored, resent, ["file_name"], "left_semi")
+        self._records.upsert(records, number, instead_of=outdated)
+        self._deliveries.upsert(winners, number)
 
     def result(self) -> DataFrame:
         return self._records.read()

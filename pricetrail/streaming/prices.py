@@ -10,11 +10,11 @@ from pricetrail.operators.dips import floor_alerts, floor_prices
 from pricetrail.operators.period import origin_date
 from pricetrail.operators.price_levels import daily_price_ranges, last_sales
 from pricetrail.operators.selection import complete_sales, regular, tagged
-from pricetrail.plans.stored_history import StoredHistory
+from pricetrail.plans.stored_history import RunningHistory
 from pricetrail.sinks.stored_tables import AppendTable, KeyedTable
 from pricetrail.streaming.job import StreamJob
 
-_SALE = "line_id bigint, item string, sold_at timestamp_ntz, price double"
+_ALERT = "line_id bigint, item string, sold_at timestamp_ntz, price double, floor_price double, explained boolean"
 
 
 class PriceHistoryStream(StreamJob):
@@ -23,17 +23,18 @@ class PriceHistoryStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, tag: str = BOTTLE) -> None:
         super().__init__(spark, folder)
         self._tag = tag
-        self._lines = AppendTable(spark, f"{folder}/lines", _SALE)
         self._earliest = KeyedTable(spark, f"{folder}/earliest_sale", "tag string, sold_at timestamp_ntz", ["tag"])
-        self._history = StoredHistory(spark, f"{folder}/history", tag)
+        self._history = RunningHistory(spark, folder, tag)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self._lines.append(tagged(batch, self._tag), number)
-        times = batch.select("sold_at").unionByName(self._earliest.read(before=number).select("sold_at"))
-        earliest = times.agg(F.lit(self._tag).alias("tag"), F.min("sold_at").alias("sold_at"))
-        self._earliest.upsert(earliest, number=number)
-        origin = origin_date(self._earliest.read())
-        self._history.absorb(self._lines.read(since=number), self._lines.read(), origin, number)
+        known = self._earliest.read(before=number).select("sold_at")
+        times = batch.select("sold_at").unionByName(known)
+        origin = origin_date(times)
+        origin_moved = origin != origin_date(known)
+        if origin_moved:
+            earliest = times.agg(F.lit(self._tag).alias("tag"), F.min("sold_at").alias("sold_at"))
+            self._earliest.upsert(earliest, number=number)
+        self._history.absorb(batch, origin, origin_moved, number)
 
     def result(self) -> DataFrame:
         return self._history.read()
@@ -89,7 +90,7 @@ class FloorAlertStream(StreamJob):
         super().__init__(spark, folder)
         self._floors = floor_prices(watchlist)
         self._exclusions = exclusions
-        self._alerts = AppendTable(spark, f"{folder}/alerts", f"{_SALE}, floor_price double, explained boolean")
+        self._alerts = AppendTable(spark, f"{folder}/alerts", _ALERT)
 
     def store(self, batch: DataFrame, number: int) -> None:
         self._alerts.append(floor_alerts(batch, self._floors, self._exclusions), number)

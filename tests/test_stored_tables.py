@@ -14,7 +14,7 @@ from pricetrail.operators.period import Calendar
 from pricetrail.operators.updates import deciding_updates
 from pricetrail.plans.master import MasterTable
 from pricetrail.plans.stored_history import StoredHistory
-from pricetrail.sinks.stored_tables import AppendTable, KeyedTable
+from pricetrail.sinks.stored_tables import AppendTable, KeyedTable, PartitionedTable
 from pricetrail.sources.tables import read_lines, read_table
 from tests.support.compare import assert_rows, open_tables
 from tests.support.expectations import check_query
@@ -38,6 +38,24 @@ def test_upserts_and_removals_across_compaction(spark, tmp_path):
     assert [int(Path(folder).name.split("-")[0]) for folder in table.obsolete_folders()] == [0, 1, 2]
 
 
+def test_a_partitioned_table_reads_and_compacts_only_the_partitions_in_use(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path / "t{1}"), SCHEMA, ["key"], F.floor(F.col("key") / 10), compact_after=2)
+    content = {-5: "calm", 25: "to go"}
+    table.upsert(frame(spark, SCHEMA, list(content.items())), 0)
+    calm_files = table.read(lambda partition: partition < 0).inputFiles()
+
+    for number in range(1, 6):
+        before, dropped = content, [number - 2, 25]
+        content = {key: value for key, value in content.items() if key not in dropped} | {number: "new", 0: str(number)}
+        rows = frame(spark, SCHEMA, [(number, "new"), (0, str(number))])
+        table.upsert(rows, number, instead_of=table.read().where(F.col("key").isin(0, *dropped)))
+
+        assert_rows(table.read(), content.items())
+    assert_rows(table.read(before=5), before.items())
+    assert table.read(lambda partition: partition < 0).inputFiles() == calm_files and len(calm_files) == 1
+    assert len(table.read(lambda partition: partition == 0).inputFiles()) <= 2
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.replace(frame(spark, SCHEMA, [(1, "kept")]))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,10 +13,11 @@ from pricetrail.queries import streams
 from pricetrail.sinks import stored_tables
 from pricetrail.sources.tables import stream_table
 from pricetrail.streaming.activity import DailyTopItemsStream, SittingStream
+from pricetrail.streaming.feeds import DeliveryStream, LineUpdateStream
 from pricetrail.streaming.prices import CurrentPriceStream, PriceHistoryStream
 from tests.support.compare import assert_rows, open_tables
 from tests.support.expectations import check_query
-from tests.support.made_up_tables import awkward_tables, sale, write_rows
+from tests.support.made_up_tables import awkward_tables, frame, sale, write_rows
 from tests.support.sessions import run_cases_ahead
 
 SOURCES = {
@@ -80,6 +81,39 @@ def test_shuffled_batches_with_crashes(name, replays, awkward_dir, request):
     check_query(name, result, open_tables(awkward_dir))
 
 
+def period_of_input(job_type, number):
+    """The rows of the `number`th four weeks of a steady feed that arrives in order."""
+    times = [datetime(2020, 1, 2) + timedelta(weeks=4 * number, hours=3 * at) for at in range(200)]
+    lines = [sale(10**7 * number + at, time, f"{at % 5} Btl", float(at % 3)) for at, time in enumerate(times)]
+    if job_type is LineUpdateStream:
+        return "till_updates", [(line[0], line[0], "put", *line[1:]) for line in lines]
+    if job_type is DeliveryStream:
+        return "export_files", [(key, f"till{key}_{day}.csv", time, "Item\nTea") for key, time, day, *_ in lines]
+    return "till_lines", lines
+
+
+@pytest.fixture(scope="module")
+def steady_runs(request, spark, events, tmp_path_factory):
+    root = tmp_path_factory.mktemp("steady")
+
+    def run(job_type):
+        job = job_type(spark, str(root / job_type.__name__))
+        for number in range(13):
+            with events.labelled(f"{job_type.__name__}-{number}"):
+                job.store(frame(spark, *period_of_input(job_type, number)), number)
+
+    yield from run_cases_ahead(request, run)
+
+
+@pytest.mark.parametrize("job_type", [PriceHistoryStream, SittingStream, LineUpdateStream, DeliveryStream])
+def test_a_late_batch_reads_no_more_than_an_early_one(job_type, steady_runs, events, request):
+    steady_runs[request.node.name].result()
+
+    early, late = (events.rows_read(f"{job_type.__name__}-{number}") for number in (4, 12))
+
+    assert late <= 1.1 * early
+
+
 def feed(job, folder, *batches):
     """Deliver each list of lines as a file, and let the job take them one file at a time."""
     for lines in batches:
