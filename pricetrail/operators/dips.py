@@ -9,7 +9,7 @@ from pricetrail.distributed.joins import Lookup, lookup_join
 from pricetrail.functions.dates import sale_month
 from pricetrail.functions.sales import HOUSE_AND_CREDIT, Exclusions, finite_price, is_finite, most_frequent
 from pricetrail.functions.windows import across_periods
-from pricetrail.operators.price_levels import counts_with_usual_price, price_counts
+from pricetrail.operators.price_levels import confirmed_monthly_prices, counts_with_usual_price, price_counts
 from pricetrail.operators.selection import complete_sales, menu_sales, named, paid_sales, priced_below
 
 DIP_SHARE = 0.5
@@ -32,17 +32,16 @@ def price_dips(lines: DataFrame, share: float = DIP_SHARE, exclusions: Exclusion
 
 
 def mistyped_prices(lines: DataFrame) -> DataFrame:
-    """Lines at ten or a hundred times their usual price, or at a tenth or a hundredth: a slipped decimal point."""
+    """Lines at ten or a hundred times their confirmed usual price, or a tenth or a hundredth: a slipped point."""
     month = ["item", "month_start"]
     sales = paid_sales(lines).select("line_id", "item", "sold_at", "price", sale_month().alias("month_start"))
     magnitude = F.log10("price") - F.log10("usual_price")
-    slips = (
-        counts_with_usual_price(sales)
-        .select(*month, "price", "usual_price", F.round(magnitude).cast("int").alias("shifted_places"))
+    return (
+        lookup_join(sales, confirmed_monthly_prices(sales).withColumnRenamed("price", "usual_price"), month)
+        .withColumn("shifted_places", F.rint(magnitude).cast("int"))
         .where(F.abs("shifted_places").isin(1, 2) & (F.abs(magnitude - F.col("shifted_places")) < 1e-9))
+        .select("line_id", "item", "sold_at", "price", "usual_price", "shifted_places")
     )
-    mistyped = lookup_join(sales, slips, [*month, "price"])
-    return mistyped.select("line_id", "item", "sold_at", "price", "usual_price", "shifted_places")
 
 
 def dip_days(lines: DataFrame, share: float = DIP_SHARE) -> DataFrame:

@@ -7,6 +7,7 @@ that ends the day before it starts. Such versions are kept, since they record th
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -32,12 +33,16 @@ def price_history(lines: DataFrame, tag: str = BOTTLE, unit_cost: int = 0, open_
     return with_report_columns(intervals, tag, unit_cost).select(*HISTORY_COLUMNS)
 
 
-def price_intervals(lines: DataFrame, origin: date | None, open_end: date = OPEN_END) -> DataFrame:
+def price_intervals(
+    lines: DataFrame, origin: date | None, open_end: date = OPEN_END, carrying: Sequence[str] = ()
+) -> DataFrame:
     """One row per version of every item in `lines`: `INTERVAL_COLUMNS`, and `line_id` and `sold_at` of its first line.
 
-    Each item's first version is valid from `origin` and its last until `open_end`.
+    Each item's first version is valid from `origin` and its last until `open_end`. `carrying` names further columns of
+    the first line to keep.
     """
-    return _with_validity(_versions(_in_sale_order(lines)), origin, open_end).select(*_STORED_COLUMNS)
+    versions = _versions(_in_sale_order(lines, *carrying))
+    return _with_validity(versions, origin, open_end).select(*_STORED_COLUMNS, *carrying)
 
 
 def continued_intervals(anchors: DataFrame, lines: DataFrame, origin: date | None) -> DataFrame:
@@ -103,8 +108,8 @@ def day_grain_intervals(lines: DataFrame, origin: date | None, open_end: date =
     return _with_validity(versions, origin, open_end).select(*INTERVAL_COLUMNS)
 
 
-def _in_sale_order(lines: DataFrame) -> Blocks:
-    sales = named(lines).select("line_id", "item", "sold_at", known_price().alias("price"))
+def _in_sale_order(lines: DataFrame, *carrying: str) -> Blocks:
+    sales = named(lines).select("line_id", "item", "sold_at", known_price().alias("price"), *carrying)
     return Blocks.plan(sales, ["item"], sale_order())
 
 

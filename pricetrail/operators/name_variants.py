@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.distributed.components import component_roots
 from pricetrail.distributed.edit_distance import close_pairs
 from pricetrail.distributed.joins import Lookup, lookup_join, with_group_totals
 from pricetrail.distributed.scratch import materialize
-from pricetrail.functions.dates import sale_date
 from pricetrail.functions.names import digits, name_core
 from pricetrail.functions.sales import BOTTLE, most_frequent
 from pricetrail.operators.ranking import item_counts
-from pricetrail.operators.selection import complete_sales
 
 
 def variant_pairs(lines: DataFrame, max_edits: int = 2) -> DataFrame:
     """Every pair of names whose cores are at most `max_edits` apart, with each name's number of lines."""
     names = Lookup(_spellings(lines).where(F.col("core") != ""), ["core"])
-    cores = _distinct_cores(names.table)
+    cores = distinct_cores(names.table)
     same_core = cores.select(F.col("text").alias("text_a"), F.col("text").alias("text_b"), F.lit(0).alias("edits"))
     partners = close_pairs(cores, max_edits).unionByName(same_core).withColumnRenamed("text_a", "core")
 
@@ -40,7 +38,7 @@ def variant_clusters(lines: DataFrame, max_edits: int = 1) -> DataFrame:
     """Group names linked by chains of small misspellings. The name with most lines is the group's standard."""
     names = _spellings(lines)
     has_core = F.col("core") != ""
-    roots = component_roots(close_pairs(_distinct_cores(names.where(has_core)), max_edits), "text_a", "text_b")
+    roots = component_roots(close_pairs(distinct_cores(names.where(has_core)), max_edits), "text_a", "text_b")
     # A name without letters or numbers is a group of its own, and it cannot be mistaken for a core.
     group = F.when(has_core, F.coalesce("root", "core")).otherwise(F.col("item"))
     grouped = lookup_join(names, roots.withColumnRenamed("node", "core"), ["core"], "left").withColumn("group", group)
@@ -48,30 +46,6 @@ def variant_clusters(lines: DataFrame, max_edits: int = 1) -> DataFrame:
     return with_group_totals(grouped, ["group"], **totals).select("item", *totals)
 
 
-def renames(lines: DataFrame, max_gap_days: int = 30, max_edits: int = 2) -> DataFrame:
-    """Names that took over from a close spelling, which is where a product's price history breaks in two.
-
-    The new name's first sale follows the old name's last one within `max_gap_days`. Of several such old names, the one
-    that sold last is taken, and then the closest.
-    """
-    spans = complete_sales(lines).groupBy("item").agg(F.min("sold_at").alias("first"), F.max("sold_at").alias("last"))
-    sold = Lookup(spans, ["item"])
-    either_way = F.array(F.array("item_a", "item_b"), F.array("item_b", "item_a"))
-    pairs = variant_pairs(lines, max_edits).select(F.explode(either_way).alias("names"), "edits")
-    retired = sold.join(pairs.withColumn("item", F.col("names")[0])).select(
-        F.col("item").alias("old_item"), F.col("last").alias("retired_at"), F.col("names")[1].alias("item"), "edits"
-    )
-    gap = F.datediff(sale_date("first"), sale_date("retired_at"))
-    likeliest_first = Window.partitionBy("item").orderBy(F.desc("retired_at"), "edits", "old_item")
-    return (
-        sold.join(retired)
-        .where((F.col("retired_at") < F.col("first")) & (gap <= max_gap_days))
-        .withColumn("choice", F.row_number().over(likeliest_first))
-        .where(F.col("choice") == 1)
-        .select("item", "old_item", "edits", sale_date("first").alias("renamed_on"), gap.alias("gap_days"))
-    )
-
-
 def under_standard_names(lines: DataFrame, tag: str = BOTTLE) -> DataFrame:
     """The lines whose core contains `tag`, in any case, each renamed to the commonest spelling of that core."""
     spellings = _spellings(lines).where(F.col("core").contains(name_core(F.lit(tag))))
@@ -79,10 +53,11 @@ def under_standard_names(lines: DataFrame, tag: str = BOTTLE) -> DataFrame:
     return lookup_join(lines, standards, ["item"]).withColumn("item", F.col("standard")).select(*lines.columns)
 
 
+def distinct_cores(names: DataFrame) -> DataFrame:
+    """Each `core` of a table once, as `close_pairs` takes them: a `text`, in the `family` of its digits."""
+    return materialize(names.select(digits("core").alias("family"), F.col("core").alias("text")).distinct())
+
+
 def _spellings(lines: DataFrame) -> DataFrame:
     # Materialized so that filters on the core run once per name, instead of being pushed down to every line.
     return materialize(item_counts(lines).withColumn("core", name_core("item")))
-
-
-def _distinct_cores(names: DataFrame) -> DataFrame:
-    return materialize(names.select(digits("core").alias("family"), F.col("core").alias("text")).distinct())

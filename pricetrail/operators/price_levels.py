@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import sale_date, sale_month
 from pricetrail.functions.sales import most_frequent, sale_moment
+from pricetrail.functions.windows import so_far
+
+# Prices of one item that differ by this factor or more cannot both be menu prices of nearby months.
+_SLIP_FACTOR = 5
 
 
 def price_counts(sales: DataFrame, *keys: Column | str) -> DataFrame:
@@ -26,6 +30,37 @@ def monthly_prices(sales: DataFrame) -> DataFrame:
     return usual_prices(sales, "item", sale_month().alias("month_start"))
 
 
+def confirmed_monthly_prices(sales: DataFrame, reach: int = 2) -> DataFrame:
+    """Each item's usual `price` per `month_start`, checked so that a typing error in a quiet month cannot become it.
+
+    The month and the `reach` selling months on either side vote with the lines at their own usual price. A price
+    stands if its order of magnitude has at least two votes, and more than the higher or the lower ones. Other months
+    take the last price that stood, or else the next. An item without any has no rows. Prices must be positive.
+    """
+    months = Window.partitionBy("item").orderBy("month_start")
+    price, nearby = F.col("price"), F.collect_list(F.struct("price", "votes")).over(months.rowsBetween(-reach, reach))
+
+    def votes(magnitude: int) -> Column:
+        def is_of_magnitude(month: Column) -> Column:
+            is_higher, is_lower = month.price >= _SLIP_FACTOR * price, price >= _SLIP_FACTOR * month.price
+            return is_higher.cast("int") - is_lower.cast("int") == magnitude
+
+        return F.aggregate(F.filter("nearby", is_of_magnitude), F.lit(0).cast("long"), lambda n, month: n + month.votes)
+
+    standing = F.when(votes(0) > F.greatest(votes(-1), votes(1), F.lit(1)), price)
+    latest_first = months.orderBy(F.desc("month_start"))
+    nearest = F.coalesce(*(F.last("price", ignorenulls=True).over(so_far(order)) for order in (months, latest_first)))
+    return (
+        price_counts(sales, "item", sale_month().alias("month_start"))
+        .groupBy("item", "month_start")
+        .agg(most_frequent("price").alias("price"), F.max("line_count").alias("votes"))
+        .withColumn("nearby", nearby)
+        .withColumn("price", standing)
+        .select("item", "month_start", nearest.alias("price"))
+        .dropna()
+    )
+
+
 def counts_with_usual_price(sales: DataFrame, *detail: Column | str) -> DataFrame:
     """`price_counts` per item, month and `detail`, each with the `usual_price` of its item in that month."""
     counts = price_counts(sales, "item", sale_month().alias("month_start"), *detail).repartition("item", "month_start")

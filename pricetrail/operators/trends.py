@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricetrail.functions.dates import day_before, each_month, sale_date, sale_month, week_start
+from pricetrail.distributed.joins import Lookup
+from pricetrail.functions.dates import day_before, each_month, month_start, sale_date, sale_month, week_start
 from pricetrail.functions.names import drink
-from pricetrail.functions.sales import BOTTLE, GLASS, HOUSE_AND_CREDIT, Exclusions
-from pricetrail.functions.windows import across_periods, so_far
-from pricetrail.operators.price_levels import monthly_prices, usual_prices
-from pricetrail.operators.selection import menu_sales, paid_sales
+from pricetrail.functions.sales import BOTTLE, GLASS, HOUSE_AND_CREDIT, Exclusions, is_finite, most_frequent
+from pricetrail.functions.windows import across_periods, is_first_row, so_far
+from pricetrail.operators.price_levels import confirmed_monthly_prices, monthly_prices, price_counts, usual_prices
+from pricetrail.operators.selection import menu_sales, named, paid_sales
 
 
 def repricings(
@@ -91,19 +92,15 @@ def item_margins(lines: DataFrame, exclusions: Exclusions = HOUSE_AND_CREDIT) ->
     House tables mostly pay cost prices, so the cost is the price they paid most often among those below the month's
     menu price. It is carried into later months, with the `cost_month` it dates from, until they buy the item again.
     """
-    at_house = Exclusions(tables=exclusions.tables).matches()
-    commonest_first = Window.partitionBy("item", "month_start").orderBy(F.desc("regular_lines"), "price")
-    is_cost = (F.col("house_lines") > 0) & (F.col("price") < F.col("menu_price"))
-    cost = F.when(is_cost, F.struct(-F.col("house_lines"), "price", "month_start"))
+    month = ["item", "month_start"]
+    menu = Lookup(confirmed_monthly_prices(menu_sales(lines, exclusions)).toDF(*month, "menu_price"), month)
+    at_house = paid_sales(lines).where(Exclusions(tables=exclusions.tables).matches())
+    paid = menu.join(price_counts(at_house, "item", sale_month().alias("month_start")))
+    commonest = F.min(F.struct(-F.col("line_count"), "price", "month_start"))
+    costs = paid.where(F.col("price") < F.col("menu_price")).groupBy(*month).agg(commonest.alias("cost"))
     months = so_far(Window.partitionBy("item").orderBy("month_start"))
     return (
-        paid_sales(lines)
-        .groupBy("item", sale_month().alias("month_start"), "price")
-        .agg(F.count_if(~exclusions.matches()).alias("regular_lines"), F.count_if(at_house).alias("house_lines"))
-        .withColumn("menu_price", F.first(F.when(F.col("regular_lines") > 0, F.col("price"))).over(commonest_first))
-        .where(F.col("menu_price").isNotNull())
-        .groupBy("item", "month_start", "menu_price")
-        .agg(F.min(cost).alias("cost"))
+        menu.table.join(costs, month, "left")
         .withColumn("cost", F.last("cost", ignorenulls=True).over(months))
         .select(
             "item",
@@ -116,6 +113,44 @@ def item_margins(lines: DataFrame, exclusions: Exclusions = HOUSE_AND_CREDIT) ->
     )
 
 
+def takings_changes(lines: DataFrame) -> DataFrame:
+    """Each calendar month's change in takings against the month before, split into four effects that add up to it.
+
+    With an item's lines valued at its usual price, `price_effect` is what repricing did to the new month's lines,
+    `volume_effect` what selling more or less did at the old prices, and `range_effect` what items that came or went
+    did. `off_menu_effect` is the change in what lines were charged beyond or below the usual price.
+    """
+    price, count, month = F.col("price"), F.col("line_count"), F.col("month_start")
+    sales = named(lines).where(F.col("day_date").isNotNull() & is_finite())
+    usual, paid = most_frequent("price").alias("price"), F.sum(price * count).alias("paid")
+    summary = F.struct(usual, F.sum(count).alias("lines"), paid, (usual * F.sum(count)).alias("worth"))
+    sold = price_counts(sales, "item", month_start("day_date").alias("month_start")).groupBy("item", month).agg(summary)
+    new = sold.toDF("item", "month_start", "new")
+    old = new.select("item", F.add_months(month, 1).alias("month_start"), F.col("new").alias("old"))
+    in_takings = F.zeroifnull("new.paid") - F.zeroifnull("old.paid")
+    at_usual_prices = F.zeroifnull("new.worth") - F.zeroifnull("old.worth")
+    effects = {
+        "takings_change": in_takings,
+        "price_effect": (F.col("new.price") - F.col("old.price")) * F.col("new.lines"),
+        "volume_effect": (F.col("new.lines") - F.col("old.lines")) * F.col("old.price"),
+        "range_effect": F.when(F.isnull("new") | F.isnull("old"), at_usual_prices),
+        "off_menu_effect": in_takings - at_usual_prices,
+    }
+    in_order = across_periods("active_month")
+    until = F.date_sub(F.lead("active_month").over(in_order), 1)
+    totals = (
+        new.join(old, ["item", "month_start"], "full")
+        .groupBy(month.alias("active_month"))
+        .agg(*(F.sum(effect).alias(name) for name, effect in effects.items()))
+        .withColumns({"until": until, "is_first": is_first_row(in_order)})
+    )
+    # Each row also yields the idle months after it. The one after the last sale has no successor, and yields nothing.
+    months = totals.withColumn("month_start", each_month(F.col("active_month"), F.col("until")))
+    is_active = month == F.col("active_month")
+    own = (F.zeroifnull(F.when(is_active, F.col(name))).alias(name) for name in effects)
+    return months.where(~(F.col("is_first") & is_active)).select(month, *own)
+
+
 def price_elasticities(
     lines: DataFrame,
     min_lines: int = 10,

@@ -9,6 +9,7 @@ from pricetrail.operators import history, runs, updates
 from pricetrail.operators.despike import despiked_runs
 from pricetrail.operators.name_variants import under_standard_names
 from pricetrail.operators.period import Calendar, origin_date
+from pricetrail.operators.renames import history_across_renames
 from pricetrail.operators.selection import of_items, regular, tagged
 from pricetrail.plans.stored_history import StoredHistory
 from pricetrail.queries.defaults import output_folder
@@ -33,6 +34,11 @@ def merged_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.price_intervals(under_standard_names(lines), origin_date(lines)).select(*history.INTERVAL_COLUMNS)
 
 
+def renamed_item_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item's price history, continued under its latest name across chains of renames."""
+    return history_across_renames(read_lines(spark, data_dir))
+
+
 def day_grain_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bottle price history without same-day flicker, from each day's most frequent price."""
     lines = read_lines(spark, data_dir)

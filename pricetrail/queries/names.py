@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.models.product_match import same_product_scores
 from pricetrail.operators import name_variants
+from pricetrail.operators.renames import renames
 from pricetrail.queries.defaults import output_folder
 from pricetrail.sources.tables import read_lines, read_table
 
@@ -22,7 +23,7 @@ def name_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_renames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names that took over from a close spelling, and so continue another item's price history."""
-    return name_variants.renames(read_lines(spark, data_dir))
+    return renames(read_lines(spark, data_dir))
 
 
 def same_product_matcher(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

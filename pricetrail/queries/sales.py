@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrail.operators import catalog, period, quality, ranking, sketches, summaries
+from pricetrail.operators import bills, catalog, period, quality, ranking, sketches, summaries
 from pricetrail.operators.selection import nan_as_null, of_items, on_trading_day
 from pricetrail.queries.defaults import CHECKED_DAY
 from pricetrail.sources.tables import read_lines, read_table
@@ -60,6 +60,16 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_lines(read_lines(spark, data_dir))
 
 
+def double_exported_bills(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines to void because their bill was exported twice, as opposed to repeat orders."""
+    return bills.double_exports(read_lines(spark, data_dir))
+
+
+def items_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every combination of items that is often ordered together, and how strongly the others suggest each item."""
+    return bills.items_ordered_together(read_lines(spark, data_dir))
+
+
 def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that arrived long after later sales, which shows how far back a refresh must reach."""
     return quality.late_lines(read_lines(spark, data_dir))

@@ -36,3 +36,8 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's monthly margin, with its cost taken from what the house tables paid."""
     return trends.item_margins(read_lines(spark, data_dir))
+
+
+def takings_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in takings, explained by repricing, volume, off-menu charging and a changed range."""
+    return trends.takings_changes(read_lines(spark, data_dir))
