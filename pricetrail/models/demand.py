@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetrail.distributed.joins import Lookup
 from pricetrail.distributed.scratch import materialize
 from pricetrail.functions.dates import each_day
 from pricetrail.functions.literals import constant
+from pricetrail.functions.windows import across_periods, so_far
 from pricetrail.models.evaluation import Evaluated
 from pricetrail.operators.period import Calendar
 from pricetrail.operators.ranking import item_counts
 
+# Counted in open days, so that a closure of any length does not fade what is known.
 _HALF_LIFE_DAYS = 28
-# By this age, in weeks, a day's weight has fallen below a millionth.
-_MEMORY_WEEKS = 80
 _TRAFFIC_WEEKS = 6
-# A day with this many times its weekday's usual lines is an event or a faulty export, and no guide to other days.
-_EXCEPTIONAL = 3
+# Beyond this many times its weekday's usual lines, a day is an event or a faulty export. The busier, the less it weighs.
+_BUSY = 3
 
 
 def backtest_demand(lines: DataFrame, horizon_days: int = 28) -> Evaluated:
@@ -49,39 +49,41 @@ def forecast_demand(counts: DataFrame, horizon: Calendar) -> DataFrame:
     and a new item is not marked down for its absence.
     """
     age, count = F.datediff(horizon.first, "day_date") - 1, F.col("line_count")
-    past = counts.where(age >= 0)
-    traffic = np.zeros(7 * _MEMORY_WEEKS)
-    for days_back, lines in past.where(age < len(traffic)).groupBy(age).agg(F.sum(count)).collect():
-        traffic[days_back] = lines
-    usual = _usual_week(traffic)
-    is_ordinary = traffic <= _EXCEPTIONAL * np.tile(usual, _MEMORY_WEEKS)
-    weights = is_ordinary * 0.5 ** (np.arange(len(traffic)) / _HALF_LIFE_DAYS)
-
-    all_lines = _at((weights * traffic).cumsum(), F.least(F.max(age), F.lit(len(traffic) - 1)))
-    share = F.zeroifnull(F.try_divide(F.sum(count * _at(weights, age)), all_lines))
+    past, same_weekday = counts.where(age >= 0), F.pmod(age, F.lit(7))
+    days = Lookup(_weighted_days(past), ["day_date"])
+    usual = dict(days.table.select(same_weekday, "usual").distinct().collect())
+    usual_week = constant([usual.get(days_back, 0.0) for days_back in range(7)], "array<double>")
+
+    share = F.sum(count * F.col("weight")) / F.max("lines_since")
     last_week = F.array(*(F.sum(F.when(age == days_back, count).otherwise(0)) for days_back in range(7)))
-    same_weekday = F.pmod(age, F.lit(7))
     return (
-        past.groupBy("item")
+        days.join(past)
+        .groupBy("item")
         .agg(share.alias("share"), last_week.alias("last_week"))
         .withColumn("day_date", each_day(horizon.first, horizon.last))
         .select(
             "item",
             "day_date",
-            (F.col("share") * _at(usual, same_weekday)).alias("forecast_lines"),
+            (F.col("share") * usual_week[same_weekday]).alias("forecast_lines"),
             F.col("last_week")[same_weekday].alias("last_week_lines"),
         )
     )
 
 
-def _usual_week(traffic: np.ndarray) -> np.ndarray:
-    """For each of the last seven days, latest first, the median lines of the latest open days on its weekday."""
-    open_days = (days[days > 0][:_TRAFFIC_WEEKS] for days in traffic.reshape(-1, 7).T)
-    return np.array([np.median(days) if len(days) else 0.0 for days in open_days])
-
-
-def _at(values: np.ndarray, index: Column) -> Column:
-    return F.get(constant(values.tolist(), "array<double>"), index)
+def _weighted_days(counts: DataFrame) -> DataFrame:
+    """Every open day with its weekday's `usual` lines of late, its `weight`, and the weighted `lines_since` it."""
+    lines, latest_first = F.col("lines"), across_periods(F.desc("day_date"))
+    weekday = Window.partitionBy(F.weekday("day_date"))
+    fading = F.pow(0.5, F.row_number().over(latest_first) / _HALF_LIFE_DAYS)
+    return (
+        counts.groupBy("day_date")
+        .agg(F.sum("line_count").alias("lines"))
+        .withColumn("is_recent", F.row_number().over(weekday.orderBy(F.desc("day_date"))) <= _TRAFFIC_WEEKS)
+        .withColumn("usual", F.median(F.when(F.col("is_recent"), lines)).over(weekday))
+        .withColumn("weight", fading * F.least(_BUSY * F.col("usual") / lines, F.lit(1.0)) ** 2)
+        .select("day_date", "usual", "weight", F.sum(lines * F.col("weight")).over(so_far(latest_first)))
+        .toDF("day_date", "usual", "weight", "lines_since")
+    )
 
 
 def _error(forecast: str) -> Column:

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from pricetrail.distributed.joins import lookup_join
 from pricetrail.distributed.scratch import materialize
 from pricetrail.functions.dates import hours, sale_date, week_start
 from pricetrail.functions.sales import HOUSE_AND_CREDIT, Exclusions
 from pricetrail.models.list_prices import step_curves
-from pricetrail.models.rule_search import RULE_SCHEMA, Schedule, item_rules
+from pricetrail.models.rule_search import MIN_KNOWN_HITS, PERCENT_SLACK, RULE_SCHEMA, Schedule, item_rules, known_rules
 from pricetrail.operators.price_levels import price_counts, usual_prices
 from pricetrail.operators.selection import menu_sales
 
-# A schedule is common if it has this share of all rules found, which allows at most 50, and at least this many.
-_COMMON_SHARE = 0.02
+# A schedule is common if at least this many rules have it, however many other schedules there are.
 _COMMON_RULES = 3
 
 
@@ -69,14 +67,26 @@ def discount_rules(
 
 def _search(slots: DataFrame) -> DataFrame:
     """Search every item on its own, then try the house's common schedules on items that sold too little for that."""
-
-    def rules_in(rows: DataFrame, known: Sequence[Schedule] = ()) -> DataFrame:
-        return rows.groupBy("item").applyInArrow(lambda item: item_rules(item, known), from_arrow_schema(RULE_SCHEMA))
-
+    schema = from_arrow_schema(RULE_SCHEMA)
     discounted = F.count_if(F.col("percent_off") > 0).over(Window.partitionBy("item"))
     slots = materialize(slots.withColumn("discounted", discounted).where(F.col("discounted") > 1).drop("discounted"))
-    found = materialize(rules_in(slots))
-    is_common = F.col("count") >= max(_COMMON_SHARE * found.count(), _COMMON_RULES)
-    schedules = found.groupBy(*Schedule._fields).count().where(is_common).collect()
-    common = [Schedule(*row[:-1]) for row in sorted(schedules, key=lambda row: (-row["count"], row))]
-    return found.unionByName(rules_in(slots.join(found, "item", "left_anti"), common)) if common else found
+    found = materialize(slots.groupBy("item").applyInArrow(item_rules, schema))
+    sparse = slots.join(found, "item", "left_anti")
+    common = found.groupBy(*Schedule._fields).agg(F.count("*").alias("rules")).where(F.col("rules") >= _COMMON_RULES)
+    offers = _fitting_schedules(sparse, common).select(F.col("item").alias("candidate"), *common.columns, "hits")
+    with_offers = sparse.groupBy("item").cogroup(offers.groupBy("candidate"))
+    return found.unionByName(with_offers.applyInArrow(known_rules, schema))
+
+
+def _fitting_schedules(slots: DataFrame, schedules: DataFrame) -> DataFrame:
+    """The schedules worth trying on each item: those that enough of its discounted hours, the `hits`, agree with."""
+    percent = F.col("percent_off")
+    hours_of_week = (
+        schedules.withColumn("shown", F.explode(F.sequence(percent - PERCENT_SLACK, percent + PERCENT_SLACK)))
+        .withColumn("slot", F.explode(F.sequence("first_slot", "last_slot")))
+        .withColumn("weekday", F.explode(F.split("weekdays", ",")))
+    )
+    weekday = F.dayname(F.date_from_unix_date("day_no")).alias("weekday")
+    reduced = slots.where(percent > 0).select("item", percent.cast("int").alias("shown"), "slot", weekday)
+    agreeing = lookup_join(reduced, hours_of_week, ["shown", "slot", "weekday"]).groupBy("item", *schedules.columns)
+    return agreeing.agg(F.count("*").alias("hits")).where(F.col("hits") >= MIN_KNOWN_HITS)

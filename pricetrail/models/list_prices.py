@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetrail.distributed.joins import Lookup
+from pricetrail.distributed.scratch import materialize
+from pricetrail.distributed.sizing import task_rows
 from pricetrail.functions.dates import sale_date
-from pricetrail.models.step_fit import fit_item
+from pricetrail.models.step_fit import fit_item, span_leaders
 from pricetrail.operators.price_levels import price_counts
 from pricetrail.operators.selection import complete_sales
 
@@ -31,10 +34,31 @@ def step_curves(counts: DataFrame, period: str, change_cost: int = CHANGE_COST)
         raise ValueError("change_cost must be at least 1")
     numbered = counts.select("item", F.unix_date(period).alias("period"), "price", "line_count")
     schema = "item string, period int, list_price double, other_lines bigint"
-    curves = _contenders(numbered, change_cost).groupBy("item").applyInArrow(lambda c: fit_item(change_cost, c), schema)
+    contenders = thinned_to_span_leaders(_contenders(numbered, change_cost))
+    curves = contenders.groupBy("item").applyInArrow(lambda own: fit_item(change_cost, own), schema)
     return curves.select("item", F.date_from_unix_date("period").alias(period), "list_price", "other_lines")
 
 
+def thinned_to_span_leaders(counts: DataFrame) -> DataFrame:
+    """Reduce the counts of every item that is too large for a task to those of the prices that lead in some span.
+
+    Each step of the best curve has the price with most lines in its span, and such a price also leads among any subset
+    of the prices. So a large item's prices are dealt out to tasks, and the leaders of each go on to the next round, as
+    in a tournament. What no round can reduce is bounded by the number of spans in the calendar.
+    """
+    limit, size_before = task_rows(counts.sparkSession, 0), None
+    while True:
+        counts = materialize(counts)
+        sizes = counts.groupBy("item").count().where(F.col("count") > limit)
+        size = sizes.agg(F.sum("count")).first()[0]
+        if size is None or size == size_before:
+            return counts
+        large, size_before = Lookup(sizes, ["item"]), size
+        heats = large.join(counts).withColumn("heat", F.pmod(F.xxhash64("price"), F.ceil(F.col("count") / limit)))
+        leaders = heats.groupBy("item", "heat").applyInArrow(span_leaders, heats.schema)
+        counts = large.join(counts, "left_anti").unionByName(leaders.select(*counts.columns))
+
+
 def _contenders(counts: DataFrame, change_cost: int) -> DataFrame:
     """Drop the counts that provably cannot be on the best curve, so that a task gets only a few per period.
 

@@ -1,16 +1,19 @@
 """Items grouped by how their price behaves: steady, stepped or flickering.
 
-Each item is a point in the unit square. Spark sums the points up in a grid of limited size, k-means is restarted many
-times on the weighted cells, and Spark assigns each item to its nearest centre. Restarts on all points would each take
-dozens of passes, and a single start often ends in a poor local optimum.
+Each item is a point in the unit square. MLlib's k-means is fitted to all of them several times, since a single start
+often ends in a poor local optimum, and the tightest fit is kept.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.distributed.concurrency import run_together
 from pricetrail.distributed.scratch import materialize
 from pricetrail.functions.literals import constant
 from pricetrail.operators.history import price_changes
@@ -18,12 +21,7 @@ from pricetrail.operators.price_levels import price_counts
 from pricetrail.operators.selection import complete_sales
 
 _AXES = ("change_share", "top_share")
-
-# Cells per axis. The coarsest grid always stays within the limit, and the finest keeps different points apart.
-_GRIDS = [2**power for power in (*range(5, 13), 14, 16, 20, 40)]
-_MAX_CELLS = 2_000
-_RESTARTS = 40
-_MAX_STEPS = 100
+_STARTS = 12
 
 
 def pricing_profiles(lines: DataFrame, min_lines: int = 20) -> DataFrame:
@@ -43,7 +41,7 @@ def pricing_profiles(lines: DataFrame, min_lines: int = 20) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     """Add `cluster_no` to `pricing_profiles`, from 0 for the group whose prices change least."""
     profiles = materialize(profiles)
-    centres = sorted(_best_centres(*_grid_summary(profiles), clusters).tolist())
+    centres = sorted(_best_centres(profiles, clusters))
     distances = F.transform(
         constant(centres, "array<array<double>>"),
         lambda centre: F.hypot(centre[0] - F.col(_AXES[0]), centre[1] - F.col(_AXES[1])),
@@ -51,49 +49,11 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     return profiles.withColumn("cluster_no", F.array_position(distances, F.array_min(distances)).cast("int") - 1)
 
 
-def _grid_summary(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The mean point and the number of items of each occupied cell, in the finest grid that has few enough of them."""
-    in_grids = profiles.withColumn("grid", F.explode(constant(_GRIDS, "array<bigint>")))
-    occupied = in_grids.groupBy("grid").agg(F.approx_count_distinct(_cell(F.col("grid")))).collect()
-    grid = max((grid for grid, cells in occupied if cells <= _MAX_CELLS), default=_GRIDS[0])
-    cells = profiles.groupBy(_cell(grid).alias("cell")).agg(*map(F.avg, _AXES), F.count("*")).drop("cell").collect()
-    summary = np.array(sorted(cells), dtype=float).reshape(-1, 3)
-    return summary[:, :2], summary[:, 2]
-
-
-def _cell(grid: Column | int) -> Column:
-    return F.xxhash64(*(F.floor(F.col(axis) * grid) for axis in _AXES))
-
-
-def _best_centres(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    if len(points) <= clusters:
-        return points
-    random = np.random.default_rng(0)
-    fits = (_lloyd(points, weights, _spread_seeds(points, weights, clusters, random)) for _ in range(_RESTARTS))
-    return min(fits, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1))
-
-
-def _spread_seeds(points: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding: each seed is drawn in proportion to its squared distance from those before it."""
-    seeds, pull = [], weights
-    for _ in range(clusters):
-        seeds.append(points[random.choice(len(points), p=pull / pull.sum())])
-        pull = weights * _squared_distances(points, np.array(seeds)).min(axis=1)
-    return np.array(seeds)
-
-
-def _lloyd(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(_MAX_STEPS):
-        distances = _squared_distances(points, centres)
-        members = (distances.argmin(axis=1) == np.arange(len(centres))[:, None]) * weights
-        # A centre that has lost all its points starts again at the point served worst.
-        members[members.sum(axis=1) == 0, distances.min(axis=1).argmax()] = 1.0
-        moved = members @ points / members.sum(axis=1, keepdims=True)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+def _best_centres(profiles: DataFrame, clusters: int) -> list[list[float]]:
+    """Equal points become one of greater weight. With no more points than clusters, each is a centre."""
+    points = materialize(profiles.groupBy(*_AXES).count().withColumn("features", array_to_vector(F.array(*_AXES))))
+    if len(few := points.take(clusters + 1)) <= clusters:
+        return [point.features.tolist() for point in few]
+    starts = (KMeans(k=clusters, seed=seed, weightCol="count", initSteps=4, maxIter=50) for seed in range(_STARTS))
+    fits = run_together(profiles.sparkSession, *(partial(start.fit, points) for start in starts))
+    return [centre.tolist() for centre in min(fits, key=lambda fit: fit.summary.trainingCost).clusterCenters()]

@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.distributed.scratch import materialize
+from pricetrail.functions.dates import sale_date
 from pricetrail.functions.literals import constant
 from pricetrail.models.evaluation import Evaluated
+from pricetrail.models.price_spells import price_spells
 from pricetrail.operators.period import Calendar
 
 # The life table has one rate per band of weeks; the last band is open-ended.
@@ -30,41 +32,50 @@ _MAX_STEP = 0.25
 _DORMANT_DAYS = 90
 
 
-def backtested_forecast(spells: DataFrame, within_weeks: int = 26) -> Evaluated:
-    """`forecast_repricings` from the last week of `price_spells`, and how the same method did `within_weeks` earlier.
+def backtested_forecast(reports: DataFrame, lines: DataFrame, within_weeks: int = 26) -> Evaluated:
+    """`forecast_repricings` from the last week of the data, and how `forecast_as_of` did `within_weeks` earlier.
 
-    The quality compares the predicted and the real share of items that changed, gives the Brier score of the chances,
-    and sets the mean error of the predicted size against that of predicting no change.
+    The quality compares the predicted and the real share of items that changed. It gives the Brier score of the chances
+    next to that of always predicting the real share, and the mean error of the predicted size next to that of
+    predicting no change.
     """
-    spells = materialize(spells)
+    spells = materialize(price_spells(reports, lines))
     today = Calendar.of(spells, "until").last_day or date.max
     then = today - timedelta(weeks=within_weeks)
     in_force = spells.where((F.col("since") <= then) & (F.col("until") > then))
     changed, change = F.col("log_step").isNotNull().cast("int"), F.expm1("log_step")
-    outcomes = forecast_repricings(spells, then, within_weeks).join(in_force, "item")
+    outcomes = forecast_as_of(reports, lines, then, within_weeks).where("on_sale").join(in_force, "item")
     quality = outcomes.agg(
         F.count("*").alias("tested_items"),
         F.avg("change_chance").alias("predicted_share"),
         F.avg(changed).alias("changed_share"),
         F.avg(F.pow(F.col("change_chance") - changed, 2)).alias("brier_score"),
+        F.var_pop(changed).alias("base_rate_brier_score"),
         F.avg(F.abs(F.col("expected_change") - change)).alias("size_error"),
         F.avg(F.abs(change)).alias("no_change_size_error"),
     )
     return Evaluated(forecast_repricings(spells, today, within_weeks), quality.first().asDict())
 
 
+def forecast_as_of(reports: DataFrame, lines: DataFrame, monday: date, within_weeks: int = 26) -> DataFrame:
+    """The forecast that could have been made in the week of `monday`. Later data is cut off before anything is fitted."""
+    sunday = F.lit(monday + timedelta(days=6))
+    ends = F.when(F.col("valid_to") > sunday, sunday).otherwise(F.col("valid_to"))
+    reported = reports.where(F.col("valid_from") <= sunday).withColumn("valid_to", ends)
+    spells = price_spells(reported, lines.where(sale_date() <= sunday))
+    return forecast_repricings(materialize(spells), monday, within_weeks)
+
+
 def forecast_repricings(spells: DataFrame, as_of: date, within_weeks: int = 26) -> DataFrame:
-    """One row per item of `price_spells`, looking ahead from the Monday `as_of`. Later changes are not looked at.
+    """One row per item of `price_spells`, looking ahead from `as_of`, the Monday of their last week or a later one.
 
     Returns:
         `item`; `current_price` and `price_since`; `on_sale`, false if it has been dormant; `past_changes`;
         `next_change_date`, by which a change is as likely as not, with `early_date` and `late_date` for chances of a
         quarter and three quarters; `change_chance`, of a change `within_weeks`; `expected_change`, as a share of the
-        current price; and `expected_price`.
+        current price; and `expected_price`. A dormant item has null for all these forecasts.
     """
     today = F.lit(as_of)
-    known = {"until": F.least("until", today), "log_step": F.when(F.col("until") <= today, F.col("log_step"))}
-    spells = spells.where(F.col("since") <= today).withColumns(known)
     spells = spells.withColumn("weeks", _weeks_between("since", "until"))
     usual_step = spells.agg(F.percentile_approx("log_step", 0.5)).first()[0] or 0.0
     life = _LifeTable.of(spells)
@@ -84,15 +95,16 @@ def forecast_repricings(spells: DataFrame, as_of: date, within_weeks: int = 26)
     def likely_by(chance: float) -> Column:
         return F.date_add("price_since", 7 * life.age_at(life.risk_by(age) - math.log1p(-chance) / pace))
 
-    return items.select(
-        *items.drop("pace", "step").columns,
-        likely_by(0.5).alias("next_change_date"),
-        likely_by(0.25).alias("early_date"),
-        likely_by(0.75).alias("late_date"),
-        (-F.expm1(pace * (life.risk_by(age) - life.risk_by(age + within_weeks)))).alias("change_chance"),
-        F.expm1("step").alias("expected_change"),
-        (F.col("current_price") * F.exp("step")).alias("expected_price"),
-    )
+    forecasts = {
+        "next_change_date": likely_by(0.5),
+        "early_date": likely_by(0.25),
+        "late_date": likely_by(0.75),
+        "change_chance": -F.expm1(pace * (life.risk_by(age) - life.risk_by(age + within_weeks))),
+        "expected_change": F.expm1("step"),
+        "expected_price": F.col("current_price") * F.exp("step"),
+    }
+    if_on_sale = {name: F.when(F.col("on_sale"), forecast) for name, forecast in forecasts.items()}
+    return items.withColumns(if_on_sale).drop("pace", "step")
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ box with most evidence, removes it, and looks for the next.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -39,11 +39,11 @@ _MISS = np.log(0.15 / 0.98)
 
 # A search of all boxes needs strong evidence. A schedule that is known from other items needs only to recur.
 _MIN_HITS, _MIN_WEEKS = 5, 3
-_MIN_KNOWN_HITS, _MIN_KNOWN_WEEKS = 2, 2
+MIN_KNOWN_HITS, _MIN_KNOWN_WEEKS = 2, 2
 # Evidence that leaving out weekdays must add; a few stray sales should not carve up a daily rule.
 _WEEKDAY_COST = 5.0
 # Rounding prices to the coin moves a discount by up to this many percentage points.
-_PERCENT_SLACK = 1
+PERCENT_SLACK = 1
 # Replaces the hours that a rule has explained. They stay evidence against other rules for the same hours.
 _EXPLAINED = -100.0
 
@@ -65,17 +65,24 @@ class _Box(NamedTuple):
 
 
 @runs_on_executors
-def item_rules(hours: pa.Table, known: Sequence[Schedule] = ()) -> pa.Table:
-    """The rules of an item, given the `percent_off` it usually sold at in each `day_no` and hour `slot`.
+def item_rules(hours: pa.Table) -> pa.Table:
+    """The rules of an item, given the `percent_off` it usually sold at in each `day_no` and hour `slot`."""
+    percents, counts = np.unique(hours["percent_off"].to_numpy(), return_counts=True)
+    return _rules(hours, [(percent, None) for percent in percents[np.argsort(-counts, kind="stable")] if percent > 0])
 
-    With `known` schedules, only those are tried.
-    """
+
+@runs_on_executors
+def known_rules(hours: pa.Table, schedules: pa.Table) -> pa.Table:
+    """Like `item_rules`, trying only the given schedules: those with most `hits` first, then those with most `rules`."""
+    ranked = schedules.sort_by([(name, "descending") for name in ("hits", "rules", *Schedule._fields)])
+    known = (Schedule(**row) for row in ranked.select(Schedule._fields).to_pylist())
+    return _rules(hours, [(schedule.percent_off, schedule) for schedule in known])
+
+
+def _rules(hours: pa.Table, searches: list[tuple[float, Schedule | None]]) -> pa.Table:
     days, row = np.unique(hours["day_no"].to_numpy(), return_inverse=True)
     grid = np.full((len(days), 24), np.nan)
     grid[row, hours["slot"].to_numpy()] = hours["percent_off"].to_numpy()
-    percents, counts = np.unique(grid[grid > 0], return_counts=True)
-    commonest_first = [(percent, None) for percent in percents[np.argsort(-counts, kind="stable")]]
-    searches = [(schedule.percent_off, schedule) for schedule in known] or commonest_first
     rules = [rule for search in searches for rule in _take_rules(grid, days, *search)]
     return pa.Table.from_pylist([{"item": hours["item"][0].as_py(), **rule} for rule in rules], RULE_SCHEMA)
 
@@ -83,8 +90,8 @@ def item_rules(hours: pa.Table, known: Sequence[Schedule] = ()) -> pa.Table:
 def _take_rules(grid: np.ndarray, days: np.ndarray, percent: float, known: Schedule | None) -> Iterator[dict]:
     """Yield the rules for one discount, marking the hours of each in `grid`."""
     week, weekday = np.divmod(days + 3, 7)
-    min_hits, min_weeks = (_MIN_KNOWN_HITS, _MIN_KNOWN_WEEKS) if known else (_MIN_HITS, _MIN_WEEKS)
-    while (hits := np.abs(grid - percent) <= _PERCENT_SLACK).sum() >= min_hits:
+    min_hits, min_weeks = (MIN_KNOWN_HITS, _MIN_KNOWN_WEEKS) if known else (_MIN_HITS, _MIN_WEEKS)
+    while (hits := np.abs(grid - percent) <= PERCENT_SLACK).sum() >= min_hits:
         evidence = np.where(hits, _HIT, np.where(np.isnan(grid), 0.0, _MISS))
         box = _known_box(evidence, weekday, known) if known else _best_box(evidence, weekday)
         if box.evidence < min_hits * _HIT - 1e-9:

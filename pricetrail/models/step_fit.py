@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
+import numpy as np
 import pyarrow as pa
 
 from pricetrail.distributed.shipping import runs_on_executors
@@ -32,6 +33,24 @@ def fit_item(change_cost: int, counts: pa.Table) -> pa.Table:
     )
 
 
+@runs_on_executors
+def span_leaders(counts: pa.Table) -> pa.Table:
+    """The rows of the prices that have most lines in some span of periods, the lowest price on a tie."""
+    counts = counts.sort_by([("price", "ascending"), ("period", "ascending")])
+    (prices, price), (periods, period) = (np.unique(counts[name], return_inverse=True) for name in ("price", "period"))
+    lines_before = np.concatenate([[0], np.cumsum(counts["line_count"].to_numpy())])
+    # A score packs a price's lines and its rank. It is entered for each span between two of the price's own periods.
+    best = np.zeros((len(periods), len(periods)), np.int64)
+    first = last = np.arange(len(counts))
+    recurs = np.append(price[1:] == price[:-1], False)
+    while len(first):
+        score = (lines_before[last + 1] - lines_before[first]) * len(prices) - price[first]
+        np.maximum.at(best, (period[first], period[last]), score)
+        first, last = first[recurs[last]], last[recurs[last]] + 1
+    best = np.maximum.accumulate(np.maximum.accumulate(best[::-1]), axis=1)
+    return counts.filter(np.isin(price, -best[best > 0] % len(prices)))
+
+
 def best_steps(periods: Sequence[Mapping[float, int]], change_cost: int) -> list[float]:
     """The price per period that matches most lines, less `change_cost` per change; lower prices first on ties.
 

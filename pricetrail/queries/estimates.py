@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.models import demand, discounts, list_prices, monthly_fit, off_menu, pricing_patterns, repricing
-from pricetrail.models.price_spells import price_spells
 from pricetrail.operators.selection import tagged
 from pricetrail.queries.defaults import output_folder
 from pricetrail.sources.tables import read_lines, read_table
@@ -44,5 +43,5 @@ def item_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def next_repricing_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """When each item's menu price will next change, and by how much."""
-    spells = price_spells(read_table(spark, data_dir, "past_reports"), read_lines(spark, data_dir))
-    return repricing.backtested_forecast(spells).reported(output_folder(spark, out_dir))
+    forecast = repricing.backtested_forecast(read_table(spark, data_dir, "past_reports"), read_lines(spark, data_dir))
+    return forecast.reported(output_folder(spark, out_dir))

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from pricetrail.models.demand import backtest_demand
 from pricetrail.models.discounts import discount_rules
+from pricetrail.models.list_prices import step_curves, thinned_to_span_leaders
 from pricetrail.models.monthly_fit import fitted_monthly_prices
 from pricetrail.models.off_menu import off_menu_scores
-from pricetrail.models.price_spells import price_spells
 from pricetrail.models.pricing_patterns import cluster_profiles
 from pricetrail.models.product_match import same_product_scores
-from pricetrail.models.repricing import backtested_forecast
+from pricetrail.models.repricing import backtested_forecast, forecast_as_of
+from pricetrail.operators.dips import mistyped_prices
 from pricetrail.operators.sketches import active_menu_sizes, frequent_item_prices
+from pricetrail.operators.trends import item_margins
 from pricetrail.sources.tables import read_lines, read_table
 from tests.support.compare import assert_rows, rows_of
 from tests.support.expectations import area_under_curve
@@ -76,6 +78,26 @@ def test_the_demand_forecast_withstands_a_flood_of_copies(spark, sample_dir):
     assert quality["forecast_error"] == pytest.approx(backtest_demand(lines).quality["forecast_error"], rel=0.05)
 
 
+def test_the_demand_forecast_remembers_across_a_long_closure(spark, sample_dir):
+    lines = read_lines(spark, sample_dir)
+    is_tested = F.datediff(lines.agg(F.max("day_date")).scalar(), "day_date") < 28
+    reopened = lines.withColumn("day_date", F.date_add("day_date", F.when(is_tested, 81 * 7).otherwise(0)))
+
+    quality = backtest_demand(reopened).quality
+
+    assert quality["forecast_error"] <= 0.8 * quality["last_week_error"]
+    assert quality["forecast_error"] == pytest.approx(backtest_demand(lines).quality["forecast_error"])
+
+
+def test_a_lone_typing_error_does_not_become_the_usual_price(spark):
+    sold = [(1, 111.0), (1, 111.0), (2, 11.1), (2, 111.0), (3, 1110.0), (4, 111.0)]
+    lines = [sale(key, datetime(2024, month, 9), "Gin", price) for key, (month, price) in enumerate(sold)]
+    table = frame(spark, "till_lines", [*lines, sale(9, datetime(2024, 1, 9), "Gin", 37.0, table_no=100)])
+
+    assert_rows(mistyped_prices(table).select("line_id", "shifted_places"), [(2, -1), (4, 1)])
+    assert_rows(item_margins(table).select("menu_price", "unit_cost"), [(111.0, 37.0)] * 4)
+
+
 def test_monthly_prices_are_filled_in_only_within_linked_months(spark):
     seen = [("A", 1, 10.0), ("A", 2, 12.0), ("B", 2, 6.0), ("B", 3, 9.0), ("Apart", 7, 4.0)]
     lines = [sale(key, datetime(2024, month, 9), item, price) for key, (item, month, price) in enumerate(seen)]
@@ -85,7 +107,7 @@ def test_monthly_prices_are_filled_in_only_within_linked_months(spark):
     assert_rows(fitted.select("item", F.month("month_start"), "fitted_price"), [*seen, ("A", 3, 18.0), ("B", 1, 5.0)])
 
 
-def test_clusters_are_found_among_more_items_than_grid_cells(spark):
+def test_clusters_are_found_next_to_one_that_holds_nearly_all_items(spark):
     corner = F.when(F.col("id") < 300, F.col("id") % 3 + 1).otherwise(0)
     profiles = spark.range(60_000).select(
         corner.alias("corner"),
@@ -139,6 +161,20 @@ def test_planted_discount_rules_are_recovered_despite_rebates_and_a_repricing(sp
     assert days == pytest.approx([0, 69, 140, 207], abs=1)
 
 
+def test_sparse_items_get_their_rule_from_any_of_a_hundred_schedules(spark):
+    lines, schedules = [], [(percent, hour) for percent in range(10, 60, 5) for hour in range(10, 20)]
+    for number, (percent, hour) in enumerate(schedules):
+        days_sold = {f"Busy {number}{copy}": range(28) for copy in "abc"} | {f"Rare {number}": (2, 16)}
+        for item, day in ((item, day) for item, days in days_sold.items() for day in days):
+            for at, price in ((8, 10.0), (hour, 10 - percent / 10), (22, 10.0)):
+                lines.append(sale(len(lines), MONDAY + timedelta(days=day, hours=at), item, price))
+
+    rules = discount_rules(frame(spark, "till_lines", lines)).where(F.col("item").startswith("Rare"))
+
+    expected = [(f"Rare {number}", percent / 100, hour) for number, (percent, hour) in enumerate(schedules)]
+    assert_rows(rules.select("item", "discount_rate", "from_hour"), expected)
+
+
 def test_a_yearly_repricing_is_forecast_from_reports_and_sales(spark):
     reports, lines, due = [], [], {}
     for number in range(52):
@@ -151,15 +187,38 @@ def test_a_yearly_repricing_is_forecast_from_reports_and_sales(spark):
                 reports.append((len(reports), item, shown, 0, day.date(), day.date() + timedelta(6), "Btl"))
             else:
                 lines += [sale(len(lines) + copy, day, item, price) for copy in range(4)]
-    spells = price_spells(frame(spark, "past_reports", reports), frame(spark, "till_lines", lines))
 
-    model = backtested_forecast(spells)
+    model = backtested_forecast(frame(spark, "past_reports", reports), frame(spark, "till_lines", lines))
 
     forecasts = model.rows.collect()
     assert {row.past_changes for row in forecasts} == {3}
     assert [row.expected_change for row in forecasts] == pytest.approx([0.05] * 52)
     assert max(abs(row.next_change_date - due[row.item]) for row in forecasts) <= timedelta(weeks=4)
-    assert model.quality["brier_score"] < 0.1 and model.quality["size_error"] < 1e-9
+    assert model.quality["brier_score"] < 0.1 < model.quality["base_rate_brier_score"]
+    assert model.quality["size_error"] < 1e-9
+
+
+def test_later_sales_cannot_change_a_backtest_forecast(spark, sample_dir):
+    reports, lines = read_table(spark, sample_dir, "past_reports"), read_lines(spark, sample_dir)
+    is_later = F.col("sold_at").cast("date") >= MONDAY.date() + timedelta(weeks=1)
+    altered = lines.withColumn("price", F.when(is_later, F.col("price") * 3).otherwise(F.col("price")))
+
+    usual, misled = (rows_of(forecast_as_of(reports, table, MONDAY.date())) for table in (lines, altered))
+
+    assert usual == misled
+
+
+def test_a_million_recurring_prices_of_one_item_are_thinned_before_they_meet(spark):
+    day = F.explode(F.array(F.col("id") % 300, (F.col("id") / 7).cast("long") % 300 + 300)).alias("period")
+    noise = spark.range(1_000_000).select(day, (F.col("id") + 100.0).alias("price"), F.lit(1).alias("line_count"))
+    menu = spark.range(600).select("id", F.when(F.col("id") < 250, 5.0).otherwise(6.0), F.lit(2))
+    counts = noise.union(menu).withColumn("item", F.lit("Open Item"))
+
+    thinned = thinned_to_span_leaders(counts)
+
+    assert thinned.count() < 100_000
+    curve = step_curves(thinned.withColumn("day", F.date_from_unix_date(F.col("period").cast("int"))), "day")
+    assert_rows(curve.groupBy("list_price").count(), [(5.0, 250), (6.0, 350)])
 
 
 @pytest.fixture(scope="module")

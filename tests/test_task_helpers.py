@@ -9,7 +9,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pricetrail.models.step_fit import best_steps
+from pricetrail.models.step_fit import best_steps, span_leaders
 from pricetrail.operators.peeling import lasting_runs, peel_block
 from tests.support import brute_force
 from tests.support.compare import assert_rows
@@ -76,3 +76,14 @@ def test_step_fit_equals_trying_every_curve(days, change_cost):
     curves = product({price for day in days for price in day}, repeat=len(days))
 
     assert tuple(best_steps(days, change_cost)) == min(curves, key=cost)
+
+
+@thorough
+@given(st.lists(st.dictionaries(st.integers(1, 12), st.integers(1, 3), min_size=1), min_size=1, max_size=8))
+def test_the_leaders_of_spans_are_all_that_the_best_curve_needs(days):
+    rows = [(period, price, lines) for period, day in enumerate(days) for price, lines in day.items()]
+
+    kept = span_leaders(pa.table(list(zip(*rows)), ["period", "price", "line_count"]))["price"].to_pylist()
+
+    thinned = [{price: lines for price, lines in day.items() if price in kept} for day in days]
+    assert best_steps(thinned, 2) == brute_force.best_steps(days, 2)
