@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
+from pricetrail.distributed.sizing import TASK_ROWS_SETTING
 from pricetrail.operators.history import price_history
 from pricetrail.queries import histories, low_prices, sales
+from pricetrail.sources.tables import read_lines
 from tests.support.compare import assert_rows
 from tests.support.made_up_tables import NAN, frame, sale
+from tests.support.sessions import session_with
 
 
 def versions(spark, *lines):
@@ -69,6 +72,17 @@ def test_the_history_takes_one_narrow_scan_one_shuffle_and_one_sort(spark, sampl
     assert "payment" not in plan and "day_date" not in plan
 
 
+def test_a_cut_history_reads_the_lines_only_twice(spark, events, sample_dir):
+    session = session_with(spark, {TASK_ROWS_SETTING: 4_000})
+    lines = read_lines(session, sample_dir)
+
+    with events.labelled("cut-history"):
+        price_history(lines).toArrow()
+
+    assert "Union" in events.steps("cut-history")
+    assert 2 * lines.count() <= events.rows_read("cut-history") < 2.5 * lines.count()
+
+
 def test_extracts_are_filtered_in_the_scan(spark, sample_dir, capsys):
     low_price_plan = plan_of(low_prices.low_price_lines(spark, sample_dir), capsys)
     day_plan = plan_of(sales.trading_day_lines(spark, sample_dir), capsys)
