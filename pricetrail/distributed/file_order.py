@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetrail.distributed.scratch import materialize
 from pricetrail.functions.windows import so_far
 
 
@@ -29,7 +30,7 @@ def numbered_in_file_order(placed: DataFrame, name: str) -> DataFrame:
     size = F.max("_row") - F.min("_row") + 1
     splits = placed.groupBy(*split).agg(size.alias("size"), F.max("_row").alias("last_row"))
     last_number = F.sum("size").over(so_far(Window.orderBy(natural_order("_file"), *split)))
-    offsets = splits.select(*split, (last_number - F.col("last_row")).alias("_offset"))
+    offsets = materialize(splits.select(*split, (last_number - F.col("last_row")).alias("_offset")))
     numbered = placed.join(F.broadcast(offsets), split).withColumn(name, F.col("_row") + F.col("_offset"))
     return numbered.drop(*split, "_row", "_offset")
 

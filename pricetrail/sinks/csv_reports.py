@@ -18,6 +18,8 @@ from pricetrail.functions.parsing import HEADERS
 from pricetrail.sources.master_csv import SourceError
 
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# On a mounted disk, leave out the checksum file beside each CSV. It costs as much, and any edit would invalidate it.
+_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 # Each task then moves its own files into place. By default one process does that for all of them, folder by folder.
 _COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": 2}
 
@@ -43,7 +45,7 @@ _REPORT_SCHEMA = "Item string, Price double, cost int, ValidFrom date, ValidTo d
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: object) -> None:
     """Write one table as it is, in place of an earlier output at `path`. `options` are those of Spark's writer."""
     claim_output(rows.sparkSession, path)
-    writer = rows.write.options(**CSV_DIALECT, partitionOverwriteMode="static").options(**options)
+    writer = rows.write.options(**CSV_DIALECT, **_WITHOUT_CHECKSUMS, partitionOverwriteMode="static").options(**options)
     writer.mode("overwrite").partitionBy(*partition_by).csv(path)
 
 
