@@ -19,7 +19,7 @@ from pricetrail.operators.ranking import item_counts
 # Counted in open days, so that a closure of any length does not fade what is known.
 _HALF_LIFE_DAYS = 28
 _TRAFFIC_WEEKS = 6
-# Beyond this many times its weekday's usual lines, a day is an event or a faulty export. The busier, the less it weighs.
+# Beyond this many times its weekday's usual lines, a day is an event or a faulty export, and weighs ever less.
 _BUSY = 3
 
 

@@ -58,7 +58,7 @@ def backtested_forecast(reports: DataFrame, lines: DataFrame, within_weeks: int
 
 
 def forecast_as_of(reports: DataFrame, lines: DataFrame, monday: date, within_weeks: int = 26) -> DataFrame:
-    """The forecast that could have been made in the week of `monday`. Later data is cut off before anything is fitted."""
+    """The forecast that could have been made in the week of `monday`. Later data is cut off before any fitting."""
     sunday = F.lit(monday + timedelta(days=6))
     ends = F.when(F.col("valid_to") > sunday, sunday).otherwise(F.col("valid_to"))
     reported = reports.where(F.col("valid_from") <= sunday).withColumn("valid_to", ends)

@@ -73,7 +73,7 @@ def item_rules(hours: pa.Table) -> pa.Table:
 
 @runs_on_executors
 def known_rules(hours: pa.Table, schedules: pa.Table) -> pa.Table:
-    """Like `item_rules`, trying only the given schedules: those with most `hits` first, then those with most `rules`."""
+    """Like `item_rules`, trying only the given schedules: in order of most `hits`, then of most `rules`."""
     ranked = schedules.sort_by([(name, "descending") for name in ("hits", "rules", *Schedule._fields)])
     known = (Schedule(**row) for row in ranked.select(Schedule._fields).to_pylist())
     return _rules(hours, [(schedule.percent_off, schedule) for schedule in known])

@@ -59,7 +59,7 @@ def load_report_archive(spark: SparkSession, folders: Sequence[str], out_dir: st
 
 
 def _records(files: DataFrame) -> DataFrame:
-    """One typed row per record, with the `output` that its file is or is part of. A file without records has one too."""
+    """One typed row per record, with the `output` that its file is or is part of. A file without any has one too."""
     header, fields = F.col("header"), F.col("fields")
     texts = {name: F.get(fields, at) for at, name in enumerate(HISTORY_HEADERS)}
     typed = {name: texts[name].try_cast(data_type) for name, data_type in _TYPES.items()}

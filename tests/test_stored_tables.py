@@ -39,7 +39,8 @@ def test_upserts_and_removals_across_compaction(spark, tmp_path):
 
 
 def test_a_partitioned_table_reads_and_compacts_only_the_partitions_in_use(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path / "t{1}"), SCHEMA, ["key"], F.floor(F.col("key") / 10), compact_after=2)
+    by_tens = F.floor(F.col("key") / 10)
+    table = PartitionedTable(spark, str(tmp_path / "table{1}"), SCHEMA, ["key"], by_tens, compact_after=2)
     content = {-5: "calm", 25: "to go"}
     table.upsert(frame(spark, SCHEMA, list(content.items())), 0)
     calm_files = table.read(lambda partition: partition < 0).inputFiles()
