@@ -130,7 +130,8 @@ def train_language_identifier(
     logits = np.array([values @ weights[features] for features, values in spared])
     is_kept = weights.any(axis=1)
     slots[seen[is_kept]] = np.arange(is_kept.sum())
-    return LanguageIdentifier(list(languages), idf, slots, weights[is_kept], best_temperature(logits, labels[is_spared]))
+    temperature = best_temperature(logits, labels[is_spared])
+    return LanguageIdentifier(list(languages), idf, slots, weights[is_kept], temperature)
 
 
 def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:

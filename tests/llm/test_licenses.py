@@ -36,7 +36,7 @@ def notices_by_brute_force(text, templates=TEMPLATES, threshold=0.9):
 def mentions_by_brute_force(text):
     words = plain_words(text)
     phrases = [(phrase.split(), label) for phrase, label in PHRASES.items()]
-    return [(at, label) for at in range(len(words)) for phrase, label in phrases if words[at : at + len(phrase)] == phrase]
+    return [(at, label) for at in range(len(words)) for name, label in phrases if words[at : at + len(name)] == name]
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.75, 1.0])
@@ -55,7 +55,7 @@ def test_the_filters_lose_no_block(scattered, threshold):
 
 def test_each_notice_gets_its_own_label_wherever_it_stands(spark):
     wrapped = [(template.label, template.text.upper().replace(" ", "\n# ", 2)) for template in TEMPLATES]
-    rows = [(lead, f"{prose(1, lead)}\n{text}\n{prose(2, 70)}", label) for label, text in wrapped for lead in (0, 7, 63)]
+    rows = [(at, f"{prose(1, at)}\n{text}\n{prose(2, 70)}", label) for label, text in wrapped for at in (0, 7, 63)]
 
     for row in scan_licenses(documents(spark, rows), phrases={}).collect():
         assert (row.labels, row.score) == ([row.lang], 1.0)
@@ -75,7 +75,8 @@ def test_odd_rows_have_no_findings_and_phrases_do_not_span_documents(spark):
     scanned = scan_licenses(with_clashing_columns(documents(spark, rows).orderBy("doc_id").coalesce(1))).toArrow()
 
     assert keeps_clashing_columns(scanned)
-    assert_rows(scanned.select(["doc_id", "n_words", "score"]), [(row[0], len(plain_words(row[1])), 0.0) for row in rows])
+    expected = [(row[0], len(plain_words(row[1])), 0.0) for row in rows]
+    assert_rows(scanned.select(["doc_id", "n_words", "score"]), expected)
 
 
 def test_the_query_on_the_sample_corpus(spark, data_root):

@@ -21,7 +21,8 @@ from tests.llm.support import (
 from tests.support.compare import assert_rows, rows_of
 
 # Enough documents in one source for its boundary bucket to need refining.
-LOPSIDED = [(at, prose(at, 1 + at % 9), None, ("rare", "small", None)[at % 3] if at < 300 else "hot") for at in range(9000)]
+SOURCES = ["rare", "small", None] * 100 + ["hot"] * 8_700
+LOPSIDED = [(at, prose(at, 1 + at % 9), None, source) for at, source in enumerate(SOURCES)]
 
 
 def words_by_source(rows):

@@ -53,7 +53,10 @@ def spaced(texts):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.text("abc", min_size=1, max_size=12), min_size=1, max_size=6), st.lists(st.text("abcd", max_size=12)))
+@given(
+    indexed=st.lists(st.text("abc", min_size=1, max_size=12), min_size=1, max_size=6),
+    streamed=st.lists(st.text("abcd", max_size=12)),
+)
 def test_the_index_finds_longest_matches_and_their_first_owners(indexed, streamed):
     index = FmIndex.from_bytes(FmIndex.build(spaced(indexed), np.arange(len(indexed)) - 2, window=3).to_bytes())
     suffixes = [text[at:] for text in streamed for at in range(len(text))]
