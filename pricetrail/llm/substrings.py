@@ -116,9 +116,9 @@ def _split_crowded(marks: DataFrame, window: int, shard_passages: int) -> DataFr
 
 
 def _per_document(spans: DataFrame, name: str, *fields: str) -> DataFrame:
-    """Gather spans into one array per document, which its own length bounds."""
+    """Gather spans into one array per document, which its length bounds. The table grows with the corpus."""
     gathered = spans.groupBy("doc_id", "text_hash").agg(F.collect_set(F.struct(*fields)).alias(name))
-    return measured(stage(gathered.select(F.struct("doc_id", "text_hash").alias("key"), name), name))
+    return stage(gathered.select(F.struct("doc_id", "text_hash").alias("key"), name), name).hint("merge")
 
 
 def _passages(docs: DataFrame, marks: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def _search_shards(passages: DataFrame, window: int, shard_passages: int) -> Dat
     n_shards = passages.count() // shard_passages + 1
     sharded = passages.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(n_shards)))
     originals = sharded.where("later").groupBy("shard", "text").agg(F.min("doc_id").alias("doc_id"))
-    indexes = originals.groupBy("shard").applyInArrow(build, "shard long, index binary")
+    indexes = stage(originals.groupBy("shard").applyInArrow(build, "shard long, index binary"), "fm-indexes")
     suspects = sharded.where("earlier")
     loads = suspects.groupBy("shard").agg(F.ceil(F.count("*") / shard_passages).alias("parts"))
     loads = measured(stage(loads, "loads"))
