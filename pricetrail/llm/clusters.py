@@ -49,14 +49,17 @@ def _contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held.append(spanning_stars(np.stack([nodes, batch["neighbours"].flatten().to_numpy()])))
         n_held += held[-1].shape[1]
         if n_held >= _LINKS_IN_MEMORY:
-            yield _merged(held)
-            held, n_held = [], 0
+            stars = spanning_stars(np.hstack(held))
+            # The last node may have more links in the next batch, and they must meet for the passes to end.
+            is_open = stars[0] == batch["node"][-1].as_py()
+            yield _as_batch(stars.compress(~is_open, axis=1))
+            held, n_held = [stars.compress(is_open, axis=1)], 0
     if held:
-        yield _merged(held)
+        yield _as_batch(spanning_stars(np.hstack(held)))
 
 
-def _merged(forests: list[np.ndarray]) -> pa.RecordBatch:
-    return pa.record_batch(list(spanning_stars(np.hstack(forests))), names=["node", "root"])
+def _as_batch(links: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch(list(links), names=["node", "root"])
 
 
 def spanning_stars(links: np.ndarray) -> np.ndarray:

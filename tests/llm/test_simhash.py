@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from pricetrail.llm.clusters import least_reachable
 from pricetrail.llm.golay import fuzzy_keys
 from pricetrail.llm.queries import simhash_groups
 from pricetrail.llm.simhash import drop_near_duplicates, linked_fingerprints, near_duplicate_groups
@@ -23,6 +24,7 @@ from tests.llm.support import (
     words_of,
 )
 from tests.support.compare import assert_rows
+from tests.support.sessions import session_with
 
 EDITED_COPIES = [(copy, f"{prose(1, 400)} {prose(copy, copy % 7)}") for copy in range(40)]
 ROWS = [*EDITED_COPIES, *((100 + seed, prose(100 + seed, 50)) for seed in range(30)), *ODD_ROWS]
@@ -91,6 +93,14 @@ def test_a_long_chain_and_a_dense_cloud_are_linked_across_tiles(scattered):
     assert_rows(linked_fingerprints(table, tile_size=32), [link for link in roots.items() if link[0] != link[1]])
 
 
+def test_the_links_of_a_node_meet_even_if_a_task_must_flush_between_them(spark, monkeypatch):
+    monkeypatch.setattr("pricetrail.llm.clusters._LINKS_IN_MEMORY", 1)
+    session = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1})
+    links = session.createDataFrame([(9, [1]), (9, [2]), (9, [3]), (5, [])], "node long, neighbours array<long>")
+
+    assert_rows(least_reachable(links), [(2, 1), (3, 1), (9, 1)])
+
+
 def test_odd_rows_are_grouped_like_any_others(spark):
     groups = near_duplicate_groups(with_clashing_columns(documents(spark, ROWS)))
 

@@ -78,6 +78,14 @@ def test_odd_rows_and_a_hot_passage(request, session, shard_passages):
     assert keeps_clashing_columns(cut)
 
 
+def test_a_very_long_copy_loses_all_but_its_own_words(spark):
+    book = prose(1, 150_000)
+
+    cut = remove_repeated_spans(documents(spark, [(1, book), (2, f"Preface {book} Afterword")])).where("doc_id = 2")
+
+    assert_rows(cut.select(*RESULT), [(2, "Preface Afterword", 150_002, 150_000)])
+
+
 def test_texts_of_two_words_overlap_everywhere(spark):
     chance = random.Random(0)
     rows = [(at, " ".join(chance.choices("ab", k=chance.randrange(60)))) for at in range(80)]
