@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pricetrail.distributed.sizing import block_sample, survey
+from pricetrail.distributed.sizing import block_sample, pilot_sample
 
 BLOCK = "_block"
 
@@ -40,7 +40,7 @@ class Blocks:
 
     @classmethod
     def plan(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], surveyed: DataFrame | None = None
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], pilot: DataFrame | None = None
     ) -> Blocks:
         """Choose the cut points. This samples the rows, so materialize them first if they are costly to compute.
 
@@ -48,13 +48,13 @@ class Blocks:
             rows: The rows to group.
             keys: The grouping columns. Without any, all rows form one group.
             order: Ascending, with nulls first. It must tell all rows of a group apart.
-            surveyed: A `survey` of the rows, or of a cheaper table with about the same keys and order values.
+            pilot: A `pilot_sample` of the rows, or of a cheaper table with about the same keys and order values.
         """
         derived = {f"_by_{at}": part for at, part in enumerate(order) if not isinstance(part, str)}
         names = [part if isinstance(part, str) else f"_by_{at}" for at, part in enumerate(order)]
         group = F.xxhash64(*keys) if keys else F.lit(0)
         place = F.struct(group.alias("_group"), *names)
-        sampled = survey(rows) if surveyed is None else surveyed
+        sampled = pilot_sample(rows) if pilot is None else pilot
         cuts = _cut_points(sampled.withColumns(derived).select(place.alias("place")))
         sortable, is_cut = rows.withColumns(derived), None
         if len(cuts):

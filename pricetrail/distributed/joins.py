@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.distributed.scratch import materialize
-from pricetrail.distributed.sizing import block_sample, fits_broadcast, survey
+from pricetrail.distributed.sizing import block_sample, fits_broadcast, pilot_sample
 
 _FACT_PRESERVING = ("inner", "left", "left_semi", "left_anti")
 
@@ -48,7 +48,7 @@ def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str)
     The table is known to be large, so a hint keeps Spark from broadcasting it on the strength of an estimate.
     """
     key_hash = F.xxhash64(*keys)
-    sampled = block_sample(survey(facts.select(key_hash.alias("_hot_key"))), F.col("_hot_key"))
+    sampled = block_sample(pilot_sample(facts.select(key_hash.alias("_hot_key"))), F.col("_hot_key"))
     if sampled is None:
         return facts.join(table.hint("merge"), keys, how)
     sample, per_block = sampled

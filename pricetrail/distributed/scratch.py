@@ -73,13 +73,14 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free the shuffle files of the enclosed writes as each ends, not at some later garbage collection."""
-    already_on = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true"
+    if spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "true":
+        yield
+        return
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        if not already_on:
-            spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
+        spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)
 
 
 def release_scratch(spark: SparkSession) -> None:

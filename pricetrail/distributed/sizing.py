@@ -35,27 +35,27 @@ def task_rows(spark: SparkSession, total_rows: int) -> int:
     return min(max(share, MIN_TASK_ROWS), MAX_TASK_ROWS)
 
 
-def survey(rows: DataFrame) -> DataFrame:
+def pilot_sample(rows: DataFrame) -> DataFrame:
     """A sample of the rows that is dense enough for `block_sample`. Store it to spare `rows` a second scan."""
-    return rows.sample(_survey_share(rows.sparkSession), seed=0)
+    return rows.sample(_pilot_share(rows.sparkSession), seed=0)
 
 
-def block_sample(surveyed: DataFrame, group: Column) -> tuple[DataFrame, int] | None:
-    """From a `survey`, a sample for cutting oversized groups into blocks, and how many of its rows stand for a block.
+def block_sample(pilot: DataFrame, group: Column) -> tuple[DataFrame, int] | None:
+    """Thin a `pilot_sample` for cutting oversized groups into blocks, and tell how many rows stand for a block.
 
     Returns None if every group fits in a task. Blocks grow when there would be more than `_MAX_BLOCKS`, so the sample,
     and anything that keeps one value per block, has a fixed size limit whatever the input.
     """
-    spark = surveyed.sparkSession
-    fraction = _survey_share(spark)
-    sizes = surveyed.groupBy(group).count().agg(F.sum("count"), F.max("count")).first()
+    spark = pilot.sparkSession
+    fraction = _pilot_share(spark)
+    sizes = pilot.groupBy(group).count().agg(F.sum("count"), F.max("count")).first()
     total, largest = (int((size or 0) / fraction) for size in sizes)
     limit = task_rows(spark, total)
     if largest <= limit:
         return None
     block_rows = max(limit // _BLOCKS_PER_TASK, total // _MAX_BLOCKS, 1)
     per_block = min(_SAMPLES_PER_BLOCK, block_rows)
-    return surveyed.sample(min(per_block / block_rows / fraction, 1.0), seed=1), per_block
+    return pilot.sample(min(per_block / block_rows / fraction, 1.0), seed=1), per_block
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -68,5 +68,5 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
-def _survey_share(spark: SparkSession) -> float:
+def _pilot_share(spark: SparkSession) -> float:
     return min(_SAMPLES_PER_BLOCK * _BLOCKS_PER_TASK / task_rows(spark, 0), 1.0)

@@ -43,8 +43,8 @@ def thinned_to_span_leaders(counts: DataFrame) -> DataFrame:
     """Reduce the counts of every item that is too large for a task to those of the prices that lead in some span.
 
     Each step of the best curve has the price with most lines in its span, and such a price also leads among any subset
-    of the prices. So a large item's prices are dealt out to tasks, and the leaders of each go on to the next round, as
-    in a tournament. What no round can reduce is bounded by the number of spans in the calendar.
+    of the prices. So a large item's prices are dealt out to tasks, and the leaders of each go on to the next pass, as
+    in a tournament. What no pass can reduce is bounded by the number of spans in the calendar.
     """
     limit, size_before = task_rows(counts.sparkSession, 0), None
     while True:

@@ -17,7 +17,7 @@ from pricetrail.distributed.blocks import Blocks
 from pricetrail.distributed.ordered import annotate, position, previous
 from pricetrail.distributed.runs import collapse_runs
 from pricetrail.distributed.scratch import stage
-from pricetrail.distributed.sizing import survey
+from pricetrail.distributed.sizing import pilot_sample
 from pricetrail.functions.dates import day_before, sale_date
 from pricetrail.functions.sales import BOTTLE, OPEN_END, known_price, price_differs, sale_order
 from pricetrail.operators.period import origin_date
@@ -36,8 +36,8 @@ def price_history(lines: DataFrame, tag: str = BOTTLE, unit_cost: int = 0, open_
     """
     seen = Observation()
     watched = lines.select("line_id", "item", "sold_at").observe(seen, sale_date(F.min("sold_at")).alias("origin"))
-    sample = stage(survey(tagged(watched, tag)), "survey")
-    versions = _versions(_in_sale_order(tagged(lines, tag), surveyed=sample))
+    sample = stage(pilot_sample(tagged(watched, tag)), "pilot")
+    versions = _versions(_in_sale_order(tagged(lines, tag), pilot=sample))
     intervals = _with_validity(versions, seen.get["origin"], open_end)
     return with_report_columns(intervals, tag, unit_cost).select(*HISTORY_COLUMNS)
 
@@ -66,7 +66,7 @@ def continued_intervals(anchors: DataFrame, lines: DataFrame, origin: date | Non
     stored = anchors.select(*columns, F.lit(False).alias("is_new"), F.col("version_no").alias("advance"), "valid_from")
     fresh = named(lines).select(*columns, F.lit(True).alias("is_new"), F.lit(1).alias("advance"))
     steps = stored.withColumnRenamed("valid_from", "stored_from").unionByName(fresh, allowMissingColumns=True)
-    versions = _versions(Blocks.plan(steps, ["item"], ["is_new", *sale_order()], surveyed=survey(fresh)), "advance")
+    versions = _versions(Blocks.plan(steps, ["item"], ["is_new", *sale_order()], pilot=pilot_sample(fresh)), "advance")
     return (
         _with_validity(versions.where(F.col("is_new") | ~F.col("is_last")), origin, OPEN_END)
         .withColumn("valid_from", F.when(F.col("is_new"), F.col("valid_from")).otherwise(F.col("stored_from")))
@@ -117,9 +117,9 @@ def day_grain_intervals(lines: DataFrame, origin: date | None, open_end: date =
     return _with_validity(versions, origin, open_end).select(*INTERVAL_COLUMNS)
 
 
-def _in_sale_order(lines: DataFrame, *carrying: str, surveyed: DataFrame | None = None) -> Blocks:
+def _in_sale_order(lines: DataFrame, *carrying: str, pilot: DataFrame | None = None) -> Blocks:
     sales = named(lines).select("line_id", "item", "sold_at", known_price().alias("price"), *carrying)
-    return Blocks.plan(sales, ["item"], sale_order(), surveyed)
+    return Blocks.plan(sales, ["item"], sale_order(), pilot)
 
 
 def _versions(sales: Blocks, counts_as: str | None = None) -> DataFrame:

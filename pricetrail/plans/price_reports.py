@@ -30,6 +30,7 @@ from pricetrail.operators.stored_reports import as_versions, reports_of_type
 from pricetrail.sinks.csv_reports import (
     CSV_DIALECT,
     HISTORY_HEADERS,
+    count_report_rows,
     read_price_reports,
     require_nameable,
     write_item_list,
@@ -206,14 +207,13 @@ def republish_reports(lines: DataFrame, folder: ReportFolder) -> DataFrame:
         lambda: materialize(distinct_items(tagged(lines, folder.tag))),
     )
     index = publish_reports(history, items, folder)
-    counted = read_price_reports(spark, folder.reports).groupBy("item").agg(F.count("*").alias("report_rows"))
     outcome = (
         F.when(F.isnull("report_rows"), "overwritten")
         .when(~F.col("is_new"), "kept")
         .when(F.col("existed"), "replaced")
         .otherwise("added")
     )
-    return index.join(counted, "item", "left").select(
+    return index.join(count_report_rows(spark, folder.reports), "item", "left").select(
         "item",
         F.concat(slug("item"), F.lit(".csv")).alias("file_name"),
         outcome.alias("outcome"),

@@ -99,12 +99,21 @@ def write_sheets(lines: DataFrame, path: str, order: str) -> None:
 
 def read_price_reports(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of per-item price reports back as history rows, with the name of each row's `report`."""
+    rows = stage(_scan_reports(spark, path), "reports")
+    numbered = annotate(Blocks.plan(rows, ["report"], ["_file", "_row"]), version_no=position())
+    return numbered.select("report", "version_no", *HISTORY_HEADERS)
+
+
+def count_report_rows(spark: SparkSession, path: str) -> DataFrame:
+    """The `report_rows` of each `item` in a folder of per-item price reports."""
+    return _scan_reports(spark, path).groupBy("item").agg(F.count("*").alias("report_rows"))
+
+
+def _scan_reports(spark: SparkSession, path: str) -> DataFrame:
     files = spark.read.schema(_REPORT_SCHEMA).options(**CSV_DIALECT, multiLine=True).csv(literal_glob(path))
     columns = (F.col(header).alias(name) for name, header in HISTORY_HEADERS.items())
     # Every report has an item, so an empty field there is an empty name.
-    rows = stage(files.select(*columns, "report", *text_places()).fillna({"item": ""}), "reports")
-    numbered = annotate(Blocks.plan(rows, ["report"], ["_file", "_row"]), version_no=position())
-    return numbered.select("report", "version_no", *HISTORY_HEADERS)
+    return files.select(*columns, "report", *text_places()).fillna({"item": ""})
 
 
 def _under_headers(headers: Mapping[str, str]) -> list[Column]:
