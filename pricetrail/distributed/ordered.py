@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricetrail.distributed.blocks import BLOCK, Blocks
-from pricetrail.functions.windows import earlier, is_first_row, is_last_row, so_far
+from pricetrail.functions.windows import earlier, is_first_row, is_last_row, so_far, whole
 
 
 @dataclass(frozen=True)
@@ -101,6 +101,26 @@ def greatest_before(value: Column | str) -> Measure:
     )
 
 
+def running_total(value: str) -> Measure:
+    """The sum of a non-null column up to and including the row."""
+    return Measure(
+        local=lambda window: F.sum(value).over(so_far(window)),
+        summary=lambda _: F.sum(value),
+        carry=lambda sums, blocks: F.sum(sums).over(earlier(blocks)),
+        resume=lambda local, carried, _: local + F.zeroifnull(carried),
+    )
+
+
+def group_total(value: str) -> Measure:
+    """The sum of a column over the row's whole group."""
+    return Measure(
+        local=lambda window: F.sum(value).over(whole(window)),
+        summary=lambda _: F.sum(value),
+        carry=lambda sums, blocks: F.sum(sums).over(whole(blocks)),
+        resume=lambda local, carried, _: F.coalesce(carried, local),
+    )
+
+
 def _carried(blocks: Blocks, measures: dict[str, Measure]) -> DataFrame:
     sort_key = F.struct(*blocks.order)
     summaries = (

@@ -4,32 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.distributed.blocks import Blocks
-from pricetrail.distributed.ordered import annotate, position
+from pricetrail.distributed.ordered import annotate, group_total, position
 from pricetrail.distributed.scratch import materialize
+from pricetrail.distributed.sizing import pilot_sample
 from pricetrail.functions.dates import sale_date
 from pricetrail.functions.notation import plain_decimal
 from pricetrail.functions.sales import HOUSE_AND_CREDIT, Exclusions
-from pricetrail.functions.windows import whole
 from pricetrail.operators.price_levels import price_counts
 from pricetrail.operators.selection import complete_sales, nan_as_null, of_items, regular
 
 
 def day_price_counts(lines: DataFrame, exclusions: Exclusions = HOUSE_AND_CREDIT) -> DataFrame:
     """Lines per item, date and price. Rank 1 is the day's most frequent price, the lowest on a tie."""
-    counts = price_counts(regular(complete_sales(lines), exclusions), "item", sale_date().alias("sale_date"))
-    commonest_first = Window.partitionBy("item", "sale_date").orderBy(F.desc("line_count"), "price")
-    return counts.select(
-        "item",
-        "sale_date",
-        F.row_number().over(commonest_first).alias("price_rank"),
-        "price",
-        "line_count",
-        F.sum("line_count").over(whole(commonest_first)).alias("day_lines"),
-    )
+    sales, day = regular(complete_sales(lines), exclusions), sale_date().alias("sale_date")
+    counts, pilot = (price_counts(rows, "item", day) for rows in (sales, pilot_sample(sales)))
+    commonest_first = Blocks.plan(counts, ["item", "sale_date"], [-F.col("line_count"), "price"], pilot)
+    ranked = annotate(commonest_first, price_rank=position(), day_lines=group_total("line_count"))
+    return ranked.select("item", "sale_date", F.col("price_rank").cast("int"), "price", "line_count", "day_lines")
 
 
 def matrix_columns(lines: DataFrame, item: str, exclusions: Exclusions = HOUSE_AND_CREDIT) -> DataFrame:

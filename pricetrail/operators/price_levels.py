@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetrail.distributed.joins import lookup_join
+from pricetrail.distributed.scratch import materialize
 from pricetrail.functions.dates import sale_date, sale_month
 from pricetrail.functions.sales import most_frequent, sale_moment
 from pricetrail.functions.windows import so_far
@@ -63,11 +65,10 @@ def confirmed_monthly_prices(sales: DataFrame, reach: int = 2) -> DataFrame:
 
 def counts_with_usual_price(sales: DataFrame, *detail: Column | str) -> DataFrame:
     """`price_counts` per item, month and `detail`, each with the `usual_price` of its item in that month."""
-    counts = price_counts(sales, "item", sale_month().alias("month_start"), *detail).repartition("item", "month_start")
-    at_price = F.sum("line_count").over(Window.partitionBy("item", "month_start", "price"))
-    commonest_first = Window.partitionBy("item", "month_start").orderBy(F.desc("at_price"), "price")
-    usual = F.first("price").over(commonest_first)
-    return counts.withColumn("at_price", at_price).withColumn("usual_price", usual).drop("at_price")
+    month = ["item", "month_start"]
+    counts = materialize(price_counts(sales, "item", sale_month().alias("month_start"), *detail))
+    at_price = counts.groupBy(*month, "price").agg(F.sum("line_count").alias("line_count"))
+    return lookup_join(counts, at_price.groupBy(*month).agg(most_frequent("price").alias("usual_price")), month)
 
 
 def last_sales(sales: DataFrame, *keys: Column | str) -> DataFrame:

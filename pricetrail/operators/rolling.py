@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.distributed.blocks import Blocks
+from pricetrail.distributed.joins import lookup_join
+from pricetrail.distributed.ordered import annotate, group_total, running_total
+from pricetrail.distributed.scratch import materialize
 from pricetrail.distributed.sizing import task_count
 from pricetrail.functions.dates import sale_date
-from pricetrail.functions.windows import so_far, whole
 from pricetrail.operators.price_levels import price_counts
 from pricetrail.operators.selection import paid_sales
 
@@ -53,22 +55,23 @@ def _from_arrays(counts: DataFrame, window_days: int) -> DataFrame:
 
 def _from_rows(counts: DataFrame, window_days: int) -> DataFrame:
     """For larger items: each count is credited to the days whose window holds it, so no row or task holds them all."""
-    count, price, own_lines = F.col("line_count"), F.col("price"), F.col("own_lines")
-    cheaper_first = Window.partitionBy("item", "sale_date").orderBy("price")
-    upper_half = F.when(2 * F.col("reached") >= F.col("window_lines"), price)
-    return (
+    count, price, day = F.col("line_count"), F.col("price"), ["item", "sale_date"]
+    counts = materialize(counts)
+    credited = materialize(
         counts.repartition(task_count(counts.sparkSession), "item", "price")
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))))
         .groupBy("item", F.date_add("sale_date", "age").alias("sale_date"), "price")
-        .agg(F.sum(count).alias("line_count"), F.sum(F.when(F.col("age") == 0, count)).alias("own_lines"))
-        .withColumn("window_lines", F.sum(count).over(whole(cheaper_first)))
-        .withColumn("reached", F.sum(count).over(so_far(cheaper_first)))
-        .withColumn("median_price", F.min(upper_half).over(whole(cheaper_first)))
-        .where(own_lines.isNotNull())
-        .groupBy("item", "sale_date", "window_lines", "median_price")
+        .agg(F.sum(count).alias("line_count"))
+    )
+    sums = {"reached": running_total("line_count"), "window_lines": group_total("line_count")}
+    passes_half = F.col("window_lines").between(2 * (F.col("reached") - count) + 1, 2 * F.col("reached"))
+    medians = annotate(Blocks.plan(credited, day, ["price"]), **sums).where(passes_half)
+    return (
+        lookup_join(counts, medians.select(*day, "window_lines", price.alias("median_price")), day)
+        .groupBy(*day, "window_lines", "median_price")
         .agg(
-            F.sum(F.when(_is_low(price), own_lines).otherwise(0)).alias("low_lines"),
-            F.sum(F.when(_is_high(price), own_lines).otherwise(0)).alias("high_lines"),
+            F.sum(F.when(_is_low(price), count).otherwise(0)).alias("low_lines"),
+            F.sum(F.when(_is_high(price), count).otherwise(0)).alias("high_lines"),
         )
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricetrail.distributed.joins import with_group_totals
 from pricetrail.functions.dates import day_before, each_day, month_start, sale_date
 from pricetrail.functions.sales import HOUSE_AND_CREDIT, Exclusions, sale_moment
 from pricetrail.functions.windows import so_far
@@ -50,12 +51,10 @@ def history_against_series(
 def lines_against_history(lines: DataFrame) -> DataFrame:
     """Per item and month, how the prices charged compare with those a history shows for the same days."""
     count, price, history_price = F.col("line_count"), F.col("price"), F.col("history_price")
-    closing = F.first("price").over(Window.partitionBy("item", "sale_date").orderBy(F.desc("last_sale")))
+    by_price = complete_sales(lines).groupBy("item", sale_date().alias("sale_date"), "price")
+    counts = by_price.agg(F.count("*").alias("line_count"), F.max(sale_moment()).alias("last_sale"))
     return (
-        complete_sales(lines)
-        .groupBy("item", sale_date().alias("sale_date"), "price")
-        .agg(F.count("*").alias("line_count"), F.max(sale_moment()).alias("last_sale"))
-        .withColumn("history_price", closing)
+        with_group_totals(counts, ["item", "sale_date"], history_price=F.max_by("price", "last_sale"))
         .groupBy("item", month_start("sale_date").alias("month_start"))
         .agg(
             F.sum(count).alias("line_count"),

@@ -46,8 +46,9 @@ def test_measures(blocks, groups):
         values = [row[3] for row in rows]
         known = accumulate(values, lambda held, value: value or held)
         peaks = [None, *accumulate(values, lambda peak, value: max(peak, value or 0))]
-        measures = zip(range(1, len(rows) + 1), [None, *values], [*values[1:], None], known, peaks)
-        expected += [row + measured for row, measured in zip(rows, measures)]
+        sums = list(accumulate(row[2] for row in rows))
+        measures = zip(range(1, len(rows) + 1), [None, *values], [*values[1:], None], known, peaks, sums)
+        expected += [(*row, *measured, sums[-1]) for row, measured in zip(rows, measures)]
 
     annotated = ordered.annotate(
         blocks,
@@ -56,6 +57,8 @@ def test_measures(blocks, groups):
         after=ordered.following("value"),
         known=ordered.last_known(F.col("value")),
         peak=ordered.greatest_before("value"),
+        so_far=ordered.running_total("id"),
+        total=ordered.group_total("id"),
     )
 
     assert_rows(annotated.drop("id_sum"), expected)
