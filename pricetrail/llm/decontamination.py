@@ -2,12 +2,13 @@
 
 Every passage of every document is a BM25 query against the index of the items. An item's threshold is the lowest score
 that any run of its words would get, so no copied run is missed. Each hit is then verified by the word sequences that
-the text around the passage shares with the item's question and with its answer. The index goes to the documents, which
-are never shuffled.
+the text around the passage shares with the item's question and with its answer. The index goes to the documents, so
+the search needs no shuffle.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,7 @@ from pricetrail.distributed.scratch import stage
 from pricetrail.llm.arrays import between, distinct, gram_hashes, owners_of, ranges, run_starts, scramble
 from pricetrail.llm.batches import lists, records, text_udf
 from pricetrail.llm.bm25 import BlockMaxIndex, bm25_postings
+from pricetrail.llm.rows import attach, measured, row_key, spare_name
 from pricetrail.llm.words import AT_PUNCTUATION_LOWERED, Words
 
 _LEAKS = (
@@ -66,30 +68,41 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), i
     repeated items count once. A null or empty text has no leaks. A benchmark of more than `index_bytes` of text is
     indexed in shards of about that size, which the documents pass one after the other.
     """
-    return _with_leaks(docs.drop("leaks"), items, rule, index_bytes).select("row.*", "leaks")
+    return _with_leaks(docs, "leaks", items, rule, index_bytes)
 
 
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), index_bytes: int = 4 << 20
 ) -> DataFrame:
     """Keep the documents in which `find_leaks` finds nothing."""
-    return _with_leaks(docs, items, rule, index_bytes).where(F.size("leaks") == 0).select("row.*")
-
-
-def _with_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule, index_bytes: int) -> DataFrame:
+    leaks = spare_name()
+    return _with_leaks(docs, leaks, items, rule, index_bytes).where(F.size(leaks) == 0).drop(leaks)
+
+
+def _with_leaks(docs: DataFrame, name: str, items: DataFrame, rule: LeakRule, index_bytes: int) -> DataFrame:
+    """Each shard but the first gets a scan of its own and stores what it finds, so a task holds one index at a time."""
+    shards, found = _shards(items, rule, index_bytes), None
+    first = next(shards, None)
+    leaks = first.leaks_in("text") if first else F.array().cast(_LEAKS)
+    for shard in shards:
+        more = stage(docs.select(row_key().alias("key"), F.explode(shard.leaks_in("text")).alias("leak")), "leaks")
+        found = more if found is None else found.union(more)
+    if found is None:
+        return docs.withColumn(name, F.sort_array(leaks))
+    by_document = measured(stage(found.groupBy("key").agg(F.collect_set("leak").alias(name)), "leaks"))
+    combined = F.concat(leaks, F.coalesce(name, F.array()))
+    return attach(docs, row_key(), by_document).withColumn(name, F.sort_array(combined))
+
+
+def _shards(items: DataFrame, rule: LeakRule, index_bytes: int) -> Iterator[_Benchmark]:
     parts = (F.coalesce(F.col(part).cast("string"), F.lit("")).alias(part) for part in ("question", "answer"))
     items = stage(items.select(F.col("item_id").cast("long"), *parts).distinct(), "items")
     n_bytes = items.agg(F.sum(F.octet_length(F.concat("question", "answer")) + 16)).first()[0] or 0
     n_shards = -(-n_bytes // index_bytes)
-    rows = docs.select(F.struct("*").alias("row"), F.array().cast(_LEAKS).alias("leaks"))
     for shard in range(n_shards):
         own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_shards)) == shard).toArrow()
-        own = own.filter(_item_words(own).counts >= rule.min_item_words)
-        if len(own):
-            # Writing the rows out between shards keeps one index at a time in an executor's memory.
-            earlier = stage(rows, "leaks") if shard else rows
-            rows = earlier.withColumn("leaks", F.concat("leaks", _Benchmark(own, rule).leaks_in(F.col("row.text"))))
-    return rows.withColumn("leaks", F.sort_array("leaks"))
+        if len(own := own.filter(_item_words(own).counts >= rule.min_item_words)):
+            yield _Benchmark(own, rule)
 
 
 def _split(texts: pa.Array) -> Words:
@@ -116,7 +129,7 @@ class _Benchmark:
         order = np.argsort(keys)
         self._grams, self._gram_places = keys[order], words.places[starts][order]
 
-    def leaks_in(self, text: Column) -> Column:
+    def leaks_in(self, text: Column | str) -> Column:
         return text_udf(self._leaks, _LEAKS)(text)
 
     def _build_index(self, words: Words, terms: np.ndarray) -> BlockMaxIndex:

@@ -22,18 +22,19 @@ def measured(table: DataFrame) -> DataFrame:
 
 def attach(rows: DataFrame, key: Column, table: DataFrame, how: str = "left") -> DataFrame:
     """Join `rows` to the `key` column of a table, whose other columns replace any of the same name."""
-    spare = _spare_name()
+    spare = spare_name()
     renamed = table.withColumnRenamed("key", spare)
     return rows.drop(*renamed.columns).join(renamed, key == F.col(spare), how).drop(spare)
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add each field of a struct as a column."""
-    spare = _spare_name()
+    spare = spare_name()
     extended = rows.withColumn(spare, record)
     fields = {name: F.col(spare)[name] for name in extended.schema[spare].dataType.names}
     return extended.withColumns(fields).drop(spare)
 
 
-def _spare_name() -> str:
+def spare_name() -> str:
+    """A name for a helper column that no table has already."""
     return f"_{uuid.uuid4().hex}"
