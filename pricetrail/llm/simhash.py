@@ -57,7 +57,7 @@ def drop_near_duplicates(
     members, leaders = _grouped(docs, shingle_words, max_distance, tile_size)
     tally = members.join(leaders, "root").groupBy("key", (F.col("key") == F.col("leader")).alias("leads")).count()
     surplus = stage(tally.where(~F.col("leads") | (F.col("count") > 1)), "surplus")
-    kept = attach(docs, row_key(), measured(surplus.select("key")), "left_anti")
+    kept = attach(docs, row_key(), surplus.select("key").hint("merge"), "left_anti")
     repeated_leaders = surplus.where("leads").select("key")
     if repeated_leaders.isEmpty():
         return kept
@@ -89,13 +89,13 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tile_size:
     prints = stage(docs.select(row_key().alias("key"), simhash("text", shingle_words).alias("fingerprint")), "simhash")
     by_id = F.struct(F.col("key.doc_id").isNull(), "key")
     firsts = stage(prints.groupBy("fingerprint").agg(F.min_by("key", by_id).alias("key")), "fingerprints")
-    roots = measured(linked_fingerprints(firsts.select("fingerprint"), max_distance, tile_size))
+    roots = linked_fingerprints(firsts.select("fingerprint"), max_distance, tile_size).hint("merge")
 
     def rooted(rows: DataFrame) -> DataFrame:
         return rows.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
     leaders = stage(rooted(firsts).groupBy("root").agg(F.min_by("key", by_id).alias("leader")), "leaders")
-    return rooted(prints), measured(leaders)
+    return rooted(prints), leaders.hint("merge")
 
 
 def _keyed(fingerprints: DataFrame, homes_only: bool) -> DataFrame:
