@@ -1,8 +1,9 @@
 """Preparing text for the training of language models: filtering, deduplication, scoring, mixing and token output.
 
 Operators take a DataFrame of documents with an integer `doc_id` and a `text`. Unless one says otherwise, a null text
-counts as empty, null and repeated ids are allowed, and every input row gets its own result. Other columns play no part,
-and where an operator adds a column whose name is taken, it replaces the old one.
+counts as empty, a text of any length is taken whole, null and repeated ids are allowed, and every input row gets its
+own result, so an empty table gives an empty one. Other columns play no part, and where an operator adds a column whose
+name is taken, it replaces the old one.
 """
 
 import sys
