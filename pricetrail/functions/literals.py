@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def constant(values: Sequence[object], data_type: str) -> Column:
-    """An array literal of the given type. Unlike `F.lit`, it takes structs and is one expression whatever its size."""
+def constant(values: Sequence[object] | Mapping[object, object], data_type: str) -> Column:
+    """An array or map of the given type. Unlike `F.lit`, it takes structs and is one expression whatever its size."""
     return F.from_json(F.lit(json.dumps(values, default=str)), data_type, {"mode": "FAILFAST"})
 
 

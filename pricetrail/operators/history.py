@@ -20,7 +20,6 @@ from pricetrail.distributed.scratch import stage
 from pricetrail.distributed.sizing import pilot_sample
 from pricetrail.functions.dates import day_before, sale_date
 from pricetrail.functions.sales import BOTTLE, OPEN_END, known_price, price_differs, sale_order
-from pricetrail.operators.period import origin_date
 from pricetrail.operators.price_levels import usual_prices
 from pricetrail.operators.selection import complete_sales, named, tagged
 

@@ -8,7 +8,9 @@ ever changed or removed, so readers are never disturbed. A table must have one w
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,7 +19,8 @@ from pyspark.sql.types import StructType
 
 from pricetrail.distributed.files import finished_folders, literal_glob, partition_values
 from pricetrail.distributed.scratch import materialize
-from pricetrail.functions.literals import empty_table
+from pricetrail.functions.literals import constant, empty_table
+from pricetrail.functions.windows import whole
 
 _FULL = "full"
 _CHANGES = "changes"
@@ -30,6 +33,11 @@ class _Update(NamedTuple):
     path: str
 
 
+class _Piece(NamedTuple):
+    level: int
+    path: str
+
+
 class _StoredTable:
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
         self._spark = spark
@@ -64,10 +72,10 @@ class _StoredTable:
         name = f"{number:012d}-{kind}-{uuid.uuid4().hex[:12]}"
         earlier, self._finished = self._finished or finished_folders(self._spark, self._path), None
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*{_PIECE} & {*rows.columns}).parquet(f"{self._path}/{name}")
+        writer.parquet(f"{self._path}/{name}", partitionBy=_PIECE if _PIECE in rows.columns else None)
         self._finished = [*earlier, name]
 
-    def _scan(self, updates: Sequence[_Update], schema: str) -> DataFrame:
+    def _scan(self, updates: Sequence[_Update | _Piece], schema: str) -> DataFrame:
         if not updates:
             return empty_table(self._spark, schema)
         reader = self._spark.read.schema(schema).option("recursiveFileLookup", True)
@@ -168,17 +176,29 @@ class KeyedTable(_StoredTable):
 class PartitionedTable(_StoredTable):
     """A keyed table in numbered partitions, for streams: a batch reads and writes only the partitions it touches.
 
-    An upsert adds a piece to each of those. One that has `compact_after` pieces already is written whole instead.
+    An upsert adds a piece to each of those. Every `fan_in` pieces of one level are merged into one of the next, so a
+    row is rewritten only a few times. An upsert that also removes rows merges the whole partition, to be rid of them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], by: Column, compact_after: int = 8
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        by: Column,
+        latest_by: str = "_update",
+        summed: Sequence[str] = (),
+        fan_in: int = 6,
     ) -> None:
-        """`by` gives a row's partition, a non-null integer that depends on its `keys` alone."""
+        """`by` gives a row's partition, a non-null integer that depends on its `keys` alone.
+
+        Of the rows with one key, the last written counts, or the one that is greatest in `latest_by`. The columns
+        `summed` are added up over all of them.
+        """
         super().__init__(spark, path, schema)
-        self._keys = list(keys)
-        self._by = by
-        self._compact_after = compact_after
+        self._keys, self._by, self._latest_by, self._summed, self._fan_in = list(keys), by, latest_by, summed, fan_in
+        self._piece_schema = f"{schema}, _deleted boolean, _update bigint"
         self._piece_names: dict[str, list[str]] = {}
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
@@ -188,43 +208,54 @@ class PartitionedTable(_StoredTable):
     def read(self, wanted: Callable[[int], bool] = lambda _: True, before: int | None = None) -> DataFrame:
         """The rows of the `wanted` partitions, now or as they stood before update `before`."""
         chosen = [pieces for partition, pieces in self._live_pieces(before).items() if wanted(partition)]
-        every_piece = [piece for pieces in chosen for piece in pieces]
-        rows = self._scan(every_piece, f"{self._schema}, _deleted boolean, _update bigint")
-        if len(every_piece) > len(chosen):
-            age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("_update")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
+        rows = self._scan([piece for pieces in chosen for piece in pieces], self._piece_schema)
+        if any(len(pieces) > 1 for pieces in chosen):
+            rows = self._one_per_key(rows)
         return rows.where(~F.col("_deleted")).select(*self.columns)
 
     def upsert(self, rows: DataFrame, number: int, instead_of: DataFrame | None = None) -> None:
         """Insert or replace `rows` by key and remove the rows `instead_of`, unless update `number` is already there."""
         if self._is_repeat(number):
             return
-        changes = rows.select(*self.columns, F.lit(False).alias("_deleted"))
+        changes, key = rows.select(*self.columns, F.lit(False).alias("_deleted")), F.struct(*self._keys)
         if instead_of is not None:
-            changes = self._added_to(materialize(changes), instead_of, deleted=True)
-        crowded = {part for part, pieces in self._live_pieces().items() if len(pieces) >= self._compact_after}
-        if crowded:
             changes = materialize(changes)
-            crowded &= self.partitions_of(changes)
-            changes = self._added_to(changes, self.read(crowded.__contains__), deleted=False)
-        piece = F.concat_ws("_", self._by, F.when(self._by.isin(*crowded), _FULL).otherwise(_CHANGES))
-        stamped = changes.withColumns({"_update": F.lit(number).cast("long"), _PIECE: piece})
-        self._write(stamped.hint("rebalance", _PIECE), number, _CHANGES)
-
-    def _added_to(self, changes: DataFrame, others: DataFrame, deleted: bool) -> DataFrame:
-        """The changes, and those of the `others` whose key is not among them."""
-        key = F.struct(*self._keys)
-        rest = others.join(changes.select(key.alias("_changed")), key == F.col("_changed"), "left_anti")
-        return changes.unionByName(rest.select(*self.columns, F.lit(deleted).alias("_deleted")))
-
-    def _live_pieces(self, before: int | None = None) -> dict[int, list[_Update]]:
-        """Per partition, its last whole copy and the pieces after it."""
-        live: dict[int, list[_Update]] = {}
+            gone = instead_of.join(changes.select(key.alias("_kept")), key == F.col("_kept"), "left_anti")
+            changes = changes.unionByName(gone.select(*self.columns, F.lit(True).alias("_deleted")))
+        changes = changes.withColumn("_update", F.lit(number).cast("long"))
+        changes, levels = self._with_due_pieces(changes, wholly=instead_of is not None)
+        level = F.zeroifnull(F.try_element_at(constant(levels, "map<string, int>"), self._by.cast("string")))
+        placed = changes.withColumn(_PIECE, F.concat_ws("_", self._by, level))
+        self._write(placed.hint("rebalance", _PIECE), number, _CHANGES)
+
+    def _with_due_pieces(self, changes: DataFrame, wholly: bool) -> tuple[DataFrame, dict[int, int]]:
+        """The changes merged with the pieces that they are to replace, and the new level of those partitions."""
+        live, levels = self._live_pieces(), {}
+        for partition, pieces in live.items():
+            per_level = Counter(piece.level for piece in pieces)
+            if free := next(level for level in count() if per_level[level] < self._fan_in - 1):
+                levels[partition] = max(per_level) + 1 if wholly else free
+        if not levels:
+            return changes, levels
+        changes = materialize(changes)
+        levels = {partition: levels[partition] for partition in levels.keys() & self.partitions_of(changes)}
+        due = [piece for partition, level in levels.items() for piece in live[partition] if piece.level < level]
+        older = self._one_per_key(self._scan(due, self._piece_schema))
+        return self._one_per_key(changes.unionByName(older.where(~F.col("_deleted")) if wholly else older)), levels
+
+    def _one_per_key(self, rows: DataFrame) -> DataFrame:
+        latest_first = Window.partitionBy(*self._keys).orderBy(F.desc(self._latest_by))
+        totals = {name: F.sum(name).over(whole(latest_first)) for name in self._summed}
+        return rows.withColumns({"_age": F.row_number().over(latest_first), **totals}).where("_age = 1").drop("_age")
+
+    def _live_pieces(self, before: int | None = None) -> dict[int, list[_Piece]]:
+        """Per partition, the pieces that no later one of a higher level has replaced."""
+        live: dict[int, list[_Piece]] = {}
         for update in self._updates(before):
             if update.path not in self._piece_names:
                 self._piece_names[update.path] = partition_values(self._spark, update.path)
             for name in self._piece_names[update.path]:
-                partition, kind = name.split("_")
-                earlier = [] if kind == _FULL else live.get(int(partition), [])
-                live[int(partition)] = [*earlier, _Update(update.number, kind, f"{update.path}/{_PIECE}={name}")]
+                partition, level = map(int, name.split("_"))
+                kept = [piece for piece in live.get(partition, []) if piece.level >= level]
+                live[partition] = [*kept, _Piece(level, f"{update.path}/{_PIECE}={name}")]
         return live

@@ -15,6 +15,7 @@ from pricetrail.sources.deliveries import delivery_text
 from pricetrail.sources.tables import SALE_FIELDS, TEXT_FIELDS
 from pricetrail.streaming.job import StreamJob
 
+_RANGE_BITS = 27
 _UNDATED_PARTITIONS = 16
 
 
@@ -22,32 +23,28 @@ class LineUpdateStream(StreamJob):
     """The latest state of each line in the update feed, with its number of distinct updates.
 
     Redeliveries are dropped against a log of the updates seen. Streaming `dropDuplicates` would do the same, but it
-    sends every copy of an update to one task. Both tables are stored in ranges of `range_lines` ids, which rise with
-    arrival, and a batch reads only the ranges that it has updates for.
+    sends every copy of an update to one task. A batch reads that log only between its own least and greatest update,
+    and its states are combined with the stored ones by the table. Both are stored by ranges of ids.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, range_lines: int = 10_000_000) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        by_range, update = F.floor(F.col("line_id") / range_lines), "line_id bigint, update_id bigint"
-        self._seen = PartitionedTable(spark, f"{folder}/updates", update, ["line_id", "update_id"], by_range)
-        state = f"{update}, update_count bigint, voided boolean, {SALE_FIELDS}"
-        self._states = PartitionedTable(spark, f"{folder}/line_states", state, ["line_id"], by_range)
+        by_update, by_line = (F.shiftright(name, _RANGE_BITS) for name in ("update_id", "line_id"))
+        self._seen = PartitionedTable(spark, f"{folder}/updates", "update_id bigint", ["update_id"], by_update)
+        state = f"line_id bigint, update_id bigint, update_count bigint, voided boolean, {SALE_FIELDS}"
+        self._states = PartitionedTable(
+            spark, f"{folder}/line_states", state, ["line_id"], by_line, latest_by="update_id", summed=["update_count"]
+        )
 
     def store(self, batch: DataFrame, number: int) -> None:
-        is_touched = self._states.partitions_of(batch).__contains__
-        seen = self._seen.read(is_touched, before=number)
+        least, greatest = batch.agg(F.min("update_id"), F.max("update_id")).first()
+        if least is None:
+            return
+        ranges = range(least >> _RANGE_BITS, (greatest >> _RANGE_BITS) + 1)
+        seen = self._seen.read(ranges.__contains__, before=number).where(F.col("update_id").between(least, greatest))
         fresh = materialize(batch.distinct().join(seen, "update_id", "left_anti"))
-        lines = fresh.select("line_id").distinct()
-        stored = self._states.read(is_touched, before=number).join(lines, "line_id", "left_semi")
-        latest = F.max(F.struct("update_id", "voided", *HEADERS))
-        states = (
-            deciding_updates(fresh)
-            .unionByName(stored)
-            .groupBy("line_id")
-            .agg(F.sum("update_count").alias("update_count"), latest.alias("latest"))
-        )
         self._seen.upsert(fresh, number)
-        self._states.upsert(states.select("line_id", "update_count", "latest.*"), number)
+        self._states.upsert(deciding_updates(fresh), number)
 
     def result(self) -> DataFrame:
         return self._states.read()

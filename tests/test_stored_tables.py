@@ -40,7 +40,7 @@ def test_upserts_and_removals_across_compaction(spark, tmp_path):
 
 def test_a_partitioned_table_reads_and_compacts_only_the_partitions_in_use(spark, tmp_path):
     by_tens = F.floor(F.col("key") / 10)
-    table = PartitionedTable(spark, str(tmp_path / "table{1}"), SCHEMA, ["key"], by_tens, compact_after=2)
+    table = PartitionedTable(spark, str(tmp_path / "table{1}"), SCHEMA, ["key"], by_tens, fan_in=2)
     content = {-5: "calm", 25: "to go"}
     table.upsert(frame(spark, SCHEMA, list(content.items())), 0)
     calm_files = table.read(lambda partition: partition < 0).inputFiles()
@@ -57,6 +57,17 @@ def test_a_partitioned_table_reads_and_compacts_only_the_partitions_in_use(spark
     assert len(table.read(lambda partition: partition == 0).inputFiles()) <= 2
 
 
+def test_pieces_are_merged_level_by_level_without_counting_a_row_twice(spark, tmp_path):
+    schema, versions = "key int, version int, hits bigint", [3, 9, 1, 4, 2, 5, 0]
+    table = PartitionedTable(spark, str(tmp_path), schema, ["key"], F.lit(0), "version", ["hits"], fan_in=2)
+
+    for number, version in enumerate(versions):
+        table.upsert(frame(spark, schema, [(7, version, 1)]), number)
+
+        assert len(table.read().inputFiles()) == (number + 1).bit_count()
+    assert_rows(table.read(), [(7, 9, len(versions))])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.replace(frame(spark, SCHEMA, [(1, "kept")]))

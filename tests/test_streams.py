@@ -84,7 +84,7 @@ def test_shuffled_batches_with_crashes(name, replays, awkward_dir, request):
 def period_of_input(job_type, number):
     """The rows of the `number`th four weeks of a steady feed that arrives in order."""
     times = [datetime(2020, 1, 2) + timedelta(weeks=4 * number, hours=3 * at) for at in range(200)]
-    lines = [sale(10**7 * number + at, time, f"{at % 5} Btl", float(at % 3)) for at, time in enumerate(times)]
+    lines = [sale(200 * number + at, time, f"{at % 5} Btl", float(at % 3)) for at, time in enumerate(times)]
     if job_type is LineUpdateStream:
         return "till_updates", [(line[0], line[0], "put", *line[1:]) for line in lines]
     if job_type is DeliveryStream:
