@@ -31,7 +31,7 @@ _PIECE_BYTES = 4 << 20
 # Sixteenths of the documents after which the copies are averaged. The short first stretch gives them a common basis.
 _STRETCHES = (0, 1, 16)
 _FIRST_BATCH, _BATCH_GROWTH, _FULL_BATCH = 512, 32, 8192
-_MODELS_PER_TASK = 32
+_MODELS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
