@@ -49,7 +49,8 @@ class BatchEncoder:
         """
         slices = list(piece_slices(texts))
         cut = [self._cut(texts[rows]) for rows in slices]
-        parts = pa.chunked_array([strings for strings, _ in cut], pa.large_string())
+        # A spare empty word at the end gives Arrow a dictionary even if all texts are empty.
+        parts = pa.chunked_array([*(strings for strings, _ in cut), [""]], pa.large_string())
         words = parts.dictionary_encode().combine_chunks()
         known, done = self._encode_each(words.dictionary), 0
         for rows, (strings, first_words) in zip(slices, cut):

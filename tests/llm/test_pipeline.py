@@ -71,8 +71,9 @@ def outputs(spark, corpus_dir):
 
 @pytest.fixture(scope="module")
 def empty_runs(request, spark, tmp_path_factory):
-    empty_dir = write_corpus(tmp_path_factory.mktemp("empty-corpus"), [], [])
-    yield from run_cases_ahead(request, lambda name: JOBS[name](spark.newSession(), empty_dir).collect())
+    blanks = [(1, None, "north", "web"), (2, "", "north", None)]
+    folders = {n: write_corpus(tmp_path_factory.mktemp("blank"), blanks[:n], [(1, ITEM)][:n]) for n in (0, 2)}
+    yield from run_cases_ahead(request, lambda name, n_rows: JOBS[name](spark.newSession(), folders[n_rows]).collect())
 
 
 def test_each_stage_removes_what_it_is_for_and_no_clean_document(outputs):
@@ -99,5 +100,6 @@ def test_a_run_equals_its_stages_and_leaves_a_store(spark, corpus_dir, outputs,
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_empty_results(name, empty_runs, request):
-    assert empty_runs[request.node.name].result() == []
+@pytest.mark.parametrize("n_rows", [0, 2])
+def test_empty_tables_and_tables_of_only_empty_texts(name, n_rows, empty_runs, request):
+    assert len(empty_runs[request.node.name].result()) == (0 if name == "run" else n_rows)

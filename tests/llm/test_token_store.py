@@ -105,6 +105,12 @@ def test_a_large_end_id_widens_the_ids(spark, tokenizer, tmp_path):
     assert store.get(1).tolist() == [*ids_of(tokenizer, "wide")[:-1], 70_000]
 
 
+def test_a_shard_of_only_empty_texts_holds_their_end_ids(spark, tmp_path):
+    store = write_token_store(documents(spark, [(1, None), (2, "")]), tmp_path / "store", default_tokenizer())
+
+    assert [store.get(doc_id).tolist() for doc_id in (1, 2)] == [[0], [0]]
+
+
 def test_an_existing_folder_is_never_overwritten(spark, folder):
     with pytest.raises(FileExistsError):
         write_token_store(documents(spark, []), folder, default_tokenizer())
