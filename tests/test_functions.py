@@ -51,7 +51,7 @@ def test_report_names_stay_distinct_and_fit_a_file_system(spark):
     items = ["", "?", "é", "è", "e", "\N{CJK UNIFIED IDEOGRAPH-20000}" * 300, "x" * 300 + "a", "x" * 300 + "b"]
 
     unique = applied(spark, names.unique_report_name, items).values()
-    plain = applied(spark, names.ascii_name, unique).values()
+    plain = applied(spark, names.report_name, [*items, "x" * 248, "x" * 249])
 
-    assert len(set(plain)) == len(items) and all(name.isascii() for name in plain)
-    assert all(len(f"report={name}".encode()) <= 255 for name in unique)
+    assert len(set(unique)) == len(items) and plain["x" * 248] == "x" * 248
+    assert all(len(f"report={name}".encode()) <= 255 for name in [*unique, *plain.values()])
