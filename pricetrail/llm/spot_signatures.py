@@ -2,6 +2,8 @@
 
 A signature is a common word together with the chain of content words after it. Prose is full of such spots, while menus
 and link lists have few, so a fingerprint mostly describes a page's main text.
+
+Across a corpus, equal sets collapse into classes, which meet in inverted lists per length partition and signature.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.distributed.components import component_roots
+from pricetrail.distributed.joins import Lookup, lookup_join, with_group_totals
 from pricetrail.distributed.scratch import stage
 from pricetrail.llm.rows import measured
 
@@ -26,6 +30,9 @@ COMMON_WORDS = (
 
 # Keeps rounding from pruning a pair that is exactly at a threshold.
 _SLACK = 1e-9
+_LIST = ["partition", "signature"]
+# How many of a set's preceding signatures an entry carries, to tell that a pair has met in an earlier list.
+_REMEMBERED = 4
 
 
 @dataclass(frozen=True)
@@ -63,23 +70,43 @@ class SpotSigs:
             {f"near_{name}": likeness(F.col("signatures"), F.col(f"{name}_signatures"), floor) for name in others}
         )
 
-    def match(self, docs: DataFrame, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    def group(self, docs: DataFrame, threshold: float = 0.8, tile_size: int = 512) -> DataFrame:
+        """One row per input row: `doc_id`, and `component_id`, the least id that a chain of `match` links leads to.
+
+        A flood of near copies is never paired up. Each set is first compared with one pivot per list, which joins most
+        of a flood. Then only the sets outside a list's largest group are compared with the rest of it, so no chain is
+        lost. Null and empty texts form one group, and a group of only rows without an id has a null id.
+        """
+        members, sets = self._classes(docs)
+        entries = _inverted_lists(sets.table, threshold)
+        joined = stage(_links(_pivot_pairs(entries), sets, threshold), "pivot-links")
+        grouped = stage(_with_roots(entries, joined), "grouped-lists")
+        open_pairs = _candidates(_outsiders(grouped), grouped, threshold, tile_size).where("root != other_root")
+        links = joined.union(stage(_links(open_pairs, sets, threshold), "links"))
+        led = with_group_totals(_with_roots(members, links), ["root"], component_id=F.min("doc_id"))
+        return led.select("doc_id", "component_id")
+
+    def match(self, docs: DataFrame, threshold: float = 0.8, tile_size: int = 512) -> tuple[DataFrame, DataFrame]:
         """Find all documents whose signature sets have a Jaccard similarity of at least `threshold`.
 
+        Many different but similar texts have quadratically many links; `group` does without listing them. `tile_size`
+        is the number of sets beyond which a list is split over tasks. It never changes the result.
+
         Returns:
             The members: `doc_id` and `class_id` for every input row. Documents with equal sets, empty ones too, form a
             class, named by a digest of the set.
             The links between classes: `class_id`, the greater `other_class_id` and their `likeness`.
         """
+        members, sets = self._classes(docs)
+        entries = _inverted_lists(sets.table, threshold)
+        pairs = _candidates(entries, entries, threshold, tile_size).where("class_id < other_class_id")
+        return members, _links(pairs, sets, threshold)
+
+    def _classes(self, docs: DataFrame) -> tuple[DataFrame, Lookup]:
+        """Each row's `doc_id` and `class_id`, and the `signatures` of each class."""
         signed = docs.select("doc_id", self.signatures("text").alias("signatures"))
         members = stage(signed.withColumn("class_id", F.md5(fingerprint_text(F.col("signatures")))), "signatures")
-        classes = stage(members.drop("doc_id").dropDuplicates(["class_id"]), "classes")
-        sets = measured(classes)
-        others = sets.select(F.col("class_id").alias("other_class_id"), F.col("signatures").alias("other_signatures"))
-        pairs = _candidates(classes, threshold).join(sets, "class_id").join(others, "other_class_id")
-        verdict = likeness(F.col("signatures"), F.col("other_signatures"), threshold).alias("likeness")
-        links = pairs.select("class_id", "other_class_id", verdict).where(F.col("likeness") > 0)
-        return members.select("doc_id", "class_id"), links
+        return members.drop("signatures"), Lookup(members.drop("doc_id").dropDuplicates(["class_id"]), ["class_id"])
 
     def _sorted_out(self, words: Column) -> Column:
         """The words, the places of the anchors among them, and the content words."""
@@ -127,24 +154,85 @@ def likeness(one: Column, other: Column, floor: float) -> Column:
     return F.when(longer == 0, 1.0).when(may_reach, intersected).otherwise(0.0)
 
 
-def _candidates(classes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs of classes in neighbouring partitions that share one of their rarest signatures.
+def _inverted_lists(classes: DataFrame, threshold: float) -> DataFrame:
+    """An entry for each of a set's rarest signatures, in its own partition and as a guest in the next.
 
     A set needs to list only so many that a partner lacking all of them falls short. Rarest first keeps boilerplate out
-    of the lists.
+    of the lists. An entry tells how many signatures are `remaining` from it on, and the last few `earlier` ones.
     """
     postings = classes.select("class_id", F.explode("signatures").alias("signature"))
-    common = measured(stage(postings.groupBy("signature").count().where(F.col("count") > 1), "common-signatures"))
-    counted = postings.join(common, "signature", "left").groupBy("class_id")
+    common = postings.groupBy("signature").count().where(F.col("count") > 1)
+    counted = lookup_join(postings, common, ["signature"], "left").groupBy("class_id")
     ranked = counted.agg(F.sort_array(F.collect_list(F.struct("count", "signature"))).alias("rarest_first"))
-    size = F.size("rarest_first")
+    size, place = F.size("rarest_first"), F.col("place")
     prefix = F.slice("rarest_first", 1, (size - F.ceil(size * (threshold - _SLACK)) + 1).cast("int"))
-    listed = ranked.select("class_id", length_partition(size, threshold).alias("partition"), F.inline(prefix))
-    index = stage(listed.where(F.col("count").isNotNull()).drop("count"), "signature-lists")
-    nearby = F.explode(F.sequence(F.col("partition") - 1, F.col("partition") + 1)).alias("partition")
-    probes = index.select(F.col("class_id").alias("other_class_id"), nearby, "signature")
-    met = index.join(probes.hint("merge"), ["partition", "signature"]).select("class_id", "other_class_id")
-    return met.where(F.col("class_id") < F.col("other_class_id")).distinct()
+    listed = ranked.select("*", F.posexplode(prefix).alias("place", "entry")).where(F.col("entry.count").isNotNull())
+    n_earlier = F.least(place, F.lit(_REMEMBERED))
+    entries = listed.select(
+        "class_id",
+        "entry.signature",
+        size.alias("size"),
+        (size - place).alias("remaining"),
+        F.slice("rarest_first", place - n_earlier + 1, n_earlier)["signature"].alias("earlier"),
+    ).withColumn("is_guest", F.explode(F.lit([False, True])))
+    partition = length_partition(F.col("size"), threshold) + F.col("is_guest").cast("int")
+    return stage(entries.withColumn("partition", partition), "signature-lists")
+
+
+def _pivot_pairs(entries: DataFrame) -> DataFrame:
+    """Pair each entry with one member of its list. Every list draws its own, so a set gets several tries."""
+    pivot = F.min_by("class_id", F.xxhash64("class_id", *_LIST))
+    return with_group_totals(entries.select(*_LIST, "class_id"), _LIST, other_class_id=pivot)
+
+
+def _with_roots(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Add `root`, the least class that the links connect a row's class to."""
+    roots = component_roots(links, "class_id", "other_class_id").withColumnRenamed("node", "class_id")
+    return lookup_join(rows, roots, ["class_id"], "left").withColumn("root", F.coalesce("root", "class_id"))
+
+
+def _outsiders(grouped: DataFrame) -> DataFrame:
+    """The entries outside the largest group of their list. Of two entries in different groups, at least one is."""
+    sizes = grouped.groupBy(*_LIST, "root").count()
+    largest = sizes.groupBy(*_LIST).agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    return stage(lookup_join(grouped, largest, _LIST).where("root != largest").drop("largest"), "outsiders")
+
+
+def _candidates(seekers: DataFrame, entries: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """Each seeker with the entries of its list that could still reach the threshold, as columns `other_<name>`."""
+    sides = seekers.select(*_LIST, F.lit(True).alias("seeks")).union(entries.select(*_LIST, F.lit(False)))
+    rows, columns = (F.ceil(F.count_if(side) / tile_size) for side in (F.col("seeks"), ~F.col("seeks")))
+    grids = sides.groupBy(*_LIST).agg(rows.alias("rows"), columns.alias("columns"))
+    crowded = measured(stage(grids.where(F.col("rows") * F.col("columns") > 1), "crowded"))
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        n_own, n_other = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (own, other))
+        placed = side.join(crowded, _LIST, "left").withColumn(own, F.pmod(F.xxhash64("class_id"), n_own))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1))).drop("rows", "columns")
+
+    names = {name: f"other_{name}" for name in entries.columns if name not in _LIST}
+    sought = lookup_join(entries, seekers.select(*_LIST).distinct(), _LIST, "left_semi")
+    residents = tiled(sought, "column", "row").withColumnsRenamed(names).hint("merge")
+    needed = (threshold / (1 + threshold) - _SLACK) * (F.col("size") + F.col("other_size"))
+    return (
+        tiled(seekers, "row", "column")
+        .join(residents, [*_LIST, "row", "column"])
+        .where(~(F.col("is_guest") & F.col("other_is_guest")))
+        .where(F.least("remaining", "other_remaining") >= needed)
+        .where(~F.arrays_overlap("earlier", "other_earlier"))
+    )
+
+
+def _links(pairs: DataFrame, sets: Lookup, threshold: float) -> DataFrame:
+    """The distinct pairs of different classes that reach the threshold, the lesser first, with their `likeness`."""
+    ends = ("class_id", "other_class_id")
+    ordered = pairs.where("class_id != other_class_id").select(F.greatest(*ends), F.least(*ends))
+    halves = sets.join(stage(ordered.toDF("class_id", "lesser").distinct(), "pairs"))
+    turned = halves.select("lesser", "class_id", "signatures").toDF(*ends, "other_signatures")
+    verdict = likeness(F.col("signatures"), F.col("other_signatures"), threshold)
+    # A plain filter would be pushed into the join, and the sets intersected once more for the output.
+    reached = F.explode(F.array_remove(F.array(verdict), 0.0))
+    return sets.join(turned).select(*ends, reached.alias("likeness"))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:

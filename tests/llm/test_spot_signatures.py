@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
 import pytest
@@ -28,6 +29,13 @@ def signatures(text, chain_length=2, spot_distance=1):
     )
 
 
+def reworded(text, seed, n_edits):
+    words = text.split()
+    for place in random.Random(seed).sample(range(len(words)), n_edits):
+        words[place] = "edited"
+    return " ".join(words)
+
+
 def jaccard(one, other):
     return len(one & other) / len(one | other) if one or other else 1.0
 
@@ -66,5 +74,35 @@ def test_matching_loses_no_link_between_different_texts(request, session, thresh
     assert links and sorted(map(tuple, links)) == [pair for pair in pairs if pair[2] >= threshold]
 
 
-def test_an_empty_table_has_no_members_and_no_links(spark):
-    assert [table.count() for table in SpotSigs().match(documents(spark, []))] == [0, 0]
+@pytest.mark.parametrize(("session", "threshold", "tile_size"), [("spark", 0.8, 512), ("scattered", 0.7, 4)])
+def test_groups_are_the_components_of_all_links(request, session, threshold, tile_size):
+    borderline = [reworded(prose(50, 120), seed, 2 + seed % 9) for seed in range(120)]
+    rows = [*enumerate([*VERSIONS, *borderline]), *(row[:2] for row in ODD_ROWS)]
+    docs = with_clashing_columns(documents(request.getfixturevalue(session), rows))
+
+    groups = SpotSigs().group(docs, threshold, tile_size)
+
+    sets, labels = [signatures(text) for _, text in rows], list(range(len(rows)))
+    for one, other in combinations(range(len(rows)), 2):
+        if jaccard(sets[one], sets[other]) >= threshold:
+            labels = [labels[one] if label == labels[other] else label for label in labels]
+    identified = sorted(((row[0], label) for row, label in zip(rows, labels) if row[0] is not None), reverse=True)
+    least = {label: doc_id for doc_id, label in identified}
+    assert_rows(groups, [(row[0], least.get(label)) for row, label in zip(rows, labels)])
+
+
+def test_a_flood_of_near_copies_is_grouped_without_pairing_it_up(spark, events):
+    n_copies, article = 4_000, prose(60, 60)
+    flood = documents(spark, [(at, f"{article} seen today by reader {at}") for at in range(n_copies)])
+
+    with events.labelled("flood-of-spots"):
+        sizes = SpotSigs().group(flood).groupBy("component_id").count().collect()
+
+    assert sizes == [(0, n_copies)]
+    assert events.rows_read("flood-of-spots") < n_copies**2 / 10
+
+
+def test_an_empty_table_has_no_members_no_links_and_no_groups(spark):
+    nothing = documents(spark, [])
+
+    assert [table.count() for table in (*SpotSigs().match(nothing), SpotSigs().group(nothing))] == [0, 0, 0]
