@@ -12,17 +12,19 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.distributed.blocks import Blocks
 from pricetrail.distributed.file_order import numbered_in_file_order, text_places
 from pricetrail.distributed.files import has_match, literal_glob
-from pricetrail.distributed.scratch import stage
+from pricetrail.distributed.joins import lookup_join
+from pricetrail.distributed.ordered import annotate, following, greatest_before, running_total
+from pricetrail.distributed.scratch import materialize, stage
 from pricetrail.functions.csv_text import csv_fields, ends_inside_quotes, has_text_after_quotes
 from pricetrail.functions.dates import sale_date
 from pricetrail.functions.notation import Notation
 from pricetrail.functions.parsing import HEADERS, is_malformed, parse_time, typed_fields
-from pricetrail.functions.windows import so_far
 
 REQUIRED_HEADERS = ("Date", "Day_Date", "Item", "Price")
 
@@ -42,13 +44,14 @@ class MasterFile:
     Attributes:
         path: A file or a folder or, if there is none by that name, a pattern.
         notation: The other formats, missing-value marks and number spellings that it uses.
-        multiline: Whether quoted fields may hold line breaks. If any does, one task puts the records of each file
-            together, so deliver a large source of this kind in parts.
+        multiline: Whether quoted fields may hold line breaks. The file is still split between tasks.
+        max_record_lines: A quote that stays open for more lines than this is a fault, and stops the job.
     """
 
     path: str
     notation: Notation = Notation()
     multiline: bool = False
+    max_record_lines: int = 100_000
 
 
 def read_master_text(
@@ -143,7 +146,7 @@ class _Source:
         """The `value` of every record, header or blank line, in file order within each partition."""
         lines = self._text.select("value", *text_places())
         if self._file.multiline and self._text.where(ends_inside_quotes(F.col("value"))).count():
-            return _joined_across_breaks(lines)
+            return _joined_across_breaks(lines, self._file.max_record_lines)
         return lines
 
     def _parsed(self, raw: DataFrame) -> DataFrame:
@@ -175,25 +178,53 @@ class _Source:
             raise SourceError(f"{other.path} does not have the header {self._header}")
 
 
-def _joined_across_breaks(lines: DataFrame) -> DataFrame:
-    """Join the lines of each record, after making sure that no file ends inside quotes.
+def _joined_across_breaks(lines: DataFrame, max_lines: int) -> DataFrame:
+    """Join the lines of each record, in the split of its first line, after making sure that all quotes close."""
+    placed = stage(lines, "master-lines").withColumn("place", F.struct("_file", "_split"))
+    numbered = numbered_in_file_order(placed, "line").select("place.*", "line", "value")
+    spans = _quoted_spans(numbered)
+    _require_closed(numbered, spans, max_lines)
+    members = spans.select("first", F.explode(F.sequence("first", "last")).alias("line"))
+    marked = lookup_join(numbered, members, ["line"], "left")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("line", "value")))["value"], "\n")
+    broken = marked.where(F.col("first").isNotNull()).groupBy("_file", "first")
+    joined = broken.agg(*(F.min(name).alias(name) for name in ("_split", "line")), text.alias("value"))
+    records = marked.where(F.col("first").isNull()).unionByName(joined)
+    return records.repartition("_file", "_split").sortWithinPartitions("line")
 
-    Whether a line ends inside quotes can depend on whether it starts inside. Either it settles the matter, or it hands
-    on the state before it, possibly flipped.
+
+def _quoted_spans(lines: DataFrame) -> DataFrame:
+    """The `first` and `last` line of each record that has several. `last` is null if its file ends inside quotes.
+
+    Whether a line ends inside quotes can depend on whether it starts inside. Either it settles the matter, or it flips
+    the state before it, or it hands that on. Only the first two kinds are ordered, without their text.
     """
-    value, in_file = F.col("value"), Window.partitionBy("_file").orderBy("_split", "_row")
-    from_outside, from_inside = ends_inside_quotes(value), ends_inside_quotes(F.concat(F.lit('"'), value))
-    flips = F.count_if(from_outside & ~from_inside).over(so_far(in_file))
-    settled = F.when(from_outside == from_inside, from_outside.cast("int") + F.col("flips"))
-    is_open = (F.zeroifnull(F.last(settled, ignorenulls=True).over(so_far(in_file))) + F.col("flips")) % 2 == 1
-    marked = lines.withColumn("flips", flips).withColumn("is_open", is_open)
-    record = F.count_if(~F.col("is_open")).over(so_far(in_file)) + F.col("is_open").cast("int")
-    numbered = stage(marked.withColumn("record", record), "master-lines").groupBy("_file", "record")
-    if unclosed := numbered.agg(F.bool_and("is_open").alias("is_open")).where("is_open").first():
-        raise SourceError(f"record {unclosed.record - 1} of {unclosed['_file']} has a quote that does not close")
-    parts = F.sort_array(F.collect_list(F.struct("_split", "_row", "value")))["value"]
-    joined = numbered.agg(F.array_join(parts, "\n").alias("value")).repartition("_file")
-    return joined.sortWithinPartitions("_file", "record").withColumn("_split", F.lit(0))
+
+    def in_files(rows: DataFrame) -> Blocks:
+        return Blocks.plan(materialize(rows), ["_file"], ["line"])
+
+    value, from_outside, from_inside = F.col("value"), F.col("from_outside"), F.col("from_inside")
+    continued = F.concat(F.lit('"'), value)
+    endings = {"from_outside": ends_inside_quotes(value), "from_inside": ends_inside_quotes(continued)}
+    turns = lines.where(value.contains('"')).withColumns(endings).where(from_outside | ~from_inside)
+    turns = turns.select("_file", "line", *endings, (from_outside != from_inside).cast("int").alias("flip"))
+    counted = annotate(in_files(turns), flips=running_total("flip"))
+    settled = F.when(F.col("flip") == 0, F.struct("line", (from_outside.cast("int") + F.col("flips")).alias("state")))
+    starts_inside = (F.zeroifnull("settled.state") + F.col("flips") - F.col("flip")) % 2 == 1
+    traced = annotate(in_files(counted), settled=greatest_before(settled)).withColumn("opens", ~starts_inside)
+    edges = traced.where(F.when(F.col("opens"), from_outside).otherwise(~from_inside)).select("_file", "line", "opens")
+    spans = annotate(in_files(edges), last=following("line")).where("opens")
+    return materialize(spans.select("_file", F.col("line").alias("first"), "last"))
+
+
+def _require_closed(lines: DataFrame, spans: DataFrame, max_lines: int) -> None:
+    n_breaks = F.col("last") - F.col("first")
+    if unclosed := spans.where(n_breaks.isNull() | (n_breaks >= max_lines)).orderBy("first").first():
+        path, line = unclosed["_file"], unclosed["first"]
+        lines_before = lines.where((F.col("_file") == path) & (F.col("line") < line)).count()
+        breaks_before = spans.where((F.col("_file") == path) & (F.col("first") < line)).agg(F.sum(n_breaks)).first()[0]
+        record, limit = lines_before - (breaks_before or 0), f" within {max_lines} lines" if unclosed["last"] else ""
+        raise SourceError(f"record {record} of {path} has a quote that does not close{limit}")
 
 
 def _raise_first_fault(records: DataFrame) -> None:

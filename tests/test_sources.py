@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import random
 from datetime import date, datetime
 
 import pytest
 
+from pricetrail.distributed.sizing import BROADCAST_BYTES_SETTING, TASK_ROWS_SETTING
 from pricetrail.functions.notation import Notation
 from pricetrail.sinks.csv_reports import write_master_csv
 from pricetrail.sources.deliveries import delivery_lines, delivery_verdicts, read_delivery_folder
@@ -91,6 +95,29 @@ def test_inch_marks_and_mixed_line_ends_are_read_whole_by_many_tasks(spark, tmp_
     assert_rows(lines.select("line_id", "item", "price"), [(at, 'Pizza 12"', float(at)) for at in range(1, 501)])
 
 
+@pytest.mark.parametrize("limits", [{}, {TASK_ROWS_SETTING: 60, BROADCAST_BYTES_SETTING: -1}], ids=["roomy", "cramped"])
+def test_one_file_with_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path, limits):
+    rng, text = random.Random(5), io.StringIO()
+    fields = ["x" + "".join(rng.choices(["\n", "\r\n", '"', ",", "pie"], k=rng.randrange(6))) for _ in range(600)]
+    rows = [(at, *fields[2 * at - 2 : 2 * at]) for at in range(1, 301)] + [(301, "long\n" * 900, "Cash")]
+    csv.writer(text).writerows(("", "", item, "", payment) for _, item, payment in rows)
+    source = MasterFile(write_master(tmp_path, f"Date,Day_Date,Item,Price,Payment\n{text.getvalue()}"), multiline=True)
+    splitting = {"spark.sql.files.maxPartitionBytes": 900, "spark.sql.adaptive.coalescePartitions.enabled": False}
+
+    lines = read_master_text(session_with(spark, {**splitting, **limits}), source)
+
+    assert len(lines.inputFiles()) > 3
+    assert_rows(lines.select("line_no", "item", "payment"), rows)
+
+
+@pytest.mark.parametrize(("rest", "message"), [("", "close$"), ('\n\n\nend"\n', "close within 3 lines")])
+def test_a_quote_that_stays_open_is_named_by_its_record(spark, tmp_path, rest, message):
+    path = write_master(tmp_path, f'{HEADER},,"a\nb\nc"\n,,Tea\n,,"Pie{rest}')
+
+    with pytest.raises(SourceError, match=f"record 3 of .* does not {message}"):
+        read_master_lines(spark, MasterFile(path, multiline=True, max_record_lines=3))
+
+
 def test_a_history_reads_its_source_once_and_stores_only_its_own_sales(spark, events, tmp_path):
     source = write_master(tmp_path, HEADER + ",,A Btl,2\n" + "2024-01-02 10:00:00,,Tea,1\n" * 999 + ",,A Btl,3\n")
 
