@@ -30,11 +30,17 @@ _LEAKS = (
 _PASSAGE_STRIDE = 48
 # A word in more than this share of the items, and in more than this many, is a stop word.
 _STOP_SHARE, _STOP_ITEMS = 0.05, 8
+# Typesetting to undo: invisible characters go, signs beyond ASCII part words, and in scripts without spaces every
+# character is a word.
+_PLAIN_SPELLING = (
+    (r"\p{Cf}", ""),
+    (r"[^\x00-\x7F\pL\pN\pM]|([\p{Han}\p{Hiragana}\p{Katakana}]\pM*)", r" \1 "),
+)
 
 
 @dataclass(frozen=True)
 class LeakRule:
-    """When a document counts as holding an item. Case and ASCII punctuation are ignored.
+    """When a document counts as holding an item. Case, punctuation and the Unicode form of letters are ignored.
 
     Attributes:
         run_words: It has this many consecutive words of the item, or all words of a shorter item.
@@ -65,8 +71,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), i
     """Add `leaks`: per item found, its id and its best BM25 score, question and answer overlap and shared run.
 
     `items` has an integer `item_id`, a `question` and an `answer`. A null or empty part counts as fully present, and
-    repeated items count once. A null or empty text has no leaks. A benchmark of more than `index_bytes` of text is
-    indexed in shards of about that size, which the documents pass one after the other.
+    repeated items count once. A null or empty text has no leaks, and bytes that are not UTF-8 part words. A benchmark
+    of more than `index_bytes` of text is indexed in shards of about that size, which the documents pass in turn.
     """
     return _with_leaks(docs, "leaks", items, rule, index_bytes)
 
@@ -95,8 +101,8 @@ def _with_leaks(docs: DataFrame, name: str, items: DataFrame, rule: LeakRule, in
 
 
 def _shards(items: DataFrame, rule: LeakRule, index_bytes: int) -> Iterator[_Benchmark]:
-    parts = (F.coalesce(F.col(part).cast("string"), F.lit("")).alias(part) for part in ("question", "answer"))
-    items = stage(items.select(F.col("item_id").cast("long"), *parts).distinct(), "items")
+    parts = (F.make_valid_utf8(F.col(part).cast("string")).alias(part) for part in ("question", "answer"))
+    items = stage(items.select(F.col("item_id").cast("long"), *parts).fillna("").distinct(), "items")
     n_bytes = items.agg(F.sum(F.octet_length(F.concat("question", "answer")) + 16)).first()[0] or 0
     n_shards = -(-n_bytes // index_bytes)
     for shard in range(n_shards):
@@ -106,7 +112,10 @@ def _shards(items: DataFrame, rule: LeakRule, index_bytes: int) -> Iterator[_Ben
 
 
 def _split(texts: pa.Array) -> Words:
-    return Words.split(pc.utf8_lower(texts), AT_PUNCTUATION_LOWERED)
+    plain = pc.utf8_lower(pc.utf8_normalize(texts, "NFKD"))
+    for pattern, replacement in _PLAIN_SPELLING:
+        plain = pc.replace_substring_regex(plain, pattern, replacement)
+    return Words.split(plain, AT_PUNCTUATION_LOWERED)
 
 
 def _item_words(items: pa.Table) -> Words:
@@ -130,7 +139,7 @@ class _Benchmark:
         self._grams, self._gram_places = keys[order], words.places[starts][order]
 
     def leaks_in(self, text: Column | str) -> Column:
-        return text_udf(self._leaks, _LEAKS)(text)
+        return text_udf(self._leaks, _LEAKS)(F.make_valid_utf8(text))
 
     def _build_index(self, words: Words, terms: np.ndarray) -> BlockMaxIndex:
         """Stop words are left out, but not for an item of which some run would lose most of its score with them."""

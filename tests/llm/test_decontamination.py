@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import unicodedata
 
 import numpy as np
 import pytest
@@ -100,6 +101,25 @@ def test_planted_leaks_are_found_and_odd_rows_left_alone(scattered, index_bytes)
     assert len(found) == len(rows) and keeps_clashing_columns(found)
 
 
+def test_typesetting_and_broken_bytes_hide_no_leak(spark):
+    item, unspaced = " ".join(ITEMS[7][1:]), "".join(map(chr, range(0x5000, 0x5028)))
+    # Copies that are disguised or corrupted on purpose.
+    copies = [
+        item.replace(" ", "\N{NO-BREAK SPACE}").encode(),
+        item.replace(" ", "\N{RIGHT DOUBLE QUOTATION MARK}\N{EM DASH}").encode(),
+        item.replace("o", "o\N{SOFT HYPHEN}").replace("a", "\N{FULLWIDTH LATIN CAPITAL LETTER A}").encode(),
+        unicodedata.normalize("NFD", item).encode(),
+        item.encode().replace(b" ", b"\xff"),
+    ]
+    rows = [*((7, copy) for copy in copies), (60, f"山川{unspaced}。".encode()), (0, inside("clean").encode() + b"\xc3")]
+    docs = spark.createDataFrame(rows, "doc_id long, text binary").selectExpr("doc_id", "string(text) AS text")
+    items = spark.createDataFrame([*ITEMS, (60, unspaced[:25], unspaced[25:])], ITEM_SCHEMA)
+
+    found = find_leaks(docs, items.union(spark.sql("SELECT 61, string(X'FF'), NULL")))
+
+    assert_rows(found.selectExpr("doc_id", "explode(leaks.item_id)"), [(7, 7)] * len(copies) + [(60, 60)])
+
+
 def test_dropping_keeps_all_columns_and_without_items_all_rows(spark):
     docs = documents(spark, [(1, inside(ITEMS[0][1])), (2, inside("clean"))]).withColumnRenamed("lang", "leaks")
 
