@@ -29,8 +29,13 @@ def publishing(uri: str) -> Iterator[pa.NativeFile]:
     folder = path.rpartition("/")[0]
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"
     file_system.create_dir(folder)
-    with file_system.open_output_stream(draft) as file:
-        yield file
+    file = file_system.open_output_stream(draft)
+    try:
+        with file:
+            yield file
+    except BaseException:
+        file_system.delete_file(draft)
+        raise
     file_system.move(draft, path)
 
 

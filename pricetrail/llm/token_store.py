@@ -133,7 +133,8 @@ def write_token_store(
     """Encode every whole text, append `end_id`, and store the ids in a new folder.
 
     There is a shard per shuffle partition. A null or empty text is just the end id, null ids come first, and rows
-    of equal id are all stored, ordered by a hash of their text. A task that runs again writes the same bytes.
+    of equal id are all stored, ordered by a hash of their text. Bytes that are not UTF-8 are encoded as U+FFFD. A task
+    that runs again writes the same bytes.
     """
     file_system, folder = hadoop_path(docs.sparkSession, str(path))
     if file_system.exists(folder):
@@ -183,7 +184,7 @@ def _write_shards(docs: DataFrame, path: str, definition: str, end_id: int, dtyp
     # The input partition comes last in the range key, so that a flood of identical rows is spread over shards.
     order = (F.col("doc_id").cast("long"), F.xxhash64("text").alias("tie"), F.spark_partition_id().alias("origin"))
     ranged = docs.select(*order, "text").repartitionByRange("doc_id", "tie", "origin")
-    ordered = ranged.sortWithinPartitions("doc_id", "tie").select("doc_id", "text")
+    ordered = ranged.sortWithinPartitions("doc_id", "tie").select("doc_id", F.make_valid_utf8("text").alias("text"))
     return ordered.mapInArrow(write, f"doc_id long, {_PLACES}")
 
 

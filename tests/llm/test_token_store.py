@@ -111,6 +111,15 @@ def test_a_shard_of_only_empty_texts_holds_their_end_ids(spark, tmp_path):
     assert [store.get(doc_id).tolist() for doc_id in (1, 2)] == [[0], [0]]
 
 
+def test_bytes_that_are_not_utf8_become_replacement_characters(spark, tokenizer, tmp_path):
+    # "ok" with made-up broken bytes on either side.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'FF6F6BC3') AS text")
+
+    store = write_token_store(docs, tmp_path / "store", default_tokenizer())
+
+    assert store.get(1).tolist() == ids_of(tokenizer, "\N{REPLACEMENT CHARACTER}ok\N{REPLACEMENT CHARACTER}")
+
+
 def test_an_existing_folder_is_never_overwritten(spark, folder):
     with pytest.raises(FileExistsError):
         write_token_store(documents(spark, []), folder, default_tokenizer())
@@ -124,7 +133,7 @@ def test_a_task_that_dies_leaves_the_finished_file_of_its_twin_intact(tmp_path):
         file.write(b"wh")
         raise OSError("executor lost")
 
-    assert (tmp_path / "shard.bin").read_bytes() == b"whole"
+    assert {file.name: file.read_bytes() for file in tmp_path.iterdir()} == {"shard.bin": b"whole"}
 
 
 def test_the_query_on_the_sample_corpus(spark, tokenizer, sample_dir):
