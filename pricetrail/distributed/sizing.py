@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 TASK_ROWS_SETTING = "spark.pricetrail.taskRows"
+SHARE_ROWS_SETTING = "spark.pricetrail.shareRows"
 BROADCAST_BYTES_SETTING = "spark.pricetrail.broadcastBytes"
 
 MIN_TASK_ROWS = 100_000
 MAX_TASK_ROWS = 2_000_000
 _MIN_SHARES = 8
+_SHARE_ROWS = 500_000
 # Blocks go to tasks by hash, so it takes several per task to even the load.
 _BLOCKS_PER_TASK = 4
 _MAX_BLOCKS = 65_536
@@ -26,6 +30,24 @@ def task_count(spark: SparkSession) -> int:
     return 2 * spark.sparkContext.defaultParallelism
 
 
+def share_count(spark: SparkSession, total_rows: int) -> int:
+    """Tasks for a step that holds its rows in memory: more rows make more tasks, not larger ones."""
+    share_rows = int(spark.conf.get(SHARE_ROWS_SETTING, str(_SHARE_ROWS)))
+    return max(-(-total_rows // share_rows), spark.sparkContext.defaultParallelism)
+
+
+def spread_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows out in bounded shares for an aggregate with nearly as many groups as rows.
+
+    Left alone, the partial aggregate would hold a whole input split. Rows are dealt by `keys`, so that the aggregate
+    needs no shuffle of its own. If a group is too large for a task, each split sends its part to another one.
+    """
+    spark = rows.sparkSession
+    total, largest = _estimated_sizes(pilot_sample(rows), F.xxhash64(*keys))
+    origin = [F.spark_partition_id()] if largest > task_rows(spark, total) else []
+    return rows.repartition(share_count(spark, total), *keys, *origin)
+
+
 def task_rows(spark: SparkSession, total_rows: int) -> int:
     """How many rows of one group a task may take: a core's share of all rows, kept within a sensible range."""
     configured = spark.conf.get(TASK_ROWS_SETTING, None)
@@ -48,8 +70,7 @@ def block_sample(pilot: DataFrame, group: Column) -> tuple[DataFrame, int] | Non
     """
     spark = pilot.sparkSession
     fraction = _pilot_share(spark)
-    sizes = pilot.groupBy(group).count().agg(F.sum("count"), F.max("count")).first()
-    total, largest = (int((size or 0) / fraction) for size in sizes)
+    total, largest = _estimated_sizes(pilot, group)
     limit = task_rows(spark, total)
     if largest <= limit:
         return None
@@ -68,5 +89,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def _estimated_sizes(pilot: DataFrame, group: Column) -> list[int]:
+    """The number of all rows and of those in the largest group, going by a `pilot_sample`."""
+    sizes = pilot.groupBy(group).count().agg(F.sum("count"), F.max("count")).first()
+    return [int((size or 0) / _pilot_share(pilot.sparkSession)) for size in sizes]
+
+
 def _pilot_share(spark: SparkSession) -> float:
     return min(_SAMPLES_PER_BLOCK * _BLOCKS_PER_TASK / task_rows(spark, 0), 1.0)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,9 +11,13 @@ from pricetrail.distributed.blocks import Blocks
 from pricetrail.distributed.joins import lookup_join, with_group_totals
 from pricetrail.distributed.ordered import annotate, last_known, position, previous
 from pricetrail.distributed.scratch import materialize, stage
+from pricetrail.distributed.sizing import share_count, spread_groups
 from pricetrail.functions.parsing import HEADERS
 from pricetrail.functions.sales import known_price
 
+# Counting all subsets of this many items costs less than looking up which of them can be frequent.
+_SHORT_TAIL = 4
+
 
 def double_exports(lines: DataFrame) -> DataFrame:
     """The lines to void because their round was exported before, each with the `kept_line_id` that it doubles.
@@ -36,14 +41,12 @@ def items_ordered_together(lines: DataFrame, min_orders: int = 5) -> DataFrame:
     `with_items` are the others. `confidence` is the share of their orders that have the item too, and `lift` is how
     many times that exceeds the item's share of all orders.
     """
-    baskets = lines.dropna(subset=["item", "table_no", "sold_at"]).groupBy("table_no", "sold_at")
-    orders = stage(baskets.agg(F.collect_set("item").alias("items")).select("items"), "orders")
+    order = ["table_no", "sold_at"]
+    baskets = spread_groups(lines.select(*order, "item").dropna(), order).groupBy(*order)
+    contents = baskets.agg(F.sort_array(F.collect_set("item")).alias("tail"))
+    orders = _staged_branches(contents.select(F.array().cast("array<string>").alias("prefix"), "tail"))
     n_orders = orders.count()
-    # MLlib takes a share and rounds the count up, so half an order less keeps rounding errors from mattering.
-    support = (min_orders - 0.5) / max(n_orders, min_orders)
-    partitions = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = FPGrowth(minSupport=support, numPartitions=partitions).fit(orders).freqItemsets
-    sets = stage(found.where(F.col("freq") >= min_orders).withColumn("items", F.sort_array("items")), "item-sets")
+    sets = _frequent_sets(orders, min_orders)
 
     members = sets.where(F.size("items") > 1).withColumn("item", F.explode("items"))
     rules = members.select("item", F.array_except("items", F.array("item")).alias("with_items"), "freq")
@@ -59,6 +62,43 @@ def items_ordered_together(lines: DataFrame, min_orders: int = 5) -> DataFrame:
     )
 
 
+def _frequent_sets(branches: DataFrame, min_orders: int) -> DataFrame:
+    """The sorted `items` and the `freq` of every set, single items too, that at least `min_orders` orders contain.
+
+    Sets grow by one item per pass, until none is frequent. A branch is a `prefix` of items from one order and the
+    `tail` of its later items that may extend it; each order starts as one branch with an empty prefix.
+    """
+    found = []
+    while True:
+        grown = branches.withColumn("item", F.explode("tail")).withColumn("items", F.concat("prefix", F.array("item")))
+        # Single items are few enough for a partial aggregate, but most larger sets occur just once.
+        candidates = spread_groups(grown.select("items"), ["items"]) if found else grown
+        counts = candidates.groupBy("items").agg(F.count("*").alias("freq"))
+        found.append(frequent := stage(counts.where(F.col("freq") >= min_orders), "frequent"))
+        if frequent.isEmpty():
+            return reduce(DataFrame.union, found)
+        is_short = F.size("tail") <= _SHORT_TAIL
+        alive = branches.where(is_short).select("prefix", "tail")
+        if not branches.where(~is_short).isEmpty():
+            kept = lookup_join(grown.where(~is_short).select("branch", "items"), frequent, ["items"], "left_semi")
+            regrouped = kept.groupBy("branch", F.slice("items", 1, len(found) - 1).alias("prefix"))
+            pruned = regrouped.agg(F.sort_array(F.collect_list(F.element_at("items", -1))).alias("tail"))
+            alive = alive.unionByName(pruned.drop("branch"))
+        branches = _staged_branches(_forked(alive))
+
+
+def _forked(branches: DataFrame) -> DataFrame:
+    """A branch for each item of a tail but the last: the item joins the prefix, and those after it are the tail."""
+    size = F.size("tail")
+    forks = branches.where(size > 1).select("*", F.posexplode(F.slice("tail", 1, size - 1)).alias("at", "item"))
+    prefix, tail = F.concat("prefix", F.array("item")), F.slice("tail", F.col("at") + 2, size)
+    return forks.select(prefix.alias("prefix"), tail.alias("tail"))
+
+
+def _staged_branches(branches: DataFrame) -> DataFrame:
+    return stage(branches.withColumn("branch", F.monotonically_increasing_id()), "branches")
+
+
 def _in_rounds(lines: DataFrame) -> DataFrame:
     """The dated lines with their `content` as text, their `round`, and their `offset` in it from 0.
 

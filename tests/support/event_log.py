@@ -26,6 +26,7 @@ class EventLog:
         self._stage_labels: dict[int, list[str]] = {}
         self._steps: dict[str, set[str]] = defaultdict(set)
         self._rows_read: Counter[str] = Counter()
+        self._stages: dict[str, list[Counter[str]]] = defaultdict(list)
 
     @contextmanager
     def labelled(self, label: str) -> Iterator[None]:
@@ -46,6 +47,11 @@ class EventLog:
         self._catch_up()
         return self._rows_read[label]
 
+    def stages(self, label: str) -> list[Counter[str]]:
+        """Each stage's number of `tasks` and the totals of its task metrics, such as `shuffle.write.bytesWritten`."""
+        self._catch_up()
+        return self._stages[label]
+
     def _catch_up(self) -> None:
         self._context._jsc.sc().listenerBus().waitUntilEmpty(300_000)
         with self._lock, self._file.open("rb") as lines:
@@ -67,7 +73,9 @@ class EventLog:
         else:
             stage = event["Stage Info"]
             metrics = {metric["Name"]: metric["Value"] for metric in stage["Accumulables"]}
+            totals = {name.removeprefix("internal.metrics."): value for name, value in metrics.items()}
             for label in self._stage_labels.get(stage["Stage ID"], []):
+                self._stages[label].append(Counter({**totals, "tasks": stage["Number of Tasks"]}))
                 self._rows_read[label] += metrics.get("internal.metrics.input.recordsRead", 0)
 
 
