@@ -102,21 +102,44 @@ def _staged_branches(branches: DataFrame) -> DataFrame:
 def _in_rounds(lines: DataFrame) -> DataFrame:
     """The dated lines with their `content` as text, their `round`, and their `offset` in it from 0.
 
-    Only tables and times at which some line occurs twice are kept, since no other can hold a double export.
+    Only the lines of `_suspect_occasions` are kept, and only they are spelt out as text.
     """
     # Adding zero turns -0.0 into 0.0.
     dated = lines.where(F.col("sold_at").isNotNull()).withColumn("price", known_price() + 0.0)
-    occasion = F.struct("table_no", "sold_at", "payment")
-    content = F.to_json(F.array(*(F.col(name).cast("string") for name in HEADERS)))
-    sales = dated.select("line_id", "table_no", "sold_at", "item", occasion.alias("occasion"), content.alias("content"))
-    numbered = annotate(Blocks.plan(sales, ["table_no"], ["line_id"]), number=position(), before=previous("occasion"))
-    repeated = sales.groupBy("occasion", F.xxhash64("content")).count().where(F.col("count") > 1)
-    suspects = materialize(lookup_join(numbered, repeated.select("occasion").distinct(), ["occasion"], "left_semi"))
-
-    opening = F.when(~F.col("occasion").eqNullSafe(F.col("before")), F.struct("line_id", "number"))
-    opened = annotate(Blocks.plan(suspects, ["table_no"], ["line_id"]), opening=last_known(opening))
-    place = {"round": F.col("opening.line_id"), "offset": F.col("number") - F.col("opening.number")}
-    return materialize(opened.withColumns(place).drop("occasion", "number", "before", "opening"))
+    sales, line = dated.select("line_id", *HEADERS), F.struct(*HEADERS)
+    paired = annotate(Blocks.plan(sales, ["table_no"], ["line_id"]), before=previous(line))
+    opens = ~F.struct("sold_at", "payment").eqNullSafe(F.struct("before.sold_at", "before.payment"))
+    marks = {"opens": opens, "varies": ~opens & ~line.eqNullSafe(F.col("before"))}
+    marked = stage(paired.withColumns(marks).drop("before"), "rounds")
+    marked = marked.withColumn("occasion", F.xxhash64("table_no", "sold_at", "payment"))
+    suspects = stage(lookup_join(marked, _suspect_occasions(marked), ["occasion"], "left_semi"), "suspects")
+
+    numbered = materialize(annotate(Blocks.plan(suspects, ["table_no"], ["line_id"]), number=position()))
+    opening = F.when(F.col("opens"), F.struct("line_id", "number"))
+    opened = annotate(Blocks.plan(numbered, ["table_no"], ["line_id"]), opening=last_known(opening))
+    place = {
+        "content": F.to_json(F.array(*(F.col(name).cast("string") for name in HEADERS))),
+        "round": F.col("opening.line_id"),
+        "offset": F.col("number") - F.col("opening.number"),
+    }
+    return materialize(opened.withColumns(place).select("line_id", "table_no", "sold_at", "item", *place))
+
+
+def _suspect_occasions(marked: DataFrame) -> DataFrame:
+    """Each `occasion`, a hash of table, time and payment, that may hold a double export.
+
+    It has either several rounds and some line twice, or one round of unequal lines that all occur twice. Hashes that
+    collide can only add suspects.
+    """
+    hashed = marked.select("occasion", F.hash(*HEADERS).alias("line"), "opens", "varies")
+    alike = spread_groups(hashed, ["occasion"]).groupBy("occasion", "line")
+    counts = alike.agg(
+        F.count("*").alias("copies"), F.count_if("opens").alias("rounds"), F.bool_or("varies").alias("mixed")
+    )
+    across_rounds = (F.sum("rounds") > 1) & (F.max("copies") > 1)
+    within_round = F.bool_or("mixed") & (F.min("copies") > 1)
+    judged = counts.groupBy("occasion").agg((across_rounds | within_round).alias("is_suspect"))
+    return judged.where("is_suspect").select("occasion")
 
 
 def _cut_into_repeats(rounds: DataFrame) -> DataFrame:

@@ -65,3 +65,21 @@ def test_twenty_thousand_spellings_of_one_core_follow_each_other(spark):
     links = renames(lines).agg(F.count("*"), F.count_distinct("item"), F.count_distinct("old_item"))
 
     assert_rows(links, [(19_999,) * 3])
+
+
+def test_repeat_orders_are_not_carried_into_the_comparison_of_rounds(spark, events):
+    n_lines = 30_000
+    lines = spark.range(n_lines).selectExpr(
+        "id AS line_id",
+        "timestamp_ntz'2024-01-01' + make_dt_interval(0, 0, int(id div 3)) AS sold_at",
+        "date'2024-01-01' AS day_date",
+        "if(id % 6 = 0, 'Tea', 'Ale') AS item",
+        "2d AS price",
+        "int(id div 3 % 50) AS table_no",
+        "'Cash' AS payment",
+    )
+
+    with events.labelled("repeat-orders"):
+        assert double_exports(lines).collect() == []
+
+    assert sum(stage["shuffle.write.recordsWritten"] for stage in events.stages("repeat-orders")) < 2.1 * n_lines
