@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from pricetrail.distributed.sizing import task_count
+
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def hadoop_path(spark: SparkSession, text: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path objects for a path, with the session's settings and credentials."""
@@ -35,6 +40,26 @@ def claim_output(spark: SparkSession, text: str) -> None:
         file_system.createNewFile(mark)
 
 
+def mounted_path(spark: SparkSession, text: str) -> str | None:
+    """The operating system's absolute name for a path on a mounted disk; None on any other file system."""
+    file_system, path = hadoop_path(spark, text)
+    uri = file_system.makeQualified(path).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
+@contextmanager
+def batched_listing(spark: SparkSession) -> Iterator[None]:
+    """Have the enclosed readers list many folders per task, not one, unless the session has a setting of its own."""
+    if spark.conf.get(_LISTING_TASKS_SETTING, None):
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS_SETTING, str(task_count(spark)))
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS_SETTING)
+
+
 def takes_unicode_names(spark: SparkSession, folder: str) -> bool:
     """Whether files in a folder can have any name. On a mounted disk, the JVM needs a UTF-8 locale for that."""
     file_system, _ = hadoop_path(spark, folder)

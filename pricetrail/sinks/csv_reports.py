@@ -3,18 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.distributed.blocks import Blocks
 from pricetrail.distributed.file_order import text_places
-from pricetrail.distributed.files import claim_output, has_match, literal_glob, takes_unicode_names
+from pricetrail.distributed.files import (
+    batched_listing,
+    claim_output,
+    has_match,
+    literal_glob,
+    mounted_path,
+    takes_unicode_names,
+)
+from pricetrail.distributed.joins import lookup_join
 from pricetrail.distributed.ordered import annotate, position
 from pricetrail.distributed.scratch import stage
 from pricetrail.distributed.sizing import task_count
 from pricetrail.functions.notation import plain_decimal
 from pricetrail.functions.parsing import HEADERS
+from pricetrail.sinks.mounted_reports import write_single_parts
 from pricetrail.sources.master_csv import SourceError
 
 CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -22,6 +33,9 @@ CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 _WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 # Each task then moves its own files into place. By default one process does that for all of them, folder by folder.
 _COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": 2}
+_UNFINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+# The names that Spark's writer puts in a path as they are.
+_PLAIN_NAME = r"\A[\p{L}\p{N}_.~\-]+\z"
 
 # Output columns and their CSV headers, in file order.
 HISTORY_HEADERS = {
@@ -80,14 +94,20 @@ def write_item_reports(
     `file_rows` rows continues in further parts, which other tasks write. Reports already at `path` that get no new rows
     stay if `keep_others` is set.
     """
-    named, in_first_part = rows.withColumn("report", name), F.col("version_no") <= file_rows
-    first_parts = named.where(in_first_part).repartition(task_count(rows.sparkSession), "report")
-    # Tasks are numbered through the union, and part files after their tasks, so later parts sort after the first.
-    later_parts = named.where(~in_first_part).repartitionByRange("report", "version_no")
-    arranged = first_parts.unionByName(later_parts).sortWithinPartitions("report", "version_no")
-    has_others = keep_others and has_match(rows.sparkSession, literal_glob(path))
-    options = {"partitionOverwriteMode": "dynamic"} if has_others else _COMMIT_IN_TASKS
-    write_csv(arranged.select("report", *_under_headers(headers)), path, ["report"], **options)
+    spark, named = rows.sparkSession, rows.withColumn("report", name.cast("string"))
+    has_others = keep_others and has_match(spark, literal_glob(path))
+    root = mounted_path(spark, path)
+    if root is None:
+        _write_in_parts(named, path, headers, has_others, file_rows)
+        return
+    claim_output(spark, path)
+    if not has_others:
+        write_csv(named.select("report", *_under_headers(headers)).limit(0), path, ["report"], **_UNFINISHED)
+    undone = _write_short_reports(named, root, headers, file_rows)
+    if not undone.isEmpty():
+        rest = lookup_join(named.withColumn("_name", F.struct("report")), undone, ["_name"], "left_semi")
+        _write_in_parts(stage(rest, "long-reports"), path, headers, True, file_rows)
+    Path(root, "_SUCCESS").touch()
 
 
 def write_sheets(lines: DataFrame, path: str, order: str) -> None:
@@ -109,8 +129,39 @@ def count_report_rows(spark: SparkSession, path: str) -> DataFrame:
     return _scan_reports(spark, path).groupBy("item").agg(F.count("*").alias("report_rows"))
 
 
+def _write_short_reports(named: DataFrame, root: str, headers: Mapping[str, str], file_rows: int) -> DataFrame:
+    """Write the reports that are one plainly named file on a mounted disk, and return the `_name` of each other one."""
+    is_plain = F.coalesce(F.col("report").rlike(_PLAIN_NAME), F.lit(False))
+    is_short = is_plain & (F.col("version_no") <= file_rows)
+    others = stage(named.where(~is_short).select("report").distinct(), "other-reports")
+    dialect = {option: str(value) for option, value in CSV_DIALECT.items()}
+    header, line = (F.to_csv(F.struct(*of), dialect) for of in (map(F.lit, headers.values()), _under_headers(headers)))
+    undone = (
+        named.where(is_short)
+        .select("report", "version_no", F.coalesce(line, F.lit("")).alias("line"))
+        .unionByName(others.where(is_plain), allowMissingColumns=True)
+        .repartition(task_count(named.sparkSession), "report")
+        .sortWithinPartitions("report", "version_no")
+        .select("report", header.alias("header"), "line")
+        .mapInArrow(partial(write_single_parts, root), "report string")
+    )
+    return stage(undone.union(others.where(~is_plain)).select(F.struct("report").alias("_name")), "undone-reports")
+
+
+def _write_in_parts(named: DataFrame, path: str, headers: Mapping[str, str], has_others: bool, file_rows: int) -> None:
+    """Write reports of any length and name to any file system, each in place of all that its folder held."""
+    in_first_part = F.col("version_no") <= file_rows
+    first_parts = named.where(in_first_part).repartition(task_count(named.sparkSession), "report")
+    # Tasks are numbered through the union, and part files after their tasks, so later parts sort after the first.
+    later_parts = named.where(~in_first_part).repartitionByRange("report", "version_no")
+    arranged = first_parts.unionByName(later_parts).sortWithinPartitions("report", "version_no")
+    options = {"partitionOverwriteMode": "dynamic"} if has_others else _COMMIT_IN_TASKS
+    write_csv(arranged.select("report", *_under_headers(headers)), path, ["report"], **options)
+
+
 def _scan_reports(spark: SparkSession, path: str) -> DataFrame:
-    files = spark.read.schema(_REPORT_SCHEMA).options(**CSV_DIALECT, multiLine=True).csv(literal_glob(path))
+    with batched_listing(spark):
+        files = spark.read.schema(_REPORT_SCHEMA).options(**CSV_DIALECT, multiLine=True).csv(literal_glob(path))
     columns = (F.col(header).alias(name) for name, header in HISTORY_HEADERS.items())
     # Every report has an item, so an empty field there is an empty name.
     return files.select(*columns, "report", *text_places()).fillna({"item": ""})
