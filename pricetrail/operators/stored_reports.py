@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.distributed.blocks import Blocks
 from pricetrail.distributed.ordered import annotate, following, position, previous
+from pricetrail.distributed.sizing import share_count
 from pricetrail.functions.dates import each_day, each_month
 from pricetrail.functions.sales import BOTTLE, HOUSE_AND_CREDIT, OPEN_END, Exclusions, is_finite
 from pricetrail.functions.windows import earlier, so_far
@@ -78,18 +79,25 @@ def reported_daily_prices(reports: DataFrame) -> DataFrame:
     """Each item's `price` on every `day` it has one, with the day's `month_start`. The highest `row_id` wins overlaps.
 
     Open intervals stop at the last date on which any interval starts. Intervals are cut into months and equal pieces
-    are merged before they become days, so overlaps cannot multiply the work.
+    are merged before they become days, so overlaps cannot multiply the work. A few bytes of intervals stand for many
+    days, so the tasks are counted from the days.
     """
     month = F.col("month_start")
     until = F.least("valid_to", Calendar.of(reports, "valid_from").last)
     first, last = F.greatest("valid_from", month), F.least(until, F.last_day(month))
+    intervals = _priced_intervals(reports).where(F.col("valid_from") <= until)
+    covered, spanned = F.sum(F.datediff(until, "valid_from") + 1), F.datediff(F.max(until), F.min("valid_from")) + 1
+    most_days = intervals.groupBy("item").agg(F.least(covered, spanned).alias("days"))
+    tasks = share_count(reports.sparkSession, most_days.agg(F.sum("days")).first()[0] or 0)
     pieces = (
-        _priced_intervals(reports)
+        intervals.repartition(tasks, "row_id")
         .withColumn("month_start", each_month(F.col("valid_from"), until))
         .groupBy("item", month, first.alias("first"), last.alias("last"))
         .agg(F.max("row_id").alias("row_id"), F.max_by("price", "row_id").alias("price"))
     )
-    days = pieces.repartition("item", month).withColumn("day", each_day(F.col("first"), F.col("last")))
+    # A fixed order keeps the rounding of sums over the days from depending on how the rows were dealt.
+    ordered = pieces.repartition(tasks, "item", month).sortWithinPartitions("row_id")
+    days = ordered.withColumn("day", each_day(F.col("first"), F.col("last")))
     return days.groupBy("item", month, "day").agg(F.max_by("price", "row_id").alias("price"))
 
 
