@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.distributed.files import has_match, hidden_files, literal_glob, modified_millis
+from pricetrail.distributed.files import batched_listing, has_match, hidden_files, literal_glob, modified_millis
 from pricetrail.sources.master_csv import SourceError
 
 
@@ -23,7 +23,8 @@ def read_csv_files(spark: SparkSession, folder: str, skip: str | None = None) ->
     if hidden := next((path for path in hidden_files(spark, folder) if path.lower().endswith(".csv")), None):
         raise SourceError(f"{hidden} cannot be read while a part of its path starts with '_' or '.'; rename it")
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.[cC][sS][vV]", recursiveFileLookup=True)
-    scan = reader.load(literal_glob(folder))
+    with batched_listing(spark):
+        scan = reader.load(literal_glob(folder))
     uri = F.col("_metadata.file_path")
     files = (scan.where(~uri.rlike(skip)) if skip else scan).select(
         "path", F.col("modificationTime").alias("modified_at"), F.col("content").cast("string").alias("csv_text")

@@ -49,3 +49,14 @@ def test_an_archive_of_single_files_with_losses_and_damage(cramped, tmp_path):
         ("Broken.csv", "record 2 is malformed"),
         ("Staff.csv", "it is neither a report nor an item list"),
     ]
+
+
+def test_many_report_folders_are_listed_by_few_tasks(spark, events, tmp_path):
+    n_reports = 40 * spark.sparkContext.defaultParallelism
+    for number in range(n_reports):
+        write_master(tmp_path / "archive" / f"report={number}", f"{HEADER}Tea {number},2.5,0,,,Cup\n", "Tea.csv")
+
+    with events.labelled("many-folders"):
+        assert load_report_archive(spark, [str(tmp_path / "archive")], str(tmp_path / "out")).count() == n_reports
+
+    assert max(stage["tasks"] for stage in events.stages("many-folders")) < n_reports / 4
