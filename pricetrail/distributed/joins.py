@@ -11,6 +11,7 @@ from pricetrail.distributed.scratch import materialize
 from pricetrail.distributed.sizing import block_sample, fits_broadcast, pilot_sample
 
 _FACT_PRESERVING = ("inner", "left", "left_semi", "left_anti")
+_BITMAP_WORDS = 1 << 20
 
 
 class Lookup:
@@ -42,6 +43,20 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return lookup_join(rows, groups, keys)
 
 
+def with_listed_ids(rows: DataFrame, listed: DataFrame, key: str) -> DataFrame:
+    """The rows whose id `key` is in `listed`, which names a small share of them but may be too large to broadcast.
+
+    A bitmap of the listed ids' hashes, of bounded size, turns most other rows away before the exact join shuffles them.
+    """
+    ids = listed.select(key).distinct()
+    hashed = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
+    bitmap = F.broadcast(listed.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    likely = rows.join(bitmap, (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "left_semi")
+    return likely.join(ids, key, "left_semi")
+
+
 def _salted_join(facts: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread each hot key over one task per block of its facts, copying only that key's table rows.
 

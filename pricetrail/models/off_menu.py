@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetrail.distributed.joins import Lookup, lookup_join
+from pricetrail.distributed.joins import lookup_join, with_listed_ids
+from pricetrail.distributed.scratch import stage
 from pricetrail.functions.dates import sale_date
 from pricetrail.functions.sales import HOUSE_AND_CREDIT, Exclusions, finite_price
 from pricetrail.models.classifier import is_held_out, train
@@ -31,7 +32,7 @@ def off_menu_scores(lines: DataFrame, reviews: DataFrame, exclusions: Exclusions
         Exclusions(tables=exclusions.tables).matches().alias("house_table"),
         Exclusions(payments=exclusions.payments).matches().alias("on_credit"),
     )
-    support = Lookup(_price_support(sales), ["item", "day_no", "price"])
+    supported = lookup_join(sales, _price_support(sales), ["item", "day_no", "price"], "left")
     features = {
         "day_lines": F.zeroifnull("day_lines"),
         "day_share": F.zeroifnull("day_share"),
@@ -42,11 +43,11 @@ def off_menu_scores(lines: DataFrame, reviews: DataFrame, exclusions: Exclusions
         "unpaid": F.coalesce(F.col("price") <= 0, F.lit(False)),
         **{f"not_in_{cents}_cents": ~_is_multiple_of(cents) for cents in _COINS},
     }
-    reviewed = sales.join(reviews.select("line_id").distinct(), "line_id", "left_semi")
-    examples = lookup_join(reviews, support.join(reviewed, "left").withColumns(features), ["line_id"])
-    score, quality = train(examples, [*features, "house_table", "on_credit"], "off_menu")
-    scored = support.join(sales, "left").withColumns(features)
-    return Evaluated(scored.select("line_id", "held_out", score.alias("score")), quality)
+    inputs = [*features, "house_table", "on_credit"]
+    described = stage(supported.withColumns(features).select("line_id", "held_out", *inputs), "line-features")
+    examples = lookup_join(reviews, with_listed_ids(described, reviews, "line_id"), ["line_id"])
+    score, quality = train(examples, inputs, "off_menu")
+    return Evaluated(described.select("line_id", "held_out", score.alias("score")), quality)
 
 
 def _is_multiple_of(cents: int) -> Column:
