@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.distributed.blocks import Blocks
 from pricetrail.distributed.ordered import annotate, greatest_before, position
+from pricetrail.distributed.sizing import spread_groups
 from pricetrail.functions.dates import hours, sale_date
 from pricetrail.functions.parsing import HEADERS
 from pricetrail.operators.period import Calendar
@@ -16,7 +17,7 @@ from pricetrail.operators.selection import nan_as_null
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Groups of lines that are equal in everything but their id: repeat orders, or bills exported twice."""
     return (
-        nan_as_null(lines)
+        spread_groups(nan_as_null(lines).select("line_id", *HEADERS), list(HEADERS))
         .groupBy(*HEADERS)
         .agg(
             F.min("line_id").alias("first_line_id"),
