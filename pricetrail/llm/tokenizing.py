@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from itertools import chain
 
 import numpy as np
@@ -52,7 +53,10 @@ class BatchEncoder:
         # A spare empty word at the end gives Arrow a dictionary even if all texts are empty.
         parts = pa.chunked_array([*(strings for strings, _ in cut), [""]], pa.large_string())
         words = parts.dictionary_encode().combine_chunks()
-        known, done = self._encode_each(words.dictionary), 0
+        # The library caches words per tokenizer and thread, and frees them only when the thread ends. On the lasting
+        # thread of a Python worker, every task would leave its cache behind.
+        with ThreadPoolExecutor(max_workers=1) as thread:
+            known, done = thread.submit(self._encode_each, words.dictionary).result(), 0
         for rows, (strings, first_words) in zip(slices, cut):
             ids = known.take(words.indices[done : done + len(strings)])
             yield rows, ids.values.to_numpy(), ids.offsets.to_numpy()[first_words]
