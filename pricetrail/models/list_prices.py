@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.distributed.joins import Lookup
 from pricetrail.distributed.scratch import materialize
-from pricetrail.distributed.sizing import task_rows
+from pricetrail.distributed.sizing import share_count, task_rows
 from pricetrail.functions.dates import sale_date
 from pricetrail.models.step_fit import fit_item, span_leaders
 from pricetrail.operators.price_levels import price_counts
 from pricetrail.operators.selection import complete_sales
 
 CHANGE_COST = 3
+# Each window of `_contenders` sorts its own copy of a task's counts.
+_SORTS = 3
 
 
 def daily_list_prices(lines: DataFrame, change_cost: int = CHANGE_COST) -> DataFrame:
@@ -22,20 +24,30 @@ def daily_list_prices(lines: DataFrame, change_cost: int = CHANGE_COST) -> DataF
     return step_curves(counts, "sale_date", change_cost)
 
 
-def step_curves(counts: DataFrame, period: str, change_cost: int = CHANGE_COST) -> DataFrame:
+def step_curves(counts: DataFrame, period: str, change_cost: int = CHANGE_COST, by_item: bool = False) -> DataFrame:
     """Fit each item's curve exactly, minimising its `other_lines` plus `change_cost` for each change of `list_price`.
 
+    Counts and curves take far more memory in a sort than bytes in a shuffle, so the tasks are counted from the rows.
+
     Args:
         counts: `line_count` per `item`, period and `price`.
         period: The date column that names the period.
         change_cost: How many lines a change of price must explain to be worth making. At least 1.
+        by_item: Deal the curves out in bounded shares of whole items, for a caller that runs windows over them.
     """
     if change_cost < 1:
         raise ValueError("change_cost must be at least 1")
-    numbered = counts.select("item", F.unix_date(period).alias("period"), "price", "line_count")
+    numbered = materialize(counts.select("item", F.unix_date(period).alias("period"), "price", "line_count"))
+    total, largest = numbered.groupBy("item").count().agg(F.sum("count"), F.max("count")).first()
+    tasks = share_count(counts.sparkSession, _SORTS * (total or 0))
+    if (largest or 0) <= task_rows(counts.sparkSession, 0):
+        contenders = _contenders(numbered.repartition(tasks, "item"), change_cost)
+    else:
+        contenders = thinned_to_span_leaders(_contenders(numbered, change_cost, tasks)).repartition(tasks, "item")
     schema = "item string, period int, list_price double, other_lines bigint"
-    contenders = thinned_to_span_leaders(_contenders(numbered, change_cost))
     curves = contenders.groupBy("item").applyInArrow(lambda own: fit_item(change_cost, own), schema)
+    if by_item:
+        curves = curves.repartition(tasks, "item")
     return curves.select("item", F.date_from_unix_date("period").alias(period), "list_price", "other_lines")
 
 
@@ -55,22 +67,33 @@ def thinned_to_span_leaders(counts: DataFrame) -> DataFrame:
             return counts
         large, size_before = Lookup(sizes, ["item"]), size
         heats = large.join(counts).withColumn("heat", F.pmod(F.xxhash64("price"), F.ceil(F.col("count") / limit)))
+        heats = heats.repartition(share_count(counts.sparkSession, size), "item", "heat")
         leaders = heats.groupBy("item", "heat").applyInArrow(span_leaders, heats.schema)
         counts = large.join(counts, "left_anti").unionByName(leaders.select(*counts.columns))
 
 
-def _contenders(counts: DataFrame, change_cost: int) -> DataFrame:
+def _contenders(counts: DataFrame, change_cost: int, tasks: int | None = None) -> DataFrame:
     """Drop the counts that provably cannot be on the best curve, so that a task gets only a few per period.
 
     A price that trails a period's leader by more than two changes cost loses to switching there and back. Of the
-    prices that are left in just one period, none can beat the commonest of them.
+    prices that are left in just one period, none can beat the commonest of them. Given `tasks`, the counts are dealt
+    out anew for each window, so that no task has to hold a whole item.
     """
+
+    def dealt(rows: DataFrame, *keys: Column | str) -> DataFrame:
+        return rows.repartition(tasks, *keys) if tasks else rows
+
+    # Spark normalises a floating-point window key, and so would shuffle again rows that were dealt by the price itself.
+    price_hash = F.xxhash64("price")
     count, in_period = F.col("line_count"), Window.partitionBy("item", "period")
     one_offs = Window.partitionBy("item", "period", "recurs").orderBy(F.desc("line_count"), "price")
     return (
-        counts.withColumns({"period_lines": F.sum(count).over(in_period), "leader": F.max(count).over(in_period)})
+        dealt(counts, "item", "period")
+        .withColumns({"period_lines": F.sum(count).over(in_period), "leader": F.max(count).over(in_period)})
         .where(count >= F.col("leader") - 2 * change_cost)
-        .withColumn("recurs", F.count("*").over(Window.partitionBy("item", "price")) > 1)
+        .transform(dealt, "item", price_hash)
+        .withColumn("recurs", F.count("*").over(Window.partitionBy("item", price_hash, "price")) > 1)
+        .transform(dealt, "item", "period", "recurs")
         .withColumn("rank", F.row_number().over(one_offs))
         .where(F.col("recurs") | (F.col("rank") == 1))
         .select(*counts.columns, "period_lines")

@@ -26,7 +26,8 @@ def price_spells(reports: DataFrame, lines: DataFrame) -> DataFrame:
     """
     reported = reported_daily_prices(reports.where(F.col("price") > 0)).select("item", "day", "price")
     sold = menu_sales(lines).select("item", sale_date().alias("day"), "price")
-    curves = step_curves(price_counts(reported.unionByName(sold), "item", week_start("day").alias("since")), "since")
+    counts = price_counts(reported.unionByName(sold), "item", week_start("day").alias("since"))
+    curves = step_curves(counts, "since", by_item=True)
 
     weeks = Window.partitionBy("item").orderBy("since")
     price, before, after = F.col("price"), F.lag("price").over(weeks), F.lead("price").over(weeks)
